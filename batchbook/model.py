@@ -27,8 +27,11 @@ ORDER_KEY = ("company", "category", "reference_1", "year_week", "currency", "ref
 BATCH_ORDER_KEY = ("batch_id", *ORDER_KEY)
 STORED_ORDER_KEY = ("company", "customer", *ORDER_KEY[1:])
 
+# What tells apart the cells of a batch.
+CELL_PLACE = ("row_no", "cell_id")
+
 # Sort orders: of the lines within an order, and of batches.
-LINE_ORDER = ("product", "row_no", "cell_id")
+LINE_ORDER = ("product", *CELL_PLACE)
 SUBMISSION_ORDER = ("submitted_at", "batch_id")
 
 

@@ -12,7 +12,7 @@ from batchbook.model import (
     WORKBOOK_ENDINGS,
 )
 from batchbook.operators.checks import broken_rules
-from batchbook.operators.joins import lookup
+from batchbook.operators.joins import lookup, salted_lookup
 
 
 def waiting(batches: DataFrame) -> DataFrame:
@@ -40,6 +40,11 @@ def not_in_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
     return lookup(rows, batches.select("batch_id"), ["batch_id"], "left_anti")
 
 
+def rows_of_batches(rows: DataFrame, batches: DataFrame, row_number: str) -> DataFrame:
+    """`in_batches` for an input table, most of which may belong to one batch."""
+    return salted_lookup(rows, batches.select("batch_id"), ["batch_id"], "left_semi", [row_number])
+
+
 def batch_ids(rows: DataFrame) -> DataFrame:
     """The distinct batches that the rows belong to."""
     return rows.select("batch_id").distinct()

@@ -85,30 +85,33 @@ def _buckets(texts: DataFrame, shifts: Sequence[tuple[int, int]]) -> DataFrame:
     A shift says how much longer each of the two is here than in the name that is looked for.
     """
     ways = [[*pair, *shift] for pair in combinations(range(N_SEGMENTS), 2) for shift in shifts]
-    first, second, first_shift, second_shift = (F.col("way")[index] for index in range(4))
-    name_length = F.length("text") - first_shift - second_shift
+    first, second, first_shift, second_shift = (F.get("way", index) for index in range(4))
+    length = F.length("text")
 
     def start(segment: Column) -> Column:
-        return F.floor(segment.cast("long") * name_length / N_SEGMENTS).cast("int")
-
-    cuts = [
-        F.lit(0),
-        start(first),
-        start(first + 1) + first_shift,
-        start(second) + first_shift,
-        start(second + 1) + first_shift + second_shift,
-        F.length("text"),
-    ]
+        return (segment * F.col("name_length") / N_SEGMENTS).cast("int")
+
+    inner_cuts = {
+        "first_from": start(first),
+        "first_to": start(first + 1) + first_shift,
+        "second_from": start(second) + first_shift,
+        "second_to": start(second + 1) + first_shift + second_shift,
+    }
+    cuts = [F.lit(0), *map(F.col, inner_cuts), length]
     head, first_gap, middle, second_gap, tail = (
         F.col("text").substr(begin + 1, end - begin) for begin, end in pairwise(cuts)
     )
-    shape = F.xxhash64(name_length, first, second, head, middle, tail)
+    shape = F.xxhash64("name_length", first, second, head, middle, tail)
+    # A text too short for some shift gets a meaningless bucket, which at most adds candidates.
     return (
         texts.withColumn("way", F.explode(F.from_json(F.lit(str(ways)), "array<array<int>>")))
-        .where((name_length >= 0) & (cuts[1] <= cuts[2]) & (cuts[3] <= cuts[4]))
-        .withColumn("bucket", F.struct("scope", shape.alias("shape")))
-        .withColumn("rest", F.concat(first_gap, second_gap))
-        .drop("way")
+        .withColumn("name_length", length - first_shift - second_shift)
+        .withColumns(inner_cuts)
+        .select(
+            *texts.columns,
+            F.struct("scope", shape.alias("shape")).alias("bucket"),
+            F.concat(first_gap, second_gap).alias("rest"),
+        )
     )
 
 

@@ -81,9 +81,10 @@ def respell(
     corrections = materialize(
         suggest_names(unknown, known).where(certain).select("scope", "value", "suggestion")
     )
+    suggestion = F.col("suggestion")
     for field, doctype in fields.items():
         table = corrections.withColumnRenamed("value", field)
         rows = lookup(rows.withColumn("scope", doctype), table, ["scope", field])
-        rows = edit(rows, "respell", F.col("suggestion").isNotNull(), **{field: F.col("suggestion")})
+        rows = edit(rows, "respell", suggestion.isNotNull(), **{field: suggestion})
         rows = rows.drop("scope", "suggestion")
     return rows

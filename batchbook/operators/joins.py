@@ -1,42 +1,106 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Neither forces a broadcast. Spark broadcasts a side when its size is under
+None forces a broadcast. Spark broadcasts a side when its size is under
 ``spark.sql.autoBroadcastJoinThreshold``, and shuffles it otherwise.
 """
 
+import operator
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchbook.session import fits_broadcast, shuffle_width
 from batchbook.sources.scratch import materialize
 
+# A key is salted from this share of all rows on, so there are never more than 100 such keys.
+HOT_SHARE = 0.01
+
 PARTNERS_PER_TILE = 512
 
 
+def not_null(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows that have all of the columns filled. Unlike ``dropna``, this reaches the scan."""
+    return rows.where(reduce(operator.and_, [F.col(name).isNotNull() for name in columns]))
+
+
+def union_all(*parts: DataFrame) -> DataFrame:
+    """All rows of the parts, with columns matched by name."""
+    return reduce(DataFrame.unionByName, parts)
+
+
+class HotKeys:
+    """The most frequent keys of a table, for salting joins of it or of rows derived from it.
+
+    They are found when first needed, in one pass over the key columns and without a shuffle.
+    ``spread_by`` are columns that tell apart the rows of a key.
+    """
+
+    def __init__(self, rows: DataFrame, key: Sequence[str], spread_by: Sequence[str]):
+        self._rows, self._key, self._spread_by = rows, key, spread_by
+
+    @cached_property
+    def _negligible(self) -> bool:
+        return fits_broadcast(self._rows)
+
+    @cached_property
+    def _hashes(self) -> list[int]:
+        hashes = self._rows.select(F.xxhash64(*self._key).alias("hash"))
+        return hashes.freqItems(["hash"], HOT_SHARE).first()[0]
+
+    def matter_for(self, table: DataFrame) -> bool:
+        """Whether a join with the table would shuffle enough rows to overload a task."""
+        return not (self._negligible or fits_broadcast(table))
+
+    def salt(self, rows: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Deal each hot key's rows out over all values of ``_salt``, and repeat its table rows."""
+        n_salts = shuffle_width(rows.sparkSession)
+        key = [F.col(name).cast(self._rows.schema[name].dataType) for name in self._key]
+        is_hot = F.xxhash64(*key).isin(self._hashes)
+        # Nothing random goes in, so a task that is run again deals out its rows the same way.
+        one_salt = F.pmod(F.hash(F.spark_partition_id(), *self._spread_by), F.lit(n_salts))
+        every_salt = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
+        return (
+            rows.withColumn("_salt", F.when(is_hot, one_salt).otherwise(0)),
+            table.withColumn("_salt", F.explode(every_salt)),
+        )
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     on: Sequence[str],
     how: str = "left",
     match_nulls: bool = False,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Join many rows to a table of their keys, so that Spark can split the hot keys.
+    """Join many rows to a table of their keys, so that no key has to pass through one task.
 
-    Adaptive execution splits a skewed join only when both sides come straight from a shuffle
-    and no later step reuses its partitioning. An ordinary join of lines to their own
-    per-batch totals fails that test, and sends the largest batch through one task. A
-    null-safe condition hashes the keys differently from any grouping on them, so this join
-    gets shuffles of its own. Null keys still match nothing, unless ``match_nulls`` is set.
+    The ``hot`` keys are salted, and others are left to adaptive execution. That splits a skewed
+    join only when both sides come straight from a shuffle and no later step reuses its
+    partitioning, which a plain join of lines to their own per-batch totals doesn't meet. A
+    null-safe condition hashes the keys differently from any grouping on them, so this join gets
+    shuffles of its own. Null keys still match nothing, unless ``match_nulls`` is set.
     """
     if not match_nulls:
-        table = table.dropna(subset=list(on))
+        table = not_null(table, *on)
         if how in ("inner", "left_semi"):
-            rows = rows.dropna(subset=list(on))
-    aliases = {name: f"_lookup_{name}" for name in on}
-    same_key = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
-    return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+            rows = not_null(rows, *on)
+    salt = []
+    if hot and hot.matter_for(table):
+        (rows, table), salt = hot.salt(rows, table), ["_salt"]
+    aliases = {name: f"_lookup_{name}" for name in (*on, *salt)}
+    same_key = F.expr(" AND ".join(f"`{name}` <=> `{alias}`" for name, alias in aliases.items()))
+    joined = rows.join(table.withColumnsRenamed(aliases), same_key, how)
+    return joined.drop(*aliases.values(), *salt)
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, spread_by: Sequence[str]
+) -> DataFrame:
+    """A `lookup` that salts the rows' own hot keys; for stored rows, which are cheap to reread."""
+    return lookup(rows, table, on, how, hot=HotKeys(rows, on, spread_by))
 
 
 def join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -49,11 +113,7 @@ def join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
     tiles = right.groupBy(*on).agg(F.ceil(F.count("*") / PARTNERS_PER_TILE).alias("_n_tiles"))
     every_tile = F.explode(F.sequence(F.lit(0), F.col("_n_tiles") - 1))
     one_tile = F.pmod(F.xxhash64(*right.columns), "_n_tiles")
-    left = lookup(left, tiles, on, "inner").withColumn("_tile", every_tile).drop("_n_tiles")
-    right = lookup(right, tiles, on, "inner").withColumn("_tile", one_tile).drop("_n_tiles")
-    return left.hint("rebalance", *on, "_tile").join(right, [*on, "_tile"]).drop("_tile")
-
-
-def union_all(*parts: DataFrame) -> DataFrame:
-    """All rows of the parts, with columns matched by name."""
-    return reduce(DataFrame.unionByName, parts)
+    left = lookup(left, tiles, on, "inner").withColumn("_tile", every_tile)
+    right = salted_lookup(right, tiles, on, "inner", right.columns).withColumn("_tile", one_tile)
+    spread = left.repartition(shuffle_width(left.sparkSession), *on, "_tile")
+    return spread.join(right, [*on, "_tile"]).drop("_tile", "_n_tiles")

@@ -11,8 +11,9 @@ from batchbook.functions.aggregates import sole
 from batchbook.functions.amounts import cents, net_amount, or_zero, total
 from batchbook.functions.text import non_empty
 from batchbook.model import JOURNAL_SERIES
+from batchbook.operators.batches import in_batches
 from batchbook.operators.checks import VIOLATION, as_violations, broken_rules
-from batchbook.operators.joins import lookup, union_all
+from batchbook.operators.joins import lookup, not_null, union_all
 from batchbook.sources.masters import Masters
 
 HEADER_FIELDS = (
@@ -27,12 +28,8 @@ HEADER_FIELDS = (
 )
 
 # The names on a line that must exist, and the doctype of each.
-NAMED_DOCTYPES = {
-    "party_type": "Party Type",
-    "customer": "Customer",
-    "supplier": "Supplier",
-    "account": "Account",
-}
+CHECKED_PARTIES = {"customer": "Customer", "supplier": "Supplier"}
+NAMED_DOCTYPES = {"party_type": "Party Type", **CHECKED_PARTIES, "account": "Account"}
 
 
 def same(left: Column, right: Column) -> Column:
@@ -109,47 +106,58 @@ def summarize_journals(batches: DataFrame, lines: DataFrame, masters: Masters) -
     return resolve_headers(with_headers(journals, lines, masters), masters)
 
 
-def party_field() -> Column:
-    """'customer' or 'supplier' for a line whose party must exist; null for other lines."""
-    party_type = F.when(F.col("party").isNotNull(), F.col("party_type"))
-    return F.when(party_type == "Customer", "customer").when(party_type == "Supplier", "supplier")
-
+def _movements(lines: DataFrame, *key: str) -> DataFrame:
+    return lines.groupBy("batch_id", *key).agg(
+        F.count("*").alias("n_rows"), total("debit").alias("debit"), total("credit").alias("credit")
+    )
 
-def unknown_names(lines: DataFrame, masters: Masters) -> DataFrame:
-    """The names that the masters lack: batch_id, field, value, n_rows, debit and credit.
 
-    A line needs no party, but it does need an account: a null account is unknown.
-    """
+def _unknown_parties(lines: DataFrame, masters: Masters) -> DataFrame:
+    party_type, party = F.col("party_type"), F.col("party")
+    party_field = F.when(party_type == "Customer", "customer").when(
+        party_type == "Supplier", "supplier"
+    )
     named = F.stack(
-        F.lit(3),
-        *(F.when(F.col("party_type").isNotNull(), "party_type"), F.col("party_type")),
-        *(party_field(), F.col("party")),
-        *(F.lit("account"), F.col("account")),
+        F.lit(2),
+        *(F.lit("party_type"), party_type),
+        *(F.when(party.isNotNull(), party_field), party),
     )
-    uses = (
-        lines.select("batch_id", "debit", "credit", named.alias("field", "value"))
-        .where(F.col("field").isNotNull())
-        .groupBy("batch_id", "field", "value")
-        .agg(
-            F.count("*").alias("n_rows"),
-            total("debit").alias("debit"),
-            total("credit").alias("credit"),
-        )
+    uses = _movements(lines.where(party_type.isNotNull()), "party_type", "party").select(
+        "batch_id", named.alias("field", "value"), "n_rows", "debit", "credit"
+    )
+    uses = not_null(uses, "field", "value")
+    # The few party types are weeded out first, so that only parties meet the large table.
+    for doctypes in ({"party_type": "Party Type"}, CHECKED_PARTIES):
+        uses = lookup(uses, masters.known(doctypes), ["field", "value"], "left_anti")
+    return uses.groupBy("batch_id", "field", "value").agg(
+        F.sum("n_rows").alias("n_rows"),
+        total("debit").alias("debit"),
+        total("credit").alias("credit"),
     )
-    return lookup(uses, masters.known(NAMED_DOCTYPES), ["field", "value"], "left_anti")
 
 
-def wrong_side_accounts(lines: DataFrame, masters: Masters) -> DataFrame:
-    """The accounts whose net in a batch opposes their required balance."""
-    nets = lines.groupBy("batch_id", "account").agg(
-        total(net_amount()).alias("net"), F.count("*").alias("n_lines")
-    )
-    side, net = F.col("balance_must_be"), F.col("net")
-    return (
-        lookup(nets, masters.accounts, ["account"], "inner")
-        .where(((side == "Debit") & (net < 0)) | ((side == "Credit") & (net > 0)))
-        .select("batch_id", "account", "balance_must_be", "net", "n_lines")
-    )
+def account_movements(lines: DataFrame, masters: Masters) -> DataFrame:
+    """Per batch and account: n_rows, debit, credit, and the ``rule`` that it breaks, if any.
+
+    The rule is 'account' for a null or unknown account, and 'account_side' where the net
+    opposes the account's ``balance_must_be``.
+    """
+    accounts = masters.accounts.select("account", "balance_must_be", F.lit(True).alias("known"))
+    side, debit, credit = F.col("balance_must_be"), F.col("debit"), F.col("credit")
+    wrong_side = ((side == "Debit") & (debit < credit)) | ((side == "Credit") & (debit > credit))
+    rule = F.when(F.col("known").isNull(), "account").when(wrong_side, "account_side")
+    return lookup(_movements(lines, "account"), accounts, ["account"]).withColumn("rule", rule)
+
+
+def unknown_names(lines: DataFrame, masters: Masters) -> DataFrame:
+    """The names that the masters lack: batch_id, field, value, n_rows, debit and credit.
+
+    A line needs no party, but it does need an account: a null account is unknown.
+    """
+    parties = _unknown_parties(lines, masters)
+    accounts = account_movements(lines, masters).where(F.col("rule") == "account")
+    accounts = accounts.withColumnsRenamed({"rule": "field", "account": "value"})
+    return parties.unionByName(accounts.select(*parties.columns))
 
 
 def faulty_lines(lines: DataFrame) -> DataFrame:
@@ -167,7 +175,8 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
     return faults.where(F.col("n_rows") > 0).select("batch_id", "rule", "name", "n_rows")
 
 
-def _summary_violations(journals: DataFrame) -> DataFrame:
+def summary_violations(journals: DataFrame) -> DataFrame:
+    """The violations that show in the rows of `summarize_journals`."""
     has_lines, has_header = F.col("n_lines") > 0, F.col("n_headers") == 1
     declared, summed = cents("total_debit"), cents("debit_sum")
     sums = F.format_string("%s (debits %s, credits %s)", "difference", summed, cents("credit_sum"))
@@ -194,14 +203,18 @@ def _summary_violations(journals: DataFrame) -> DataFrame:
     return journals.select("batch_id", broken_rules(rules), "n_lines").toDF(*VIOLATION)
 
 
-def journal_violations(journals: DataFrame, lines: DataFrame, masters: Masters) -> DataFrame:
-    """Every violation of the journals, which are rows of `summarize_journals`."""
+def line_violations(batches: DataFrame, lines: DataFrame, masters: Masters) -> DataFrame:
+    """The violations of the batches that lie in single lines, names or accounts."""
     line_rule = F.when(F.col("rule") == "equal_sides", "equal_sides").otherwise("line_name")
-    in_lines = union_all(
-        as_violations(unknown_names(lines, masters), F.col("field"), "value"),
-        as_violations(wrong_side_accounts(lines, masters), "account_side", "account", "n_lines"),
+    accounts = account_movements(lines, masters).where(F.col("rule").isNotNull())
+    found = union_all(
+        as_violations(_unknown_parties(lines, masters), F.col("field"), "value"),
+        as_violations(accounts, F.col("rule"), "account"),
         as_violations(faulty_lines(lines), line_rule, "name"),
     )
-    return _summary_violations(journals).unionByName(
-        lookup(in_lines, journals.select("batch_id"), ["batch_id"], "left_semi")
-    )
+    return in_batches(found, batches)
+
+
+def journal_violations(journals: DataFrame, lines: DataFrame, masters: Masters) -> DataFrame:
+    """Every violation of the journals, which are rows of `summarize_journals`."""
+    return union_all(summary_violations(journals), line_violations(journals, lines, masters))

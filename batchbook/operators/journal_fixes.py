@@ -119,6 +119,7 @@ def _mend_header(rows: DataFrame) -> DataFrame:
     rows = edit(rows, "restore_company", nameless, company=F.col("batch_company"))
 
     is_the_header = F.col("company") == F.col("batch_company")
-    rows = edit(rows, "restore_series", fails("series") & is_the_header, series=F.lit(JOURNAL_SERIES))
+    wrong_series = fails("series") & is_the_header
+    rows = edit(rows, "restore_series", wrong_series, series=F.lit(JOURNAL_SERIES))
     blank_book = fails("finance_book") & is_the_header & (F.trim("finance_book") == "")
     return edit(rows, "clear_blank", blank_book, finance_book=F.lit(""))

@@ -66,6 +66,10 @@ def field_violations(cells: DataFrame, masters: Masters) -> DataFrame:
 
 def ownership_violations(cells: DataFrame, batches: DataFrame, masters: Masters) -> DataFrame:
     """Products foreign to their cell's company; stores and customers foreign to the batch's."""
+    return _tallied([_foreign_names(cells, batches, masters)])
+
+
+def _foreign_names(cells: DataFrame, batches: DataFrame, masters: Masters) -> DataFrame:
     nothing = F.lit(None).cast("string")
     claim = F.stack(
         F.lit(3),
@@ -161,31 +165,56 @@ def _batch_violations(cells: DataFrame, batches: DataFrame) -> DataFrame:
     return consistency.select("batch_id", broken_rules(rules), "n_cells").toDF(*VIOLATION)
 
 
-def _header_violations(
-    cells: DataFrame, batches: DataFrame, stored: DataFrame, iso_weeks: bool
-) -> DataFrame:
-    orders = cells.groupBy(*BATCH_ORDER_KEY).agg(
-        F.count("*").alias("n_rows"),
-        F.min("shipping_address").alias("one_address"),
-        F.max("shipping_address").alias("another_address"),
+def _tallied(violations: Sequence[DataFrame]) -> DataFrame:
+    by_value = union_all(*violations).groupBy("batch_id", "rule", "value")
+    return by_value.agg(F.sum("n_rows").alias("n_rows"))
+
+
+def cell_violations(batches: DataFrame, cells: DataFrame, masters: Masters) -> DataFrame:
+    """The violations of the batches that lie in the names on their cells, or in repeated cells."""
+    field_rule = (
+        F.when(F.col("rule") == "required", "required")
+        .when(F.col("field") == "shipping_address", "address")
+        .otherwise("link")
     )
-    jobs = _jobs(batches).withColumnRenamed("batch_customer", "customer")
-    orders = match_orders(lookup(orders, jobs, ["batch_id"], "inner"), stored)
+    field_and_value = F.concat_ws(": ", "field", "value")
+    found = union_all(
+        as_violations(field_violations(cells, masters), field_rule, field_and_value),
+        as_violations(duplicate_products(cells), "duplicate_product", "product"),
+    )
+    return _tallied(
+        [
+            in_batches(found, batches),
+            _foreign_names(cells, batches, masters),
+            _batch_violations(cells, batches),
+        ]
+    )
+
 
+def header_violations(
+    batches: DataFrame, matched: DataFrame, stored: DataFrame, options: ImportOptions
+) -> DataFrame:
+    """The violations that show in the batches' orders, which are rows of `match_orders`."""
     company, label = F.col("company"), F.col("year_week")
+    status = period_status(label, F.to_date("submitted_at"), options.iso_weeks)
     rules = {
         "company": (company.isNotNull() & ~company.eqNullSafe(F.col("batch_company")), company),
         "address": (
-            F.col("one_address") != F.col("another_address"),
-            F.concat_ws(" and ", "one_address", "another_address"),
-        ),
-        "period": (
-            label.isNotNull() & (period_status(label, F.to_date("submitted_at"), iso_weeks) != "ok"),
-            label,
+            F.col("least_address") != F.col("greatest_address"),
+            F.concat_ws(" and ", "least_address", "greatest_address"),
         ),
+        "period": (label.isNotNull() & (status != "ok"), label),
         "ambiguous": (F.col("n_matches") > 1, F.concat_ws("|", *ORDER_KEY)),
     }
-    return orders.select("batch_id", broken_rules(rules), "n_rows")
+    orders = lookup(matched, _jobs(batches).select("batch_id", "batch_company"), ["batch_id"])
+    found = [orders.select("batch_id", broken_rules(rules), "n_cells").toDF(*VIOLATION)]
+    if options.reject_split_currencies:
+        split = conflicting_values(matched, KEY_WITHOUT_CURRENCY, "currency").dropna(subset="value")
+        found.append(as_violations(split, "split_currency", "value"))
+    if options.reject_currency_changes:
+        changes = currency_changes(matched, stored)
+        found.append(as_violations(changes, "currency_change", "order_name", "n_cells"))
+    return _tallied(found)
 
 
 def order_violations(
@@ -196,27 +225,8 @@ def order_violations(
     options: ImportOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Every violation of the batches, given their cells and the orders stored so far."""
-    field_rule = (
-        F.when(F.col("rule") == "required", "required")
-        .when(F.col("field") == "shipping_address", "address")
-        .otherwise("link")
-    )
-    field_and_value = F.concat_ws(": ", "field", "value")
-    found = [
-        as_violations(field_violations(cells, masters), field_rule, field_and_value),
-        as_violations(duplicate_products(cells), "duplicate_product", "product"),
-        ownership_violations(cells, batches, masters),
-        _header_violations(cells, batches, stored, options.iso_weeks),
-        _batch_violations(cells, batches),
-    ]
-    if options.reject_split_currencies:
-        split = conflicting_values(cells, KEY_WITHOUT_CURRENCY, "currency").dropna(subset="value")
-        found.append(as_violations(split, "split_currency", "value"))
-    if options.reject_currency_changes:
-        changes = currency_changes(incoming_orders(cells, batches), stored)
-        found.append(as_violations(changes, "currency_change", "order_name", "n_cells"))
-    return (
-        in_batches(union_all(*found), batches)
-        .groupBy("batch_id", "rule", "value")
-        .agg(F.sum("n_rows").alias("n_rows"))
+    matched = match_orders(incoming_orders(cells, batches), stored)
+    return union_all(
+        cell_violations(batches, cells, masters),
+        header_violations(batches, matched, stored, options),
     )

@@ -14,7 +14,8 @@ def order_headers(cells: DataFrame) -> DataFrame:
     """One row per batch and order key, with the values that an order takes from its lines.
 
     The address is the first one given and reference_3 that of the last line. The price list
-    is the first ``own_list``, if the cells have been given theirs.
+    is the first ``own_list``, if the cells have been given theirs. The least and the greatest
+    address differ if the lines disagree.
     """
     own_list = F.col("own_list") if "own_list" in cells.columns else F.lit(None).cast("string")
     return cells.groupBy(*BATCH_ORDER_KEY).agg(
@@ -23,6 +24,8 @@ def order_headers(cells: DataFrame) -> DataFrame:
         first_filled(own_list, LINE_ORDER).alias("selling_price_list"),
         F.count("*").alias("n_cells"),
         total("product_qty").alias("total_qty"),
+        F.min("shipping_address").alias("least_address"),
+        F.max("shipping_address").alias("greatest_address"),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from batchbook.functions.aggregates import first_filled, last_filled
 from batchbook.operators.joins import lookup
-from batchbook.session import group_limit
+from batchbook.session import group_limit, shuffle_width
 from batchbook.sources.scratch import materialize
 
 
@@ -122,8 +122,7 @@ def _scan_in_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
 ) -> DataFrame:
     # Range boundaries differ from one evaluation to the next, so the blocks are written down.
-    n_blocks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.repartitionByRange(n_blocks, *keys, *order)
+    ranged = rows.repartitionByRange(shuffle_width(rows.sparkSession), *keys, *order)
     blocks = materialize(ranged.withColumn("_block", F.spark_partition_id()))
     block_keys = [*keys, "_block"]
 

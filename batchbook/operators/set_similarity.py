@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchbook.functions.fingerprints import group_fingerprint
-from batchbook.operators.joins import join_many, lookup
+from batchbook.operators.joins import join_many, lookup, salted_lookup
 from batchbook.operators.sequences import position, scan
 from batchbook.sources.scratch import materialize
 
@@ -30,10 +30,12 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     originals = sets.groupBy("content", "size").agg(
         F.min("set_id").alias("original"), F.count("*").alias("n_copies")
     )
-    sets = materialize(lookup(sets, originals, ["content", "size"]).drop("content"))
+    sets = salted_lookup(sets, originals, ["content", "size"], "inner", ["set_id"])
+    sets = materialize(sets.drop("content"))
     originals = sets.where(F.col("set_id") == F.col("original"))
 
-    distinct_members = lookup(members, originals.select("set_id", "size"), ["set_id"], "inner")
+    sizes = originals.select("set_id", "size")
+    distinct_members = salted_lookup(members, sizes, ["set_id"], "inner", ["member"])
     similar = _similar_distinct_sets(distinct_members, threshold)
     equal = originals.where(F.col("n_copies") > 1).select("set_id", "set_id", "size", F.lit(1.0))
     return _with_copies(similar.union(equal), sets)

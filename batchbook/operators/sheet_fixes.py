@@ -40,7 +40,8 @@ def respell_sheets(sheets: DataFrame, masters: Masters) -> DataFrame:
 
 def mend_sheets(sheets: DataFrame, verdicts: DataFrame, masters: Masters) -> DataFrame:
     """One pass of fixes over editable sheet rows, given their batches with ``failed_rules``."""
-    jobs = lookup(verdicts, masters.companies, ["company"]).select("batch_id", "failed_rules", "abbr")
+    jobs = lookup(verdicts, masters.companies, ["company"])
+    jobs = jobs.select("batch_id", "failed_rules", "abbr")
     unanimous = [
         F.when(F.min(filled(name)) == F.max(filled(name)), F.min(filled(name))).alias(f"all_{name}")
         for name in SHARED_FIELDS

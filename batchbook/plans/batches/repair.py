@@ -16,6 +16,7 @@ from batchbook.operators.batches import (
     journal_batches,
     not_in_batches,
     order_batches,
+    rows_of_batches,
     waiting,
 )
 from batchbook.operators.checks import with_verdicts
@@ -23,7 +24,12 @@ from batchbook.operators.editing import editable, remaining
 from batchbook.operators.joins import union_all
 from batchbook.operators.journal_checks import journal_violations, summarize_journals
 from batchbook.operators.journal_fixes import mend_journals, respell_journals
-from batchbook.operators.order_cells import as_order_cells, number_violations, ordered_cells
+from batchbook.operators.order_cells import (
+    as_order_cells,
+    number_violations,
+    ordered_cells,
+    with_batch_company,
+)
 from batchbook.operators.order_checks import order_violations
 from batchbook.operators.sheet_fixes import mend_sheets, respell_sheets
 from batchbook.sources.books import Run, open_books
@@ -43,19 +49,19 @@ class Input(NamedTuple):
     mend: Callable[[DataFrame, DataFrame, Masters], DataFrame]
 
 
-def _check_journals(batches: DataFrame, lines: DataFrame, tables: Tables) -> DataFrame:
+def _check_lines(batches: DataFrame, lines: DataFrame, tables: Tables) -> DataFrame:
     masters = Masters(tables)
     return journal_violations(summarize_journals(batches, lines, masters), lines, masters)
 
 
 def _check_sheets(batches: DataFrame, sheets: DataFrame, tables: Tables) -> DataFrame:
-    cells = materialize(as_order_cells(ordered_cells(sheets, batches)))
+    cells = materialize(as_order_cells(ordered_cells(with_batch_company(sheets, batches))))
     violations = order_violations(batches, cells, tables.sales_orders, Masters(tables))
     return violations.unionByName(number_violations(sheets))
 
 
 INPUTS = (
-    Input("journal_lines", "name", journal_batches, _check_journals, respell_journals, mend_journals),
+    Input("journal_lines", "name", journal_batches, _check_lines, respell_journals, mend_journals),
     Input("order_sheets", "row_no", order_batches, _check_sheets, respell_sheets, mend_sheets),
 )
 
@@ -99,7 +105,8 @@ def repair_batches(run: Run, kind: Input, tables: Tables) -> DataFrame:
     batches = materialize(batches.drop("attempts"))
     rejected = with_verdicts(batches, kind.check(batches, rows, tables)).where(~F.col("accepted"))
     rejected = materialize(rejected.withColumn("rules_before", F.col("failed_rules")))
-    verdicts, edited = _mend_until_settled(kind, rejected, in_batches(rows, rejected), tables)
+    faulty_rows = rows_of_batches(rows, rejected, kind.row_number)
+    verdicts, edited = _mend_until_settled(kind, rejected, faulty_rows, tables)
     verdicts = materialize(verdicts)
 
     repaired = in_batches(remaining(edited), verdicts.where("accepted"))

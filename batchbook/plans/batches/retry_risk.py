@@ -1,57 +1,69 @@
-"""Learn which submissions tend to fail before they go through, to check those before queueing."""
+"""Learn which submissions tend to fail before they go through, to check those before queueing.
+
+The model is logistic with random effects. Each value of a feature shifts the overall log-odds
+by how much more often its jobs were retried than expected. The shift is shrunk by how much the
+feature's values differ beyond chance, so a feature that is mere noise has no say, and neither
+has a value seen only a few times. Training is one pass of counting.
+"""
 
 from datetime import date
+from math import log
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchbook.functions.amounts import or_zero
 from batchbook.model import COMPLETED, FAILED
+from batchbook.operators.joins import lookup
 from batchbook.plans.batches.attempts import count_attempts
+from batchbook.sources.scratch import materialize
 from batchbook.sources.tables import Tables
 
-JOB_FEATURES = ("import_type", "journal_type", "company", "submitted_by")
-CLOCK_FEATURES = ("time_of_day", "turn_of_month")
-
-# Hashing gives the model a fixed size, however many clerks and customers there are.
-N_HASH_SLOTS = 2**14
 
-# A value needs about this much evidence before its weight moves far from 0.
-PRIOR_STRENGTH = 2.0
+def _features(batches: DataFrame, keep: str) -> DataFrame:
+    """One (feature, value) row per job and feature that it has."""
+    hour, day = F.hour("submitted_at"), F.dayofmonth("submitted_at")
+    features = [
+        F.concat_ws("/", "import_type", "journal_type").alias("kind"),
+        F.col("company"),
+        F.col("customer"),
+        F.col("submitted_by"),
+        F.when(hour < 8, "early").when(hour < 17, "by day").otherwise("late").alias("time_of_day"),
+        F.when(day.between(2, 27), "within").otherwise("at the turn").alias("time_of_month"),
+    ]
+    return batches.unpivot(keep, features, "feature", "value").dropna(subset="value")
 
 
-def _clock_features() -> list[Column]:
-    hour, day = F.hour("submitted_at"), F.dayofmonth("submitted_at")
-    time_of_day = F.when(hour < 8, "early").when(hour < 17, "office hours").otherwise("late")
-    return [time_of_day, ~day.between(2, 27)]
+def _effects(training: DataFrame, base_rate: float) -> DataFrame:
+    """The ``shift`` in log-odds of each feature value in the training jobs."""
+    evidence = materialize(
+        _features(training, "needed_retry")
+        .groupBy("feature", "value")
+        .agg(
+            (F.count_if("needed_retry") - F.count("*") * base_rate).alias("excess"),
+            (F.count("*") * base_rate * (1 - base_rate)).alias("by_chance"),
+        )
+    )
+    excess, by_chance, variance = F.col("excess"), F.col("by_chance"), F.col("variance")
+    beyond_chance = F.sum(excess * excess - by_chance) / F.sum(by_chance * by_chance)
+    variances = evidence.groupBy("feature").agg(
+        F.greatest(beyond_chance, F.lit(0.0)).alias("variance")
+    )
+    shift = excess * variance / (1 + by_chance * variance)
+    return lookup(evidence, variances, ["feature"]).select("feature", "value", shift.alias("shift"))
 
 
 def score_retry_risk(training: DataFrame, batches: DataFrame) -> DataFrame:
-    """Add the ``risk`` of a retry, by logistic regression on the training's ``needed_retry``."""
-    n_batches, n_retried = training.agg(F.count("*"), F.count_if("needed_retry")).first()
-    if n_retried in (0, n_batches):
-        return batches.withColumn("risk", F.lit((n_retried + 1) / (n_batches + 2)))
-
-    # Customers have slots of their own, so that their number doesn't blur the other features.
-    pipeline = Pipeline(
-        stages=[
-            FeatureHasher(
-                inputCols=[*JOB_FEATURES, *CLOCK_FEATURES], outputCol="job", numFeatures=N_HASH_SLOTS
-            ),
-            FeatureHasher(inputCols=["customer"], outputCol="sender", numFeatures=N_HASH_SLOTS),
-            VectorAssembler(inputCols=["job", "sender"], outputCol="features"),
-            LogisticRegression(
-                regParam=PRIOR_STRENGTH / n_batches, standardization=False, maxIter=40, tol=1e-5
-            ),
-        ]
+    """Add the ``risk`` of a retry, as learned from the training jobs' ``needed_retry``."""
+    n_jobs, n_retried = training.agg(F.count("*"), F.count_if("needed_retry")).first()
+    base_rate = (n_retried + 1) / (n_jobs + 2)
+    log_odds = or_zero(F.sum("shift")) + log(base_rate / (1 - base_rate))
+    risks = (
+        lookup(_features(batches, "batch_id"), _effects(training, base_rate), ["feature", "value"])
+        .groupBy("batch_id")
+        .agg(F.round(1 / (1 + F.exp(-log_odds)), 6).alias("risk"))
     )
-    clock = dict(zip(CLOCK_FEATURES, _clock_features(), strict=True))
-    model = pipeline.fit(training.withColumns({**clock, "label": F.col("needed_retry").cast("int")}))
-    risk = F.round(vector_to_array(F.col("probability"))[1], 6)
-    return model.transform(batches.withColumns(clock)).select(*batches.columns, risk.alias("risk"))
+    return batches.join(risks, "batch_id")
 
 
 def batch_retry_risk(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchbook.functions.amounts import TOTAL, net_amount, total
-from batchbook.operators.joins import lookup
+from batchbook.operators.joins import lookup, salted_lookup
 from batchbook.operators.journal_checks import NAMED_DOCTYPES, journal_totals, unknown_names
 from batchbook.operators.sequences import running_sum, scan
 from batchbook.operators.spelling import suggest_names
@@ -55,7 +55,7 @@ def missing_master_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(journal_totals(tables.journal_lines), "batch_id")
     )
     return (
-        lookup(missing, held_batches, ["batch_id"], "inner")
+        salted_lookup(missing, held_batches, ["batch_id"], "inner", ["value"])
         .groupBy("kind", "value")
         .agg(
             F.sum("n_rows").alias("n_rows"),
@@ -89,7 +89,7 @@ def journal_imbalance_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(net == -difference, "missing_twin")
     )
     return (
-        lookup(nets, unbalanced, ["batch_id"], "inner")
+        salted_lookup(nets, unbalanced, ["batch_id"], "inner", ["name"])
         .withColumn("cause", cause)
         .where(F.col("cause").isNotNull())
         .groupBy("batch_id", "cause", "name", "account", "net", "difference")
@@ -127,7 +127,8 @@ def journal_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(median.alias("median"), fence.alias("fence"), F.max("n_history").alias("n_history"))
     )
     lines = tables.journal_lines.select("batch_id", "name", "account", amount)
-    return lookup(lines, fences, ["account"], "inner").where(F.col("amount") > F.col("fence"))
+    fenced = salted_lookup(lines, fences, ["account"], "inner", ["batch_id", "name"])
+    return fenced.where(F.col("amount") > F.col("fence"))
 
 
 def approx_line_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +150,7 @@ def approx_line_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFram
         .agg(
             F.count("*").alias("n_lines"),
             F.min("amount").alias("min_amount"),
-            estimates.alias("estimates"),
+            estimates.cast("array<decimal(19,0)>").alias("millionths"),
             F.max("amount").alias("max_amount"),
         )
         .select(
@@ -157,7 +158,7 @@ def approx_line_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFram
             "n_lines",
             "min_amount",
             *[
-                (F.col("estimates")[index].cast("decimal(19,0)") / 1_000_000).cast(TOTAL).alias(name)
+                (F.col("millionths")[index] / 1_000_000).cast(TOTAL).alias(name)
                 for index, name in enumerate(quantiles)
             ],
             "max_amount",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from batchbook.functions.amounts import or_zero, total
 from batchbook.functions.fingerprints import group_fingerprint, row_fingerprint
-from batchbook.operators.joins import join_many, lookup
+from batchbook.operators.joins import join_many, salted_lookup
 from batchbook.operators.set_similarity import similar_sets
 from batchbook.sources.scratch import materialize
 from batchbook.sources.tables import Tables
@@ -42,7 +42,7 @@ def duplicate_journals(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min("batch_id").alias("first_batch_id"), F.count("*").alias("group_size"))
         .where(F.col("group_size") > 1)
     )
-    return lookup(journals, groups, CONTENT, "inner").select(
+    return salted_lookup(journals, groups, CONTENT, "inner", ["batch_id"]).select(
         "batch_id", "first_batch_id", "group_size", "n_lines", "debit_sum"
     )
 

@@ -31,11 +31,15 @@ def journal_entry_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _entries(Tables(spark, data_dir)).drop("naming_series", "prefix", "number")
 
 
+def journal_ledger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full ledger rows of each acceptable journal: id, book, fiscal year and flags too."""
+    tables = Tables(spark, data_dir)
+    return build_ledger_rows(tables.journal_lines, materialize(_entries(tables)))
+
+
 def journal_entry_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of each acceptable journal, with their short ids, positions and account types."""
-    tables = Tables(spark, data_dir)
-    ledger_rows = build_ledger_rows(tables.journal_lines, materialize(_entries(tables)))
-    return build_entry_lines(ledger_rows, Masters(tables))
+    return build_entry_lines(journal_ledger_rows(spark, data_dir), Masters(Tables(spark, data_dir)))
 
 
 def imported_trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from batchbook.functions.amounts import cents
+from batchbook.functions.amounts import TOTAL, cents, net_amount
 from batchbook.operators import journal_checks as checks
 from batchbook.operators.batches import journal_batches, waiting
 from batchbook.operators.checks import as_violations, with_verdicts
@@ -104,7 +104,14 @@ def journal_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_side_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that a journal would leave on the wrong side of their required balance."""
     tables = Tables(spark, data_dir)
-    return checks.wrong_side_accounts(tables.journal_lines, Masters(tables))
+    accounts = checks.account_movements(tables.journal_lines, Masters(tables))
+    return accounts.where(F.col("rule") == "account_side").select(
+        "batch_id",
+        "account",
+        "balance_must_be",
+        net_amount().cast(TOTAL).alias("net"),
+        F.col("n_rows").alias("n_lines"),
+    )
 
 
 def journal_line_violations(spark: SparkSession, data_dir: str) -> DataFrame:

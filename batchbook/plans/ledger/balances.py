@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from batchbook.functions.amounts import TOTAL, net_amount, or_zero, total
 from batchbook.operators.hierarchy import roll_up
-from batchbook.operators.joins import lookup
+from batchbook.operators.joins import lookup, not_null
 from batchbook.sources.books import open_books
 from batchbook.sources.masters import Masters
 from batchbook.sources.tables import Tables
@@ -133,7 +133,7 @@ def monthly_party_sketches(ledger: DataFrame) -> DataFrame:
     """Per company and month: n_entries, and a mergeable sketch of the distinct parties."""
     party = F.concat_ws(":", F.length("party_type"), "party_type", "party")
     return (
-        ledger.dropna(subset=["party_type", "party"])
+        not_null(ledger, "party_type", "party")
         .groupBy("company", F.trunc("posting_date", "month").alias("month"))
         .agg(F.count("*").alias("n_entries"), F.hll_sketch_agg(party, SKETCH_BITS).alias("sketch"))
     )

@@ -36,7 +36,7 @@ def child_lookup(masters: Masters, kind: str) -> DataFrame:
     parents = masters.known({"parent": parent_doctype}).select(
         F.col("value").alias("parent"), F.lit(True).alias("parent_known")
     )
-    return lookup(reduced, parents, ["parent"]).fillna({"parent_known": False})
+    return lookup(reduced, parents.distinct(), ["parent"]).fillna({"parent_known": False})
 
 
 def child_lookup_tables(
@@ -45,8 +45,8 @@ def child_lookup_tables(
     """Write item defaults, unit conversions and party accounts as lookups, flagging orphans."""
     masters = Masters(Tables(spark, data_dir))
     run = open_books(spark, output_dir).begin()
-    writes = [partial(run.overwrite, f"{kind}s", child_lookup(masters, kind)) for kind in CHILD_KINDS]
-    written = in_parallel(spark, *writes)
+    lookups = {f"{kind}s": child_lookup(masters, kind) for kind in CHILD_KINDS}
+    written = in_parallel(spark, *[partial(run.overwrite, *table) for table in lookups.items()])
     run.publish()
     return union_all(*written)
 

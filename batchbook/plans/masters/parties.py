@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from batchbook.functions.text import fold_name
 from batchbook.operators.components import connected_components
 from batchbook.operators.edit_distance import single_edit_links
-from batchbook.operators.joins import lookup
+from batchbook.operators.joins import lookup, salted_lookup
 from batchbook.sources.scratch import materialize
 from batchbook.sources.tables import Tables
 
@@ -20,16 +20,16 @@ def party_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     parties = materialize(
         Tables(spark, data_dir)
         .party_records.where(F.col("doctype").isin("Customer", "Supplier"))
+        .distinct()
         .select(F.col("doctype").alias("scope"), "name", fold_name("name").alias("text"))
     ).withColumn("node", F.concat_ws(":", "scope", "text"))
     components = connected_components(single_edit_links(parties.drop("name").distinct()))
-    members = materialize(
-        lookup(parties, components, ["node"]).select(
-            F.col("scope").alias("doctype"), "name", F.coalesce("component", "node").alias("cluster")
-        )
+    members = lookup(parties, components, ["node"]).select(
+        F.col("scope").alias("doctype"), "name", F.coalesce("component", "node").alias("cluster")
     )
+    members = materialize(members)
     clusters = members.groupBy("cluster").agg(
         F.min_by("name", F.struct(F.length("name"), "name")).alias("cluster_name"),
         F.count("*").alias("cluster_size"),
     )
-    return lookup(members, clusters, ["cluster"]).drop("cluster")
+    return salted_lookup(members, clusters, ["cluster"], "inner", ["name"]).drop("cluster")

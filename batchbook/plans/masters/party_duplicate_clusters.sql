@@ -3,7 +3,7 @@
 WITH RECURSIVE folded AS (
     SELECT *, trim(regexp_replace(lower(strip_accents(name)), ' +', ' ', 'g'), ' ') AS text,
         row_number() OVER (ORDER BY length(name), name, doctype) AS id
-    FROM party_records
+    FROM (SELECT DISTINCT doctype, name FROM party_records)
     WHERE doctype IN ('Customer', 'Supplier')
 ), parties AS (
     SELECT * REPLACE (translate(text, (

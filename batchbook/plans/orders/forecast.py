@@ -7,6 +7,7 @@ learned by forecasting each series' last known point from the points before it.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from batchbook.operators.joins import not_null
 from batchbook.sources.scratch import materialize
 from batchbook.sources.tables import Tables
 
@@ -20,7 +21,7 @@ DECAYS = (0.3, 0.5, 0.7, 0.8, 0.9, 0.95, 1.0)
 def _points(orders: DataFrame) -> DataFrame:
     """The quantity per series and delivery day; ``steps_back`` is 0 for the last day."""
     daily = (
-        orders.dropna(subset="delivery_date")
+        not_null(orders, "delivery_date")
         .select("customer", "delivery_date", F.inline("items"))
         .where(F.col("item_code").isNotNull() & (F.col("qty") > 0))
         .groupBy(*SERIES, "delivery_date")
@@ -36,7 +37,7 @@ def _quantity(steps_back: int) -> Column:
 
 
 def _level(decay: float, before: int) -> Column:
-    """Aggregate: the smoothed log quantity, from the points before the one ``before`` steps back."""
+    """Aggregate: the smoothed log quantity of the points more than ``before`` steps back."""
     age = F.col("steps_back") - before - 1
     weight = F.when(age >= 0, F.pow(F.lit(decay), age))
     return F.sum(weight * F.log1p("qty")) / F.sum(weight)

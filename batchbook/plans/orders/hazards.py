@@ -8,8 +8,8 @@ from batchbook.functions.amounts import items_quantity, or_zero
 from batchbook.functions.text import fold_letters, or_empty
 from batchbook.model import BATCH_ORDER_KEY, STORED_ORDER_KEY, SUBMISSION_ORDER
 from batchbook.operators.batches import order_batches, waiting
-from batchbook.operators.joins import join_many, lookup
-from batchbook.operators.order_cells import normalize_cells
+from batchbook.operators.joins import join_many, not_null, salted_lookup
+from batchbook.operators.order_cells import normalize_cells, with_batch_company
 from batchbook.operators.order_matching import (
     currency_changes,
     incoming_orders,
@@ -36,9 +36,9 @@ def _folded_key() -> Column:
 def order_key_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged orders that miss a stored one only by case, accents or trailing spaces."""
     tables = Tables(spark, data_dir)
-    key = list(STORED_ORDER_KEY)
-    stored = tables.sales_orders.dropna(subset=key)
-    incoming = incoming_orders(tables.order_cells, tables.import_batches).dropna(subset=key)
+    key = STORED_ORDER_KEY
+    stored = not_null(tables.sales_orders, *key)
+    incoming = not_null(incoming_orders(tables.order_cells, tables.import_batches), *key)
     unmatched = match_orders(incoming, stored).where(F.col("n_matches") == 0)
     return join_many(
         unmatched.select("batch_id", *key, "n_cells", _folded_key()),
@@ -67,7 +67,7 @@ def duplicate_stored_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("group_size") > 1)
     )
     ambiguous_now = F.col("findable") & (F.col("n_findable") > 1)
-    return lookup(orders, groups, STORED_ORDER_KEY, "inner").select(
+    return salted_lookup(orders, groups, STORED_ORDER_KEY, "inner", ["name"]).select(
         "name", "first_name", "group_size", ambiguous_now.alias("ambiguous_now")
     )
 
@@ -80,7 +80,7 @@ def stale_orders_after_zeroing(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     batches = waiting(order_batches(tables.import_batches))
     mentions = (
-        normalize_cells(tables.order_sheets, batches)
+        normalize_cells(with_batch_company(tables.order_sheets, batches))
         .where(F.col("fate") != "no_product")
         .groupBy(*BATCH_ORDER_KEY)
         .agg(F.count("*").alias("n_cells"), F.bool_or(F.col("fate") == "kept").alias("orders"))
@@ -92,7 +92,7 @@ def stale_orders_after_zeroing(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(~F.col("latest.orders"))
     )
     open_orders = tables.sales_orders.where(~F.col("sync_status").eqNullSafe("closed"))
-    return lookup(open_orders, emptied, STORED_ORDER_KEY, "inner").select(
+    return salted_lookup(open_orders, emptied, STORED_ORDER_KEY, "inner", ["name"]).select(
         F.col("name").alias("order_name"),
         "latest.batch_id",
         "sync_status",
@@ -111,15 +111,16 @@ def reference_backfill(
 ) -> DataFrame:
     """Rewrite order staging and the stored orders with '' for null references 2 and 3.
 
-    A null reference_2 matches nothing, so imports can't find such orders. Returns the
-    references of every rewritten row, and how many of them were set.
+    A null reference_2 matches nothing, so imports can't find such orders. A table that the
+    output folder already holds is patched in place of the input's. Returns the references of
+    every rewritten row, and how many of them were set.
     """
     tables = Tables(spark, data_dir)
     run = open_books(spark, output_dir).begin()
     n_nulls = sum(F.col(name).isNull().cast("long") for name in BACKFILLED)
 
     def rewrite(table: str, key: str) -> DataFrame:
-        rows = tables.whole(table)
+        rows = run.read(table) if table in run else tables.whole(table)
         written = run.overwrite(table, backfill_references(rows))
         patched = rows.select(key, n_nulls.alias("n_changed")).where(F.col("n_changed") > 0)
         return written.select(F.lit(table).alias("source"), key, "reference_1", *BACKFILLED).join(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from batchbook.functions.text import or_empty
 from batchbook.model import BATCH_ORDER_KEY, GLOBAL_PRICE_LIST
-from batchbook.operators.joins import lookup
+from batchbook.operators.joins import lookup, not_null, salted_lookup
 from batchbook.operators.order_lines import (
     enrich_lines,
     item_pages,
@@ -64,6 +64,7 @@ def order_assembly(spark: SparkSession, data_dir: str, output_dir: str | None =
     tables = Tables(spark, data_dir)
     cells = tables.order_cells
     headers = order_headers(with_own_lists(cells, Masters(tables)))
+    headers = headers.drop("least_address", "greatest_address")
     headers = headers.withColumnRenamed("n_cells", "n_items")
     as_typed = {"stock_uom": F.col("uom"), "price_list_rate": F.col("price")}
     pages = item_pages(sequence_lines(cells).withColumns(as_typed))
@@ -92,8 +93,9 @@ def price_override_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct("price_list_rate", "modified").alias("change"),
     )
     clocks = tables.import_batches.select("batch_id", F.col("submitted_at").alias("moment"))
-    typed = tables.order_cells.select("cell_id", "batch_id", "product", "price").dropna()
-    timeline = lookup(typed, clocks, ["batch_id"], "inner").unionByName(
+    typed = not_null(tables.order_cells, "product", "price")
+    typed = typed.select("cell_id", "batch_id", "product", "price")
+    timeline = salted_lookup(typed, clocks, ["batch_id"], "inner", ["cell_id"]).unionByName(
         rate_changes, allowMissingColumns=True
     )
     # At one moment the changes, which have no cell_id, come first, and their highest rate last.
@@ -117,7 +119,7 @@ def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
     A first pass keeps a few hundred counters per task, which can't lose a heavy product. A
     second counts just those candidates, so the long tail of the catalogue is never shuffled.
     """
-    products = Tables(spark, data_dir).order_cells.select("product").dropna()
+    products = not_null(Tables(spark, data_dir).order_cells, "product").select("product")
     candidates = (
         products.freqItems(["product"], support=0.8 / HEAVY_ONE_IN)
         .select(F.explode("product_freqItems").alias("product"))

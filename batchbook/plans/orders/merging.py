@@ -5,16 +5,15 @@ from pyspark.sql import functions as F
 
 from batchbook.functions.amounts import TOTAL, or_zero
 from batchbook.functions.text import or_empty
-from batchbook.model import BATCH_ORDER_KEY, STORED_ORDER_KEY, SUBMISSION_ORDER
+from batchbook.model import BATCH_ORDER_KEY, CELL_PLACE, STORED_ORDER_KEY, SUBMISSION_ORDER
 from batchbook.operators import order_merge as merge
 from batchbook.operators.batches import order_batches, waiting
-from batchbook.operators.joins import lookup
+from batchbook.operators.joins import lookup, salted_lookup
 from batchbook.operators.numbering import last_numbers
 from batchbook.operators.order_lines import apply_discounts, item_pages, sequence_lines
 from batchbook.operators.order_matching import incoming_orders, match_orders
 from batchbook.plans.orders.store import current_orders, read_order_totals, write_orders
-from batchbook.plans.runs import advance_series, current_series
-from batchbook.sources.books import open_books
+from batchbook.plans.runs import advance_series, current_series, open_trial_books
 from batchbook.sources.masters import Masters
 from batchbook.sources.scratch import materialize
 from batchbook.sources.tables import Tables
@@ -24,6 +23,10 @@ def _waiting_orders(tables: Tables) -> DataFrame:
     return incoming_orders(tables.order_cells, waiting(order_batches(tables.import_batches)))
 
 
+def _waiting_revisions(tables: Tables, stored: DataFrame) -> DataFrame:
+    return merge.order_revisions(materialize(match_orders(_waiting_orders(tables), stored)))
+
+
 def order_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each staged order is new, updates a stored order or matches several."""
     tables = Tables(spark, data_dir)
@@ -45,12 +48,12 @@ def order_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Write the orders as they would be with all waiting cells merged in, and list them.
 
     This is the merge alone. It consults no master data, so items keep the unit and price of
-    their sheet and new orders have no name. Give it an output folder of its own.
+    their sheet and new orders have no name.
     """
     tables = Tables(spark, data_dir)
-    run = open_books(spark, output_dir).begin()
+    run = open_trial_books(spark, output_dir).begin()
     stored = current_orders(run, tables)
-    revisions = merge.order_revisions(_waiting_orders(tables), stored)
+    revisions = _waiting_revisions(tables, stored)
     changes = materialize(merge.order_changes(revisions)).withColumn("name", F.col("stored_name"))
     lines = (
         merge.surviving_cells(tables.order_cells, changes)
@@ -77,7 +80,7 @@ def order_numbering(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Name the orders that the waiting cells would create, and write the advanced counters."""
     tables = Tables(spark, data_dir)
     masters = Masters(tables)
-    run = open_books(spark, output_dir).begin()
+    run = open_trial_books(spark, output_dir).begin()
     creation = F.min(F.struct(*[F.col(name).alias(f"first_{name}") for name in SUBMISSION_ORDER]))
     keys = (
         _waiting_orders(tables)
@@ -91,7 +94,8 @@ def order_numbering(spark: SparkSession, data_dir: str, output_dir: str | None =
     named = materialize(named.dropna(subset="name"))
     advance_series(run, masters, last_numbers(named))
     run.publish()
-    return named.select("name", "prefix", F.col("first_batch_id").alias("batch_id"), *STORED_ORDER_KEY)
+    creator = F.col("first_batch_id").alias("batch_id")
+    return named.select("name", "prefix", creator, *STORED_ORDER_KEY)
 
 
 def order_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +108,7 @@ def order_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("entry.date").alias("changed_at"),
         "entry.origin_process",
     )
-    revisions = merge.order_revisions(_waiting_orders(tables), stored)
+    revisions = _waiting_revisions(tables, stored)
     added = revisions.dropna(subset="stored_name").select(
         F.col("stored_name").alias("order_name"),
         F.col("history_no").alias("position"),
@@ -134,7 +138,7 @@ def order_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("order_name", "batch_id", F.inline("items"))
         .select("order_name", "item_code", "item_type", "batch_id", or_zero("qty").alias("old_qty"))
     )
-    new = lookup(tables.order_cells, revised, BATCH_ORDER_KEY, "inner").select(
+    new = salted_lookup(tables.order_cells, revised, BATCH_ORDER_KEY, "inner", CELL_PLACE).select(
         "order_name",
         F.col("product").alias("item_code"),
         "item_type",

@@ -8,7 +8,7 @@ from batchbook.functions.amounts import items_value_millionths, millionths_to_ce
 from batchbook.functions.periods import is_week_label, label_week, label_year, monday_of
 from batchbook.functions.text import or_empty
 from batchbook.operators.components import connected_components
-from batchbook.operators.joins import lookup
+from batchbook.operators.joins import not_null, salted_lookup
 from batchbook.sources.scratch import materialize
 from batchbook.sources.tables import Tables
 
@@ -46,11 +46,8 @@ def order_book_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock units ordered per company, product and delivery week, and over four weeks."""
     week_start = monday_of(F.col("delivery_date")).alias("week_start")
-    items = (
-        Tables(spark, data_dir)
-        .sales_orders.dropna(subset="delivery_date")
-        .select("name", "company", "customer", week_start, F.inline("items"))
-    )
+    orders = not_null(Tables(spark, data_dir).sales_orders, "delivery_date")
+    items = orders.select("name", "company", "customer", week_start, F.inline("items"))
     factor = F.coalesce(F.nullifzero("conversion_factor"), F.lit(1))
     week = ["company", "item_code", "week_start"]
     # An order has one customer, so distinct orders add up across customers.
@@ -122,7 +119,7 @@ def order_version_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.inline(F.transform(F.sequence(F.lit(0), n_replaced), version)),
     )
     clerks = tables.import_batches.select(F.col("batch_id").alias("origin_process"), "submitted_by")
-    return lookup(versions, clerks, ["origin_process"])
+    return salted_lookup(versions, clerks, ["origin_process"], "left", ["order_name"])
 
 
 def batch_lineage_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,6 +148,6 @@ def batch_lineage_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("group_size"),
         F.sum("n_led").alias("group_orders"),
     )
-    return lookup(batches, groups, ["component"]).select(
+    return salted_lookup(batches, groups, ["component"], "inner", ["batch_id"]).select(
         "batch_id", "group_id", "group_size", "n_orders", "group_orders"
     )

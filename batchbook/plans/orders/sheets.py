@@ -13,15 +13,16 @@ from batchbook.operators.order_cells import (
     ordered_cells,
     sheet_cells,
     unpivot_periods,
+    with_batch_company,
 )
 from batchbook.plans.orders.importing import UNREADABLE_FILES
 from batchbook.sources.books import open_books, stamped
-from batchbook.sources.staging import ORDER_STAGING, read_staged, replace_batches, stage
+from batchbook.sources.staging import ORDER_STAGING, read_batches, replace_batches, stage
 from batchbook.sources.tables import Tables
 from batchbook.sources.workbooks import ATTRIBUTES, read_workbooks, workbook_files
 
 BAD_CELLS = "bad_cells"
-STAGED_CELLS = "order_cells"
+STAGED_CELLS = "order_cells_by_batch"
 
 
 def order_workbook_read(
@@ -47,7 +48,7 @@ def order_sheet_staging(
     """Stage one cell per ordered quantity of every sheet, in place of its batch's earlier cells."""
     tables = Tables(spark, data_dir)
     run = open_books(spark, output_dir).begin()
-    cells = ordered_cells(tables.order_sheets, tables.import_batches)
+    cells = ordered_cells(with_batch_company(tables.order_sheets, tables.import_batches, "left"))
     staged = replace_batches(run, ORDER_STAGING, batch_ids(tables.order_sheets), cells)
     run.publish()
     return staged
@@ -95,6 +96,6 @@ def staged_cells_for_retry(
         .where(F.col("status").isin(FAILED, "Active"))
         .select("batch_id", "status", "submitted_by")
     )
-    return read_staged(books, STAGED_CELLS, chosen).select(
+    return read_batches(books, STAGED_CELLS, chosen, "cell_id").select(
         "cell_id", *chosen.columns, "row_no", "product", "year_week", "product_qty"
     )

@@ -11,7 +11,7 @@ from batchbook.model import BATCH_ORDER_KEY, DEFAULT_OPTIONS, ImportOptions
 from batchbook.operators import order_checks as checks
 from batchbook.operators.batches import order_batches, waiting
 from batchbook.operators.checks import with_verdicts
-from batchbook.operators.joins import lookup
+from batchbook.operators.joins import lookup, not_null
 from batchbook.sources.masters import Masters
 from batchbook.sources.tables import Tables
 
@@ -111,7 +111,7 @@ def order_batch_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_duplicate_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that a batch orders more than once within one order and item type."""
-    return checks.duplicate_products(Tables(spark, data_dir).order_cells.dropna(subset="product"))
+    return checks.duplicate_products(not_null(Tables(spark, data_dir).order_cells, "product"))
 
 
 def order_header_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchbook.concurrency import in_parallel
@@ -12,7 +12,7 @@ from batchbook.model import COMPLETED, FAILED
 from batchbook.operators.batches import not_in_batches, waiting
 from batchbook.operators.checks import with_verdicts
 from batchbook.operators.joins import union_all
-from batchbook.sources.books import Books, Run, stamped
+from batchbook.sources.books import Books, Run, open_books, stamped
 from batchbook.sources.masters import Masters
 
 RUN_LOG = "run_log"
@@ -21,6 +21,21 @@ REJECTIONS = "rejections"
 SERIES = "series"
 
 
+class Intake(NamedTuple):
+    """Batches whose input comes from one place.
+
+    Attributes:
+        batches: The batches to import.
+        rows: Their journal lines or order cells. Rows of other batches may be among them: they
+            are dropped after aggregation, which is far cheaper than filtering the rows first.
+        violations: What was already found wrong in reading the input.
+    """
+
+    batches: DataFrame
+    rows: DataFrame
+    violations: Sequence[DataFrame] = ()
+
+
 class Outcome(NamedTuple):
     """What the journal or the order import leaves for the end of a run.
 
@@ -35,10 +50,19 @@ class Outcome(NamedTuple):
 
 def pending(batches: DataFrame, books: Books) -> DataFrame:
     """The batches that are neither marked as imported nor completed by a published run."""
+    batches = waiting(batches).drop("attempts")
     if BATCH_STATUS not in books:
-        return waiting(batches)
+        return batches
     completed = books.read(BATCH_STATUS).where(F.col("status") == COMPLETED)
-    return not_in_batches(waiting(batches), completed)
+    return not_in_batches(batches, completed)
+
+
+def open_trial_books(spark: SparkSession, folder: str | None) -> Books:
+    """An output folder for unchecked results, which must never mix with those of an import."""
+    books = open_books(spark, folder)
+    if RUN_LOG in books:
+        raise ValueError(f"{folder} holds the books of an import; choose another folder")
+    return books
 
 
 def current_series(books: Books, masters: Masters) -> DataFrame:
@@ -53,6 +77,11 @@ def advance_series(run: Run, masters: Masters, counters: DataFrame) -> None:
     run.upsert(SERIES, counters, ["prefix"])
 
 
+def reject(run: Run, *violations: DataFrame) -> DataFrame:
+    """Add violations to the rejection report, and return them as written."""
+    return run.append(REJECTIONS, stamped(run, union_all(*violations)))
+
+
 def log_attempts(batches: DataFrame, import_type: str, rejections: DataFrame) -> DataFrame:
     """The run log's rows for batches given with their n_documents, n_lines and voucher_no."""
     accepted = F.col("accepted")

@@ -1,8 +1,8 @@
-"""Spark settings that the jobs are tuned for, and the one setting of their own."""
+"""Spark settings that the jobs are tuned for, and the limits that they take from a session."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 GROUP_LIMIT_SETTING = "spark.batchbook.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 50_000
@@ -40,3 +40,15 @@ def group_limit(spark: SparkSession) -> int:
     Larger groups are split over several tasks or rows. Results never depend on the value.
     """
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark, going by the size of the files behind them, would broadcast the rows."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return size <= settings.autoBroadcastJoinThreshold()

@@ -21,13 +21,13 @@ CHILD_KINDS = {
 
 
 class Masters:
-    """Views over the master tables. Joining one never multiplies rows."""
+    """Views over the master tables. Repeated master rows never multiply imported rows."""
 
     def __init__(self, tables: Tables):
         self._tables = tables
 
     def _setup(self, doctype: str) -> DataFrame:
-        return self._tables.setup_records.where(F.col("doctype") == doctype)
+        return self._tables.setup_records.where(F.col("doctype") == doctype).distinct()
 
     def children(self, kind: str) -> DataFrame:
         """The child rows of one of the `CHILD_KINDS`, repeats included."""
@@ -37,7 +37,7 @@ class Masters:
         )
 
     def known(self, doctypes: Mapping[str, str]) -> DataFrame:
-        """The (field, value) pairs that are valid, given the doctype that each field names."""
+        """The valid (field, value) pairs, given each field's doctype; for semi and anti joins."""
         wanted = list(doctypes.values())
         names = self._tables.setup_records.select("name", "doctype").where(
             ~F.col("doctype").isin(PRODUCT, *PARTY_DOCTYPES)
@@ -103,7 +103,7 @@ class Masters:
 
     @property
     def owned(self) -> DataFrame:
-        """The (field, value) pairs that belong to a company; for semi and anti joins only."""
+        """The (field, value) pairs that belong to each company."""
 
         def owned_by(rows: DataFrame, field: str, value: str) -> DataFrame:
             return rows.select(F.lit(field).alias("field"), F.col(value).alias("value"), "company")
@@ -113,6 +113,7 @@ class Masters:
             owned_by(self.children("item_default"), "product", "parent")
             .unionByName(owned_by(self.children("party_account"), "customer", "parent"))
             .unionByName(owned_by(stores, "store", "store"))
+            .distinct()
         )
 
     @property

@@ -8,6 +8,7 @@ A reload writes only the reloaded batches.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from batchbook.operators.joins import salted_lookup
 from batchbook.sources.books import Books, Run
 
 JOURNAL_STAGING = "journal_staging"
@@ -42,9 +43,16 @@ def replace_batches(run: Run, table: str, batches: DataFrame, rows: DataFrame) -
     return stage(run, table, rows)
 
 
-def read_staged(books: Books, table: str, batches: DataFrame | None = None) -> DataFrame:
-    """The staged rows of the batches, with the batches' other columns; by default, all rows."""
-    rows = books.read(table)
-    if batches is not None:
-        rows = rows.join(batches.withColumn("bucket", _bucket()), ["bucket", "batch_id"])
-    return rows.drop("bucket")
+def read_staged(books: Books, table: str) -> DataFrame:
+    """All rows of a staging table."""
+    return books.read(table).drop("bucket")
+
+
+def read_batches(books: Books, table: str, batches: DataFrame, row_number: str) -> DataFrame:
+    """The staged rows of any number of batches, with the batches' other columns.
+
+    Only the folders of those batches are read. ``row_number`` tells apart the rows of a batch.
+    """
+    buckets = batches.agg(F.collect_set(_bucket())).first()[0]
+    rows = books.read(table).where(F.col("bucket").isin(buckets)).drop("bucket")
+    return salted_lookup(rows, batches, ["batch_id"], "inner", [row_number])

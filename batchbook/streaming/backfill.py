@@ -35,7 +35,8 @@ def backfill(
 
     stream = spark.readStream.schema(table.schema).parquet(f"{post}/arrived/*")
     writer = follow(stream, books.folder).trigger(availableNow=True)
-    pieces = [name for name in Folder(spark, f"{post}/waiting").names() if name.startswith("piece=")]
+    waiting = Folder(spark, f"{post}/waiting").names()
+    pieces = [name for name in waiting if name.startswith("piece=")]
     if not pieces:
         # An empty table is delivered too, so that the stream publishes its empty result.
         table.write.parquet(f"{post}/waiting/empty")

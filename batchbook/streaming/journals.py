@@ -79,8 +79,8 @@ def _sum_balances(rows: DataFrame) -> DataFrame:
 
 
 def _add_postings(run: Run, postings: DataFrame) -> None:
-    counted = postings.withColumns({"month": F.trunc("posting_date", "month"), "n_postings": F.lit(1)})
-    balances = _sum_balances(counted)
+    month = F.trunc("posting_date", "month")
+    balances = _sum_balances(postings.withColumns({"month": month, "n_postings": F.lit(1)}))
     if ACCOUNT_BALANCES in run:
         added = materialize(balances, run.spark)
         before = run.read(ACCOUNT_BALANCES).join(added, list(BALANCE_KEY), "left_semi")

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from batchbook.functions.amounts import total
 from batchbook.model import BATCH_ORDER_KEY, STORED_ORDER_KEY, SUBMISSION_ORDER
+from batchbook.operators.joins import not_null
 from batchbook.operators.order_matching import with_customer
 from batchbook.sources.books import Run
 from batchbook.sources.scratch import materialize
@@ -26,7 +27,7 @@ def follow_order_cells(cells: DataFrame, folder: str, batches: DataFrame) -> Dat
     """
     sizes = [F.count("*").alias("n_items"), total("product_qty").alias("total_qty")]
     versions = (
-        track_keys(cells.dropna(subset=list(BATCH_ORDER_KEY)), BATCH_ORDER_KEY, *sizes)
+        track_keys(not_null(cells, *BATCH_ORDER_KEY), BATCH_ORDER_KEY, *sizes)
         .withColumn("n_versions", F.col("is_new").cast("long"))
         .drop("is_new")
     )
