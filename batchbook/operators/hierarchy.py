@@ -70,13 +70,13 @@ def _double_reach(state: DataFrame, measures: Sequence[str]) -> DataFrame:
 def _settle_cycles(state: DataFrame, nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Give each node on a cycle the total of all nodes that lead into it, counted once."""
     rootless = nodes.join(state.where(F.col("ancestor").isNotNull()), "node", "left_semi")
-    labels = materialize(connected_components(rootless.select("node", "parent").toDF("a", "b")))
-    totals = (
-        rootless.join(labels, "node")
-        .groupBy("component")
-        .agg(*[F.sum(name).alias(f"cycle_{name}") for name in measures])
+    labels = connected_components(rootless.select("node", "parent").toDF("a", "b"))
+    members = materialize(
+        rootless.join(labels, "node", "left").withColumn("cycle", F.coalesce("component", "node"))
     )
-    on_cycle = lookup(labels.join(_targets(state), "node"), totals, ["component"])
+    sums = [F.sum(name).alias(f"cycle_{name}") for name in measures]
+    on_cycle = members.select("node", "cycle").join(_targets(state), "node")
+    on_cycle = lookup(on_cycle, members.groupBy("cycle").agg(*sums), ["cycle"])
     return lookup(state, on_cycle, ["node"]).withColumns(
         {
             name: F.coalesce(f"cycle_{name}", name).cast(state.schema[name].dataType)

@@ -50,7 +50,7 @@ MASTERS = {
         *_named("Supplier", "S1"),
         *_named("Address", "Dock 1", "Dock 2"),
     ],
-    "products": [{"name": code, "item_name": code.lower(), "stock_uom": "Unit"} for code in "ABCDZ"],
+    "products": [dict(name=code, item_name=code.lower(), stock_uom="Unit") for code in "ABCDZ"],
     "product_prices": _numbered(
         "price_id",
         [
@@ -141,7 +141,8 @@ def sheet(batch_id: int, changes: dict[int, dict] | None = None) -> list[dict]:
     """A sound sheet of five rows. ``changes`` alter rows, or add some, by their row number."""
 
     def row(product, quantities, **fields):
-        return sheet_row(product, dict(zip(["2025-12", "2025-13", "2025-11-5"], quantities)), **fields)
+        labels = ["2025-12", "2025-13", "2025-11-5"]
+        return sheet_row(product, dict(zip(labels, quantities)), **fields)
 
     rows = {
         1: row("D", ["1", "5", "-1"], price="None", reference_3="rd"),
