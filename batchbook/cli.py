@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 
 from batchbook.jobs import all_jobs
 from batchbook.model import ImportOptions
-from batchbook.plans.batches.dispatch import dispatch
+from batchbook.plans.batches.dispatch import Dispatcher, dispatch
 from batchbook.session import build_session
-from batchbook.sources.attachments import read_attachments
+from batchbook.sources.attachments import AttachmentFolder, Attachments
 from batchbook.sources.books import open_books
 from batchbook.sources.tables import SCHEMAS, Tables
 from batchbook.streaming.imports import follow_jobs
@@ -22,13 +22,13 @@ def _options(args: Namespace) -> ImportOptions:
 
 
 def _import(args: Namespace) -> None:
-    spark = build_session()
-    given = {}
+    tables = Tables(build_session(), args.data_dir)
     if args.attachments:
-        batches = Tables(spark, args.data_dir).import_batches
-        given["import_files"] = read_attachments(batches, args.attachments)
-    tables = Tables(spark, args.data_dir, **given)
-    outcomes = dispatch(tables, args.output_dir, _options(args), args.uploads_only)
+        uploads = AttachmentFolder.for_batches(tables.import_batches, args.attachments)
+    else:
+        uploads = Attachments(tables.import_files)
+    dispatcher = Dispatcher(tables, uploads, _options(args), args.uploads_only)
+    outcomes = dispatch(dispatcher, args.output_dir)
     outcomes.groupBy("import_type", "outcome").count().orderBy("import_type", "outcome").show()
 
 

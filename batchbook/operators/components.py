@@ -9,7 +9,7 @@ analysis" (ICDE 2020).
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchbook.operators.joins import lookup
+from batchbook.operators.joins import HotKeys, lookup, salted_lookup
 from batchbook.sources.scratch import materialize
 
 
@@ -23,15 +23,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not passes or not edges.isEmpty():
         leaders = materialize(_leaders(edges, seed=len(passes)))
         passes.append(leaders)
-        for end in ("a", "b"):
-            edges = lookup(edges, leaders.withColumnRenamed("node", end), [end])
+        hubs = {end: HotKeys(edges, [end], ["a", "b"]) for end in ("a", "b")}
+        for end, hot in hubs.items():
+            edges = lookup(edges, leaders.withColumnRenamed("node", end), [end], hot=hot)
             edges = edges.withColumn(end, F.col("component")).drop("component")
         edges = _simplified(edges)
 
     labels = passes.pop()
     for leaders in reversed(passes):
         later = labels.toDF("component", "final")
-        labels = lookup(leaders, later, ["component"]).select(
+        labels = salted_lookup(leaders, later, ["component"], "left", ["node"]).select(
             "node", F.coalesce("final", "component").alias("component")
         )
     return labels

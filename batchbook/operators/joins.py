@@ -4,14 +4,13 @@ None forces a broadcast. Spark broadcasts a side when its size is under
 ``spark.sql.autoBroadcastJoinThreshold``, and shuffles it otherwise.
 """
 
-import operator
 from collections.abc import Sequence
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchbook.session import fits_broadcast, shuffle_width
+from batchbook.session import fits_broadcast, is_tiny, shuffle_width
 from batchbook.sources.scratch import materialize
 
 # A key is salted from this share of all rows on, so there are never more than 100 such keys.
@@ -22,7 +21,7 @@ PARTNERS_PER_TILE = 512
 
 def not_null(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows that have all of the columns filled. Unlike ``dropna``, this reaches the scan."""
-    return rows.where(reduce(operator.and_, [F.col(name).isNotNull() for name in columns]))
+    return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
 def union_all(*parts: DataFrame) -> DataFrame:
@@ -42,7 +41,7 @@ class HotKeys:
 
     @cached_property
     def _negligible(self) -> bool:
-        return fits_broadcast(self._rows)
+        return is_tiny(self._rows)
 
     @cached_property
     def _hashes(self) -> list[int]:
@@ -103,6 +102,16 @@ def salted_lookup(
     return lookup(rows, table, on, how, hot=HotKeys(rows, on, spread_by))
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop the rows whose keys aren't ``wanted``, but only if that takes no shuffle.
+
+    For callers that don't mind extra rows. It keeps a small run from shuffling a large table.
+    """
+    if fits_broadcast(rows) or not fits_broadcast(wanted):
+        return rows
+    return rows.join(wanted, wanted.columns, "left_semi")
+
+
 def join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join for keys that may repeat on both sides.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from batchbook.functions.aggregates import first_filled, last_filled
 from batchbook.operators.joins import lookup
-from batchbook.session import group_limit, shuffle_width
+from batchbook.session import group_limit, is_tiny, shuffle_width
 from batchbook.sources.scratch import materialize
 
 
@@ -93,12 +93,10 @@ def scan(
     The groups are counted first, which reads ``rows`` once more. Pass ``sizes``, shaped like
     `group_sizes`, if there is a cheaper way to them.
     """
-    sizes = group_sizes(rows, keys) if sizes is None else sizes
-    large = sizes.where(F.col("n_rows") > group_limit(rows.sparkSession)).select(*keys)
-    if large.isEmpty():
+    large = _large_groups(rows, keys, sizes)
+    if large is None:
         return rows.withColumns(_accumulated(keys, order, columns))
 
-    large = materialize(large)
     in_small = lookup(rows, large, keys, "left_anti", match_nulls=True)
     in_large = lookup(rows, large, keys, "left_semi", match_nulls=True)
     return in_small.withColumns(_accumulated(keys, order, columns)).unionByName(
@@ -106,6 +104,17 @@ def scan(
     )
 
 
+def _large_groups(
+    rows: DataFrame, keys: Sequence[str], sizes: DataFrame | None
+) -> DataFrame | None:
+    """The keys of the groups that have to be cut into blocks, if there are any."""
+    if is_tiny(rows):
+        return None
+    sizes = group_sizes(rows, keys) if sizes is None else sizes
+    large = sizes.where(F.col("n_rows") > group_limit(rows.sparkSession)).select(*keys)
+    return None if large.isEmpty() else materialize(large)
+
+
 def _accumulated(
     keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
 ) -> dict[str, Column]:

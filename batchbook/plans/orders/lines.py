@@ -125,6 +125,7 @@ def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(F.explode("product_freqItems").alias("product"))
         .withColumn("candidate", F.col("product"))
     )
+    # The support bounds the candidates to 250, whatever the size of the table.
     counts = (
         products.join(F.broadcast(candidates), "product", "left")
         .groupBy(F.col("candidate").alias("product"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from batchbook.functions.aggregates import list_size
 from batchbook.functions.amounts import or_zero, total
-from batchbook.model import FAILED
+from batchbook.model import FAILED, WORKBOOK_ENDINGS
 from batchbook.operators.batches import batch_ids, order_batches
 from batchbook.operators.order_cells import (
     FATES,
@@ -16,10 +16,11 @@ from batchbook.operators.order_cells import (
     with_batch_company,
 )
 from batchbook.plans.orders.importing import UNREADABLE_FILES
+from batchbook.sources.attachments import Attachments
 from batchbook.sources.books import open_books, stamped
 from batchbook.sources.staging import ORDER_STAGING, read_batches, replace_batches, stage
 from batchbook.sources.tables import Tables
-from batchbook.sources.workbooks import ATTRIBUTES, read_workbooks, workbook_files
+from batchbook.sources.workbooks import ATTRIBUTES, read_workbooks
 
 BAD_CELLS = "bad_cells"
 STAGED_CELLS = "order_cells_by_batch"
@@ -32,7 +33,8 @@ def order_workbook_read(
 
     A file that can't be read is quarantined, and gives one row that names its ``problem``.
     """
-    sheets, problems = read_workbooks(workbook_files(Tables(spark, data_dir).import_files))
+    uploads = Attachments(Tables(spark, data_dir).import_files).ending_in(WORKBOOK_ENDINGS)
+    sheets, problems = read_workbooks(uploads.contents())
     run = open_books(spark, output_dir).begin()
     problems = run.append(UNREADABLE_FILES, stamped(run, problems))
     run.publish()

@@ -108,12 +108,13 @@ def finish(run: Run, masters: Masters, outcomes: Sequence[Outcome]) -> None:
         {"start_date": _clock(run.started_at), "finish_date": _clock(datetime.now(UTC))}
     )
     counters = union_all(*[outcome.counters for outcome in outcomes])
-
-    def write_log() -> None:
-        logged = run.append(RUN_LOG, stamped(run, attempts))
-        run.upsert(BATCH_STATUS, logged.select("batch_id", "status", "run_no"), ["batch_id"])
-
-    in_parallel(run.spark, write_log, lambda: advance_series(run, masters, counters))
+    statuses = attempts.select("batch_id", "status")
+    in_parallel(
+        run.spark,
+        lambda: advance_series(run, masters, counters),
+        lambda: run.append(RUN_LOG, stamped(run, attempts)),
+        lambda: run.upsert(BATCH_STATUS, statuses, ["batch_id"]),
+    )
 
 
 def _clock(moment: datetime) -> Column:

@@ -7,6 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 GROUP_LIMIT_SETTING = "spark.batchbook.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 50_000
 
+# Spark makes no shuffle partition smaller than this.
+TINY_BYTES = 2**20
+
+# Enough tasks for input that is small enough to be broadcast.
+FEW_TASKS = 16
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -48,7 +54,24 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark, going by the size of the files behind them, would broadcast the rows."""
+    """Whether Spark, going by its estimate of their size, would broadcast the rows."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return size <= settings.autoBroadcastJoinThreshold()
+    return size <= _broadcast_limit(rows.sparkSession)
+
+
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether the rows come from so little input that looking for large groups isn't worth it."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+    return size <= min(TINY_BYTES, _broadcast_limit(rows.sparkSession))
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out rows that come in fewer splits than there are cores. Large input stays put."""
+    if is_tiny(rows) or not fits_broadcast(rows):
+        return rows
+    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, FEW_TASKS))
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -11,6 +11,7 @@ import itertools
 import json
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,8 @@ from batchbook.sources.scratch import scratch_folder
 
 LAYER = "layer"
 
-# A table is rewritten in one piece once readers have this many deletions to apply.
-MAX_DELETIONS = 32
+# A table is rewritten in one piece once readers have this many deletes and upserts to apply.
+MAX_CHANGES = 32
 
 
 class Books:
@@ -53,14 +54,19 @@ class Books:
         return table in self._manifest["tables"]
 
     def read(self, table: str) -> DataFrame:
-        """The rows of a table: all of its layers, less the keys that were deleted later."""
+        """The rows of a table: all of its layers, less those deleted or upserted later."""
         entry = self._manifest["tables"][table]
         rows = self._scan(table, entry["schema"], entry["layers"])
-        if entry["deletions"]:
-            deleted = self._scan(f"{table}.deleted", entry["schema"], entry["deletions"])
-            same_key = [rows[name].eqNullSafe(deleted[name]) for name in entry["key"]]
-            rows = rows.join(deleted, [*same_key, rows[LAYER] < deleted[LAYER]], "left_anti")
-        return rows.drop(LAYER)
+        if "key" not in entry:
+            return rows.drop(LAYER)
+        key = entry["key"]
+        keys = [
+            self._scan(name, entry["schema"], layers).select(*key, LAYER)
+            for name, layers in entry["superseding"].items()
+        ]
+        later = reduce(DataFrame.union, keys)
+        same_key = [rows[name].eqNullSafe(later[name]) for name in key]
+        return rows.join(later, [*same_key, rows[LAYER] < later[LAYER]], "left_anti").drop(LAYER)
 
     def begin(self) -> "Run":
         """Start the next run."""
@@ -99,14 +105,16 @@ class Run(Books):
     def delete(self, table: str, keys: DataFrame) -> None:
         """Hide the rows written so far that equal a row of ``keys`` in its columns."""
         if table in self:
-            self._delete(table, keys, self._next_layer())
+            name, layer = f"{table}.deleted", self._next_layer()
+            keys.write.parquet(f"{self.folder}/{name}/{LAYER}={layer}")
+            self._supersede(table, keys.columns, name, layer)
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add rows in place of the earlier ones with their keys, and return them as written."""
         replaces, layer = table in self, self._next_layer()
         written = self._append(table, rows, (), layer)
         if replaces:
-            self._delete(table, written.select(*key), layer)
+            self._supersede(table, list(key), table, layer)
         return written
 
     def publish(self, epoch: int | None = None) -> Books:
@@ -128,18 +136,18 @@ class Run(Books):
         rows.write.parquet(
             f"{self.folder}/{table}/{LAYER}={layer}", partitionBy=list(partition_by) or None
         )
-        entry = self._manifest["tables"].setdefault(table, {"layers": [], "deletions": []})
+        entry = self._manifest["tables"].setdefault(table, {"layers": [], "superseding": {}})
         entry.update(schema=rows.schema.jsonValue(), partition_by=list(partition_by))
         entry["layers"].append(layer)
         return self._scan(table, rows.schema.jsonValue(), [layer]).drop(LAYER)
 
-    def _delete(self, table: str, keys: DataFrame, layer: str) -> None:
+    def _supersede(self, table: str, key: list[str], name: str, layer: str) -> None:
+        """Note that the keys in a layer of the folder ``name`` hide the table's earlier rows."""
         entry = self._manifest["tables"][table]
-        if entry.setdefault("key", keys.columns) != keys.columns:
-            raise ValueError(f"{table} is keyed by {entry['key']}, not by {keys.columns}")
-        keys.write.parquet(f"{self.folder}/{table}.deleted/{LAYER}={layer}")
-        entry["deletions"].append(layer)
-        if len(entry["deletions"]) >= MAX_DELETIONS:
+        if entry.setdefault("key", key) != key:
+            raise ValueError(f"{table} is keyed by {entry['key']}, not by {key}")
+        entry["superseding"].setdefault(name, []).append(layer)
+        if sum(map(len, entry["superseding"].values())) >= MAX_CHANGES:
             self.overwrite(table, self.read(table), entry["partition_by"])
 
 

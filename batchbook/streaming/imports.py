@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from batchbook.model import DEFAULT_OPTIONS, ImportOptions
-from batchbook.plans.batches.dispatch import import_jobs
+from batchbook.plans.batches.dispatch import Dispatcher
 from batchbook.plans.runs import last_attempts
+from batchbook.sources.attachments import Attachments
 from batchbook.sources.books import Run
 from batchbook.sources.scratch import materialize
 from batchbook.sources.tables import Tables
@@ -25,7 +26,8 @@ def follow_jobs(
 
     def import_piece(run: Run, piece: DataFrame) -> None:
         tables = Tables(run.spark, data_dir, import_batches=materialize(piece, run.spark))
-        import_jobs(run, tables, options, uploads_only=True)
+        uploads = Attachments(tables.import_files)
+        Dispatcher(tables, uploads, options, uploads_only=True).import_jobs(run)
 
     return publish_each(jobs, folder, import_piece)
 

@@ -28,11 +28,24 @@ def sample_dir():
 
 
 @pytest.fixture
-def as_if_large(spark):
+def settings(spark):
+    """A function that changes session settings for the rest of the test."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_large(settings):
     """Take the paths of a large input: nothing is broadcast, and groups of three are split."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", GROUP_LIMIT_SETTING: "2"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", GROUP_LIMIT_SETTING: "2"})

@@ -11,7 +11,7 @@ from batchbook.sources.books import open_books
 from batchbook.sources.scratch import CHECKPOINT_SETTING, materialize
 from batchbook.sources.staging import read_batches, stage
 from batchbook.sources.tables import Tables
-from tests.support import values
+from tests.support import records, values
 
 
 @pytest.fixture
@@ -40,7 +40,7 @@ def test_of_two_runs_from_one_state_only_the_first_publishes(spark, tmp_path, pa
 
 
 def test_upserts_survive_compaction_and_remove_no_file(spark, tmp_path, pairs, monkeypatch):
-    monkeypatch.setattr(books_module, "MAX_DELETIONS", 2)
+    monkeypatch.setattr(books_module, "MAX_CHANGES", 2)
     expected, versions, seen = {}, [], set()
     for number, keys in enumerate([("a", None), ("a", "b"), (None,), ("b",)]):
         run = open_books(spark, str(tmp_path)).begin()

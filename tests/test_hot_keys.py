@@ -11,22 +11,6 @@ from batchbook.sources.scratch import materialize
 from tests.support import assert_same_rows, records
 
 
-@pytest.fixture
-def settings(spark):
-    """Sets session options for one test."""
-    before = {}
-
-    def apply(**options):
-        for name, value in options.items():
-            name = f"spark.sql.adaptive.{name.replace('_', '.')}"
-            before[name] = spark.conf.get(name)
-            spark.conf.set(name, value)
-
-    yield apply
-    for name, value in before.items():
-        spark.conf.set(name, value)
-
-
 @pytest.fixture
 def lopsided(spark):
     """20,000 rows in eight files: half have the key 0, and a tenth have none."""
@@ -47,25 +31,32 @@ def test_salted_lookup_equals_a_plain_join(spark, as_if_large, lopsided, how):
 
 
 def test_salting_spreads_a_hot_key_without_adaptive_execution(as_if_large, lopsided, settings):
-    settings(enabled="false")
+    settings({"spark.sql.adaptive.enabled": "false"})
     totals = lopsided.groupBy("key").count()
     assert largest_task(joins.lookup(lopsided, totals, ["key"], "inner")) > 10_000
     assert largest_task(joins.salted_lookup(lopsided, totals, ["key"], "inner", ["id"])) < 8_000
 
 
 def test_adaptive_execution_can_split_a_lookup_of_own_totals(as_if_large, lopsided, settings):
-    settings(
-        skewJoin_skewedPartitionThresholdInBytes="1k",
-        skewJoin_skewedPartitionFactor="1.5",
-        advisoryPartitionSizeInBytes="1k",
-        forceOptimizeSkewedJoin="false",
-    )
+    adaptive = {
+        "skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "skewJoin.skewedPartitionFactor": "1.5",
+        "advisoryPartitionSizeInBytes": "1k",
+        "forceOptimizeSkewedJoin": "false",
+    }
+    settings({f"spark.sql.adaptive.{name}": value for name, value in adaptive.items()})
     joined = joins.lookup(lopsided, lopsided.groupBy("key").count(), ["key"])
     regrouped = joined.groupBy("key").agg(F.sum(F.col("id") * F.col("count")))
     regrouped.collect()
     assert "skew=true" in regrouped._jdf.queryExecution().executedPlan().toString()
 
 
+def test_large_table_is_narrowed_only_by_keys_that_fit_a_broadcast(spark, lopsided, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    assert joins.narrowed(lopsided, spark.range(3, 4).toDF("key")).count() == 1
+    assert joins.narrowed(lopsided, lopsided.select("key")) is lopsided
+
+
 def test_tiled_join_equals_a_plain_join(spark, monkeypatch):
     monkeypatch.setattr(joins, "PARTNERS_PER_TILE", 7)
     left = spark.range(90).select(F.nullif(F.col("id") % 3, F.lit(2)).alias("key"), "id")

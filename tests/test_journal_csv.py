@@ -7,7 +7,9 @@ from pathlib import Path
 
 from batchbook.plans.journals.importing import journal_csv_read, journal_staging_reload
 from batchbook.plans.ledger.migrations import opening_entry_carry_forward
+from batchbook.sources.attachments import AttachmentFolder, Attachments
 from batchbook.sources.books import open_books
+from batchbook.sources.tables import SCHEMAS
 from tests.company import journal
 from tests.support import assert_same_rows, multiset, read_table, records, values, write_tables
 from tests.uploads import csv_file, csv_rows, upload
@@ -67,6 +69,25 @@ def test_values_are_typed_and_never_coerced(spark, tmp_path):
     assert values(quarantined, "line_no", "text", "problem") == expected
 
 
+def test_files_in_a_folder_are_read_in_blocks_and_give_the_same_lines(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.files.openCostInBytes": "1"})
+    contents = {
+        "long+50% #1.csv": b"".join(b"line %d\r\n\n\xe9\rx\n" % number for number in range(2000)),
+        "short.csv": b"title\nno line end",
+    }
+    for name, content in (contents | {"unclaimed.csv": b"x"}).items():
+        (tmp_path / name).write_bytes(content)
+    names = [*contents, "short.csv", "absent.csv"]
+    jobs = [(number, f"/uploads/{name}") for number, name in enumerate(names)]
+    files = [(number, name, contents[name]) for number, name in enumerate(names[:-1])]
+
+    batches = spark.createDataFrame(jobs, "batch_id long, import_file string")
+    in_folder = AttachmentFolder.for_batches(batches, str(tmp_path))
+    in_table = Attachments(spark.createDataFrame(files, SCHEMAS["import_files"]))
+    assert_same_rows(in_folder.text_lines(), records(in_table.text_lines()))
+    assert_same_rows(in_folder.contents(), records(in_table.contents()))
+
+
 def test_reload_replaces_and_empties_batches_and_can_be_repeated(spark, tmp_path):
     files = [upload(1, "a.csv", csv_file(journal(1)[:1])), upload(2, "b.csv", b"title\nbroken")]
     files.append(upload(4, "c.csv", csv_file(journal(4))))
