@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchbook.functions.fingerprints import row_fingerprint
-from batchbook.operators.joins import lookup
+from batchbook.operators.joins import HotKeys, lookup
 from batchbook.operators.spelling import suggest_names
 from batchbook.sources.masters import Masters
 from batchbook.sources.scratch import materialize
@@ -27,6 +27,11 @@ def editable(rows: DataFrame) -> DataFrame:
     return materialize(rows.withColumns(tracking))
 
 
+def large_batches(rows: DataFrame) -> HotKeys:
+    """The batches that have so many of the editable rows that joins on them are salted."""
+    return HotKeys(rows, ["batch_id"], ["row_id"])
+
+
 def remaining(rows: DataFrame) -> DataFrame:
     """The rows that no fix has dropped."""
     return rows.where(~F.col("dropped"))

@@ -10,7 +10,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchbook.session import fits_broadcast, is_tiny, shuffle_width
+from batchbook.sizing import fits_broadcast, is_tiny, shuffle_width
 from batchbook.sources.scratch import materialize
 
 # A key is salted from this share of all rows on, so there are never more than 100 such keys.

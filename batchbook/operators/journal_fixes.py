@@ -11,7 +11,15 @@ from batchbook.functions.amounts import MONEY, cents, net_amount, or_zero
 from batchbook.functions.fingerprints import row_fingerprint
 from batchbook.functions.text import non_empty, or_empty
 from batchbook.model import JOURNAL_SERIES
-from batchbook.operators.editing import drop, edit, fails, remaining, respell, with_copies
+from batchbook.operators.editing import (
+    drop,
+    edit,
+    fails,
+    large_batches,
+    remaining,
+    respell,
+    with_copies,
+)
 from batchbook.operators.joins import lookup
 from batchbook.operators.journal_checks import HEADER_FIELDS, NAMED_DOCTYPES, journal_totals
 from batchbook.operators.sequences import position, scan
@@ -36,9 +44,11 @@ def mend_journals(lines: DataFrame, verdicts: DataFrame, masters: Masters) -> Da
     jobs = lookup(verdicts, masters.companies, ["company"], "left_semi")
     jobs = jobs.select("batch_id", "failed_rules", F.col("company").alias("batch_company"))
     journals = jobs.join(journal_totals(remaining(lines)), "batch_id")
-    rows = materialize(lookup(with_copies(lines, list(CSV_SCHEMA)), journals, ["batch_id"]))
+    hot = large_batches(lines)
+    rows = with_copies(lines, list(CSV_SCHEMA))
+    rows = materialize(lookup(rows, journals, ["batch_id"], hot=hot))
     return (
-        lookup(rows, _batch_evidence(remaining(rows)), ["batch_id"])
+        lookup(rows, _batch_evidence(remaining(rows)), ["batch_id"], hot=hot)
         .transform(lookup, _misnumbered(remaining(rows)), ["row_id"])
         .transform(_mend_lines)
         .transform(_mend_amounts)

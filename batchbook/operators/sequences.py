@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from batchbook.functions.aggregates import first_filled, last_filled
 from batchbook.operators.joins import lookup
-from batchbook.session import group_limit, is_tiny, shuffle_width
+from batchbook.sizing import group_limit, is_tiny, shuffle_width
 from batchbook.sources.scratch import materialize
 
 

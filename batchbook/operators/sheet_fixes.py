@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from batchbook.functions.naming import store_name, warehouse_name
 from batchbook.functions.text import matches
-from batchbook.operators.editing import drop, edit, fails, remaining, respell, with_copies
+from batchbook.operators.editing import (
+    drop,
+    edit,
+    fails,
+    large_batches,
+    remaining,
+    respell,
+    with_copies,
+)
 from batchbook.operators.joins import lookup
 from batchbook.operators.order_cells import filled
 from batchbook.operators.order_checks import LINKED_DOCTYPES
@@ -49,7 +57,7 @@ def mend_sheets(sheets: DataFrame, verdicts: DataFrame, masters: Masters) -> Dat
     agreed = remaining(sheets).where(_orders_something()).groupBy("batch_id").agg(*unanimous)
     return (
         with_copies(sheets, [*ATTRIBUTES, "periods"])
-        .transform(lookup, jobs.join(agreed, "batch_id"), ["batch_id"])
+        .transform(lookup, jobs.join(agreed, "batch_id"), ["batch_id"], hot=large_batches(sheets))
         .transform(drop, "drop_repeated_row", fails("duplicate_product") & F.col("is_copy"))
         .transform(_mend_attributes)
         .transform(_mend_periods)

@@ -1,17 +1,8 @@
-"""Spark settings that the jobs are tuned for, and the limits that they take from a session."""
+"""The Spark settings that the jobs are tuned for. They give right results in any session."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
-
-GROUP_LIMIT_SETTING = "spark.batchbook.maxGroupRows"
-DEFAULT_GROUP_LIMIT = 50_000
-
-# Spark makes no shuffle partition smaller than this.
-TINY_BYTES = 2**20
-
-# Enough tasks for input that is small enough to be broadcast.
-FEW_TASKS = 16
+from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -38,40 +29,3 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
-
-
-def group_limit(spark: SparkSession) -> int:
-    """The most rows of one group that a single window or nested list may hold.
-
-    Larger groups are split over several tasks or rows. Results never depend on the value.
-    """
-    return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-
-
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark, going by its estimate of their size, would broadcast the rows."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= _broadcast_limit(rows.sparkSession)
-
-
-def is_tiny(rows: DataFrame) -> bool:
-    """Whether the rows come from so little input that looking for large groups isn't worth it."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return size <= min(TINY_BYTES, _broadcast_limit(rows.sparkSession))
-
-
-def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out rows that come in fewer splits than there are cores. Large input stays put."""
-    if is_tiny(rows) or not fits_broadcast(rows):
-        return rows
-    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, FEW_TASKS))
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from batchbook.session import GROUP_LIMIT_SETTING, build_session
+from batchbook.session import build_session
+from batchbook.sizing import GROUP_LIMIT_SETTING
 
 pytest.register_assert_rewrite("tests.support")
 
