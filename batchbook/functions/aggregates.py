@@ -1,10 +1,17 @@
-"""Aggregates that pick a value by a sort order, and so need no window over the group."""
+"""Aggregates that Spark can combine before the shuffle, in place of windows over a group."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MERGE_LANES = 256
+
+
+def merge_lane() -> Column:
+    """A grouping key that lets many tasks merge one group's sketches, before one task finishes."""
+    return (F.spark_partition_id() % MERGE_LANES).alias("lane")
+
 
 def first_filled(value: Column, order: Sequence[str]) -> Column:
     """The first non-null value when the rows are sorted ascending, nulls first."""

@@ -49,7 +49,7 @@ class HotKeys:
         return hashes.freqItems(["hash"], HOT_SHARE).first()[0]
 
     def matter_for(self, table: DataFrame) -> bool:
-        """Whether a join with the table would shuffle enough rows to overload a task."""
+        """Whether a join with the table might shuffle enough rows to overload a task."""
         return not (self._negligible or fits_broadcast(table))
 
     def salt(self, rows: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -76,11 +76,13 @@ def lookup(
 ) -> DataFrame:
     """Join many rows to a table of their keys, so that no key has to pass through one task.
 
-    The ``hot`` keys are salted, and others are left to adaptive execution. That splits a skewed
-    join only when both sides come straight from a shuffle and no later step reuses its
-    partitioning, which a plain join of lines to their own per-batch totals doesn't meet. A
-    null-safe condition hashes the keys differently from any grouping on them, so this join gets
-    shuffles of its own. Null keys still match nothing, unless ``match_nulls`` is set.
+    If the table is too large to broadcast, the ``hot`` keys are salted.
+
+    Other keys are left to adaptive execution. That splits a skewed join only when both sides
+    come straight from a shuffle and no later step reuses its partitioning, which a plain join of
+    lines to their own per-batch totals doesn't meet. A null-safe condition hashes the keys
+    differently from any grouping on them, so this join gets shuffles of its own. Null keys still
+    match nothing, unless ``match_nulls`` is set.
     """
     if not match_nulls:
         table = not_null(table, *on)
@@ -88,7 +90,10 @@ def lookup(
             rows = not_null(rows, *on)
     salt = []
     if hot and hot.matter_for(table):
-        (rows, table), salt = hot.salt(rows, table), ["_salt"]
+        # Spark overestimates aggregates by far. Measuring the table may spare the rows a shuffle.
+        table = materialize(table)
+        if not fits_broadcast(table):
+            (rows, table), salt = hot.salt(rows, table), ["_salt"]
     aliases = {name: f"_lookup_{name}" for name in (*on, *salt)}
     same_key = F.expr(" AND ".join(f"`{name}` <=> `{alias}`" for name, alias in aliases.items()))
     joined = rows.join(table.withColumnsRenamed(aliases), same_key, how)

@@ -98,21 +98,22 @@ def scan(
         return rows.withColumns(_accumulated(keys, order, columns))
 
     in_small = lookup(rows, large, keys, "left_anti", match_nulls=True)
-    in_large = lookup(rows, large, keys, "left_semi", match_nulls=True)
+    in_large = lookup(rows, large, keys, "inner", match_nulls=True)
     return in_small.withColumns(_accumulated(keys, order, columns)).unionByName(
-        _scan_in_blocks(in_large, keys, order, columns)
+        _scan_in_blocks(in_large, order, columns)
     )
 
 
 def _large_groups(
     rows: DataFrame, keys: Sequence[str], sizes: DataFrame | None
 ) -> DataFrame | None:
-    """The keys of the groups that have to be cut into blocks, if there are any."""
+    """The groups that have to be cut into blocks, if any, each with a number: ``_group``."""
     if is_tiny(rows):
         return None
     sizes = group_sizes(rows, keys) if sizes is None else sizes
-    large = sizes.where(F.col("n_rows") > group_limit(rows.sparkSession)).select(*keys)
-    return None if large.isEmpty() else materialize(large)
+    large = sizes.where(F.col("n_rows") > group_limit(rows.sparkSession))
+    large = materialize(large.select(*keys, F.monotonically_increasing_id().alias("_group")))
+    return None if large.isEmpty() else large
 
 
 def _accumulated(
@@ -128,12 +129,13 @@ def _accumulated(
 
 
 def _scan_in_blocks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
+    rows: DataFrame, order: Sequence[str], columns: Mapping[str, Running]
 ) -> DataFrame:
     # Range boundaries differ from one evaluation to the next, so the blocks are written down.
-    ranged = rows.repartitionByRange(shuffle_width(rows.sparkSession), *keys, *order)
+    n_blocks = shuffle_width(rows.sparkSession)
+    ranged = rows.repartitionByRange(n_blocks, "_group", *order)
     blocks = materialize(ranged.withColumn("_block", F.spark_partition_id()))
-    block_keys = [*keys, "_block"]
+    block_keys = ["_block", "_group"]
 
     summaries = blocks.groupBy(*block_keys).agg(
         *[run.summarize(run.value, order).alias(f"_before_{name}") for name, run in columns.items()]
@@ -142,7 +144,7 @@ def _scan_in_blocks(
         f"_before_{name}": replace(running, value=F.col(f"_before_{name}"), frame_end=-1)
         for name, running in columns.items()
     }
-    carried = summaries.withColumns(_accumulated(keys, ["_block"], earlier))
+    carried = materialize(summaries.withColumns(_accumulated(["_group"], ["_block"], earlier)))
 
     here = _accumulated(block_keys, order, columns)
     combined = {
@@ -150,7 +152,8 @@ def _scan_in_blocks(
         for name, running in columns.items()
     }
     return (
-        lookup(blocks, carried, block_keys, match_nulls=True)
+        lookup(blocks, carried, block_keys)
+        .repartitionById(n_blocks, "_block")
         .withColumns(combined)
-        .drop("_block", *earlier)
+        .drop(*block_keys, *earlier)
     )

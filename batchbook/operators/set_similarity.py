@@ -3,24 +3,30 @@
 Equal sets are compared once, through a representative. With members sorted from common to
 rare, two similar sets must share one of their few rarest members, so only those are joined
 on; members that nearly every set has never bring a pair together. See Xiao, Wang, Lin and
-Yu, "Efficient similarity joins for near duplicate detection" (WWW 2008).
+Yu, "Efficient similarity joins for near duplicate detection" (WWW 2008). Where even the rarest
+members are common, sets must agree on their next rarest shared member as well.
 """
 
 from fractions import Fraction
+from math import floor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchbook.functions.fingerprints import group_fingerprint
-from batchbook.operators.joins import join_many, lookup, salted_lookup
+from batchbook.operators.joins import join_many, lookup, salted_lookup, union_all
 from batchbook.operators.sequences import position, scan
 from batchbook.sources.scratch import materialize
 
+# A bucket with more sets than this is split before any of them is compared.
+CROWDED_BUCKET = 32
+
 
 def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs ``a`` < ``b`` that reach the threshold, with ``n_shared`` and ``similarity``.
 
     ``members`` has a ``set_id`` and a ``member``, which is a row fingerprint. Repeats count once.
+    The threshold lies strictly between 0 and 1.
     """
     members = materialize(members.distinct())
     sets = members.groupBy("set_id").agg(
@@ -50,24 +56,7 @@ def _similar_distinct_sets(members: DataFrame, threshold: Fraction) -> DataFrame
     rarity = members.groupBy("member").agg((-F.count("*")).alias("rarity"))
     shared = materialize(lookup(members, rarity.where(F.col("rarity") < -1), ["member"], "inner"))
     ranked = scan(shared, ["set_id"], ["rarity", "member"], {"rank": position()})
-
-    # Two sets share no more members than the rank, in either, of their rarest common one.
-    rank, size = F.col("rank"), F.col("size")
-    rarest = ranked.where(_at_least(rank, threshold, size))
-    rarest = materialize(rarest.select("member", "set_id", "size", "rank"))
-    as_smaller = rarest.where(_at_least(rank, 2 * threshold / (1 + threshold), size))
-    sizes, best_case = F.col("size_a") + F.col("size_b"), F.least("rank_a", "rank_b")
-    candidates = (
-        join_many(
-            rarest.toDF("member", "b", "size_b", "rank_b"),
-            as_smaller.toDF("member", "a", "size_a", "rank_a"),
-            ["member"],
-        )
-        .where(F.array("size_a", "a") < F.array("size_b", "b"))
-        .where(_at_least(best_case, threshold, sizes - best_case))
-        .select("a", "b", sizes.alias("sizes"))
-        .distinct()
-    )
+    candidates = _candidates(_buckets(ranked, threshold), threshold)
 
     in_a = lookup(shared.select(F.col("set_id").alias("a"), "member"), candidates, ["a"], "inner")
     in_b = shared.select(F.col("set_id").alias("b"), "member")
@@ -81,6 +70,85 @@ def _similar_distinct_sets(members: DataFrame, threshold: Fraction) -> DataFrame
     )
 
 
+def _buckets(ranked: DataFrame, threshold: Fraction) -> DataFrame:
+    """File each set under every member that could be the rarest it shares with a similar set.
+
+    A row's ``reach`` is the most members that the set can share with another in that bucket.
+    """
+    # Two different sets that are similar share at least this many members.
+    max_depth = max(1, floor(threshold / (1 - threshold)))
+    rank, size = F.col("rank"), F.col("size")
+    rare = ranked.where(_at_least(rank + max_depth - 1, threshold, size))
+    rare = materialize(rare.select("set_id", "size", "rank", "member"))
+
+    # Sets are kept apart by the bit length of their size, and visit the class below if need be.
+    own_class = F.length(F.bin(size))
+    lowest_class = F.length(F.bin(F.floor(size * float(threshold))))
+    buckets = (
+        rare.where(_at_least(rank, threshold, size))
+        .withColumn("size_class", F.explode(F.sequence(lowest_class, own_class)))
+        .select(
+            "set_id",
+            "size",
+            "rank",
+            rank.alias("reach"),
+            (F.col("size_class") != own_class).alias("visiting"),
+            F.xxhash64("member", "size_class").alias("bucket"),
+        )
+    )
+    settled = []
+    for depth in range(1, max_depth):
+        sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.max(size).alias("size"))
+        crowded = sizes.where(F.col("n") > F.greatest(size, F.lit(CROWDED_BUCKET))).drop("size")
+        if crowded.isEmpty():
+            break
+        kept, buckets = _split(buckets, materialize(crowded), rare, depth, threshold)
+        settled.append(kept)
+    return union_all(buckets, *settled)
+
+
+def _split(
+    buckets: DataFrame, crowded: DataFrame, rare: DataFrame, depth: int, threshold: Fraction
+) -> tuple[DataFrame, DataFrame]:
+    """Split crowded buckets by the next shared member: the buckets kept, and the new ones.
+
+    A bucket whose sets really are alike gains nothing from a split, and is kept too.
+    """
+    following = rare.drop("size").toDF("set_id", "next_rank", "member")
+    reach = F.col("next_rank") + depth
+    finer = materialize(
+        lookup(lookup(buckets, crowded, ["bucket"], "inner"), following, ["set_id"], "inner")
+        .where((F.col("next_rank") < F.col("rank")) & _at_least(reach, threshold, F.col("size")))
+        .withColumns({"rank": F.col("next_rank"), "reach": reach})
+        .withColumn("finer", F.xxhash64("bucket", "member"))
+    )
+    worthwhile = materialize(
+        finer.groupBy("bucket", "n", "finer")
+        .count()
+        .groupBy("bucket")
+        .agg(F.sum(F.pow(F.col("count") / F.col("n"), 2)).alias("share_of_pairs_left"))
+        .where(F.col("share_of_pairs_left") < 0.5)
+    )
+    split = lookup(finer, worthwhile, ["bucket"], "left_semi").withColumn("bucket", F.col("finer"))
+    return lookup(buckets, worthwhile, ["bucket"], "left_anti"), split.select(*buckets.columns)
+
+
+def _candidates(buckets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs within a bucket that could still reach the threshold; ``a`` is the smaller set."""
+    fits_larger = _at_least(F.col("reach"), 2 * threshold / (1 + threshold), F.col("size"))
+    columns = ("bucket", "set_id", "size", "reach")
+    larger = buckets.select(*columns).toDF("bucket", "b", "size_b", "reach_b")
+    smaller = buckets.where(~F.col("visiting") & fits_larger).select(*columns)
+    sizes, best_case = F.col("size_a") + F.col("size_b"), F.least("reach_a", "reach_b")
+    return (
+        join_many(larger, smaller.toDF("bucket", "a", "size_a", "reach_a"), ["bucket"])
+        .where(F.array("size_a", "a") < F.array("size_b", "b"))
+        .where(_at_least(best_case, threshold, sizes - best_case))
+        .select("a", "b", sizes.alias("sizes"))
+        .distinct()
+    )
+
+
 def _with_copies(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Turn pairs of representatives into pairs of the sets that they stand for."""
     copies = sets.select("original", "set_id")

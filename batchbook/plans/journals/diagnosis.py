@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchbook.functions.aggregates import merge_lane
 from batchbook.functions.amounts import TOTAL, net_amount, total
-from batchbook.operators.joins import lookup, salted_lookup
+from batchbook.operators.joins import lookup, not_null, salted_lookup
 from batchbook.operators.journal_checks import NAMED_DOCTYPES, journal_totals, unknown_names
 from batchbook.operators.sequences import running_sum, scan
 from batchbook.operators.spelling import suggest_names
@@ -17,6 +18,9 @@ from batchbook.sources.tables import Tables
 MIN_HISTORY = 20
 FENCE_WIDTH = 20
 
+QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+SKETCH_SIZE = 2048
+
 
 def _missing_masters(tables: Tables) -> DataFrame:
     """The customers, suppliers and accounts that each batch lacks, by their doctype ``kind``."""
@@ -134,24 +138,27 @@ def journal_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_line_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of staged lines per account, for setting approval thresholds.
 
-    Each quantile is an amount that occurs, with a rank error of at most 0.05%.
+    Each quantile is an amount that occurs, with a rank error of about 0.1%.
     """
-    amounts = (
-        Tables(spark, data_dir)
-        .journal_lines.where(F.col("account").isNotNull())
-        .select("account", F.abs(net_amount()).cast(TOTAL).alias("amount"))
-    )
-    quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    lines = not_null(Tables(spark, data_dir).journal_lines, "account")
+    amounts = lines.select("account", merge_lane(), F.abs(net_amount()).cast(TOTAL).alias("amount"))
     # The sketch holds whole millionths. Doubles would lose the last digits of large amounts.
-    sketch = F.kll_sketch_agg_bigint((F.col("amount") * 1_000_000).cast("long"), 8192)
-    estimates = F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(quantiles.values())))
+    millionths = (F.col("amount") * 1_000_000).cast("long")
+    sketches = amounts.groupBy("account", "lane").agg(
+        F.count("*").alias("n_lines"),
+        F.min("amount").alias("min_amount"),
+        F.max("amount").alias("max_amount"),
+        F.kll_sketch_agg_bigint(millionths, SKETCH_SIZE).alias("sketch"),
+    )
+    merged = F.kll_merge_agg_bigint("sketch", SKETCH_SIZE)
+    estimates = F.kll_sketch_get_quantile_bigint(merged, F.lit(list(QUANTILES.values())))
     return (
-        amounts.groupBy("account")
+        sketches.groupBy("account")
         .agg(
-            F.count("*").alias("n_lines"),
-            F.min("amount").alias("min_amount"),
+            F.sum("n_lines").alias("n_lines"),
+            F.min("min_amount").alias("min_amount"),
             estimates.cast("array<decimal(19,0)>").alias("millionths"),
-            F.max("amount").alias("max_amount"),
+            F.max("max_amount").alias("max_amount"),
         )
         .select(
             "account",
@@ -159,7 +166,7 @@ def approx_line_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFram
             "min_amount",
             *[
                 (F.col("millionths")[index] / 1_000_000).cast(TOTAL).alias(name)
-                for index, name in enumerate(quantiles)
+                for index, name in enumerate(QUANTILES)
             ],
             "max_amount",
         )

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from batchbook.functions.aggregates import merge_lane
 from batchbook.functions.amounts import TOTAL, net_amount, or_zero, total
 from batchbook.operators.hierarchy import roll_up
 from batchbook.operators.joins import lookup, not_null
@@ -134,8 +135,11 @@ def monthly_party_sketches(ledger: DataFrame) -> DataFrame:
     party = F.concat_ws(":", F.length("party_type"), "party_type", "party")
     return (
         not_null(ledger, "party_type", "party")
-        .groupBy("company", F.trunc("posting_date", "month").alias("month"))
+        .select("*", F.trunc("posting_date", "month").alias("month"), merge_lane())
+        .groupBy("company", "month", "lane")
         .agg(F.count("*").alias("n_entries"), F.hll_sketch_agg(party, SKETCH_BITS).alias("sketch"))
+        .groupBy("company", "month")
+        .agg(F.sum("n_entries").alias("n_entries"), F.hll_union_agg("sketch").alias("sketch"))
     )
 
 
