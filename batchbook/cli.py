@@ -11,7 +11,7 @@ from batchbook.jobs import all_jobs
 from batchbook.model import ImportOptions
 from batchbook.plans.batches.dispatch import Dispatcher, dispatch
 from batchbook.session import build_session
-from batchbook.sources.attachments import AttachmentFolder, Attachments
+from batchbook.sources.attachments import find_attachments
 from batchbook.sources.books import open_books
 from batchbook.sources.tables import SCHEMAS, Tables
 from batchbook.streaming.imports import follow_jobs
@@ -23,10 +23,7 @@ def _options(args: Namespace) -> ImportOptions:
 
 def _import(args: Namespace) -> None:
     tables = Tables(build_session(), args.data_dir)
-    if args.attachments:
-        uploads = AttachmentFolder.for_batches(tables.import_batches, args.attachments)
-    else:
-        uploads = Attachments(tables.import_files)
+    uploads = find_attachments(tables, args.attachments)
     dispatcher = Dispatcher(tables, uploads, _options(args), args.uploads_only)
     outcomes = dispatch(dispatcher, args.output_dir)
     outcomes.groupBy("import_type", "outcome").count().orderBy("import_type", "outcome").show()
@@ -35,7 +32,7 @@ def _import(args: Namespace) -> None:
 def _watch(args: Namespace) -> None:
     jobs = build_session().readStream.schema(SCHEMAS["import_batches"]).parquet(args.inbox)
     trigger = {"availableNow": True} if args.once else {"processingTime": args.every}
-    writer = follow_jobs(jobs, args.output_dir, args.data_dir, _options(args))
+    writer = follow_jobs(jobs, args.output_dir, args.data_dir, _options(args), args.attachments)
     writer.trigger(**trigger).start().awaitTermination()
 
 
@@ -71,20 +68,21 @@ def _parser() -> ArgumentParser:
         action = BooleanOptionalAction if field.type is bool else "store"
         flag = "--" + field.name.replace("_", "-")
         options.add_argument(flag, action=action, default=field.default)
+    importing = ArgumentParser(add_help=False, parents=[options])
+    importing.add_argument("--attachments", help="read the uploaded files from this folder")
     saving = ArgumentParser(add_help=False)
     saving.add_argument("--save", help="write all rows to this new Parquet folder")
 
     parser = ArgumentParser(prog="batchbook", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    command = commands.add_parser("import", parents=[options], help="import all waiting jobs")
+    command = commands.add_parser("import", parents=[importing], help="import all waiting jobs")
     command.add_argument("data_dir")
     command.add_argument("output_dir")
-    command.add_argument("--attachments", help="read the uploaded files from this folder")
     command.add_argument("--uploads-only", action="store_true", help="skip jobs without a file")
     command.set_defaults(handle=_import)
 
-    command = commands.add_parser("watch", parents=[options], help="import jobs as they arrive")
+    command = commands.add_parser("watch", parents=[importing], help="import jobs as they arrive")
     command.add_argument("inbox", help="the folder in which Parquet files of jobs arrive")
     command.add_argument("data_dir")
     command.add_argument("output_dir")

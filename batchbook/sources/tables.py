@@ -36,7 +36,7 @@ SCHEMAS = {
         items array<struct<
             idx bigint, item_code string, item_type string, qty decimal(18,6), stock_uom string,
             conversion_factor decimal(18,6), price_list_rate decimal(18,6),
-            discount_percentage decimal(18,6), rate decimal(18,6), warehouse string>>,
+            discount_percentage decimal(18,6), rate decimal(28,6), warehouse string>>,
         process_history array<struct<date timestamp_ntz, origin_process bigint>>""",
     "ledger_entries": """
         entry_id bigint, voucher_no string, line_idx bigint, batch_id bigint, company string,

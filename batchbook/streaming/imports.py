@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from batchbook.model import DEFAULT_OPTIONS, ImportOptions
 from batchbook.plans.batches.dispatch import Dispatcher
 from batchbook.plans.runs import last_attempts
-from batchbook.sources.attachments import Attachments
+from batchbook.sources.attachments import find_attachments
 from batchbook.sources.books import Run
 from batchbook.sources.scratch import materialize
 from batchbook.sources.tables import Tables
@@ -17,16 +17,21 @@ from batchbook.streaming.publishing import publish_each
 
 
 def follow_jobs(
-    jobs: DataFrame, folder: str, data_dir: str, options: ImportOptions = DEFAULT_OPTIONS
+    jobs: DataFrame,
+    folder: str,
+    data_dir: str,
+    options: ImportOptions = DEFAULT_OPTIONS,
+    attachments_dir: str | None = None,
 ) -> DataStreamWriter:
     """Run one import per micro-batch of jobs, on the counters and orders of the one before.
 
-    Attachments and master data are read from ``data_dir`` anew each time.
+    Attachments and master data are read anew each time. A job's file must be in place when the
+    job arrives; otherwise the job stays waiting for a batch import.
     """
 
     def import_piece(run: Run, piece: DataFrame) -> None:
         tables = Tables(run.spark, data_dir, import_batches=materialize(piece, run.spark))
-        uploads = Attachments(tables.import_files)
+        uploads = find_attachments(tables, attachments_dir)
         Dispatcher(tables, uploads, options, uploads_only=True).import_jobs(run)
 
     return publish_each(jobs, folder, import_piece)

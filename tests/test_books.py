@@ -1,6 +1,7 @@
 """Publishing, staging and scratch storage."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -8,7 +9,7 @@ from batchbook.plans.ledger.migrations import ledger_fiscal_year_restatement
 from batchbook.plans.orders.hazards import reference_backfill
 from batchbook.sources import books as books_module
 from batchbook.sources.books import open_books
-from batchbook.sources.scratch import CHECKPOINT_SETTING, materialize
+from batchbook.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
 from batchbook.sources.staging import read_batches, stage
 from batchbook.sources.tables import Tables
 from tests.support import records, values
@@ -70,6 +71,12 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert Path(file.removeprefix("file:")).is_relative_to(shared.removeprefix("file:"))
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "rows")
+
+
 def test_backfill_changes_nothing_else_and_nothing_twice(spark, sample_dir, tmp_path):
     assert not reference_backfill(spark, sample_dir, str(tmp_path)).where("n_changed > 0").isEmpty()
     assert reference_backfill(spark, sample_dir, str(tmp_path)).where("n_changed > 0").isEmpty()

@@ -4,6 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from batchbook.cli import main
+from batchbook.plans.ledger.balances import ledger_monthly_balances
+from batchbook.plans.orders.order_book import order_book_rollup
 from batchbook.sources.books import open_books
 from tests.company import MASTERS, journal, journal_job, order_job, sheet
 from tests.support import arrow_table, values, write_tables
@@ -43,6 +45,12 @@ def test_import_from_a_folder_then_watch_for_more(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="ledger_entries"):
         main(["read", folder, "ledger"])
 
+    posted = str(tmp_path / "posted")
+    for table in ("ledger_entries", "sales_orders"):
+        main(["read", folder, table, "--save", f"{posted}/{table}.parquet"])
+    assert values(ledger_monthly_balances(spark, posted), "closing") == [(-300,), (300,)]
+    assert set(values(order_book_rollup(spark, posted), "order_value")) == {(344,)}
+
 
 def test_list_and_run(spark, sample_dir, tmp_path, capsys):
     main(["list"])

@@ -8,7 +8,7 @@ import pytest
 from batchbook.jobs import all_jobs
 from batchbook.sources.tables import SCHEMAS
 from batchbook.statements import statement_files
-from tests.support import assert_same_rows, connect, read_table, stated, write_tables
+from tests.support import assert_same_rows, connect, read_table, records, stated, write_tables
 
 JOBS = all_jobs()
 STATED = [name for name in JOBS if name in statement_files()]
@@ -80,6 +80,15 @@ def test_job_on_rough_tables_as_if_large(spark, rough_dir, as_if_large, name):
     assert_same_rows(JOBS[name](spark, rough_dir), stated(connect(rough_dir), name))
 
 
+@pytest.mark.slow
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
+def test_job_without_statement_gives_the_same_as_if_large(spark, rough_dir, request, name):
+    expected = records(JOBS[name](spark, rough_dir))
+    assert expected
+    request.getfixturevalue("as_if_large")
+    assert_same_rows(JOBS[name](spark, rough_dir), expected)
+
+
 @pytest.mark.slow
 @pytest.mark.parametrize("name", JOBS)
 def test_job_on_empty_tables(spark, tmp_path, name):
