@@ -7,6 +7,7 @@ is spread over as many tasks as it has input splits.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from batchbook.concurrency import in_parallel
 from batchbook.functions.aggregates import sole
 from batchbook.functions.amounts import cents, net_amount, or_zero, total
 from batchbook.functions.text import non_empty
@@ -15,6 +16,7 @@ from batchbook.operators.batches import in_batches
 from batchbook.operators.checks import VIOLATION, as_violations, broken_rules
 from batchbook.operators.joins import lookup, not_null, union_all
 from batchbook.sources.masters import Masters
+from batchbook.sources.scratch import materialize
 
 HEADER_FIELDS = (
     "finance_book",
@@ -114,8 +116,8 @@ def _movements(lines: DataFrame, *key: str) -> DataFrame:
 
 def _unknown_parties(lines: DataFrame, masters: Masters) -> DataFrame:
     party_type, party = F.col("party_type"), F.col("party")
-    party_field = F.when(party_type == "Customer", "customer").when(
-        party_type == "Supplier", "supplier"
+    party_field = F.coalesce(
+        *[F.when(party_type == doctype, field) for field, doctype in CHECKED_PARTIES.items()]
     )
     named = F.stack(
         F.lit(2),
@@ -215,6 +217,13 @@ def line_violations(batches: DataFrame, lines: DataFrame, masters: Masters) -> D
     return in_batches(found, batches)
 
 
-def journal_violations(journals: DataFrame, lines: DataFrame, masters: Masters) -> DataFrame:
-    """Every violation of the journals, which are rows of `summarize_journals`."""
-    return union_all(summary_violations(journals), line_violations(journals, lines, masters))
+def check_journals(
+    batches: DataFrame, lines: DataFrame, masters: Masters
+) -> tuple[DataFrame, DataFrame]:
+    """Run all checks: the rows of `summarize_journals`, and every violation of the batches."""
+    journals, in_lines = in_parallel(
+        lines.sparkSession,
+        lambda: materialize(summarize_journals(batches, lines, masters)),
+        lambda: materialize(line_violations(batches, lines, masters)),
+    )
+    return journals, union_all(summary_violations(journals), in_lines)

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from batchbook.concurrency import in_parallel
 from batchbook.functions.amounts import or_zero
 from batchbook.functions.periods import period_status
 from batchbook.model import BATCH_ORDER_KEY, DEFAULT_OPTIONS, ORDER_KEY, ImportOptions
@@ -17,6 +18,7 @@ from batchbook.operators.checks import VIOLATION, as_violations, broken_rules
 from batchbook.operators.joins import lookup, union_all
 from batchbook.operators.order_matching import currency_changes, incoming_orders, match_orders
 from batchbook.sources.masters import PRODUCT, Masters
+from batchbook.sources.scratch import materialize
 
 REQUIRED_FIELDS = ("store", "product", "product_qty", *ORDER_KEY)
 
@@ -225,8 +227,12 @@ def order_violations(
     options: ImportOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Every violation of the batches, given their cells and the orders stored so far."""
-    matched = match_orders(incoming_orders(cells, batches), stored)
-    return union_all(
-        cell_violations(batches, cells, masters),
-        header_violations(batches, matched, stored, options),
-    )
+
+    def check_headers() -> DataFrame:
+        matched = match_orders(incoming_orders(cells, batches), stored)
+        return materialize(header_violations(batches, matched, stored, options))
+
+    def check_cells() -> DataFrame:
+        return materialize(cell_violations(batches, cells, masters))
+
+    return union_all(*in_parallel(cells.sparkSession, check_headers, check_cells))

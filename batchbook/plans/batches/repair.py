@@ -22,7 +22,7 @@ from batchbook.operators.batches import (
 from batchbook.operators.checks import with_verdicts
 from batchbook.operators.editing import editable, remaining
 from batchbook.operators.joins import union_all
-from batchbook.operators.journal_checks import journal_violations, summarize_journals
+from batchbook.operators.journal_checks import check_journals
 from batchbook.operators.journal_fixes import mend_journals, respell_journals
 from batchbook.operators.order_cells import (
     as_order_cells,
@@ -50,8 +50,8 @@ class Input(NamedTuple):
 
 
 def _check_lines(batches: DataFrame, lines: DataFrame, tables: Tables) -> DataFrame:
-    masters = Masters(tables)
-    return journal_violations(summarize_journals(batches, lines, masters), lines, masters)
+    _, violations = check_journals(batches, lines, Masters(tables))
+    return violations
 
 
 def _check_sheets(batches: DataFrame, sheets: DataFrame, tables: Tables) -> DataFrame:

@@ -7,7 +7,7 @@ from batchbook.functions.amounts import net_amount, total
 from batchbook.model import DEFAULT_OPTIONS, OPENING_ENTRY
 from batchbook.operators.batches import batch_ids, journal_batches, not_in_batches, waiting
 from batchbook.operators.joins import lookup
-from batchbook.operators.journal_checks import journal_violations, summarize_journals
+from batchbook.operators.journal_checks import check_journals
 from batchbook.operators.journal_posting import build_entries, build_entry_lines, build_ledger_rows
 from batchbook.sources.masters import Masters
 from batchbook.sources.scratch import materialize
@@ -15,15 +15,13 @@ from batchbook.sources.tables import Tables
 
 
 def _accepted_journals(tables: Tables) -> DataFrame:
-    masters, lines = Masters(tables), tables.journal_lines
     batches = waiting(journal_batches(tables.import_batches))
-    journals = materialize(summarize_journals(batches, lines, masters))
-    return not_in_batches(journals, batch_ids(journal_violations(journals, lines, masters)))
+    journals, violations = check_journals(batches, tables.journal_lines, Masters(tables))
+    return not_in_batches(journals, batch_ids(violations))
 
 
 def _entries(tables: Tables) -> DataFrame:
-    accepted = materialize(_accepted_journals(tables))
-    return build_entries(accepted, Masters(tables).series, DEFAULT_OPTIONS)
+    return build_entries(_accepted_journals(tables), Masters(tables).series, DEFAULT_OPTIONS)
 
 
 def journal_entry_headers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,27 +8,23 @@ from batchbook.operators import journal_checks as checks
 from batchbook.operators.batches import journal_batches, waiting
 from batchbook.operators.checks import as_violations, with_verdicts
 from batchbook.sources.masters import Masters
-from batchbook.sources.scratch import materialize
 from batchbook.sources.tables import Tables
 
 
 def journal_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or reject every journal batch, whatever its status, naming each rule it breaks."""
     tables = Tables(spark, data_dir)
-    masters, lines = Masters(tables), tables.journal_lines
     batches = journal_batches(tables.import_batches)
-    journals = materialize(checks.summarize_journals(batches, lines, masters))
-    violations = checks.journal_violations(journals, lines, masters)
+    journals, violations = checks.check_journals(batches, tables.journal_lines, Masters(tables))
     return with_verdicts(journals.select("batch_id", "n_lines"), violations)
 
 
 def journal_rejection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything to correct in the waiting journals: each broken rule and offending value."""
     tables = Tables(spark, data_dir)
-    masters, lines = Masters(tables), tables.journal_lines
     batches = waiting(journal_batches(tables.import_batches))
-    journals = materialize(checks.summarize_journals(batches, lines, masters))
-    return checks.journal_violations(journals, lines, masters)
+    _, violations = checks.check_journals(batches, tables.journal_lines, Masters(tables))
+    return violations
 
 
 def journal_rejection_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,11 +41,19 @@ def is_tiny(rows: DataFrame) -> bool:
     )
 
 
+def task_count(rows: DataFrame) -> int:
+    """The number of tasks for work on the rows that costs much more per byte than a scan."""
+    spark = rows.sparkSession
+    if fits_broadcast(rows):
+        return min(spark.sparkContext.defaultParallelism, FEW_TASKS)
+    return shuffle_width(spark)
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out rows that come in fewer splits than there are cores. Large input stays put."""
     if is_tiny(rows) or not fits_broadcast(rows):
         return rows
-    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, FEW_TASKS))
+    return rows.repartition(task_count(rows))
 
 
 def _bytes_setting(spark: SparkSession, name: str) -> int:
