@@ -28,6 +28,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= _bytes_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
+def fits_one_split(rows: DataFrame) -> bool:
+    """Whether stored rows are few enough that a single task might read them all."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= _bytes_setting(rows.sparkSession, "spark.sql.files.maxPartitionBytes")
+
+
 def is_tiny(rows: DataFrame) -> bool:
     """Whether the rows come from so little input that Spark would handle them in one piece."""
     spark = rows.sparkSession
