@@ -23,6 +23,7 @@ from batchbook.llm.personal_names import (
 WORD_START, WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}\p{L}{0,30}+"
+HEX_ALPHABETS = [(digits, digits) for digits in ("0123456789", "abcdef")]
 ENDING = f"(?<=...)(?:{'|'.join(GENDERED_ENDINGS)})$"
 KNOWN_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names.split()]
 
@@ -56,14 +57,16 @@ class Draw(NamedTuple):
         message = F.concat_ws(":", self.attempt.cast("string"), subject).cast("binary")
         return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message), 256))), 256)
 
-    def redrawn(self, text: Column, filler: str, subject: Column | None = None) -> Column:
+    def redrawn(
+        self, text: Column, filler: str, subject: Column | None = None, alphabets=ALPHABETS
+    ) -> Column:
         """The widened text, with each letter and digit drawn anew from its own alphabet."""
         characters = _characters(F.concat(F.repeat(F.lit(filler), self.widening), text))
         seed = self.seed(self.identity if subject is None else subject)
 
         def replaced(character: Column, number: Column) -> Column:
             alphabet = F.lit(OTHER_LETTERS)
-            for members, replacements in ALPHABETS:
+            for members, replacements in alphabets:
                 is_member = F.contains(F.lit(members), character)
                 alphabet = F.when(is_member, replacements).otherwise(alphabet)
             drawn = F.substr(alphabet, F.pmod(number, F.length(alphabet)) + 1, F.lit(1))
@@ -207,6 +210,7 @@ STRUCTURED_KINDS = (
         "ipv6",
         r"(?:\p{XDigit}{1,4}+:){7}\p{XDigit}{1,4}"
         r"|\p{XDigit}{4}(?::\p{XDigit}{1,4}+){0,5}:(?::\p{XDigit}{1,4}+){1,6}",
+        lambda draw: draw.redrawn(draw.identity, "0", alphabets=HEX_ALPHABETS),
     ),
     Kind("iban", r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?", _new_iban),
     Kind(
