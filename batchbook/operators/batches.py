@@ -12,7 +12,7 @@ from batchbook.model import (
     WORKBOOK_ENDINGS,
 )
 from batchbook.operators.checks import broken_rules
-from batchbook.operators.joins import lookup, salted_lookup
+from batchbook.operators.joins import lookup, narrowed, salted_lookup
 
 
 def waiting(batches: DataFrame) -> DataFrame:
@@ -45,6 +45,11 @@ def rows_of_batches(rows: DataFrame, batches: DataFrame, row_number: str) -> Dat
     return salted_lookup(rows, batches.select("batch_id"), ["batch_id"], "left_semi", [row_number])
 
 
+def near_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
+    """`in_batches` where that takes no shuffle; otherwise the rows of other batches stay."""
+    return narrowed(rows, batches.select("batch_id"))
+
+
 def batch_ids(rows: DataFrame) -> DataFrame:
     """The distinct batches that the rows belong to."""
     return rows.select("batch_id").distinct()

@@ -87,9 +87,10 @@ def respell(
         suggest_names(unknown, known).where(certain).select("scope", "value", "suggestion")
     )
     suggestion = F.col("suggestion")
+    hot = {field: HotKeys(rows, [field], ["row_id"]) for field in fields}
     for field, doctype in fields.items():
         table = corrections.withColumnRenamed("value", field)
-        rows = lookup(rows.withColumn("scope", doctype), table, ["scope", field])
+        rows = lookup(rows.withColumn("scope", doctype), table, ["scope", field], hot=hot[field])
         rows = edit(rows, "respell", suggestion.isNotNull(), **{field: suggestion})
         rows = rows.drop("scope", "suggestion")
     return rows

@@ -4,6 +4,8 @@ None forces a broadcast. Spark broadcasts a side when its size is under
 ``spark.sql.autoBroadcastJoinThreshold``, and shuffles it otherwise.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property, reduce
 
@@ -13,8 +15,11 @@ from pyspark.sql import functions as F
 from batchbook.sizing import fits_broadcast, is_tiny, shuffle_width
 from batchbook.sources.scratch import materialize
 
-# A key is salted from this share of all rows on, so there are never more than 100 such keys.
-HOT_SHARE = 0.01
+# A key's load is the number of tasks that its rows would fill if all tasks got equally many.
+# It is salted from this load on, so there are never more than four such keys per task.
+HOT_LOAD = 0.25
+SALTS_PER_LOAD = 8
+SAMPLED_ROWS_PER_TASK = 200
 
 PARTNERS_PER_TILE = 512
 
@@ -32,8 +37,8 @@ def union_all(*parts: DataFrame) -> DataFrame:
 class HotKeys:
     """The most frequent keys of a table, for salting joins of it or of rows derived from it.
 
-    They are found when first needed, in one pass over the key columns and without a shuffle.
-    ``spread_by`` are columns that tell apart the rows of a key.
+    They are found when first needed, in a sample of the key columns whose size follows the number
+    of shuffle partitions. ``spread_by`` are columns that tell apart the rows of a key.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str], spread_by: Sequence[str]):
@@ -44,25 +49,33 @@ class HotKeys:
         return is_tiny(self._rows)
 
     @cached_property
-    def _hashes(self) -> list[int]:
-        hashes = self._rows.select(F.xxhash64(*self._key).alias("hash"))
-        return hashes.freqItems(["hash"], HOT_SHARE).first()[0]
+    def _hashes_by_salts(self) -> dict[int, list[int]]:
+        """The hashes of the hot keys, by the number of salts that they need: a power of two."""
+        n_rows, n_tasks = max(self._rows.count(), 1), shuffle_width(self._rows.sparkSession)
+        n_sampled = min(n_rows, SAMPLED_ROWS_PER_TASK * n_tasks)
+        sample = self._rows.sample(n_sampled / n_rows, seed=0)
+        counts = sample.groupBy(F.xxhash64(*self._key)).count()
+        hot = defaultdict(list)
+        for key, count in counts.where(F.col("count") > HOT_LOAD * n_sampled / n_tasks).collect():
+            load = count / n_sampled * n_tasks
+            hot[2 ** math.ceil(math.log2(SALTS_PER_LOAD * load))].append(key)
+        return hot
 
     def matter_for(self, table: DataFrame) -> bool:
         """Whether a join with the table might shuffle enough rows to overload a task."""
         return not (self._negligible or fits_broadcast(table))
 
     def salt(self, rows: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Deal each hot key's rows out over all values of ``_salt``, and repeat its table rows."""
-        n_salts = shuffle_width(rows.sparkSession)
+        """Deal each hot key's rows out over its values of ``_salt``, and repeat its table rows."""
         key = [F.col(name).cast(self._rows.schema[name].dataType) for name in self._key]
-        is_hot = F.xxhash64(*key).isin(self._hashes)
+        n_salts = F.lit(1)
+        for count, hashes in self._hashes_by_salts.items():
+            n_salts = F.when(F.xxhash64(*key).isin(hashes), count).otherwise(n_salts)
         # Nothing random goes in, so a task that is run again deals out its rows the same way.
-        one_salt = F.pmod(F.hash(F.spark_partition_id(), *self._spread_by), F.lit(n_salts))
-        every_salt = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
+        one_salt = F.pmod(F.hash(F.spark_partition_id(), *self._spread_by), n_salts)
         return (
-            rows.withColumn("_salt", F.when(is_hot, one_salt).otherwise(0)),
-            table.withColumn("_salt", F.explode(every_salt)),
+            rows.withColumn("_salt", one_salt),
+            table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))),
         )
 
 
@@ -112,7 +125,7 @@ def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
     For callers that don't mind extra rows. It keeps a small run from shuffling a large table.
     """
-    if fits_broadcast(rows) or not fits_broadcast(wanted):
+    if not fits_broadcast(wanted):
         return rows
     return rows.join(wanted, wanted.columns, "left_semi")
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchbook.functions.fingerprints import group_fingerprint
-from batchbook.operators.joins import join_many, lookup, salted_lookup, union_all
+from batchbook.operators.joins import HotKeys, join_many, lookup, salted_lookup, union_all
 from batchbook.operators.sequences import position, scan
 from batchbook.sources.scratch import materialize
 
@@ -42,7 +42,8 @@ def similar_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
 
     sizes = originals.select("set_id", "size")
     distinct_members = salted_lookup(members, sizes, ["set_id"], "inner", ["member"])
-    similar = _similar_distinct_sets(distinct_members, threshold)
+    common = HotKeys(members, ["member"], ["set_id"])
+    similar = _similar_distinct_sets(distinct_members, common, threshold)
     equal = originals.where(F.col("n_copies") > 1).select("set_id", "set_id", "size", F.lit(1.0))
     return _with_copies(similar.union(equal), sets)
 
@@ -51,14 +52,16 @@ def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
     return part * share.denominator >= whole * share.numerator
 
 
-def _similar_distinct_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
+def _similar_distinct_sets(members: DataFrame, common: HotKeys, threshold: Fraction) -> DataFrame:
     # A member of only one set links nothing. It would be ranked last, so it can be left out.
     rarity = members.groupBy("member").agg((-F.count("*")).alias("rarity"))
-    shared = materialize(lookup(members, rarity.where(F.col("rarity") < -1), ["member"], "inner"))
+    rarity = rarity.where(F.col("rarity") < -1)
+    shared = materialize(lookup(members, rarity, ["member"], "inner", hot=common))
     ranked = scan(shared, ["set_id"], ["rarity", "member"], {"rank": position()})
     candidates = _candidates(_buckets(ranked, threshold), threshold)
 
-    in_a = lookup(shared.select(F.col("set_id").alias("a"), "member"), candidates, ["a"], "inner")
+    in_a = shared.select(F.col("set_id").alias("a"), "member")
+    in_a = salted_lookup(in_a, candidates, ["a"], "inner", ["member"])
     in_b = shared.select(F.col("set_id").alias("b"), "member")
     n_either = F.col("sizes") - F.col("n_shared")
     return (
@@ -116,8 +119,9 @@ def _split(
     """
     following = rare.drop("size").toDF("set_id", "next_rank", "member")
     reach = F.col("next_rank") + depth
+    in_crowds = salted_lookup(buckets, crowded, ["bucket"], "inner", ["set_id"])
     finer = materialize(
-        lookup(lookup(buckets, crowded, ["bucket"], "inner"), following, ["set_id"], "inner")
+        salted_lookup(following, in_crowds, ["set_id"], "inner", ["member"])
         .where((F.col("next_rank") < F.col("rank")) & _at_least(reach, threshold, F.col("size")))
         .withColumns({"rank": F.col("next_rank"), "reach": reach})
         .withColumn("finer", F.xxhash64("bucket", "member"))
@@ -129,8 +133,9 @@ def _split(
         .agg(F.sum(F.pow(F.col("count") / F.col("n"), 2)).alias("share_of_pairs_left"))
         .where(F.col("share_of_pairs_left") < 0.5)
     )
-    split = lookup(finer, worthwhile, ["bucket"], "left_semi").withColumn("bucket", F.col("finer"))
-    return lookup(buckets, worthwhile, ["bucket"], "left_anti"), split.select(*buckets.columns)
+    kept = salted_lookup(buckets, worthwhile, ["bucket"], "left_anti", ["set_id"])
+    split = salted_lookup(finer, worthwhile, ["bucket"], "left_semi", ["set_id"])
+    return kept, split.withColumn("bucket", F.col("finer")).select(*buckets.columns)
 
 
 def _candidates(buckets: DataFrame, threshold: Fraction) -> DataFrame:

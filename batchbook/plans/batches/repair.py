@@ -20,8 +20,8 @@ from batchbook.operators.batches import (
     waiting,
 )
 from batchbook.operators.checks import with_verdicts
-from batchbook.operators.editing import editable, remaining
-from batchbook.operators.joins import union_all
+from batchbook.operators.editing import editable, large_batches, remaining
+from batchbook.operators.joins import lookup, union_all
 from batchbook.operators.journal_checks import check_journals
 from batchbook.operators.journal_fixes import mend_journals, respell_journals
 from batchbook.operators.order_cells import (
@@ -94,8 +94,9 @@ def _mend_until_settled(
         judged = materialize(with_verdicts(edited, kind.check(edited, remaining(rows), tables)))
         verdicts.append(judged.where("accepted"))
         unsettled = judged.where(~F.col("accepted"))
-        settled_rows.append(not_in_batches(rows, unsettled))
-        rows = in_batches(rows, unsettled)
+        split = partial(lookup, rows, batch_ids(unsettled), ["batch_id"], hot=large_batches(rows))
+        settled_rows.append(split("left_anti"))
+        rows = split("left_semi")
 
 
 def repair_batches(run: Run, kind: Input, tables: Tables) -> DataFrame:
@@ -109,7 +110,7 @@ def repair_batches(run: Run, kind: Input, tables: Tables) -> DataFrame:
     verdicts, edited = _mend_until_settled(kind, rejected, faulty_rows, tables)
     verdicts = materialize(verdicts)
 
-    repaired = in_batches(remaining(edited), verdicts.where("accepted"))
+    repaired = rows_of_batches(remaining(edited), verdicts.where("accepted"), "row_id")
     run.overwrite(f"repaired_{kind.table}", repaired.select(*rows.columns))
     edits = edited.select("batch_id", kind.row_number, F.inline("edits"))
     edits = run.overwrite(f"{kind.table}_edits", edits)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchbook.functions.amounts import net_amount, or_zero
-from batchbook.operators.joins import lookup
+from batchbook.operators.joins import HotKeys, lookup
 from batchbook.plans.ledger.balances import postings
 from batchbook.sources.scratch import materialize
 from batchbook.sources.tables import Tables
@@ -116,16 +116,18 @@ def suggest_accounts(training: DataFrame, lines: DataFrame) -> DataFrame:
 
     winner = F.coalesce(F.least("own", "general"), "commonest")
     total = F.coalesce(or_zero("own_total") + F.col("general_total"), "n_company")
-    return (
-        _cases(lines)
-        .transform(lookup, for_company, ["company"], "inner")
-        .transform(lookup, for_anyone, [*SETTING, "band"], match_nulls=True)
-        .transform(lookup, for_party, CASE, match_nulls=True)
-        .select(
-            *lines.columns,
-            winner["account"].alias("suggested_account"),
-            F.least(F.round(-winner["loss"] / total, 6), F.lit(1.0)).alias("confidence"),
-        )
+    judged = _cases(lines)
+    for table, key, how in (
+        (for_company, ["company"], "inner"),
+        (for_anyone, [*SETTING, "band"], "left"),
+        (for_party, CASE, "left"),
+    ):
+        hot = HotKeys(_cases(lines), key, ["debit", "credit"])
+        judged = lookup(judged, table, key, how, match_nulls=True, hot=hot)
+    return judged.select(
+        *lines.columns,
+        winner["account"].alias("suggested_account"),
+        F.least(F.round(-winner["loss"] / total, 6), F.lit(1.0)).alias("confidence"),
     )
 
 

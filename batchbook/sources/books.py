@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from batchbook.operators.joins import HotKeys
 from batchbook.sources.folders import Folder
 from batchbook.sources.scratch import scratch_folder
 
@@ -26,6 +27,9 @@ LAYER = "layer"
 # A table is rewritten in one piece once readers have this many deletes and upserts to apply.
 MAX_CHANGES = 32
 
+# In a table that only grows, this many layers that were merged equally often are merged again.
+LAYERS_PER_MERGE = 32
+
 
 class Books:
     """The tables of an output folder, as one run published them."""
@@ -45,6 +49,11 @@ class Books:
         """The last micro-batch that a stream has published here; -1 if none."""
         return self._manifest["epoch"]
 
+    @property
+    def facts(self) -> dict:
+        """A few small values that are published along with the tables. A run may change them."""
+        return self._manifest.setdefault("facts", {})
+
     @property
     def table_names(self) -> list[str]:
         """The tables that can be read."""
@@ -65,8 +74,13 @@ class Books:
             for name, layers in entry["superseding"].items()
         ]
         later = reduce(DataFrame.union, keys)
+        # Upserted keys are unique, but a deleted one, such as a batch, may hold most of the rows.
+        hot = HotKeys(rows, key, spread_by=())
+        if f"{table}.deleted" in entry["superseding"] and hot.matter_for(later):
+            (rows, later), key = hot.salt(rows, later), [*key, "_salt"]
         same_key = [rows[name].eqNullSafe(later[name]) for name in key]
-        return rows.join(later, [*same_key, rows[LAYER] < later[LAYER]], "left_anti").drop(LAYER)
+        kept = rows.join(later, [*same_key, rows[LAYER] < later[LAYER]], "left_anti")
+        return kept.drop(LAYER, "_salt")
 
     def begin(self) -> "Run":
         """Start the next run."""
@@ -121,6 +135,8 @@ class Run(Books):
         """Make all writes visible. Raises `FileExistsError` if another run got there first."""
         if epoch is not None:
             self._manifest["epoch"] = epoch
+        for table in self.table_names:
+            self._merge_layers(table)
         runs = Folder(self.spark, f"{self.folder}/runs")
         runs.write_text(f"{self._token}.draft", json.dumps(self._manifest))
         runs.rename(f"{self._token}.draft", f"{self.run_no:09d}.json")
@@ -141,6 +157,22 @@ class Run(Books):
         entry["layers"].append(layer)
         return self._scan(table, rows.schema.jsonValue(), [layer]).drop(LAYER)
 
+    def _merge_layers(self, table: str) -> None:
+        """Keep the layers logarithmically few, and rewrite each row logarithmically often."""
+        entry = self._manifest["tables"][table]
+        if "key" in entry or len(entry["layers"]) < LAYERS_PER_MERGE:
+            return
+        depths = entry.setdefault("merge_depths", {})
+        for depth in range(max(depths.values(), default=0) + 1):
+            peers = [layer for layer in entry["layers"] if depths.get(layer, 0) == depth]
+            if len(peers) >= LAYERS_PER_MERGE:
+                rows, merged = self._scan(table, entry["schema"], peers), self._next_layer()
+                self._append(table, rows.drop(LAYER), entry["partition_by"], merged)
+                depths[merged] = depth + 1
+                for layer in peers:
+                    entry["layers"].remove(layer)
+                    depths.pop(layer, None)
+
     def _supersede(self, table: str, key: list[str], name: str, layer: str) -> None:
         """Note that the keys in a layer of the folder ``name`` hide the table's earlier rows."""
         entry = self._manifest["tables"][table]

@@ -14,6 +14,14 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(self._path, name)
 
+    @property
+    def location(self) -> str:
+        """The full path, which means the same from any working directory."""
+        return self._files.makeQualified(self._path).toString()
+
+    def __contains__(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
     def names(self) -> list[str]:
         """The names in the folder; none if it doesn't exist."""
         if not self._files.exists(self._path):

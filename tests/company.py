@@ -1,6 +1,6 @@
 """A small company with its master data, one journal and one order sheet; all made up."""
 
-from batchbook.model import JOURNAL_IMPORT, JOURNAL_SERIES, ORDER_IMPORT
+from batchbook.model import JOURNAL_IMPORT, JOURNAL_SERIES, ORDER_IMPORT, ORDER_KEY
 
 # A Wednesday in ISO week 11.
 SUBMITTED_AT = "2025-03-12 09:00:00"
@@ -48,7 +48,7 @@ MASTERS = {
     "party_records": [
         *_named("Customer", "C1", "C2", "Rosaleda"),
         *_named("Supplier", "S1"),
-        *_named("Address", "Dock 1", "Dock 2"),
+        *_named("Address", "Dock 1", "Dock 2", "Dock 3"),
     ],
     "products": [dict(name=code, item_name=code.lower(), stock_uom="Unit") for code in "ABCDZ"],
     "product_prices": _numbered(
@@ -154,6 +154,21 @@ def sheet(batch_id: int, changes: dict[int, dict] | None = None) -> list[dict]:
     return _numbered("row_no", _changed(batch_id, rows, changes))
 
 
+def cells(*changes: dict) -> list[dict]:
+    """Staged cells for the stored order, each with the given changes."""
+    usual = {name: STORED_ORDER[name] for name in ORDER_KEY} | {"store": "Main", "product": "A"}
+    usual |= {"batch_id": 1, "row_no": 1, "product_qty": 1}
+    return _numbered("cell_id", [usual | change for change in changes])
+
+
+def ledger(*changes: dict) -> list[dict]:
+    """Ledger rows of a customer, each with the given changes."""
+    usual = {"voucher_no": "V", "line_idx": 1, "company": "Acme", "finance_book": "Main"}
+    usual |= {"posting_date": "2024-12-31", "creation": "2024-12-31", "fiscal_year": "FY24"}
+    usual |= {"is_opening": "No", "is_cancelled": False, **line(None, "C1")}
+    return _numbered("entry_id", [usual | change for change in changes])
+
+
 def _changed(batch_id: int, rows: dict[int, dict], changes: dict[int, dict] | None) -> list[dict]:
     changes = changes or {}
     places = sorted(rows | changes)

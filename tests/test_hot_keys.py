@@ -1,14 +1,22 @@
 """A key with a large share of the rows is spread over tasks, and the result stays the same."""
 
 import random
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from batchbook.functions.fingerprints import row_fingerprint
 from batchbook.operators import joins, sequences
+from batchbook.operators.set_similarity import similar_sets
+from batchbook.plans.batches.repair import INPUTS, repair_batches
+from batchbook.plans.ledger.account_model import suggest_accounts
+from batchbook.sources.books import open_books
 from batchbook.sources.scratch import materialize
-from tests.support import assert_same_rows, records
+from batchbook.sources.tables import Tables
+from tests.company import MASTERS, journal, journal_job, ledger, line
+from tests.support import assert_same_rows, records, write_tables
 
 
 @pytest.fixture
@@ -37,6 +45,72 @@ def test_salting_spreads_a_hot_key_without_adaptive_execution(as_if_large, lopsi
     assert largest_task(joins.salted_lookup(lopsided, totals, ["key"], "inner", ["id"])) < 8_000
 
 
+def test_the_more_tasks_the_smaller_the_keys_that_are_salted(spark, settings):
+    key = F.when(F.col("id") < 1_000, 0).otherwise(F.col("id"))
+    rows = materialize(spark.range(200_000).withColumn("key", key))
+
+    def n_salts(n_tasks: int) -> int:
+        settings({"spark.sql.shuffle.partitions": str(n_tasks)})
+        return joins.HotKeys(rows, ["key"], ["id"]).salt(rows, spark.range(1).toDF("key"))[1].count()
+
+    assert (n_salts(4), n_salts(600)) == (1, 32)
+
+
+@pytest.fixture
+def heaviest_key_share(spark, monkeypatch, settings):
+    """A function of a column: of all lookups of rows that have it, the largest share of one key."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    frame, lookups = type(spark.range(0)), []
+    join = frame.join
+
+    def note_and_join(rows, table, *details):
+        keys = [name.removeprefix("_lookup_") for name in table.columns if "_lookup_" in name]
+        lookups.append((rows, keys))
+        return join(rows, table, *details)
+
+    def share(column: str) -> float:
+        sizes = [rows.groupBy(keys).count() for rows, keys in lookups if keys and column in rows.columns]
+        found = [one.agg(F.max("count"), F.sum("count")).first() for one in sizes]
+        return max(most / n_rows for most, n_rows in found if (n_rows or 0) > 200)
+
+    monkeypatch.setattr(frame, "join", note_and_join)
+    return share
+
+
+def test_one_party_is_spread_when_accounts_are_suggested(spark, tmp_path, heaviest_key_share):
+    rows = [{"party": f"C{no}" if no % 3 else "C1", "debit": 100 + no / 1e4} for no in range(900)]
+    posted = Tables(spark, write_tables(tmp_path, ledger_entries=ledger(*rows))).ledger_entries
+    suggest_accounts(posted, posted)
+    assert heaviest_key_share("entry_id") < 0.1
+
+
+def test_common_lines_and_long_journals_are_spread_when_sets_are_compared(spark, heaviest_key_share):
+    members = [(no, member) for no in range(300) for member in (-1, -2 - no)]
+    members += [(no, member) for no in (-1, -2) for member in range(300 + no)]
+    rows = spark.createDataFrame(members, "set_id long, member long")
+    sets = rows.withColumn("member", row_fingerprint(F.col("member")))
+    assert similar_sets(sets, Fraction(4, 5)).count() == 1
+    assert heaviest_key_share("member") < 0.1
+
+
+def test_one_journal_is_spread_when_it_is_repaired(spark, tmp_path, heaviest_key_share):
+    more = {at: line(at + 2, "Rosalda", (at // 2) * (-1) ** at) for at in range(4, 604)}
+    staged = {"import_batches": [journal_job(1)], "journal_lines": journal(1, more)}
+    tables = Tables(spark, write_tables(tmp_path, **staged, **MASTERS))
+    outcomes = repair_batches(open_books(spark).begin(), INPUTS[0], tables)
+    assert outcomes.select("outcome", "fixes").collect() == [("repaired", "respell")]
+    assert heaviest_key_share("row_id") < 0.1
+
+
+def test_one_batch_is_spread_when_deleted_rows_are_hidden(spark, as_if_large, lopsided, settings):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.files.minPartitionNum": "32"})
+    run = open_books(spark).begin()
+    run.append("staged", lopsided.repartition(32))
+    run.delete("staged", spark.range(3, 4).toDF("key"))
+    assert run.read("staged").count() == 19_999
+    assert largest_task(run.read("staged")) < 9_000
+
+
 def test_adaptive_execution_can_split_a_lookup_of_own_totals(as_if_large, lopsided, settings):
     adaptive = {
         "skewJoin.skewedPartitionThresholdInBytes": "1k",
