@@ -1,6 +1,15 @@
 """The input tables and their declared schemas."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from batchbook.sources.books import Books, Run, open_books
+from batchbook.sources.folders import Folder
+
+# The fact under which an output folder names the folder that its last run read.
+INPUT_FOLDER = "input_folder"
 
 SCHEMAS = {
     "import_batches": """
@@ -63,6 +72,9 @@ class Tables:
 
     A table is read from ``<folder>/<name>.parquet`` when it is first used, so a job needs only
     the tables that it touches. DataFrames passed by keyword take the place of files.
+
+    The folder may also be the output folder of another job. Then the tables published there
+    count, and all others come from that job's input.
     """
 
     def __init__(self, spark: SparkSession, folder: str, **given: DataFrame):
@@ -74,15 +86,40 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(f"no input table is called {name}")
-        table = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        if books := self._publisher(name):
+            table = books.read(name).select(*StructType.fromDDL(SCHEMAS[name]).names)
+        else:
+            table = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
         setattr(self, name, table)
         return table
 
+    def __contains__(self, name: str) -> bool:
+        files = Folder(self.spark, self._lineage[-1].folder)
+        return name in self._given or bool(self._publisher(name)) or f"{name}.parquet" in files
+
     def whole(self, name: str) -> DataFrame:
         """A table with its undeclared columns too, for jobs that write it anew."""
         if name in self._given:
             return self._given[name]
-        return self.spark.read.parquet(self._path(name))
+        books = self._publisher(name)
+        return books.read(name) if books else self.spark.read.parquet(self._path(name))
+
+    def feed(self, run: Run) -> None:
+        """Let readers of the run's output folder find here the tables that it doesn't publish."""
+        locations = [Folder(self.spark, books.folder).location for books in self._lineage]
+        if Folder(self.spark, run.folder).location not in locations:
+            run.facts[INPUT_FOLDER] = locations[0]
+
+    @cached_property
+    def _lineage(self) -> list[Books]:
+        """This folder, the one that it was made from, and so on."""
+        lineage = [open_books(self.spark, self._folder)]
+        while source := lineage[-1].facts.get(INPUT_FOLDER):
+            lineage.append(open_books(self.spark, source))
+        return lineage
+
+    def _publisher(self, name: str) -> Books | None:
+        return next((books for books in self._lineage if name in books), None)
 
     def _path(self, name: str) -> str:
-        return f"{self._folder}/{name}.parquet"
+        return f"{self._lineage[-1].folder}/{name}.parquet"
