@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from batchbook.functions.amounts import cents, net_amount, total
-from batchbook.operators.joins import lookup
+from batchbook.operators.joins import lookup, narrowed
 from batchbook.sources.books import Run
 from batchbook.sources.masters import Masters
 from batchbook.sources.scratch import materialize
 from batchbook.sources.tables import Tables
 from batchbook.streaming.backfill import backfill
-from batchbook.streaming.publishing import keep_table, publish_each, track_keys
+from batchbook.streaming.publishing import keep_table, publish_each
 
 JOURNAL_STATES = "journal_states"
 ACCOUNT_BALANCES = "account_balances"
+SEEN_POSTINGS = "seen_postings"
 
 # Ledger rows that agree in all of these are one posting.
 POSTING = ("voucher_no", "line_idx", "company", "account", "posting_date", "debit", "credit")
@@ -64,9 +65,13 @@ def stream_journal_completeness(
 
 
 def follow_ledger(ledger: DataFrame, folder: str) -> DataStreamWriter:
-    """Add each posting to its account's month once, however often and late it arrives."""
-    new_postings = track_keys(ledger.where(~F.col("is_cancelled")), POSTING).where("is_new")
-    return publish_each(new_postings, folder, _add_postings)
+    """Add each posting to its account's month once, however often and late it arrives.
+
+    The stream itself has no state. The postings seen so far are a published table, of which a
+    piece reads only the months that it touches.
+    """
+    postings = ledger.where(~F.col("is_cancelled")).select(*POSTING)
+    return publish_each(postings, folder, _add_postings)
 
 
 def _sum_balances(rows: DataFrame) -> DataFrame:
@@ -78,11 +83,22 @@ def _sum_balances(rows: DataFrame) -> DataFrame:
     )
 
 
-def _add_postings(run: Run, postings: DataFrame) -> None:
-    month = F.trunc("posting_date", "month")
-    balances = _sum_balances(postings.withColumns({"month": month, "n_postings": F.lit(1)}))
+def _unseen(run: Run, piece: DataFrame) -> DataFrame:
+    """Record the postings that no earlier piece held, and return them with their ``month``."""
+    postings = piece.withColumn("month", F.trunc("posting_date", "month")).distinct()
+    if SEEN_POSTINGS in run:
+        postings = materialize(postings, run.spark)
+        (months,) = postings.agg(F.collect_set("month")).first()
+        seen = run.read(SEEN_POSTINGS).where(F.col("month").isin(months))
+        seen = narrowed(seen, postings.select("voucher_no"))
+        postings = postings.join(seen, list(POSTING), "left_anti")
+    return run.append(SEEN_POSTINGS, postings.hint("rebalance", "month"), partition_by=["month"])
+
+
+def _add_postings(run: Run, piece: DataFrame) -> None:
+    balances = _sum_balances(_unseen(run, piece).withColumn("n_postings", F.lit(1)))
     if ACCOUNT_BALANCES in run:
-        added = materialize(balances, run.spark)
+        added = materialize(balances)
         before = run.read(ACCOUNT_BALANCES).join(added, list(BALANCE_KEY), "left_semi")
         balances = _sum_balances(added.unionByName(before))
     run.upsert(ACCOUNT_BALANCES, balances, BALANCE_KEY)
