@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from batchbook.jobs import all_jobs
 from batchbook.model import ImportOptions
-from batchbook.plans.batches.dispatch import Dispatcher, dispatch
+from batchbook.plans.batches.dispatch import Dispatcher, dispatch, named_batches
 from batchbook.session import build_session
 from batchbook.sources.attachments import find_attachments
 from batchbook.sources.books import open_books
@@ -24,7 +24,8 @@ def _options(args: Namespace) -> ImportOptions:
 def _import(args: Namespace) -> None:
     tables = Tables(build_session(), args.data_dir)
     uploads = find_attachments(tables, args.attachments)
-    dispatcher = Dispatcher(tables, uploads, _options(args), args.uploads_only)
+    chosen = named_batches(tables.spark, args.batches) if args.batches else None
+    dispatcher = Dispatcher(tables, uploads, _options(args), args.uploads_only, chosen)
     outcomes = dispatch(dispatcher, args.output_dir)
     outcomes.groupBy("import_type", "outcome").count().orderBy("import_type", "outcome").show()
 
@@ -80,6 +81,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("data_dir")
     command.add_argument("output_dir")
     command.add_argument("--uploads-only", action="store_true", help="skip jobs without a file")
+    command.add_argument("--batches", nargs="+", type=int, metavar="ID", help="try only these jobs")
     command.set_defaults(handle=_import)
 
     command = commands.add_parser("watch", parents=[importing], help="import jobs as they arrive")

@@ -24,6 +24,12 @@ def serial_name(prefix: Column, number: Column, digits: int) -> Column:
     return F.concat(prefix, F.format_string(f"%0{digits}d", number))
 
 
+def serial_parts(name: Column) -> tuple[Column, Column]:
+    """The ``prefix`` and ``number`` of a name; the number is null unless it ends in '-' and one."""
+    prefix, digits = (F.regexp_extract(name, r"(?s)\A(.*-)([0-9]{1,18})\z", part) for part in (1, 2))
+    return prefix.alias("prefix"), digits.try_cast("long").alias("number")
+
+
 def line_id(voucher_no: Column, line_no: Column) -> Column:
     """A journal line's short id. It has only 40 bits, so nothing is ever joined on it."""
     return F.substring(F.sha1(F.concat(F.lower(voucher_no), line_no.cast("string"))), -10, 10)

@@ -10,7 +10,8 @@ ORDER_IMPORT = "qp_tso"
 JOURNAL_ENDINGS = (".csv",)
 WORKBOOK_ENDINGS = (".xlsx", ".xls")
 
-# How an attempt ends.
+# The status of a job that has never been tried, and how an attempt ends.
+STARTING = "Starting"
 COMPLETED = "Completed"
 FAILED = "Failed"
 
@@ -50,6 +51,8 @@ class ImportOptions:
         reject_currency_changes: Reject a batch that resends a stored order in a new currency.
         legacy_workbooks: Decode binary ``.xls`` workbooks, instead of reporting them as
             unsupported.
+        backslash_escapes: Read a backslash in a journal file as an escape, as database exports
+            write it, instead of as text.
     """
 
     ledger_currency: str = "COP"
@@ -60,6 +63,7 @@ class ImportOptions:
     reject_split_currencies: bool = False
     reject_currency_changes: bool = False
     legacy_workbooks: bool = False
+    backslash_escapes: bool = False
 
 
 DEFAULT_OPTIONS = ImportOptions()

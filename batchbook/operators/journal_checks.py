@@ -4,15 +4,16 @@ Every check aggregates the lines before it shuffles or joins them, so one very l
 is spread over as many tasks as it has input splits.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchbook.concurrency import in_parallel
-from batchbook.functions.aggregates import sole
 from batchbook.functions.amounts import cents, net_amount, or_zero, total
 from batchbook.functions.text import non_empty
 from batchbook.model import JOURNAL_SERIES
-from batchbook.operators.batches import in_batches
+from batchbook.operators.batches import in_batches, near_batches
 from batchbook.operators.checks import VIOLATION, as_violations, broken_rules
 from batchbook.operators.joins import lookup, not_null, union_all
 from batchbook.sources.masters import Masters
@@ -39,32 +40,74 @@ def same(left: Column, right: Column) -> Column:
     return F.coalesce(left == right, F.lit(False))
 
 
+def _totals() -> list[Column]:
+    return [
+        F.count("*").alias("n_lines"),
+        total("debit").alias("debit_sum"),
+        total("credit").alias("credit_sum"),
+    ]
+
+
+def _with_difference(journals: DataFrame) -> DataFrame:
+    return journals.withColumn("difference", cents(F.col("debit_sum") - F.col("credit_sum")))
+
+
 def journal_totals(lines: DataFrame) -> DataFrame:
     """Per batch: n_lines, the unrounded debit_sum and credit_sum, and their difference in cents."""
-    return (
-        lines.groupBy("batch_id")
-        .agg(
-            F.count("*").alias("n_lines"),
-            total("debit").alias("debit_sum"),
-            total("credit").alias("credit_sum"),
-        )
-        .withColumn("difference", cents(F.col("debit_sum") - F.col("credit_sum")))
-    )
+    return _with_difference(lines.groupBy("batch_id").agg(*_totals()))
 
 
-def with_headers(journals: DataFrame, lines: DataFrame, masters: Masters) -> DataFrame:
-    """Add ``n_headers`` to one row per batch, and the header's fields where there is just one.
+def profile_journals(lines: DataFrame, masters: Masters) -> DataFrame:
+    """In one pass: the `journal_totals`, ``n_headers``, and the fields of the only header.
 
-    A header is a line that names a known company.
+    A header is a line that names a known company. A journal ``is_regular`` if its lines are
+    numbered consecutively and none has equal sides, so that it has no `faulty_lines`.
     """
-    header = F.struct(*HEADER_FIELDS, "default_finance_book")
-    headers = (
-        lookup(lines, masters.companies, ["company"], "inner")
+
+    def link(first: str, last: str) -> Column:
+        # Over consecutive numbers, these cancel out to the link from the first to the last.
+        return F.xxhash64(first).bitwiseXOR(F.xxhash64(F.try_add(last, F.lit(1))))
+
+    claim = F.when(F.col("company").isNotNull(), F.struct(*HEADER_FIELDS)).alias("claim")
+    parts = lines.groupBy("batch_id", "company", claim).agg(
+        *_totals(),
+        F.count(F.when(net_amount() != 0, F.col("name"))).alias("n_sound"),
+        F.min("name").alias("first"),
+        F.max("name").alias("last"),
+        F.bit_xor(link("name", "name")).alias("links"),
+    )
+    companies = masters.companies.withColumn("is_header", F.lit(True))
+    header = F.col("claim").withField("default_finance_book", F.col("default_finance_book"))
+    n_headers = F.sum(F.when(F.col("is_header"), F.col("n_lines")).otherwise(0))
+    only_header = F.when(n_headers == 1, F.first(F.when(F.col("is_header"), header), True))
+    journals = (
+        lookup(parts, companies, ["company"])
         .groupBy("batch_id")
-        .agg(F.count("*").alias("n_headers"), sole(header).alias("header"))
-        .select("batch_id", "n_headers", "header.*")
+        .agg(
+            *[F.sum(name).alias(name) for name in ("n_lines", "n_sound")],
+            *[total(name).alias(name) for name in ("debit_sum", "credit_sum")],
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.bit_xor("links").alias("links"),
+            n_headers.alias("n_headers"),
+            only_header.alias("header"),
+        )
+    )
+    is_regular = (
+        (F.col("n_sound") == F.col("n_lines"))
+        & same(F.try_subtract("last", "first"), F.col("n_lines") - 1)
+        & (F.col("links") == link("first", "last"))
+    )
+    return _with_difference(journals).select(
+        "batch_id",
+        "n_lines",
+        "debit_sum",
+        "credit_sum",
+        "difference",
+        is_regular.alias("is_regular"),
+        "n_headers",
+        "header.*",
     )
-    return journals.join(headers, "batch_id", "left").withColumn("n_headers", or_zero("n_headers"))
 
 
 def job_details(batches: DataFrame) -> DataFrame:
@@ -77,7 +120,7 @@ def job_details(batches: DataFrame) -> DataFrame:
 def resolve_headers(journals: DataFrame, masters: Masters) -> DataFrame:
     """Settle the book and fiscal year of each header, and flag the checks that it passes.
 
-    ``journals`` has the columns of `with_headers` and `job_details`. The flags are book_ok,
+    ``journals`` has the columns of `profile_journals` and `job_details`. The flags are book_ok,
     series_ok, totals_ok and matches_batch; they are null unless there is exactly one header.
     """
     books = masters.finance_books.withColumn("book_known", F.lit(True))
@@ -100,66 +143,54 @@ def resolve_headers(journals: DataFrame, masters: Masters) -> DataFrame:
 
 def summarize_journals(batches: DataFrame, lines: DataFrame, masters: Masters) -> DataFrame:
     """One row per batch, empty ones included: its totals and its resolved header."""
-    journals = (
-        job_details(batches)
-        .join(journal_totals(lines), "batch_id", "left")
-        .withColumn("n_lines", or_zero("n_lines"))
-    )
-    return resolve_headers(with_headers(journals, lines, masters), masters)
-
+    journals = job_details(batches).join(profile_journals(lines, masters), "batch_id", "left")
+    counts = {name: or_zero(name) for name in ("n_lines", "n_headers")}
+    return resolve_headers(journals.withColumns(counts), masters)
 
-def _movements(lines: DataFrame, *key: str) -> DataFrame:
-    return lines.groupBy("batch_id", *key).agg(
-        F.count("*").alias("n_rows"), total("debit").alias("debit"), total("credit").alias("credit")
-    )
 
+def faulty_names(
+    lines: DataFrame, masters: Masters, fields: Collection[str] = NAMED_DOCTYPES
+) -> DataFrame:
+    """In one pass: batch_id, field, value, n_rows, debit and credit of names that break a ``rule``.
 
-def _unknown_parties(lines: DataFrame, masters: Masters) -> DataFrame:
+    An unknown name breaks the rule called like its field. A line needs no party, but it does
+    need an account: a null account is unknown. The rule is 'account_side' where an account's net
+    opposes its ``balance_must_be``.
+    """
     party_type, party = F.col("party_type"), F.col("party")
-    party_field = F.coalesce(
-        *[F.when(party_type == doctype, field) for field, doctype in CHECKED_PARTIES.items()]
-    )
-    named = F.stack(
-        F.lit(2),
-        *(F.lit("party_type"), party_type),
-        *(F.when(party.isNotNull(), party_field), party),
-    )
-    uses = _movements(lines.where(party_type.isNotNull()), "party_type", "party").select(
-        "batch_id", named.alias("field", "value"), "n_rows", "debit", "credit"
-    )
-    uses = not_null(uses, "field", "value")
-    # The few party types are weeded out first, so that only parties meet the large table.
-    for doctypes in ({"party_type": "Party Type"}, CHECKED_PARTIES):
-        uses = lookup(uses, masters.known(doctypes), ["field", "value"], "left_anti")
-    return uses.groupBy("batch_id", "field", "value").agg(
-        F.sum("n_rows").alias("n_rows"),
-        total("debit").alias("debit"),
-        total("credit").alias("credit"),
+    checked = {
+        "party_type": (party_type.isNotNull(), party_type),
+        "account": (F.lit(True), F.col("account")),
+    }
+    for field, doctype in CHECKED_PARTIES.items():
+        checked[field] = ((party_type == doctype) & party.isNotNull(), party)
+    named = [part for name in fields for part in (F.when(checked[name][0], name), checked[name][1])]
+    uses = (
+        lines.select("*", F.stack(F.lit(len(fields)), *named).alias("field", "value"))
+        .transform(not_null, "field")
+        .groupBy("batch_id", "field", "value")
+        .agg(F.count("*").alias("n_rows"), *[total(one).alias(one) for one in ("debit", "credit")])
     )
 
-
-def account_movements(lines: DataFrame, masters: Masters) -> DataFrame:
-    """Per batch and account: n_rows, debit, credit, and the ``rule`` that it breaks, if any.
-
-    The rule is 'account' for a null or unknown account, and 'account_side' where the net
-    opposes the account's ``balance_must_be``.
-    """
-    accounts = masters.accounts.select("account", "balance_must_be", F.lit(True).alias("known"))
+    accounts = masters.accounts.withColumnRenamed("account", "value")
+    few = accounts.select(F.lit("account").alias("field"), "value", "balance_must_be").unionByName(
+        masters.known({"party_type": "Party Type"}), allowMissingColumns=True
+    )
     side, debit, credit = F.col("balance_must_be"), F.col("debit"), F.col("credit")
     wrong_side = ((side == "Debit") & (debit < credit)) | ((side == "Credit") & (debit > credit))
-    rule = F.when(F.col("known").isNull(), "account").when(wrong_side, "account_side")
-    return lookup(_movements(lines, "account"), accounts, ["account"]).withColumn("rule", rule)
+    rule = F.when(F.col("known").isNull(), F.col("field")).when(wrong_side, "account_side")
+    uses = lookup(uses, few.withColumn("known", F.lit(True)), ["field", "value"])
+    uses = not_null(uses.withColumn("rule", rule), "rule").drop("known")
+    if not CHECKED_PARTIES.keys() & fields:
+        return uses
+    # Sound accounts and party types are gone by now, so that only parties meet the large table.
+    return lookup(uses, masters.known(CHECKED_PARTIES), ["field", "value"], "left_anti")
 
 
 def unknown_names(lines: DataFrame, masters: Masters) -> DataFrame:
-    """The names that the masters lack: batch_id, field, value, n_rows, debit and credit.
-
-    A line needs no party, but it does need an account: a null account is unknown.
-    """
-    parties = _unknown_parties(lines, masters)
-    accounts = account_movements(lines, masters).where(F.col("rule") == "account")
-    accounts = accounts.withColumnsRenamed({"rule": "field", "account": "value"})
-    return parties.unionByName(accounts.select(*parties.columns))
+    """The names that the masters lack: batch_id, field, value, n_rows, debit and credit."""
+    unknown = faulty_names(lines, masters).where(F.col("rule") == F.col("field"))
+    return unknown.drop("rule", "balance_must_be")
 
 
 def faulty_lines(lines: DataFrame) -> DataFrame:
@@ -205,25 +236,28 @@ def summary_violations(journals: DataFrame) -> DataFrame:
     return journals.select("batch_id", broken_rules(rules), "n_lines").toDF(*VIOLATION)
 
 
-def line_violations(batches: DataFrame, lines: DataFrame, masters: Masters) -> DataFrame:
-    """The violations of the batches that lie in single lines, names or accounts."""
-    line_rule = F.when(F.col("rule") == "equal_sides", "equal_sides").otherwise("line_name")
-    accounts = account_movements(lines, masters).where(F.col("rule").isNotNull())
-    found = union_all(
-        as_violations(_unknown_parties(lines, masters), F.col("field"), "value"),
-        as_violations(accounts, F.col("rule"), "account"),
-        as_violations(faulty_lines(lines), line_rule, "name"),
-    )
-    return in_batches(found, batches)
+def name_violations(batches: DataFrame, lines: DataFrame, masters: Masters) -> DataFrame:
+    """The violations of the batches that lie in their parties and accounts."""
+    return in_batches(as_violations(faulty_names(lines, masters), F.col("rule"), "value"), batches)
+
+
+def line_violations(journals: DataFrame, lines: DataFrame) -> DataFrame:
+    """The violations in single lines. Only the irregular among the summarized journals have any."""
+    irregular = journals.where(~F.col("is_regular"))
+    rule = F.when(F.col("rule") == "equal_sides", "equal_sides").otherwise("line_name")
+    found = as_violations(faulty_lines(near_batches(lines, irregular)), rule, "name")
+    return in_batches(found, irregular)
 
 
 def check_journals(
     batches: DataFrame, lines: DataFrame, masters: Masters
 ) -> tuple[DataFrame, DataFrame]:
     """Run all checks: the rows of `summarize_journals`, and every violation of the batches."""
-    journals, in_lines = in_parallel(
+    lines = near_batches(lines, batches)
+    journals, in_names = in_parallel(
         lines.sparkSession,
         lambda: materialize(summarize_journals(batches, lines, masters)),
-        lambda: materialize(line_violations(batches, lines, masters)),
+        lambda: materialize(name_violations(batches, lines, masters)),
     )
-    return journals, union_all(summary_violations(journals), in_lines)
+    in_lines = line_violations(journals, lines)
+    return journals, union_all(summary_violations(journals), in_lines, in_names)

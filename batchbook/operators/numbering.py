@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchbook.functions.amounts import or_zero
-from batchbook.functions.naming import serial_name
-from batchbook.operators.joins import lookup
+from batchbook.functions.naming import serial_name, serial_parts
+from batchbook.operators.joins import lookup, not_null
 from batchbook.operators.sequences import position, scan
 
 
@@ -28,6 +28,13 @@ def number_documents(
     )
 
 
+def past_names(series: DataFrame, documents: DataFrame) -> DataFrame:
+    """The counters, raised to the highest number in the documents' ``name`` where that is higher."""
+    taken = not_null(documents.select(*serial_parts(F.col("name"))), "number")
+    numbers = series.select("prefix", "last_number").union(taken)
+    return numbers.groupBy("prefix").agg(F.max("last_number").alias("last_number"))
+
+
 def last_numbers(numbered: DataFrame) -> DataFrame:
     """The new ``last_number`` of each prefix that the documents have used."""
     used = numbered.where(F.col("prefix").isNotNull())

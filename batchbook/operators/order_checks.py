@@ -13,9 +13,9 @@ from batchbook.concurrency import in_parallel
 from batchbook.functions.amounts import or_zero
 from batchbook.functions.periods import period_status
 from batchbook.model import BATCH_ORDER_KEY, DEFAULT_OPTIONS, ORDER_KEY, ImportOptions
-from batchbook.operators.batches import in_batches
+from batchbook.operators.batches import in_batches, near_batches
 from batchbook.operators.checks import VIOLATION, as_violations, broken_rules
-from batchbook.operators.joins import lookup, union_all
+from batchbook.operators.joins import lookup, not_null, union_all
 from batchbook.operators.order_matching import currency_changes, incoming_orders, match_orders
 from batchbook.sources.masters import PRODUCT, Masters
 from batchbook.sources.scratch import materialize
@@ -139,10 +139,6 @@ def batch_consistency(cells: DataFrame, batches: DataFrame) -> DataFrame:
             F.max(field).alias(f"greatest_{field}"),
         ]
     customer_ok = (F.col("n_with_customer") == 0) | all_equal("customer")
-    other_customer = F.coalesce(
-        F.nullif("least_customer", "batch_customer"),
-        F.nullif("greatest_customer", "batch_customer"),
-    )
     return (
         _jobs(batches)
         .join(cells.groupBy("batch_id").agg(*profile), "batch_id", "left")
@@ -152,19 +148,35 @@ def batch_consistency(cells: DataFrame, batches: DataFrame) -> DataFrame:
             or_zero(F.col("n_cells") - F.col("n_with_customer")).alias("n_blank_customers"),
             F.coalesce(all_equal("company"), F.lit(False)).alias("company_ok"),
             F.coalesce(customer_ok, F.lit(False)).alias("customer_ok"),
-            other_customer.alias("other_customer"),
         )
     )
 
 
 def _batch_violations(cells: DataFrame, batches: DataFrame) -> DataFrame:
-    empty = F.col("n_cells") == 0
+    """Empty batches, each foreign customer, and blank customers beside the batch's own."""
+    counted = cells.groupBy("batch_id", "customer").agg(F.count("*").alias("n_rows"))
+    uses = _jobs(batches).join(counted, "batch_id", "left")
+    customer, is_own = F.col("customer"), F.col("customer").eqNullSafe(F.col("batch_customer"))
+    foreign = uses.where(customer.isNotNull() & ~is_own)
+
+    per_batch = uses.groupBy("batch_id").agg(
+        F.count("n_rows").alias("n_values"),
+        F.bool_or(customer.isNotNull() & is_own).alias("names_own"),
+        or_zero(F.sum(F.when(customer.isNull(), F.col("n_rows")))).alias("n_blank"),
+    )
     rules = {
-        "no_cells": (empty, None),
-        "customer": (~empty & ~F.col("customer_ok"), F.col("other_customer")),
+        "no_cells": (F.col("n_values") == 0, None),
+        "customer": (F.col("names_own") & (F.col("n_blank") > 0), None),
     }
-    consistency = batch_consistency(cells, batches)
-    return consistency.select("batch_id", broken_rules(rules), "n_cells").toDF(*VIOLATION)
+    of_whole = per_batch.select("batch_id", broken_rules(rules), "n_blank").toDF(*VIOLATION)
+    return of_whole.unionByName(as_violations(foreign, "customer", "customer"))
+
+
+def unabbreviated_companies(batches: DataFrame, masters: Masters) -> DataFrame:
+    """The batches whose company lacks the abbreviation that order names are made of."""
+    lacking = masters.companies.where(F.col("abbr").isNull())
+    faulty = lookup(batches, lacking, ["company"], "left_semi")
+    return as_violations(faulty, "company_abbr", "company", F.lit(1))
 
 
 def _tallied(violations: Sequence[DataFrame]) -> DataFrame:
@@ -180,7 +192,10 @@ def cell_violations(batches: DataFrame, cells: DataFrame, masters: Masters) -> D
         .otherwise("link")
     )
     field_and_value = F.concat_ws(": ", "field", "value")
+    addressed = not_null(cells, "shipping_address")
+    rival_addresses = conflicting_values(addressed, BATCH_ORDER_KEY, "shipping_address")
     found = union_all(
+        as_violations(rival_addresses, "address", "value"),
         as_violations(field_violations(cells, masters), field_rule, field_and_value),
         as_violations(duplicate_products(cells), "duplicate_product", "product"),
     )
@@ -201,10 +216,6 @@ def header_violations(
     status = period_status(label, F.to_date("submitted_at"), options.iso_weeks)
     rules = {
         "company": (company.isNotNull() & ~company.eqNullSafe(F.col("batch_company")), company),
-        "address": (
-            F.col("least_address") != F.col("greatest_address"),
-            F.concat_ws(" and ", "least_address", "greatest_address"),
-        ),
         "period": (label.isNotNull() & (status != "ok"), label),
         "ambiguous": (F.col("n_matches") > 1, F.concat_ws("|", *ORDER_KEY)),
     }
@@ -227,6 +238,7 @@ def order_violations(
     options: ImportOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Every violation of the batches, given their cells and the orders stored so far."""
+    cells = near_batches(cells, batches)
 
     def check_headers() -> DataFrame:
         matched = match_orders(incoming_orders(cells, batches), stored)

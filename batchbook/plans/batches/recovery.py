@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchbook.functions.amounts import or_zero
-from batchbook.plans.journals.importing import LEDGER, import_staged_journals
+from batchbook.plans.journals.importing import import_staged_journals
+from batchbook.plans.journals.store import LEDGER, posted_rows
 from batchbook.plans.orders.importing import import_order_sheets
 from batchbook.plans.orders.store import read_order_totals
 from batchbook.plans.runs import SERIES, last_attempts
@@ -24,16 +25,17 @@ class RunStopped(Exception):
 
 
 class StoppingRun(Run):
-    """A run that stops when it comes to writing one particular table."""
+    """A run that stops when it comes to writing rows of its own to one particular table."""
 
     def __init__(self, books: Books, stop_before: str):
         super().__init__(books)
         self._stop_before = stop_before
 
-    def _append(self, table: str, *details) -> DataFrame:
-        if table == self._stop_before:
+    def _append(self, table: str, rows: DataFrame, *details) -> DataFrame:
+        is_taken_over = table == LEDGER and "run_no" not in rows.columns
+        if table == self._stop_before and not is_taken_over:
             raise RunStopped(f"stopped before writing {table}")
-        return super()._append(table, *details)
+        return super()._append(table, rows, *details)
 
 
 def run_drill(
@@ -72,7 +74,7 @@ def journal_import_restart(
     """Drill the journal import, stopping between entries and ledger rows; return each batch."""
     books = open_books(spark, output_dir)
     books = run_drill(books, data_dir, import_staged_journals, cutoffs, stop_before=LEDGER)
-    posted = books.read(LEDGER).groupBy("batch_id").agg(F.count("*").alias("n_ledger_rows"))
+    posted = posted_rows(books).groupBy("batch_id").agg(F.count("*").alias("n_ledger_rows"))
     return (
         last_attempts(books)
         .select("batch_id", "status", "n_attempts", "voucher_no")

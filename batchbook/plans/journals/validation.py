@@ -58,8 +58,8 @@ def journal_header_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     masters, lines = Masters(tables), tables.journal_lines
     jobs = checks.job_details(tables.import_batches)
-    journals = checks.journal_totals(lines).join(jobs, "batch_id", "left")
-    return checks.resolve_headers(checks.with_headers(journals, lines, masters), masters).select(
+    journals = checks.profile_journals(lines, masters).join(jobs, "batch_id", "left")
+    return checks.resolve_headers(journals, masters).select(
         "batch_id",
         "n_headers",
         "company",
@@ -83,9 +83,8 @@ def journal_unknown_references(spark: SparkSession, data_dir: str) -> DataFrame:
 def journal_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each journal's debits equal its credits and its declared total, to the cent."""
     tables = Tables(spark, data_dir)
-    lines = tables.journal_lines
     declared, debits = cents("total_debit"), cents("debit_sum")
-    return checks.with_headers(checks.journal_totals(lines), lines, Masters(tables)).select(
+    return checks.profile_journals(tables.journal_lines, Masters(tables)).select(
         "batch_id",
         "n_lines",
         debits.cast("decimal(28,2)").alias("debit_sum"),
@@ -100,10 +99,10 @@ def journal_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_side_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that a journal would leave on the wrong side of their required balance."""
     tables = Tables(spark, data_dir)
-    accounts = checks.account_movements(tables.journal_lines, Masters(tables))
+    accounts = checks.faulty_names(tables.journal_lines, Masters(tables), ["account"])
     return accounts.where(F.col("rule") == "account_side").select(
         "batch_id",
-        "account",
+        F.col("value").alias("account"),
         "balance_must_be",
         net_amount().cast(TOTAL).alias("net"),
         F.col("n_rows").alias("n_lines"),

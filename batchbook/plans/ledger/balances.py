@@ -37,15 +37,17 @@ def ledger_monthly_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Months without postings between an account's first and last are included.
     """
+    return monthly_balances(Tables(spark, data_dir).ledger_entries)
+
+
+def monthly_balances(ledger: DataFrame, **more: Column) -> DataFrame:
+    """The `ledger_monthly_balances` of any ledger, with ``more`` aggregates over each month."""
     account = ["company", "finance_book", "account"]
+    measures = {"n_entries": F.count("*"), "debit": total("debit"), "credit": total("credit"), **more}
     active_months = (
-        postings(Tables(spark, data_dir))
+        ledger.where(~F.col("is_cancelled"))
         .groupBy(*account, F.trunc("posting_date", "month").alias("active_month"))
-        .agg(
-            F.count("*").alias("n_entries"),
-            total("debit").alias("debit"),
-            total("credit").alias("credit"),
-        )
+        .agg(*[measure.alias(name) for name, measure in measures.items()])
     )
     # After that aggregate, a window holds one row per calendar month.
     history = Window.partitionBy(*account).orderBy("active_month")
@@ -55,9 +57,7 @@ def ledger_monthly_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     n_quiet = F.months_between("quiet_until", "active_month").cast("int")
     active = F.col("months_later") == 0
-    movements = {
-        name: F.when(active, F.col(name)).otherwise(0) for name in ("n_entries", "debit", "credit")
-    }
+    movements = {name: F.when(active, F.col(name)).otherwise(0) for name in measures}
     return (
         balances.withColumn("months_later", F.explode(F.sequence(F.lit(0), n_quiet)))
         .withColumns(movements)
@@ -69,6 +69,7 @@ def ledger_monthly_balances(spark: SparkSession, data_dir: str) -> DataFrame:
             "debit",
             "credit",
             "closing",
+            *more,
         )
     )
 

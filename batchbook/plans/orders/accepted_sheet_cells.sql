@@ -13,3 +13,4 @@ WITH order_cells AS MATERIALIZED (
 FROM order_cells
 WHERE batch_id IN (SELECT batch_id FROM {{order_verdicts}} WHERE accepted)
     AND batch_id NOT IN (FROM misspelt_numbers)
+    AND company IN (SELECT name FROM setup_records WHERE doctype = 'Company' AND abbr IS NOT NULL)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from batchbook.concurrency import in_parallel
 from batchbook.functions.amounts import items_quantity, or_zero
-from batchbook.functions.text import fold_letters, or_empty
+from batchbook.functions.text import fold_letters, matches, or_empty
 from batchbook.model import BATCH_ORDER_KEY, STORED_ORDER_KEY, SUBMISSION_ORDER
 from batchbook.operators.batches import order_batches, waiting
 from batchbook.operators.joins import join_many, not_null, salted_lookup
@@ -21,6 +21,9 @@ from batchbook.sources.tables import Tables
 
 BACKFILLED = ("reference_2", "reference_3")
 
+# A number that reaches 1 without being rounded.
+AT_LEAST_ONE = r"(?=0*[1-9])[0-9]{1,12}(\.[0-9]+)?"
+
 
 def order_currency_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored orders that a batch resends in another currency, which would create a second one."""
@@ -79,11 +82,12 @@ def stale_orders_after_zeroing(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     batches = waiting(order_batches(tables.import_batches))
+    is_ordered = F.coalesce(matches(F.col("qty"), AT_LEAST_ONE), F.lit(False))
     mentions = (
         normalize_cells(with_batch_company(tables.order_sheets, batches))
         .where(F.col("fate") != "no_product")
         .groupBy(*BATCH_ORDER_KEY)
-        .agg(F.count("*").alias("n_cells"), F.bool_or(F.col("fate") == "kept").alias("orders"))
+        .agg(F.count("*").alias("n_cells"), F.bool_or(is_ordered).alias("orders"))
     )
     emptied = (
         with_customer(mentions, batches)

@@ -5,7 +5,7 @@ SELECT coalesce(v.stored_name, n.name) AS order_name, idx, c.batch_id, e.item_co
 FROM (SELECT * EXCLUDE (customer) FROM order_cells) c
 JOIN {{waiting_order_versions}} v
     USING (batch_id, company, category, reference_1, year_week, currency, reference_2)
-LEFT JOIN {{order_numbering}} n
+LEFT JOIN (WITH setup_records AS {{setup_with_raised_counters}} FROM {{order_numbering}}) n
     USING (company, customer, category, reference_1, year_week, currency, reference_2)
 JOIN {{order_line_pricing}} USING (cell_id)
 JOIN {{order_line_enrichment}} e USING (cell_id)

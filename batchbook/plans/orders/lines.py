@@ -8,7 +8,7 @@ from batchbook.model import BATCH_ORDER_KEY, GLOBAL_PRICE_LIST
 from batchbook.operators.joins import lookup, not_null, salted_lookup
 from batchbook.operators.order_lines import (
     enrich_lines,
-    item_pages,
+    nest_items,
     price_lines,
     sequence_lines,
     with_own_lists,
@@ -57,27 +57,20 @@ def order_line_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_assembly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write each staged order as a document with its items nested, and list the documents.
-
-    An order with more items than the session's group limit continues on further pages.
-    """
+    """Write each staged order as one document with its items nested, and list the documents."""
     tables = Tables(spark, data_dir)
     cells = tables.order_cells
     headers = order_headers(with_own_lists(cells, Masters(tables)))
-    headers = headers.drop("least_address", "greatest_address")
     headers = headers.withColumnRenamed("n_cells", "n_items")
     as_typed = {"stock_uom": F.col("uom"), "price_list_rate": F.col("price")}
-    pages = item_pages(sequence_lines(cells).withColumns(as_typed))
+    items = nest_items(sequence_lines(cells).withColumns(as_typed))
 
     run = open_books(spark, output_dir).begin()
-    documents = lookup(pages, headers, BATCH_ORDER_KEY, "inner", match_nulls=True)
+    documents = lookup(headers, items, BATCH_ORDER_KEY, "inner", match_nulls=True)
     documents = run.overwrite(ORDER_DOCUMENTS, documents)
     run.publish()
-
-    page = F.struct("page", F.array_join("items.item_code", "|", "").alias("codes"))
-    return documents.groupBy(*headers.columns).agg(
-        F.array_join(F.sort_array(F.collect_list(page))["codes"], "|").alias("item_codes")
-    )
+    item_codes = F.array_join("items.item_code", "|", "")
+    return documents.select(*headers.columns, item_codes.alias("item_codes"))
 
 
 def price_override_audit(spark: SparkSession, data_dir: str) -> DataFrame:

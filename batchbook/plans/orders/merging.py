@@ -10,7 +10,7 @@ from batchbook.operators import order_merge as merge
 from batchbook.operators.batches import order_batches, waiting
 from batchbook.operators.joins import lookup, salted_lookup
 from batchbook.operators.numbering import last_numbers
-from batchbook.operators.order_lines import apply_discounts, item_pages, sequence_lines
+from batchbook.operators.order_lines import apply_discounts, nest_items, sequence_lines
 from batchbook.operators.order_matching import incoming_orders, match_orders
 from batchbook.plans.orders.store import current_orders, read_order_totals, write_orders
 from batchbook.plans.runs import advance_series, current_series, open_trial_books
@@ -61,7 +61,7 @@ def order_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
         .withColumns({"stock_uom": F.col("uom"), "price_list_rate": F.col("price")})
         .transform(apply_discounts)
     )
-    write_orders(run, stored, revisions, changes, item_pages(lines))
+    write_orders(run, stored, changes, nest_items(lines))
     return merge.with_actions(read_order_totals(run.publish()), changes).select(
         F.col("name").alias("stored_name"),
         *STORED_ORDER_KEY,
@@ -90,7 +90,7 @@ def order_numbering(spark: SparkSession, data_dir: str, output_dir: str | None =
         .select(*STORED_ORDER_KEY, "creation.*")
     )
     new = materialize(match_orders(keys, tables.sales_orders).where(F.col("n_matches") == 0))
-    named = merge.name_new_orders(new, masters, current_series(run, masters))
+    named = merge.name_new_orders(new, masters.companies, current_series(run, masters))
     named = materialize(named.dropna(subset="name"))
     advance_series(run, masters, last_numbers(named))
     run.publish()
@@ -109,7 +109,7 @@ def order_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
         "entry.origin_process",
     )
     revisions = _waiting_revisions(tables, stored)
-    added = revisions.dropna(subset="stored_name").select(
+    added = revisions.where(~F.col("is_new")).select(
         F.col("stored_name").alias("order_name"),
         F.col("history_no").alias("position"),
         F.col("submitted_at").alias("changed_at"),

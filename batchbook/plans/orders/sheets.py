@@ -34,7 +34,7 @@ def order_workbook_read(
     A file that can't be read is quarantined, and gives one row that names its ``problem``.
     """
     uploads = Attachments(Tables(spark, data_dir).import_files).ending_in(WORKBOOK_ENDINGS)
-    sheets, problems = read_workbooks(uploads.contents())
+    sheets, problems = read_workbooks(uploads.contents(), with_blanks=True)
     run = open_books(spark, output_dir).begin()
     problems = run.append(UNREADABLE_FILES, stamped(run, problems))
     run.publish()

@@ -5,7 +5,10 @@ WITH mentions AS (
         nullif(nullif(c.reference_1, ''), 'None') AS reference_1,
         nullif(nullif(c.currency, ''), 'None') AS currency,
         coalesce(nullif(c.reference_2, 'None'), '') AS reference_2,
-        count(*) AS n_cells, count(*) FILTER (qty_number >= 1) AS n_ordered
+        count(*) AS n_cells,
+        count(*) FILTER (
+            regexp_full_match(qty, pattern) AND TRY_CAST(split_part(qty, '.', 1) AS BIGINT) >= 1
+        ) AS n_ordered
     FROM {{order_sheet_cells}} c JOIN import_batches b USING (batch_id)
     WHERE import_type = 'qp_tso' AND status <> 'Completed' AND product <> ''
     GROUP BY ALL

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from batchbook.concurrency import in_parallel
 from batchbook.model import COMPLETED, FAILED
-from batchbook.operators.batches import not_in_batches, waiting
+from batchbook.operators.batches import near_batches, not_in_batches, waiting
 from batchbook.operators.checks import with_verdicts
 from batchbook.operators.joins import union_all
 from batchbook.sources.books import Books, Run, open_books, stamped
 from batchbook.sources.masters import Masters
+from batchbook.sources.tables import Tables
 
 RUN_LOG = "run_log"
 BATCH_STATUS = "batch_status"
@@ -26,8 +27,8 @@ class Intake(NamedTuple):
 
     Attributes:
         batches: The batches to import.
-        rows: Their journal lines or order cells. Rows of other batches may be among them: they
-            are dropped after aggregation, which is far cheaper than filtering the rows first.
+        rows: Their journal lines or order cells. Rows of other batches may be among them; they
+            are dropped after aggregation.
         violations: What was already found wrong in reading the input.
     """
 
@@ -36,6 +37,15 @@ class Intake(NamedTuple):
     violations: Sequence[DataFrame] = ()
 
 
+def from_staging(batches: DataFrame, staged: DataFrame) -> Intake:
+    """The batches with their part of a staging table.
+
+    Other batches' rows are dropped in the scan. Only if the batches are too many to broadcast
+    does that wait until after aggregation, which is then cheaper than shuffling the rows.
+    """
+    return Intake(batches, near_batches(staged, batches))
+
+
 class Outcome(NamedTuple):
     """What the journal or the order import leaves for the end of a run.
 
@@ -102,8 +112,9 @@ def log_attempts(batches: DataFrame, import_type: str, rejections: DataFrame) ->
     )
 
 
-def finish(run: Run, masters: Masters, outcomes: Sequence[Outcome]) -> None:
+def finish(run: Run, tables: Tables, outcomes: Sequence[Outcome]) -> None:
     """Write the counters, the run log and the new status of each batch."""
+    tables.feed(run)
     attempts = union_all(*[outcome.attempts for outcome in outcomes]).withColumns(
         {"start_date": _clock(run.started_at), "finish_date": _clock(datetime.now(UTC))}
     )
@@ -111,7 +122,7 @@ def finish(run: Run, masters: Masters, outcomes: Sequence[Outcome]) -> None:
     statuses = attempts.select("batch_id", "status")
     in_parallel(
         run.spark,
-        lambda: advance_series(run, masters, counters),
+        lambda: advance_series(run, Masters(tables), counters),
         lambda: run.append(RUN_LOG, stamped(run, attempts)),
         lambda: run.upsert(BATCH_STATUS, statuses, ["batch_id"]),
     )

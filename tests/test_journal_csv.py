@@ -5,11 +5,13 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
+from batchbook.model import ImportOptions
+from batchbook.plans.journals.exporting import export_journals, journal_escaped_csv_round_trip
 from batchbook.plans.journals.importing import journal_csv_read, journal_staging_reload
 from batchbook.plans.ledger.migrations import opening_entry_carry_forward
 from batchbook.sources.attachments import AttachmentFolder, Attachments
 from batchbook.sources.books import open_books
-from batchbook.sources.tables import SCHEMAS
+from batchbook.sources.tables import SCHEMAS, Tables
 from tests.company import journal
 from tests.support import assert_same_rows, multiset, read_table, records, values, write_tables
 from tests.uploads import csv_file, csv_rows, upload
@@ -88,6 +90,46 @@ def test_files_in_a_folder_are_read_in_blocks_and_give_the_same_lines(spark, tmp
     assert_same_rows(in_folder.contents(), records(in_table.contents()))
 
 
+def test_only_wanted_files_in_a_folder_are_opened(spark, tmp_path):
+    for name in ("wanted.csv", "other.csv", "third.csv"):
+        (tmp_path / name).write_text("title\nline")
+    batches = spark.createDataFrame([(1, "wanted.csv")], "batch_id long, import_file string")
+    found = AttachmentFolder.for_batches(batches, str(tmp_path))._binary_files()
+    assert [row.file_name for row in found.collect()] == ["wanted.csv"]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() == 1
+
+
+def test_backslash_escapes_are_an_option(spark, tmp_path):
+    parties = [r"a\;b", r'"\"x\"; ""y"" \\"', r"\0\b\n\r\t\Z\q", r"\N", r"\\N", r"x\N"]
+    lines = [f";;;;;;;;;{number};;{party};;;" for number, party in enumerate(parties)]
+    data_dir = write_tables(tmp_path, import_files=[upload(1, "a.csv", "\n".join(["t", *lines]).encode())])
+    escaped = journal_csv_read(spark, data_dir, options=ImportOptions(backslash_escapes=True))
+    expected = ["a;b", '"x"; "y" \\', "\0\b\n\r\t\x1aq", None, r"\N", "xN"]
+    assert values(escaped, "name", "party") == list(enumerate(expected))
+    plain = values(journal_csv_read(spark, data_dir), "problem", "party")
+    assert {("width", None), (None, parties[2])} <= set(plain)
+
+
+def test_exported_journals_read_back_without_loss(spark, tmp_path):
+    titles = ['a "b";\\', "\r\n\t\0 ", r"\N", "", None, " 😀"]
+    lines = [{"batch_id": 1, "title": title, "debit": -0.5} for title in titles * 2] + journal(2)
+    data_dir = write_tables(tmp_path, journal_lines=lines)
+    staged = Tables(spark, data_dir).journal_lines
+    read = journal_escaped_csv_round_trip(spark, data_dir)
+    assert_same_rows(read.drop("line_text", "problem"), records(staged))
+    written = r'\N;\N;\N;\N;\N;\N;"a \"b\";\\";\N;\N;\N;\N;\N;\N;-0.500000;\N'
+    assert (written,) in values(read, "line_text")
+
+    files = records(export_journals(staged, lines_per_file=5))
+    assert {file["file_name"]: file["content"].count(b"\n") for file in files} == {
+        "journal-1-1.csv": 6,
+        "journal-1-2.csv": 6,
+        "journal-1-3.csv": 3,
+        "journal-2-1.csv": 4,
+    }
+
+
 def test_reload_replaces_and_empties_batches_and_can_be_repeated(spark, tmp_path):
     files = [upload(1, "a.csv", csv_file(journal(1)[:1])), upload(2, "b.csv", b"title\nbroken")]
     files.append(upload(4, "c.csv", csv_file(journal(4))))

@@ -1,4 +1,4 @@
-"""Write a grid of texts as an Excel 97-2003 workbook, to give the legacy import real files."""
+"""Write a grid of texts as an Excel 97-2003 workbook of any size."""
 
 import re
 from struct import pack
