@@ -19,6 +19,10 @@ EMPTY_ON_SAMPLE = {"lagging_series_counters"}
 # The drills repeat imports that are tested on roughened tables by themselves.
 ROUGH = [name for name in STATED if not name.endswith("_restart")]
 
+# Of the tests that run every job once more, these are not left to the slow group.
+ALWAYS_ROUGH = {"journal_import", "order_import", "order_upsert", "near_duplicate_journals"}
+ALWAYS_EMPTY = {"import_dispatch", "stream_ledger_balances"}
+
 NEVER_NULL = {
     "import_batches": "batch_id import_type status submitted_at submitted_by",
     "import_files": "batch_id file_name content",
@@ -36,6 +40,10 @@ NEVER_NULL = {
 }
 
 
+def slow_but_for(always: set[str], names) -> list:
+    return [name if name in always else pytest.param(name, marks=pytest.mark.slow) for name in names]
+
+
 @pytest.fixture(scope="module")
 def rough_dir(spark, sample_dir, tmp_path_factory):
     """The sample tables, damaged on purpose with nulls, odd text and repeats at every depth."""
@@ -74,8 +82,7 @@ def test_job_on_sample_tables(spark, sample_dir, name):
     assert_same_rows(result, expected)
 
 
-@pytest.mark.slow
-@pytest.mark.parametrize("name", ROUGH)
+@pytest.mark.parametrize("name", slow_but_for(ALWAYS_ROUGH, ROUGH))
 def test_job_on_rough_tables_as_if_large(spark, rough_dir, as_if_large, name):
     assert_same_rows(JOBS[name](spark, rough_dir), stated(connect(rough_dir), name))
 
@@ -89,7 +96,6 @@ def test_job_without_statement_gives_the_same_as_if_large(spark, rough_dir, requ
     assert_same_rows(JOBS[name](spark, rough_dir), expected)
 
 
-@pytest.mark.slow
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", slow_but_for(ALWAYS_EMPTY, JOBS))
 def test_job_on_empty_tables(spark, tmp_path, name):
     assert JOBS[name](spark, write_tables(tmp_path)).collect() == []
