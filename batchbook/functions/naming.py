@@ -8,6 +8,8 @@ from batchbook.functions.text import non_empty
 VOUCHER_DIGITS = 5
 ORDER_DIGITS = 7
 
+SERIAL_NAME = r"(?s)\A(.*-)([0-9]{1,18})\z"
+
 
 def voucher_prefix(submitted_at: Column) -> Column:
     """The series of a journal. Its year is that of the submission, not of the posting date."""
@@ -26,7 +28,7 @@ def serial_name(prefix: Column, number: Column, digits: int) -> Column:
 
 def serial_parts(name: Column) -> tuple[Column, Column]:
     """The ``prefix`` and ``number`` of a name; the number is null unless it ends in '-' and one."""
-    prefix, digits = (F.regexp_extract(name, r"(?s)\A(.*-)([0-9]{1,18})\z", part) for part in (1, 2))
+    prefix, digits = (F.regexp_extract(name, SERIAL_NAME, part) for part in (1, 2))
     return prefix.alias("prefix"), digits.try_cast("long").alias("number")
 
 

@@ -29,7 +29,7 @@ def number_documents(
 
 
 def past_names(series: DataFrame, documents: DataFrame) -> DataFrame:
-    """The counters, raised to the highest number in the documents' ``name`` where that is higher."""
+    """The counters, each raised to the highest number that a document's ``name`` has taken."""
     taken = not_null(documents.select(*serial_parts(F.col("name"))), "number")
     numbers = series.select("prefix", "last_number").union(taken)
     return numbers.groupBy("prefix").agg(F.max("last_number").alias("last_number"))

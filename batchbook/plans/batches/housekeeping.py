@@ -64,7 +64,9 @@ def import_result_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     posted = (
         not_null(tables.ledger_entries, "batch_id")
         .groupBy("batch_id")
-        .agg(F.count_distinct("voucher_no").alias("n_vouchers"), F.count("*").alias("n_ledger_rows"))
+        .agg(
+            F.count_distinct("voucher_no").alias("n_vouchers"), F.count("*").alias("n_ledger_rows")
+        )
     )
     earlier_writers = F.coalesce("process_history.origin_process", F.array())
     writer = F.explode(F.array_union(F.array("origin_process"), earlier_writers))

@@ -1,5 +1,6 @@
 WITH staged AS (
-    SELECT 'journal_lines' AS source, batch_id, count(*) AS rows_before FROM journal_lines GROUP BY ALL
+    SELECT 'journal_lines' AS source, batch_id, count(*) AS rows_before
+    FROM journal_lines GROUP BY ALL
     UNION ALL
     SELECT 'order_cells', batch_id, count(*) FROM order_cells GROUP BY ALL
 )

@@ -43,7 +43,8 @@ def ledger_monthly_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_balances(ledger: DataFrame, **more: Column) -> DataFrame:
     """The `ledger_monthly_balances` of any ledger, with ``more`` aggregates over each month."""
     account = ["company", "finance_book", "account"]
-    measures = {"n_entries": F.count("*"), "debit": total("debit"), "credit": total("credit"), **more}
+    measures = {"n_entries": F.count("*"), "debit": total("debit"), "credit": total("credit")}
+    measures |= more
     active_months = (
         ledger.where(~F.col("is_cancelled"))
         .groupBy(*account, F.trunc("posting_date", "month").alias("active_month"))

@@ -53,6 +53,16 @@ def test_upserts_survive_compaction_and_remove_no_file(spark, tmp_path, pairs, m
         assert values(books.read("table"), "key", "value") == rows
 
 
+def test_layers_of_a_growing_table_stay_few(spark, tmp_path, pairs, monkeypatch):
+    monkeypatch.setattr(books_module, "LAYERS_PER_MERGE", 2)
+    for number in range(5):
+        run = open_books(spark, str(tmp_path)).begin()
+        run.append("log", pairs(("a", number)).coalesce(1), partition_by=["key"])
+        log = run.publish().read("log")
+    assert values(log, "key", "value") == [("a", number) for number in range(5)]
+    assert len({Path(file).parent for file in log.inputFiles()}) == 2
+
+
 def test_reading_one_batch_opens_only_its_bucket(spark, sample_dir, tmp_path):
     cells = Tables(spark, sample_dir).order_cells
     run = open_books(spark, str(tmp_path)).begin()

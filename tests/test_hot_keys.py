@@ -51,7 +51,8 @@ def test_the_more_tasks_the_smaller_the_keys_that_are_salted(spark, settings):
 
     def n_salts(n_tasks: int) -> int:
         settings({"spark.sql.shuffle.partitions": str(n_tasks)})
-        return joins.HotKeys(rows, ["key"], ["id"]).salt(rows, spark.range(1).toDF("key"))[1].count()
+        _, repeated = joins.HotKeys(rows, ["key"], ["id"]).salt(rows, spark.range(1).toDF("key"))
+        return repeated.count()
 
     assert (n_salts(4), n_salts(600)) == (1, 32)
 
@@ -69,7 +70,8 @@ def heaviest_key_share(spark, monkeypatch, settings):
         return join(rows, table, *details)
 
     def share(column: str) -> float:
-        sizes = [rows.groupBy(keys).count() for rows, keys in lookups if keys and column in rows.columns]
+        chosen = [(rows, keys) for rows, keys in lookups if keys and column in rows.columns]
+        sizes = [rows.groupBy(keys).count() for rows, keys in chosen]
         found = [one.agg(F.max("count"), F.sum("count")).first() for one in sizes]
         return max(most / n_rows for most, n_rows in found if (n_rows or 0) > 200)
 
@@ -84,7 +86,7 @@ def test_one_party_is_spread_when_accounts_are_suggested(spark, tmp_path, heavie
     assert heaviest_key_share("entry_id") < 0.1
 
 
-def test_common_lines_and_long_journals_are_spread_when_sets_are_compared(spark, heaviest_key_share):
+def test_common_members_and_large_sets_are_spread_when_compared(spark, heaviest_key_share):
     members = [(no, member) for no in range(300) for member in (-1, -2 - no)]
     members += [(no, member) for no in (-1, -2) for member in range(300 + no)]
     rows = spark.createDataFrame(members, "set_id long, member long")

@@ -103,7 +103,8 @@ def test_only_wanted_files_in_a_folder_are_opened(spark, tmp_path):
 def test_backslash_escapes_are_an_option(spark, tmp_path):
     parties = [r"a\;b", r'"\"x\"; ""y"" \\"', r"\0\b\n\r\t\Z\q", r"\N", r"\\N", r"x\N"]
     lines = [f";;;;;;;;;{number};;{party};;;" for number, party in enumerate(parties)]
-    data_dir = write_tables(tmp_path, import_files=[upload(1, "a.csv", "\n".join(["t", *lines]).encode())])
+    content = "\n".join(["title", *lines]).encode()
+    data_dir = write_tables(tmp_path, import_files=[upload(1, "a.csv", content)])
     escaped = journal_csv_read(spark, data_dir, options=ImportOptions(backslash_escapes=True))
     expected = ["a;b", '"x"; "y" \\', "\0\b\n\r\t\x1aq", None, r"\N", "xN"]
     assert values(escaped, "name", "party") == list(enumerate(expected))

@@ -138,7 +138,8 @@ def test_each_kind_of_child_row_gets_its_lookup_table(spark, tmp_path):
     child_lookup_tables(spark, write_tables(tmp_path, **without_z), folder)
     books = open_books(spark, folder)
     columns = ("parent", "scope", "n_rows", "price_list", "factor", "parent_known")
-    defaults, accounts, conversions = (values(books.read(one), *columns) for one in books.table_names)
+    written = map(books.read, books.table_names)
+    defaults, accounts, conversions = (values(table, *columns) for table in written)
     assert defaults == [
         ("A", "Acme", 1, None, None, True),
         ("B", "Acme", 1, "Export", None, True),

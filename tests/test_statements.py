@@ -41,7 +41,7 @@ NEVER_NULL = {
 
 
 def slow_but_for(always: set[str], names) -> list:
-    return [name if name in always else pytest.param(name, marks=pytest.mark.slow) for name in names]
+    return [pytest.param(name, marks=() if name in always else pytest.mark.slow) for name in names]
 
 
 @pytest.fixture(scope="module")
