@@ -17,8 +17,10 @@ from batchbook.llm.personal_names import (
     GENDERED_ENDINGS,
     GIVEN_NAMES,
     OTHER_LETTERS,
+    PARTICLES,
     TITLES,
 )
+from batchbook.llm.words import STOP_WORDS
 
 WORD_START, WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
@@ -26,12 +28,17 @@ NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}\p{L}{0,30}+"
 HEX_ALPHABETS = [(digits, digits) for digits in ("0123456789", "abcdef")]
 ENDING = f"(?<=...)(?:{'|'.join(GENDERED_ENDINGS)})$"
 KNOWN_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names.split()]
+FUNCTION_WORDS = sorted(set(" ".join(STOP_WORDS.values()).title().split()))
 
-# A title or a known given name, and the capitalized words after it.
+# A title or a known given name, and the capitalized words after it, up to a function word.
+NEXT_NAME = (
+    rf"(?:(?i:{'|'.join(PARTICLES)}) ){{0,2}}"
+    rf"(?!(?:{'|'.join(FUNCTION_WORDS)}){WORD_END}){NAME_WORD}"
+)
 FULL_NAME = (
     rf"(?=\p{{Lu}}){WORD_START}(?:(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}"
     rf"|(?:{'|'.join(KNOWN_GIVEN_NAMES)})[ -](?:\p{{Lu}}\. )?)"
-    rf"{NAME_WORD}(?:[ -]{NAME_WORD}){{0,2}}{WORD_END}"
+    rf"{NEXT_NAME}(?:[ -]{NEXT_NAME}){{0,2}}{WORD_END}"
 )
 
 # Each time that so many draws have collided, a surrogate may depart further from its format.
@@ -120,7 +127,8 @@ def _new_email(draw: Draw) -> Column:
 
 def _dialling_prefix(mention: Column) -> Column:
     """The country code or the trunk zero."""
-    return F.regexp_extract(mention, r"^(?:\+\d{1,3}(?=\D|\d{10}$)|\+\d\d?|1(?=[ .-])|0(?=\d+ ))", 0)
+    prefix = r"^(?:\+\d{1,3}(?=\D|\d{10}$)|\+\d\d?|1(?=[ .-])|0(?=\d+ ))"
+    return F.regexp_extract(mention, prefix, 0)
 
 
 def _subscriber_part(mention: Column) -> Column:
@@ -152,7 +160,8 @@ def _new_iban(draw: Draw) -> Column:
         return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
 
     def with_check_digits(account: Column) -> Column:
-        remainder = F.aggregate(_characters(F.concat(account, country, F.lit("00"))), F.lit(0), carry)
+        rotated = _characters(F.concat(account, country, F.lit("00")))
+        remainder = F.aggregate(rotated, F.lit(0), carry)
         return F.format_string("%s%02d%s", country, 98 - remainder, account)
 
     return _given(draw.redrawn(F.substr(draw.identity, F.lit(5)), "0"), with_check_digits)
@@ -237,7 +246,9 @@ KINDS = (*STRUCTURED_KINDS, NAME)
 def names_in(text: Column) -> Column:
     """The words of the full names in a text, as the alternatives of a pattern; '' for none."""
     full_names = F.array_join(F.regexp_extract_all(text, F.lit(FULL_NAME), 0), " ")
-    words = F.array_except(F.regexp_extract_all(full_names, F.lit(NAME_WORD), 0), F.lit(TITLES))
+    no_names = F.lit([*TITLES, *FUNCTION_WORDS])
+    words = F.regexp_extract_all(full_names, F.lit(NAME_WORD), 0)
+    words = F.filter(F.array_distinct(words), lambda word: ~F.array_contains(no_names, word))
     return F.array_join(F.transform(words, lambda word: F.concat(F.lit("|"), word)), "")
 
 
@@ -250,7 +261,8 @@ def mention_pattern(names: Column) -> Column:
 
 def kind_of(mention: Column) -> Column:
     """The name of a mention's kind."""
-    return F.coalesce(*[F.when(mention.rlike(f"^(?:{kind.pattern})$"), kind.name) for kind in KINDS])
+    fitting = [F.when(mention.rlike(f"^(?:{kind.pattern})$"), kind.name) for kind in KINDS]
+    return F.coalesce(*fitting)
 
 
 def by_kind(kind_name: Column, value: Callable[[Kind], Column]) -> Column:

@@ -20,6 +20,9 @@ GIVEN_NAMES = {
 TITLES = """
     Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Srta Señor Señora""".split()
 
+# Words that may stand before a surname. They stay as well.
+PARTICLES = "de del da di du la le van von der den el al".split()
+
 # Endings that show a surname's gender. They stay too, so relatives keep a common stem.
 GENDERED_ENDINGS = "ова ева ина ская ов ев ин ский ος ης ας ου ska ski ová".split()
 

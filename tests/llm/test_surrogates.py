@@ -1,6 +1,7 @@
 """Surrogates for personal data. All people, addresses and numbers are made up."""
 
 import re
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,9 +17,10 @@ TEXTS = {
     "card": "4111 1111 1111 1111 and 4111111111111111",
     "iban": "DE89 3704 0044 0532 0130 00",
     "ip": "😀 192.0.2.17, 2001:db8::7334 and 078-05-1120",
-    "names": "Maria Lopez met John Lopez. Later Ms. Lopez, or MARIA, left with Dr. O'Neil.",
+    "names": "Maria Lopez met John Lopez. Later Ms. Lopez, or MARIA, left with Dr. van O'Neil.",
     "cyrillic": "Иван Петров и Анна Петрова",
     "greek": "Ελένη Παπαδοπούλου",
+    "headline": "Ask The Dr. The Answer Is No",
     "clean": "Apache License, Version 2.0, of 2004-01-31 at 12:30:45; v1.2.3.4.5 costs 1 000 000.",
     "long": prose(1, 100_000) + " jo.doe7@mail.example.com",
     "empty": "",
@@ -66,21 +68,23 @@ def test_check_digits_and_ranges_hold(replaced):
 
 
 def test_names_keep_gender_script_and_coreference(replaced):
-    story = r"(\w+) (\w+) met (\w+) \2\. Later Ms\. \2, or (\w+), left with Dr\. (\w'\w+)\."
+    story = r"(\w+) (\w+) met (\w+) \2\. Later Ms\. \2, or (\w+), left with Dr\. van (\w'\w+)\."
     woman, surname, man, shouted, doctor = re.fullmatch(story, replaced["names"]).groups()
     assert woman in set(GIVEN_NAMES["Latin", "female"].split()) - {"Maria"}
     assert man in set(GIVEN_NAMES["Latin", "male"].split()) - {"John"}
     assert shouted == woman.upper() and surname != "Lopez" and doctor != "O'Neil"
 
-    man, stem, woman = re.fullmatch(r"(\w+) ([А-Я][а-я]+)ов и (\w+) \2ова", replaced["cyrillic"]).groups()
+    couple = r"(\w+) ([А-Я][а-я]+)ов и (\w+) \2ова"
+    man, stem, woman = re.fullmatch(couple, replaced["cyrillic"]).groups()
     assert man in GIVEN_NAMES["Cyrillic", "male"] and woman in GIVEN_NAMES["Cyrillic", "female"]
     assert stem != "Петр"
     assert re.fullmatch("[Ά-ώ]+ [Α-Ω][α-ω]+ου", replaced["greek"])
 
 
 def test_odd_rows(spark, found, replaced):
-    assert all(replaced[case] == TEXTS[case] for case in ("clean", "empty", "null"))
-    assert len(found) == 2 * len(TEXTS) and all(row["text"] == replaced[row["case"]] for row in found)
+    assert all(replaced[case] == TEXTS[case] for case in ("headline", "clean", "empty", "null"))
+    assert len(found) == 2 * len(TEXTS)
+    assert all(row["text"] == replaced[row["case"]] for row in found)
     kinds = {row["case"]: [one["kind"] for one in row["report"]] for row in found}
     assert kinds["ip"] == ["ipv4", "ipv6", "social_security"] and kinds["null"] == []
     assert keeps_clashing_columns(found)
@@ -88,7 +92,7 @@ def test_odd_rows(spark, found, replaced):
 
 
 def test_entities_stay_distinct_in_a_crowded_format(spark, as_if_large, written_plans, replaced):
-    addresses = [f"{a}.{b}.{c}.{d}" for a in "123" for b in "1234567" for c in "12345" for d in "12"]
+    addresses = [".".join(octets) for octets in product("123", "1234567", "12345", "12")]
     surnames = [f"Mr. {consonant}{vowel}" for consonant in "BCDFGHKLMNPRST" for vowel in "aeiou"]
     texts = [*addresses, *surnames, TEXTS["iban"]]
     result = pseudonymize(table(spark, enumerate(texts)), "another key")
