@@ -74,13 +74,13 @@ def document_key() -> Column:
     return F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64("text").cast("string"))
 
 
-def per_text(function: Callable[..., Any], result: str) -> Callable[..., Column]:
+def per_text(function: Callable[..., Any], result: DataType | str) -> Callable[..., Column]:
     """Turn a function of a text's UTF-8 bytes (null: empty) into a function of columns.
 
     Further columns arrive as Python values. Rows travel in Arrow batches; ``result`` is the SQL
     type of what the function returns.
     """
-    result_type = DataType.fromDDL(result)
+    result_type = DataType.fromDDL(result) if isinstance(result, str) else result
     arrow_type = to_arrow_type(result_type)
 
     @F.arrow_udf(result_type)

@@ -10,13 +10,10 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DoubleType, StructType
 
 from batchbook.llm import weak_labels
 from batchbook.llm.frames import pack, per_text, unpack
@@ -103,7 +100,8 @@ def fit_quality_model(
     sample = texts.where(F.xxhash64("text") <= last_draw).distinct()
     p_good = label_model.posterior(weak_labels.votes("text", labellers))
     softened = LABEL_DOUBT + (1 - 2 * LABEL_DOUBT) * p_good
-    examples = materialize(_with_features(sample.select("text", softened.alias("p_good"))))
+    features = per_text(_sparse_vector, VectorUDT())("text")
+    examples = materialize(sample.select(features.alias("features"), softened.alias("p_good")))
 
     # A soft label is the same example twice, weighted by the probability of each class.
     both_ways = F.stack(F.lit(2), F.lit(1.0), "p_good", F.lit(0.0), 1 - F.col("p_good"))
@@ -115,23 +113,12 @@ def fit_quality_model(
     return QualityModel(fitted.coefficients.toArray(), fitted.intercept, label_model)
 
 
-def _with_features(labelled: DataFrame) -> DataFrame:
-    """Replace the ``text`` by its ``features``, a sparse vector."""
-    schema = StructType().add("features", VectorUDT()).add("p_good", DoubleType())
-    arrow_schema = to_arrow_schema(schema)
-
-    def sparse_vector(text: bytes) -> dict:
-        slots, values = hashed_features(text)
-        indices, places = np.unique(slots, return_inverse=True)
-        totals = np.bincount(places, values)
-        return {"type": 0, "size": N_FEATURES, "indices": indices, "values": totals}
-
-    def convert(batches):
-        for batch in batches:
-            vectors = [sparse_vector(text.as_py()) for text in batch["text"]]
-            yield pa.record_batch([vectors, batch["p_good"]], arrow_schema)
-
-    return labelled.withColumn("text", F.col("text").cast("binary")).mapInArrow(convert, schema)
+def _sparse_vector(text: bytes) -> dict:
+    """The features in the layout in which Spark stores a sparse vector."""
+    slots, values = hashed_features(text)
+    indices, places = np.unique(slots, return_inverse=True)
+    totals = np.bincount(places, values)
+    return {"type": 0, "size": N_FEATURES, "indices": indices, "values": totals}
 
 
 def classify_quality(
