@@ -67,10 +67,9 @@ def format_conversations(
         or_empty("text").alias("text"),
     )
     rendered = _render(template, F.col("messages"), F.col("part") * turns_per_part, F.col("n_rows"))
-    n_parts = F.ceil(F.col("n_rows") / turns_per_part).alias("n_parts")
     return (
         _parts(turns, turns_per_part)
-        .select("conv_id", "part", n_parts, rendered.alias("rendered"))
+        .select("conv_id", "part", "n_parts", rendered.alias("rendered"))
         .select("conv_id", "part", "n_parts", "rendered.*")
     )
 
@@ -82,7 +81,7 @@ def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
 
     def in_one_part(rows: DataFrame) -> DataFrame:
         whole = rows.groupBy("conv_id").agg(F.count("*").alias("n_rows"), messages)
-        return whole.withColumn("part", F.lit(0).cast("long"))
+        return whole.selectExpr("*", "0L AS part", "1L AS n_parts")
 
     long = materialize(group_sizes(turns, ["conv_id"]).where(F.col("n_rows") > turns_per_part))
     if long.isEmpty():
@@ -95,6 +94,7 @@ def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
         scan(of_long, ["conv_id"], order, {"place": position()}, long)
         .groupBy("conv_id", "n_rows", F.floor((F.col("place") - 1) / turns_per_part).alias("part"))
         .agg(messages)
+        .withColumn("n_parts", F.ceil(F.col("n_rows") / turns_per_part))
     )
     return in_one_part(of_short).unionByName(in_parts)
 

@@ -183,7 +183,8 @@ def _sample_ends(units: DataFrame) -> DataFrame:
         "source", "size", "wanted", _band().alias("band"), _rank().alias("rank")
     )
     bands = _count_down(ranked, "band").where(F.col("wanted") > 0).groupBy("source")
-    last_bands = materialize(bands.agg(F.max("band").alias("band"), F.min("wanted").alias("wanted")))
+    last_bands = bands.agg(F.max("band").alias("band"), F.min("wanted").alias("wanted"))
+    last_bands = materialize(last_bands)
 
     inside = lookup(ranked.drop("wanted"), last_bands, ["source", "band"], "inner", True)
     taken = _count_down(inside, "rank").where(F.col("wanted") >= F.col("words") / 2)

@@ -87,9 +87,10 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
     tokenizer = Tokenizer(spark)
+    listed_ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return encode_documents(_texts(spark, data_dir), tokenizer).select(
         "doc_id",
         "n_tokens",
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(listed_ids, 256).alias("ids_sha256"),
         F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
     )

@@ -54,7 +54,7 @@ BASE_RULES = (
 # The published shapes of widely used credentials.
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----[\s\w+/=]*+(?:-----END[A-Z ]+-+)?"),
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----[\s\w+/=]*+(?:-+END[A-Z ]+-+)?"),
     Rule("github_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("google_key", r"AIza[A-Za-z0-9_-]{35}"),
@@ -135,7 +135,7 @@ def scan_secrets(
         once = narrowed(contents, unseen.select("blob")).dropDuplicates(["blob"])
         ledger.record(_scan(once.join(unseen, "blob"), rules))
 
-    found = salted_lookup(places, ledger.spans(rules), ["blob"], "left", ["row"])
+    found = salted_lookup(places, ledger.spans(rules), ["blob"], "left", spread_by=())
     return unpack(found, spans=F.coalesce("spans", F.array().cast(SPANS_TYPE)))
 
 

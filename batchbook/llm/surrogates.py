@@ -70,11 +70,12 @@ def find_mentions(docs: DataFrame) -> DataFrame:
         document_key().alias("key"), "text", entities.names_in(F.col("text")).alias("names")
     )
     found = F.regexp_extract_all("text", entities.mention_pattern(F.col("names")), 0)
+    identity = by_kind(F.col("kind"), lambda kind: kind.identity(F.col("mention")))
     return (
         named.select("key", "names", F.posexplode(found).alias("ordinal", "mention"))
         .withColumn("names", F.when(F.col("ordinal") == 0, F.col("names")))
         .withColumn("kind", entities.kind_of(F.col("mention")))
-        .withColumn("identity", by_kind(F.col("kind"), lambda kind: kind.identity(F.col("mention"))))
+        .withColumn("identity", identity)
     )
 
 

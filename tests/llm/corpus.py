@@ -23,7 +23,7 @@ def words(seed: int, count: int) -> list[str]:
 def prose(seed: int, count: int) -> str:
     """Sentences of invented words and English function words."""
     chance = random.Random(seed)
-    mixed = [chance.choice([word, word, chance.choice(FUNCTION_WORDS)]) for word in words(seed, count)]
+    mixed = [chance.choice([one, one, chance.choice(FUNCTION_WORDS)]) for one in words(seed, count)]
     return " ".join(" ".join(mixed[at : at + 11]).capitalize() + "." for at in range(0, count, 11))
 
 

@@ -23,9 +23,8 @@ def test_excess_is_shared_out_again_and_the_mix_meets_its_targets(spark):
             n_words -= size
     mixed = records(mix_sources(table(spark, rows, DOCS), [1, 2, 3]))
 
-    # Of 12,000 words, a and é are full at once and b in the second round. B and null share 7,200.
-    targets = {"B": 2_400, "a": 300, "b": 4_500, "é": 0, None: 4_200}
-    targets["B"] += 4_800 - targets[None]
+    # Of 12,000 words, a and é are full at once, then b, then null. B gets the rest.
+    targets = {"B": 3_000, "a": 300, "b": 4_500, "é": 0, None: 4_200}
     taken = Counter()
     for row in mixed:
         taken[row["source"]] += row["copies"] * row["size"]
@@ -53,7 +52,8 @@ def test_sample_is_the_head_of_the_pareto_order(spark, as_if_large):
 
 def test_odd_rows(spark):
     rows = [(None, "a b", None), (1, "", None), (2, None, None), (3, "w " * 300_000, None)]
-    docs = with_clashing_columns(table(spark, [*rows, *[(4, "c", None)] * 2, (5, "d", "out")], DOCS))
+    rows += [(4, "c", None), (4, "c", None), (5, "d", "out")]
+    docs = with_clashing_columns(table(spark, rows, DOCS))
     docs = docs.withColumns({"size": F.lit("mine"), "copies": F.lit(9)})
     mix = mixed_corpus(docs, {None: 1}, budget_share=5, max_copies=2)
     found = records(mix)

@@ -45,7 +45,8 @@ def test_junk_and_then_copies_go(stages):
 def test_only_personal_data_changes(stages):
     before = {row["doc_id"]: row["text"] for row in stages[2]}
     (changed,) = [row for row in stages[3] if row["text"] != before[row["doc_id"]]]
-    assert re.search(r" \w\w\.\w{3}@\w{7}\.com$", changed["text"]) and ADDRESS not in changed["text"]
+    assert re.search(r" \w\w\.\w{3}@\w{7}\.com$", changed["text"])
+    assert ADDRESS not in changed["text"]
     assert ids(stages[3]) == ids(stages[2])
 
 

@@ -60,7 +60,8 @@ def test_only_unseen_pairs_are_scanned(spark, tmp_path):
     assert scan([*history, ("b", 2, "new")], BASE_RULES) == (expected | {("b", 2): []}, 9)
 
     changed = [BASE_RULES[0], Rule("access", "gone"), BASE_RULES[2]]
-    assert scan(history, changed) == ({("a", 1): [], ("a", 2): [("access", 0, 4)], ("b", 1): []}, 11)
+    expected = {("a", 1): [], ("a", 2): [("access", 0, 4)], ("b", 1): []}
+    assert scan(history, changed) == (expected, 11)
 
 
 def test_further_kinds(spark):
@@ -81,7 +82,8 @@ def test_repeated_rows_and_an_empty_table(spark):
 
 
 def test_sample_documents(spark, sample_dir):
-    expected = {row["doc_id"]: plain_scan(row["text"]) for row in read_table(sample_dir, "documents")}
+    documents = read_table(sample_dir, "documents")
+    expected = {row["doc_id"]: plain_scan(row["text"]) for row in documents}
     for row in records(secret_findings(spark, sample_dir)):
         spans = expected.pop(row["doc_id"])
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)

@@ -32,14 +32,18 @@ def components(nodes, links) -> dict:
 
 
 def test_sample_documents(spark, sample_dir):
-    codes = {row["doc_id"]: plain_simhash(row["text"]) for row in read_table(sample_dir, "documents")}
+    documents = read_table(sample_dir, "documents")
+    codes = {row["doc_id"]: plain_simhash(row["text"]) for row in documents}
     near = [(a, b) for a, b in combinations(codes, 2) if (codes[a] ^ codes[b]).bit_count() <= 3]
     first = components(codes, near)
     groups = simhash_groups(spark, sample_dir)
-    assert values(groups, *groups.columns) == [(n, f"{codes[n]:016x}", first[n]) for n in sorted(codes)]
+    expected = [(doc_id, f"{codes[doc_id]:016x}", first[doc_id]) for doc_id in sorted(codes)]
+    assert values(groups, *groups.columns) == expected
 
 
-@pytest.mark.parametrize(("max_distance", "n_parts"), [(3, None), (3, 2), (3, 4), (6, None), (1, None)])
+@pytest.mark.parametrize(
+    ("max_distance", "n_parts"), [(3, None), (3, 2), (3, 4), (6, None), (1, None), (0, None)]
+)
 def test_links_connect_what_all_pairs_would(spark, monkeypatch, max_distance, n_parts):
     monkeypatch.setattr(hamming, "CODES_PER_TILE", 16)
     chance = random.Random(max_distance)

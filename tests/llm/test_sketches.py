@@ -15,7 +15,8 @@ def text(*stretches: tuple[int, int]) -> str:
 
 
 def compare(spark, pairs):
-    rows = table(spark, [(at, *pair) for at, pair in enumerate(pairs)], "at int, a string, b string")
+    numbered = [(at, *pair) for at, pair in enumerate(pairs)]
+    rows = table(spark, numbered, "at int, a string, b string")
     a, b = sketch("a"), sketch("b")
     measures = [containment(a, b), resemblance(a, b), sketch_text(a) == sketch_text(b)]
     return [tuple(row)[1:] for row in sorted(rows.select("at", *measures).collect())]
@@ -31,9 +32,8 @@ def test_every_hash_below_the_threshold_is_kept(spark):
 
 def test_containment_between_very_unequal_texts(spark):
     book = text((2, 50_000), (1, 2_000), (3, 50_000))
-    inside, half, outside = compare(
-        spark, [(text((1, 2_000)), book), (text((1, 2_000), (4, 2_000)), book), (text((5, 99)), book)]
-    )
+    parts = [text((1, 2_000)), text((1, 2_000), (4, 2_000)), text((5, 99))]
+    inside, half, outside = compare(spark, [(part, book) for part in parts])
     assert inside == (1, pytest.approx(0.02, abs=0.005), False)
     assert half[0] == pytest.approx(0.5, abs=0.08)
     assert outside == (0, 0, False)
