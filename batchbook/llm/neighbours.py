@@ -36,7 +36,7 @@ SHARD = pa.schema(
 )
 FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
-FIRST_RADIUS, RADIUS_GROWTH = 0.5, 1.5
+FIRST_RADIUS, LEAST_GROWTH = 0.5, 1.1
 
 # Half a window, in radii. It parts the collision rates of near and slightly farther vectors best.
 WINDOW = 1.2
@@ -75,7 +75,8 @@ def build_index(
         projections = _directions(n_projections, lifted.shape[1], seed) @ lifted.T
         order = projections.argsort(axis=1)
         in_order = np.take_along_axis(projections, order, axis=1).astype(np.float32)
-        arrays = [rows["vec_id"].to_numpy(), matrix, in_order, order.argsort(axis=1).astype(np.int32)]
+        places = order.argsort(axis=1).astype(np.int32)
+        arrays = [rows["vec_id"].to_numpy(), matrix, in_order, places]
         return pa.table([[part.as_py()] for part in key] + [[one.ravel()] for one in arrays], SHARD)
 
     shards = (
@@ -116,7 +117,7 @@ def search(
             fitting = block.filter(pc.equal(pc.list_value_length(block[1]), stored["dimension"]))
             for some in fitting.combine_chunks().to_batches(QUERIES_PER_STEP):
                 found.append(shard.search(some[0].to_numpy(), _matrix(some[1]), k, threshold))
-        return pa.concat_tables(found)
+        return _best(pa.concat_tables(found), k)
 
     def each_below(count: int):
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
@@ -173,9 +174,15 @@ class _Shard:
         self.places = places.reshape(-1, n_vectors).astype(np.min_scalar_type(n_vectors))
         self.directions = _directions(len(self.places), self.vectors.shape[1] + 1, seed)[:, :-1]
         self.scale = _norms(self.vectors).max()
+        rates = (np.arange(len(self.places) + 1) + 1) / (len(self.places) + 2)
+        distances = [WINDOW / NormalDist().inv_cdf((1 + rate) / 2) for rate in rates]
+        self.growth = np.maximum(distances, LEAST_GROWTH)
 
     def search(self, ids: np.ndarray, queries: np.ndarray, k: int, threshold: int) -> pa.Table:
-        """Widen each query's radius until its k-th best verified vector lies inside."""
+        """Widen each query's radius until its k-th best verified vector lies inside.
+
+        The next radius is the distance that the k-th highest collision count points to.
+        """
         norms = _norms(queries)
         centres = self.directions @ (queries / norms[:, None]).T
         scores = np.full((len(ids), len(self.ids)), -np.inf)
@@ -193,9 +200,12 @@ class _Shard:
             last_best = np.partition(scores, -n_wanted, axis=1)[:, -n_wanted]
             reach = np.sqrt((2 - 2 * last_best / norms / self.scale).clip(min=0))[open_queries]
             goes_on = (reach > radii) & ~is_settled[open_queries].all(axis=1)
-            radii = np.minimum(radii * RADIUS_GROWTH, reach)[goes_on]
+            last_count = np.partition(counts, -n_wanted, axis=1)[:, -n_wanted]
+            radii = np.minimum(radii * self.growth[last_count], reach)[goes_on]
             open_queries = open_queries[goes_on]
-        return self._best(ids, scores, last_best, k)
+
+        rows, columns = np.nonzero((scores >= last_best[:, None]) & (scores > -np.inf))
+        return _best(pa.table([ids[rows], self.ids[columns], scores[rows, columns]], FOUND), k)
 
     def _collisions(self, centres: np.ndarray, half_widths: np.ndarray) -> np.ndarray:
         """For each query and vector, the number of windows that hold the vector."""
@@ -211,11 +221,11 @@ class _Shard:
     def _inner_products(self, queries: np.ndarray, rows: np.ndarray, columns: np.ndarray):
         n_steps = len(rows) * queries.shape[1] // COMPONENTS_PER_STEP + 1
         steps = zip(np.array_split(rows, n_steps), np.array_split(columns, n_steps))
-        return np.concatenate([np.einsum("ij,ij->i", queries[q], self.vectors[v]) for q, v in steps])
+        return np.hstack([np.einsum("ij,ij->i", queries[q], self.vectors[v]) for q, v in steps])
 
-    def _best(self, ids: np.ndarray, scores: np.ndarray, last_best: np.ndarray, k: int) -> pa.Table:
-        rows, columns = np.nonzero((scores >= last_best[:, None]) & (scores > -np.inf))
-        found = pa.table([ids[rows], self.ids[columns], scores[rows, columns]], FOUND).to_pandas()
-        found = found.sort_values(["score", "vec_id"], ascending=[False, True])
-        best = found.drop_duplicates(["query_id", "vec_id"]).groupby("query_id").head(k)
-        return pa.Table.from_pandas(best, FOUND, preserve_index=False)
+
+def _best(found: pa.Table, k: int) -> pa.Table:
+    """Each query's k best ids, each with its best score."""
+    ranked = found.to_pandas().sort_values(["score", "vec_id"], ascending=[False, True])
+    best = ranked.drop_duplicates(["query_id", "vec_id"]).groupby("query_id").head(k)
+    return pa.Table.from_pandas(best, FOUND, preserve_index=False)
