@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from batchbook.llm.personal_names import (
     ALPHABETS,
+    FUNCTION_WORDS,
     GENDERED_ENDINGS,
     GIVEN_NAMES,
     OTHER_LETTERS,
     PARTICLES,
     TITLES,
 )
-from batchbook.llm.words import STOP_WORDS
 
 WORD_START, WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
@@ -28,13 +28,11 @@ NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}\p{L}{0,30}+"
 HEX_ALPHABETS = [(digits, digits) for digits in ("0123456789", "abcdef")]
 ENDING = f"(?<=...)(?:{'|'.join(GENDERED_ENDINGS)})$"
 KNOWN_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names.split()]
-FUNCTION_WORDS = sorted(set(" ".join(STOP_WORDS.values()).title().split()))
+
+PARTICLE = rf"\b(?i:{'|'.join(PARTICLES)}) "
+NEXT_NAME = rf"(?:{PARTICLE}){{0,2}}(?!(?:{'|'.join(FUNCTION_WORDS)}){WORD_END}){NAME_WORD}"
 
 # A title or a known given name, and the capitalized words after it, up to a function word.
-NEXT_NAME = (
-    rf"(?:(?i:{'|'.join(PARTICLES)}) ){{0,2}}"
-    rf"(?!(?:{'|'.join(FUNCTION_WORDS)}){WORD_END}){NAME_WORD}"
-)
 FULL_NAME = (
     rf"(?=\p{{Lu}}){WORD_START}(?:(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}"
     rf"|(?:{'|'.join(KNOWN_GIVEN_NAMES)})[ -](?:\p{{Lu}}\. )?)"
@@ -245,10 +243,9 @@ KINDS = (*STRUCTURED_KINDS, NAME)
 
 def names_in(text: Column) -> Column:
     """The words of the full names in a text, as the alternatives of a pattern; '' for none."""
-    full_names = F.array_join(F.regexp_extract_all(text, F.lit(FULL_NAME), 0), " ")
-    no_names = F.lit([*TITLES, *FUNCTION_WORDS])
-    words = F.regexp_extract_all(full_names, F.lit(NAME_WORD), 0)
-    words = F.filter(F.array_distinct(words), lambda word: ~F.array_contains(no_names, word))
+    full_names = F.array_join(F.regexp_extract_all(text, F.lit(FULL_NAME), 0), ",")
+    words = F.regexp_extract_all(F.regexp_replace(full_names, PARTICLE, ""), F.lit(NAME_WORD), 0)
+    words = F.array_except(words, F.lit(TITLES))
     return F.array_join(F.transform(words, lambda word: F.concat(F.lit("|"), word)), "")
 
 

@@ -23,6 +23,9 @@ TITLES = """
 # Words that may stand before a surname. They stay as well.
 PARTICLES = "de del da di du la le van von der den el al".split()
 
+# Words that headlines capitalize, and that end a name.
+FUNCTION_WORDS = "The And Or Of In On At Is Was Are Has Have For With From That This Not".split()
+
 # Endings that show a surname's gender. They stay too, so relatives keep a common stem.
 GENDERED_ENDINGS = "ова ева ина ская ов ев ин ский ος ης ας ου ska ski ová".split()
 

@@ -9,17 +9,6 @@ from xxhash import xxh64_intdigest
 # The seed of Spark's own xxhash64, so that SQL can reproduce every hash.
 SEED = 42
 
-# The most frequent function words of each language.
-STOP_WORDS = {
-    "en": "the of and to a in is that it for was on are as with be by at this from have not",
-    "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als",
-    "fr": "de la le et les des en un du une que est pour qui dans par pas au sur avec",
-    "es": "de la que el en y a los del se las por un para con no una su al es",
-    "it": "di e il la che in a per un è del non una della con si le",
-    "nl": "de het een van en in is dat op te zijn voor met niet",
-    "pt": "de a o que e do da em um para com não uma os no se",
-}
-
 
 def split_words(text: bytes) -> list[bytes]:
     """The pieces between ASCII white space, with A-Z in lower case."""
