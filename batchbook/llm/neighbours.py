@@ -31,7 +31,7 @@ SHARD = pa.schema(
         "ids": pa.list_(pa.int64()),
         "vectors": pa.list_(pa.float64()),
         "sorted_projections": pa.list_(pa.float32()),
-        "places": pa.list_(pa.int32()),
+        "sorted_vectors": pa.list_(pa.int32()),
     }
 )
 FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -41,8 +41,11 @@ FIRST_RADIUS, LEAST_GROWTH = 0.5, 1.1
 # Half a window, in radii. It parts the collision rates of near and slightly farther vectors best.
 WINDOW = 1.2
 
-QUERIES_PER_STEP = 64
-COMPONENTS_PER_STEP = 2**18
+# A sorted array is cut into about this many pages, and a window consists of whole pages.
+N_PAGES = 256
+
+QUERIES_PER_STEP = 128
+COMPONENTS_PER_STEP = 2**15
 
 
 class CollisionIndex(NamedTuple):
@@ -75,8 +78,7 @@ def build_index(
         projections = _directions(n_projections, lifted.shape[1], seed) @ lifted.T
         order = projections.argsort(axis=1)
         in_order = np.take_along_axis(projections, order, axis=1).astype(np.float32)
-        places = order.argsort(axis=1).astype(np.int32)
-        arrays = [rows["vec_id"].to_numpy(), matrix, in_order, places]
+        arrays = [rows["vec_id"].to_numpy(), matrix, in_order, order.astype(np.int32)]
         return pa.table([[part.as_py()] for part in key] + [[one.ravel()] for one in arrays], SHARD)
 
     shards = (
@@ -161,62 +163,91 @@ def _directions(count: int, dimension: int, seed: int) -> np.ndarray:
     return np.vstack(sets)[:count] * math.sqrt(dimension)
 
 
+def _bit_counts(bitmaps: list[np.ndarray], length: int) -> np.ndarray:
+    """How many of the bitmaps have each bit set. Full adders work on whole bitmaps at once."""
+    counts = np.zeros((len(bitmaps[0]), length), np.min_scalar_type(len(bitmaps)))
+    for digit in range(len(bitmaps).bit_length()):
+        total, carries = bitmaps.pop(), []
+        while bitmaps:
+            one, other = bitmaps.pop(), bitmaps.pop() if bitmaps else 0
+            either = one ^ other
+            carries.append(one & other | either & total)
+            total ^= either
+        counts += np.unpackbits(total, 1, length, "little") * counts.dtype.type(1 << digit)
+        bitmaps = carries
+    return counts
+
+
 class _Shard:
-    """A stored shard. ``places[j, v]`` is where vector v stands in the j-th sorted array."""
+    """A stored shard, ready for search.
+
+    ``before[j, page]`` is a bitmap of the vectors that precede a page of the j-th sorted array,
+    so the vectors in a window are the difference of two bitmaps.
+    """
 
     def __init__(self, stored: pa.StructScalar, seed: int):
-        self.ids, vectors, in_order, places = (
+        self.ids, vectors, in_order, order = (
             stored[name].values.to_numpy() for name in SHARD.names[2:]
         )
         n_vectors = len(self.ids)
-        self.vectors = vectors.reshape(n_vectors, -1)
-        self.sorted_projections = in_order.reshape(-1, n_vectors)
-        self.places = places.reshape(-1, n_vectors).astype(np.min_scalar_type(n_vectors))
-        self.directions = _directions(len(self.places), self.vectors.shape[1] + 1, seed)[:, :-1]
+        self.vectors, order = vectors.reshape(n_vectors, -1), order.reshape(-1, n_vectors)
+        self.n_repeated_ids = n_vectors - len(set(self.ids.tolist()))
+        self.directions = _directions(len(order), self.vectors.shape[1] + 1, seed)[:, :-1]
         self.scale = _norms(self.vectors).max()
-        rates = (np.arange(len(self.places) + 1) + 1) / (len(self.places) + 2)
+
+        page_size = math.ceil(n_vectors / N_PAGES)
+        pages = np.arange(n_vectors) // page_size
+        middles = (np.arange(0, n_vectors, page_size) + page_size // 2).clip(max=n_vectors - 1)
+        self.page_middles = in_order.reshape(-1, n_vectors).take(middles, axis=1)
+        self.before = np.zeros((len(order), len(middles) + 1, math.ceil(n_vectors / 8)), np.uint8)
+        for bitmaps, members in zip(self.before, order):
+            np.add.at(bitmaps, (pages + 1, members // 8), (1 << members % 8).astype(np.uint8))
+        np.bitwise_or.accumulate(self.before, axis=1, out=self.before)
+
+        rates = (np.arange(len(order) + 1) + 1) / (len(order) + 2)
         distances = [WINDOW / NormalDist().inv_cdf((1 + rate) / 2) for rate in rates]
         self.growth = np.maximum(distances, LEAST_GROWTH)
 
     def search(self, ids: np.ndarray, queries: np.ndarray, k: int, threshold: int) -> pa.Table:
         """Widen each query's radius until its k-th best verified vector lies inside.
 
-        The next radius is the distance that the k-th highest collision count points to.
+        Until k are verified, the next radius is where the k-th highest collision count points.
         """
         norms = _norms(queries)
         centres = self.directions @ (queries / norms[:, None]).T
-        scores = np.full((len(ids), len(self.ids)), -np.inf)
-        is_settled = ids[:, None] == self.ids
-        n_wanted = min(k + len(self.ids) - len(set(self.ids.tolist())), len(self.ids))
+        is_unverified = ids[:, None] != self.ids
+        n_wanted = min(k + self.n_repeated_ids, len(self.ids))
+        leaders, found = np.full((len(ids), n_wanted), -np.inf), []
 
         open_queries, radii = np.arange(len(ids)), np.full(len(ids), FIRST_RADIUS)
         while len(open_queries):
             counts = self._collisions(centres[:, open_queries], WINDOW * radii)
-            rows, columns = np.nonzero((counts >= threshold) & ~is_settled[open_queries])
+            is_due = (counts >= threshold) & is_unverified[open_queries]
+            rows, columns = np.divmod(np.flatnonzero(is_due), len(self.ids))
             rows = open_queries[rows]
-            scores[rows, columns] = self._inner_products(queries, rows, columns)
-            is_settled[rows, columns] = True
-
-            last_best = np.partition(scores, -n_wanted, axis=1)[:, -n_wanted]
-            reach = np.sqrt((2 - 2 * last_best / norms / self.scale).clip(min=0))[open_queries]
-            goes_on = (reach > radii) & ~is_settled[open_queries].all(axis=1)
-            last_count = np.partition(counts, -n_wanted, axis=1)[:, -n_wanted]
-            radii = np.minimum(radii * self.growth[last_count], reach)[goes_on]
-            open_queries = open_queries[goes_on]
-
-        rows, columns = np.nonzero((scores >= last_best[:, None]) & (scores > -np.inf))
-        return _best(pa.table([ids[rows], self.ids[columns], scores[rows, columns]], FOUND), k)
+            scores = self._inner_products(queries, rows, columns)
+            is_unverified[rows, columns] = False
+            leaders = _with_contenders(leaders, rows, scores)
+            leads = scores >= leaders[rows, 0]
+            leading = [ids[rows[leads]], self.ids[columns[leads]], scores[leads]]
+            found.append(pa.table(leading, FOUND))
+
+            reach = np.sqrt((2 - 2 * leaders[:, 0] / norms / self.scale).clip(min=0))[open_queries]
+            growth = np.full(len(radii), LEAST_GROWTH)
+            ranked_counts = np.sort(counts[np.isinf(reach)], kind="stable")
+            growth[np.isinf(reach)] = self.growth[ranked_counts[:, -n_wanted]]
+            goes_on = (reach > radii) & is_unverified[open_queries].any(axis=1)
+            open_queries, radii = open_queries[goes_on], np.minimum(radii * growth, reach)[goes_on]
+        return _best(pa.concat_tables(found), k)
 
     def _collisions(self, centres: np.ndarray, half_widths: np.ndarray) -> np.ndarray:
         """For each query and vector, the number of windows that hold the vector."""
-        shape = (len(half_widths), len(self.ids))
-        counts = np.zeros(shape, np.min_scalar_type(len(self.places)))
         edges = np.stack([centres - half_widths, centres + half_widths], axis=1).astype(np.float32)
-        for in_order, places, window in zip(self.sorted_projections, self.places, edges):
-            first, end = in_order.searchsorted(window).astype(places.dtype)[:, :, None]
-            # Places before the window wrap around to large numbers.
-            counts += (places - first < end - first).view(np.uint8)
-        return counts
+        windows = []
+        for middles, before, window in zip(self.page_middles, self.before, edges):
+            below, up_to_end = before.take(middles.searchsorted(window), axis=0)
+            windows.append(below ^ up_to_end)
+        return _bit_counts(windows, len(self.ids))
 
     def _inner_products(self, queries: np.ndarray, rows: np.ndarray, columns: np.ndarray):
         n_steps = len(rows) * queries.shape[1] // COMPONENTS_PER_STEP + 1
@@ -224,6 +255,15 @@ class _Shard:
         return np.hstack([np.einsum("ij,ij->i", queries[q], self.vectors[v]) for q, v in steps])
 
 
+def _with_contenders(leaders: np.ndarray, rows: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """Each row's highest scores, the lowest of them first, after adding new ones by sorted row."""
+    places = np.arange(len(rows)) - np.searchsorted(rows, np.arange(len(leaders)))[rows]
+    contenders = np.full((len(leaders), places.max(initial=0) + 1), -np.inf)
+    contenders[rows, places] = scores
+    n_leaders = leaders.shape[1]
+    return np.partition(np.hstack([contenders, leaders]), -n_leaders)[:, -n_leaders:]
+
+
 def _best(found: pa.Table, k: int) -> pa.Table:
     """Each query's k best ids, each with its best score."""
     ranked = found.to_pandas().sort_values(["score", "vec_id"], ascending=[False, True])
