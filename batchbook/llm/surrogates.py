@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from batchbook.llm import entities
 from batchbook.llm.entities import KNOWN_GIVEN_NAMES, Draw, by_kind
-from batchbook.llm.frames import document_key, pack, settle, unpack
+from batchbook.llm.frames import or_empty, pack, settle, unpack
 from batchbook.operators.joins import salted_lookup, union_all
 from batchbook.sources.scratch import materialize
 
@@ -27,53 +27,55 @@ def pseudonymize(docs: DataFrame, key: str, report: str | None = None) -> DataFr
     throughout their document.
 
     Every row comes back, repeated ones too, with its other columns unchanged. Null texts, empty
-    ones and those without personal data stay as they are. ``doc_id`` may be null or repeated.
+    ones and those without personal data stay as they are.
 
     Args:
-        docs: ``doc_id``, ``text`` and any other columns.
+        docs: ``text`` and any other columns.
         key: The secret from which surrogates are drawn. Whoever has it can test guesses.
         report: The name of a column to add or replace, which lists the ``kind`` and ``surrogate``
             of each replacement in order.
     """
-    mentions = materialize(find_mentions(docs))
+    # Finding costs far more than storing, so the corpus is searched once and stored with its finds.
+    searched = materialize(_with_mentions(docs))
+    is_clean = F.col("n_mentions") == 0
+    mentions = materialize(_identified(searched.where(~is_clean)))
     surrogates = assign_surrogates(mentions, key)
 
     dressed = by_kind(F.col("kind"), lambda kind: kind.dress(F.col("mention"), F.col("surrogate")))
-    replacement = F.struct("ordinal", "kind", dressed.alias("surrogate"))
-    edits = settle(
-        salted_lookup(mentions, surrogates, ["kind", "identity"], "inner", ["key"])
-        .select("key", "names", replacement.alias("replacement"))
-        .groupBy("key")
-        .agg(
-            F.max("names").alias("names"),
-            F.sort_array(F.collect_set("replacement")).alias("replacements"),
-        )
+    replacement = F.struct("kind", dressed.alias("surrogate")).alias("replacement")
+    in_order = F.sort_array(F.collect_list(F.struct("ordinal", "replacement")))["replacement"]
+    edits = (
+        salted_lookup(mentions, surrogates, ["kind", "identity"], "inner", ["row_id"])
+        .select("row_id", "ordinal", replacement)
+        .groupBy("row_id")
+        .agg(in_order.alias("replacements"))
     )
 
-    text, replacements = F.col("row")["text"], F.col("replacements")
-    gaps = F.split(text, entities.mention_pattern(F.col("names")))
-    woven = F.zip_with(gaps, replacements, lambda gap, new: F.concat_ws("", gap, new["surrogate"]))
-    results = {"text": F.when(replacements.isNull(), text).otherwise(F.array_join(woven, ""))}
-    if report:
-        listed = F.transform(replacements, lambda one: one.dropFields("ordinal"))
-        results[report] = F.coalesce(listed, F.array())
-    keyed = pack(docs, key=document_key())
-    return unpack(salted_lookup(keyed, edits, ["key"], "left", ["key"]), **results)
-
+    gaps = F.split("row.text", entities.mention_pattern(F.col("names")))
+    woven = F.zip_with(gaps, "replacements.surrogate", lambda gap, new: F.concat_ws("", gap, new))
+    rewritten = F.col("row").withField("text", F.array_join(woven, "")).alias("row")
+    edited = searched.where(~is_clean).join(edits, "row_id").select(rewritten, "replacements")
+    result = edited.union(searched.where(is_clean).select("row", F.array()))
+    return unpack(result, **({report: F.col("replacements")} if report else {}))
 
-def find_mentions(docs: DataFrame) -> DataFrame:
-    """One row per mention: its document's ``key``, its ``ordinal``, ``kind`` and ``identity``.
 
-    A document's first mention also carries the ``names`` found in it.
-    """
-    named = docs.select(
-        document_key().alias("key"), "text", entities.names_in(F.col("text")).alias("names")
-    )
+def _with_mentions(docs: DataFrame) -> DataFrame:
+    """Each packed row with a ``row_id``, and the ``names`` and ``mentions`` in its text."""
+    text = or_empty("text")
+    named = pack(docs, text=text, names=entities.names_in(text))
     found = F.regexp_extract_all("text", entities.mention_pattern(F.col("names")), 0)
+    return (
+        named.select("row", "names", found.alias("mentions"))
+        .withColumn("n_mentions", F.size("mentions"))
+        .withColumn("row_id", F.monotonically_increasing_id())
+    )
+
+
+def _identified(searched: DataFrame) -> DataFrame:
+    """One row per ``mention``, with its ``ordinal`` in its row, its ``kind`` and ``identity``."""
     identity = by_kind(F.col("kind"), lambda kind: kind.identity(F.col("mention")))
     return (
-        named.select("key", "names", F.posexplode(found).alias("ordinal", "mention"))
-        .withColumn("names", F.when(F.col("ordinal") == 0, F.col("names")))
+        searched.select("row_id", F.posexplode("mentions").alias("ordinal", "mention"))
         .withColumn("kind", entities.kind_of(F.col("mention")))
         .withColumn("identity", identity)
     )
