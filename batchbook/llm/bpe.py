@@ -10,8 +10,10 @@ Neubeck, "So many tokens, so little time" (2024).
 import json
 import os
 import re
+import sys
+from array import array
 from collections.abc import Callable, Iterator
-from itertools import accumulate, chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -26,7 +28,12 @@ from batchbook.llm.frames import or_empty, pack, unpack
 from batchbook.llm.words import ranges
 
 # How byte-level tokenizers cut a text into pieces, across which nothing merges.
-PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+PIECE_PATTERN = (
+    " ?[{letter}]+|'s|'t|'re|'ve|'m|'ll|'d| ?[{digit}]+| ?[^{space}{letter}{digit}]+"
+    "|[{space}]+(?![^{space}])|[{space}]+"
+)
+CHARACTER_CLASSES = {"letter": r"\p{L}", "digit": r"\p{N}", "space": r"\s"}
+BEYOND_BASIC_PLANE = re.compile("[\U00010000-\U0010ffff]")
 
 # Letters and digits assigned after Unicode 16, which the tokenizers library cuts like symbols.
 RECENT_CODE_POINTS = """
@@ -36,12 +43,9 @@ RECENT_CODE_POINTS = """
     18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24
     1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
     1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
-_RECENT = re.compile(
-    "[%s]" % re.sub(r"\s*(\w+)", lambda point: chr(int(point[1], 16)), RECENT_CODE_POINTS)
-)
 
-# How many pieces, and how many pairs of tokens, a task remembers.
-MEMO_ENTRIES = 400_000
+# How many pieces, and how many pairs of tokens, a task remembers; and up to which length.
+MEMO_ENTRIES, MEMO_KEY_LENGTH = 400_000, 32
 
 
 class Vocabulary(NamedTuple):
@@ -51,11 +55,13 @@ class Vocabulary(NamedTuple):
         tokens: The bytes of each token.
         merges: The token that two tokens merge into. Lower ids merge first.
         added: The ids of the strings that are always one token, such as an end-of-text mark.
+        piece_patterns: What cuts texts within Unicode's basic plane, which is faster, and others.
     """
 
     tokens: list[bytes]
     merges: dict[tuple[int, int], int]
     added: dict[str, int]
+    piece_patterns: tuple[str, str]
 
 
 def read_vocabulary(path: str | None = None) -> Vocabulary:
@@ -87,7 +93,23 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
     tokens = {number: name.encode() for name, number in added.items()}
     for name in ids.keys() - added.keys():
         tokens[ids[name]] = bytes(byte_of[character] for character in name)
-    return Vocabulary([tokens.get(number, b"") for number in range(max(tokens) + 1)], merges, added)
+    by_id = [tokens.get(number, b"") for number in range(max(tokens) + 1)]
+    patterns = _piece_pattern(0xFFFF), _piece_pattern(sys.maxunicode)
+    return Vocabulary(by_id, merges, added, patterns)
+
+
+def _piece_pattern(last_point: int) -> str:
+    """The pattern with its classes spelt out, for ``re``, which is much faster than ``regex``."""
+    points = np.arange(last_point + 1, dtype="<u4")
+    for recent in RECENT_CODE_POINTS.split():
+        first, _, last = recent.partition("-")
+        points[int(first, 16) : int(last or first, 16) + 1] = ord("#")
+    characters = points.tobytes().decode("utf-32-le", "replace")
+    spelt_out = {
+        name: "".join(f"{run[0]}-{run[-1]}" for run in regex.findall(f"{members}+", characters))
+        for name, members in CHARACTER_CLASSES.items()
+    }
+    return PIECE_PATTERN.format(**spelt_out)
 
 
 def _stand_in_bytes() -> dict[str, int]:
@@ -107,7 +129,9 @@ class _Memo(dict):
     def __missing__(self, key):
         if len(self) >= MEMO_ENTRIES:
             self.clear()
-        value = self[key] = self._compute(key)
+        value = self._compute(key)
+        if len(key) <= MEMO_KEY_LENGTH:
+            self[key] = value
         return value
 
 
@@ -115,7 +139,7 @@ class Encoder:
     """The encoder of one task."""
 
     def __init__(self, vocabulary: Vocabulary):
-        tokens, self._merges, self._added = vocabulary
+        tokens, self._merges, self._added, piece_patterns = vocabulary
         self._lengths = [len(token) for token in tokens]
         self._halves = {merged: pair for pair, merged in self._merges.items()}
         reachable = {
@@ -133,30 +157,34 @@ class Encoder:
 
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._piece_pattern = regex.compile(PIECE_PATTERN)
+        self._basic_pattern, self._full_pattern = map(re.compile, piece_patterns)
         self._compatible = _Memo(self._is_compatible)
         self._encoded = _Memo(self._encode_piece)
 
     def encode(self, text: str) -> np.ndarray:
         """The token ids of a whole text."""
+        is_basic = text.isascii() or not BEYOND_BASIC_PLANE.search(text)
+        pattern = self._basic_pattern if is_basic else self._full_pattern
         encoded = []
         for place, part in enumerate(self._added_pattern.split(text)):
             if place % 2:
-                encoded.append([self._added[part]])
+                encoded.append(array("i", [self._added[part]]))
             else:
-                encoded.extend(map(self._encoded.__getitem__, self._pieces(part)))
-        return np.fromiter(chain.from_iterable(encoded), np.int32)
+                encoded.extend(map(self._encoded.__getitem__, pattern.findall(part)))
+        return np.frombuffer(b"".join(encoded), np.int32)
 
-    def _pieces(self, text: str) -> list[str]:
-        if text.isascii() or not _RECENT.search(text):
-            return self._piece_pattern.findall(text)
-        lengths = map(len, self._piece_pattern.findall(_RECENT.sub("#", text)))
-        return [text[start:end] for start, end in pairwise(accumulate(lengths, initial=0))]
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """The token ids of each text, given as UTF-8."""
+        ids = [self.encode(text.as_py().decode(errors="replace")) for text in texts]
+        return pa.array(ids, pa.list_(pa.int32()))
 
-    def _encode_piece(self, piece: str) -> tuple[int, ...]:
+    def _encode_piece(self, piece: str) -> bytes:
         # Read backwards, a match ends where its token starts. Positions count from the last byte.
         backwards = piece.encode().decode("latin-1")[::-1]
-        longest = dict(reversed(list(self._matcher.iter(backwards))))
+        longest = [None] * len(backwards)
+        for position, token in self._matcher.iter(backwards):
+            if longest[position] is None:
+                longest[position] = token
         lengths, shorter, compatible = self._lengths, self._shorter, self._compatible
 
         taken, dead_ends = [], set()
@@ -167,7 +195,7 @@ class Encoder:
             if after not in dead_ends and (not taken or compatible[taken[-1], token]):
                 taken.append(token)
                 if after < 0:
-                    return tuple(taken)
+                    return array("i", taken).tobytes()
                 position, token = after, longest[after]
             elif shorter[token] is not None:
                 token = shorter[token]
@@ -205,6 +233,11 @@ class Decoder:
         content = self._bytes[ranges(starts, self._offsets[ids + 1] - starts)]
         return content.tobytes().decode(errors="replace")
 
+    def decode_all(self, lists: pa.Array) -> pa.Array:
+        """The text of each list of ids."""
+        rows = (row.values.drop_null().to_numpy() for row in lists.fill_null([]))
+        return pa.array(map(self.decode, rows), pa.string())
+
 
 class Tokenizer:
     """Column functions of one tokenizer file, which only the submitting machine has to hold."""
@@ -218,35 +251,45 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = Encoder(Vocabulary(*tables.value))
-            for texts in batches:
-                ids = [encoder.encode(text.as_py().decode(errors="replace")) for text in texts]
-                yield pa.array(ids, pa.list_(pa.int32()))
+            return map(Encoder(Vocabulary(*tables.value)).encode_all, batches)
 
         return encode(or_empty(text).cast("binary"))
 
     def decode(self, ids: Column | str) -> Column:
-        """The text of token ids, added tokens included. A null list is empty; null ids are left out."""
+        """The text of token ids, added tokens included. Null lists and null ids add nothing."""
         tables = self._tables
 
         @F.arrow_udf("string")
         def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            decoder = Decoder(Vocabulary(*tables.value))
-            for lists in batches:
-                texts = [
-                    decoder.decode(row.values.drop_null().to_numpy()) if row.is_valid else ""
-                    for row in lists
-                ]
-                yield pa.array(texts, pa.string())
+            return map(Decoder(Vocabulary(*tables.value)).decode_all, batches)
 
         return decode(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the ``ids`` and their ``decoded`` text, from a single Python worker."""
+        tables = self._tables
+
+        @F.arrow_udf("struct<ids array<int>, decoded string>")
+        def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            vocabulary = Vocabulary(*tables.value)
+            decoder = Decoder(vocabulary)
+            for ids in map(Encoder(vocabulary).encode_all, batches):
+                yield pa.StructArray.from_arrays([ids, decoder.decode_all(ids)], ["ids", "decoded"])
+
+        return round_trip(or_empty(text).cast("binary"))
+
 
-def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer: Tokenizer, verify: bool = False) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``, and their number, ``n_tokens``.
 
-    Every row comes back, without a shuffle. Null and empty texts have no tokens. Columns that
-    already have one of the two names are replaced.
+    With ``verify``, ``is_lossless`` says whether the ids decode to the very same text. Every row
+    comes back, without a shuffle. Null and empty texts have no tokens. Columns that already have
+    one of these names are replaced.
     """
-    encoded = pack(docs, ids=tokenizer.encode("text"))
-    return unpack(encoded, token_ids=F.col("ids"), n_tokens=F.size("ids").cast("long"))
+    if verify:
+        both = tokenizer.round_trip("text")
+        encoded = pack(docs, ids=both["ids"], same=both["decoded"] == or_empty("text"))
+    else:
+        encoded = pack(docs, ids=tokenizer.encode("text"))
+    results = {"token_ids": F.col("ids"), "n_tokens": F.size("ids").cast("long")}
+    return unpack(encoded, **results, **({"is_lossless": F.col("same")} if verify else {}))

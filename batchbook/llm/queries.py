@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchbook.llm.bpe import Tokenizer, encode_documents
+from batchbook.llm.bpe import Tokenizer
 from batchbook.llm.frames import read_corpus
 from batchbook.llm.mixing import mix_sources
 from batchbook.llm.neighbours import build_index, search
@@ -86,11 +86,11 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
-    tokenizer = Tokenizer(spark)
-    listed_ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return encode_documents(_texts(spark, data_dir), tokenizer).select(
+    encoded = _texts(spark, data_dir).withColumn("both", Tokenizer(spark).round_trip("text"))
+    listed_ids = F.array_join(F.col("both.ids").cast("array<string>"), ",")
+    return encoded.select(
         "doc_id",
-        "n_tokens",
+        F.size("both.ids").cast("long").alias("n_tokens"),
         F.sha2(listed_ids, 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.sha2("both.decoded", 256).alias("decoded_sha256"),
     )
