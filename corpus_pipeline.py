@@ -40,8 +40,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and ``n_tokens``."""
-    return encode_documents(for_text_work(docs), Tokenizer(spark)).drop("text")
+    """Replace each text by its ``token_ids``, and say whether they decode back to it."""
+    return encode_documents(for_text_work(docs), Tokenizer(spark), verify=True).drop("text")
 
 
 STAGES = [

@@ -59,7 +59,7 @@ def test_tokens_decode_to_the_mix(stages):
     decoder = Decoder(read_vocabulary())
     decoded = [decoder.decode(np.array(row["token_ids"])) for row in stages[5]]
     assert sorted(decoded) == sorted(row["text"] for row in stages[4])
-    assert keeps_clashing_columns(stages[5])
+    assert all(row["is_lossless"] for row in stages[5]) and keeps_clashing_columns(stages[5])
 
 
 def test_empty_corpus(spark, tmp_path):
