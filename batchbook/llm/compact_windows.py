@@ -9,6 +9,7 @@ memorization evaluation" (SIGMOD 2023).
 
 import re
 from collections.abc import Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,7 @@ import numpy as np
 from batchbook.llm.words import hash_each, ranges, rolled, scramble, split_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+SHORT_PHRASE_WORDS = 8
 
 
 class PassageRules(NamedTuple):
@@ -42,11 +44,18 @@ class PassageRules(NamedTuple):
         return self.passage_words - self.shingle_words + 1
 
     def tokens(self, text: bytes) -> np.ndarray:
-        """The text's tokens. Equal ones in a row are numbered, or each would be a window."""
+        """The text's tokens.
+
+        Once a short phrase has repeated for a whole passage, its further tokens are numbered.
+        Otherwise every repetition would be a window of its own.
+        """
         shingles = rolled(hash_each(split_words(text)), self.shingle_words)
-        places = np.arange(len(shingles), dtype=np.uint64)
-        is_new = shingles != np.concatenate([shingles[:1], shingles[:-1]])
-        return shingles + (places - np.maximum.accumulate(places * is_new))
+        is_new = np.ones(len(shingles), bool)
+        for period in range(1, SHORT_PHRASE_WORDS + 1):
+            is_new[period:] &= shingles[period:] != shingles[:-period]
+        places = np.arange(len(shingles))
+        repeating_since = places - np.maximum.accumulate(places * is_new)
+        return shingles + np.maximum(repeating_since - self.width, 0).view(np.uint64)
 
 
 def compact_windows(hashes: np.ndarray, lengths: np.ndarray, min_width: int) -> np.ndarray:
@@ -93,10 +102,8 @@ def signed_windows(texts: list[bytes], rules: PassageRules) -> Iterator[tuple[np
 
 
 def sliding_jaccard(ours: np.ndarray, theirs: np.ndarray, width: int) -> np.ndarray:
-    """The Jaccard similarity of the token sets of each two passages that start at the same place."""
+    """The Jaccard similarity of the token sets of each two passages with the same start."""
     n_passages = len(ours) - width + 1
-    if np.array_equal(ours, theirs):
-        return np.ones(n_passages)
 
     def n_distinct(*sequences: np.ndarray) -> np.ndarray:
         # A token counts in the passages that hold it but not its previous occurrence.
@@ -117,13 +124,13 @@ def verify(text: bytes, leads: list[dict], rules: PassageRules) -> tuple:
     """Check a document's leads, each a range of its passages from ``first`` to ``last``.
 
     A lead with ``source_tokens`` is a candidate. Where it proves similar enough, it gives a match:
-    first word, end word, source and least similarity, trimmed to the outermost shared tokens. A
-    lead without is a suspect, and those of its passages that no candidate explained are returned
-    as their starts and hashes.
+    first word, end word, source and similarity. Overlapping matches with one source are merged.
+    A lead without is a suspect, and those of its passages that no candidate explained are returned
+    as their starts and a hash of their tokens.
     """
     tokens, width = rules.tokens(text), rules.width
     is_suspect, is_explained = np.zeros((2, len(tokens)), bool)
-    matches = []
+    found = []
     for lead in leads:
         first, end = lead["first"], lead["last"] + 1
         if lead["source_tokens"] is None:
@@ -131,22 +138,52 @@ def verify(text: bytes, leads: list[dict], rules: PassageRules) -> tuple:
             continue
         ours = tokens[first : end + width - 1].astype(np.uint32)
         theirs = np.frombuffer(lead["source_tokens"], np.uint32)
-        similarity = sliding_jaccard(ours, theirs, width)
-        for start, stop in _runs(similarity >= rules.similarity):
-            is_explained[first + start : first + stop] = True
-            stretch = slice(start, stop + width - 1)
-            shared = first + start + np.flatnonzero(np.isin(ours[stretch], theirs[stretch]))
-            end_word = shared[-1] + rules.shingle_words
-            matches.append((shared[0], end_word, lead["source_id"], similarity[start:stop].min()))
-
-    is_open = is_suspect & ~is_explained
-    hashes = [rolled(scramble(tokens[a : b + width - 1]), width) for a, b in _runs(is_open)]
-    return matches, np.flatnonzero(is_open), np.concatenate([tokens[:0], *hashes]).view(np.int64)
-
-
-def _runs(flags: np.ndarray) -> list[list[int]]:
-    """The start and end of each run of true values."""
-    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2).tolist()
+        for passages, shared, similarity in _similar_stretches(ours, theirs, rules):
+            is_explained[first:end][passages] = True
+            end_word = first + shared.stop + rules.shingle_words - 1
+            found.append((lead["source_id"], first + shared.start, end_word, similarity))
+
+    starts = np.flatnonzero(is_suspect & ~is_explained)
+    sums = np.cumulative_sum(scramble(tokens), include_initial=True) if len(starts) else tokens
+    return _merged_by_source(found), starts, (sums[starts + width] - sums[starts]).view(np.int64)
+
+
+def _similar_stretches(
+    ours: np.ndarray, theirs: np.ndarray, rules: PassageRules
+) -> Iterator[tuple[slice, slice, float]]:
+    """Each run of similar passages, its tokens up to the outermost shared ones, their Jaccard."""
+    if ours.tobytes() == theirs.tobytes():
+        yield slice(None), slice(0, len(ours)), 1.0
+        return
+    mine, other = ours.tolist(), theirs.tolist()
+    distinct = set(mine)
+    fewest_per_passage = rules.width - (len(mine) - len(distinct))
+    if len(distinct.intersection(other)) + 1 <= rules.similarity * fewest_per_passage:
+        return
+
+    similarities = np.concatenate([[0], sliding_jaccard(ours, theirs, rules.width), [0]])
+    edges = np.flatnonzero(np.diff(similarities >= rules.similarity)).tolist()
+    for start, stop in batched(edges, 2):
+        stretch = slice(start, stop + rules.width - 1)
+        shared = set(mine[stretch]).intersection(other[stretch])
+        here, there = (_trimmed(tokens, stretch, shared) for tokens in (mine, other))
+        yield slice(start, stop), here, len(shared) / len({*mine[here], *other[there]})
+
+
+def _trimmed(tokens: list[int], stretch: slice, wanted: set[int]) -> slice:
+    places = range(stretch.start, stretch.stop)
+    first, last = (next(at for at in way if tokens[at] in wanted) for way in (places, places[::-1]))
+    return slice(first, last + 1)
+
+
+def _merged_by_source(found: list[tuple]) -> list[tuple]:
+    matches = []
+    for source_id, first, end, similarity in sorted(found):
+        if matches and matches[-1][2] == source_id and first <= matches[-1][1]:
+            first, earlier_end, _, earlier_similarity = matches.pop()
+            end, similarity = max(end, earlier_end), min(similarity, earlier_similarity)
+        matches.append((first, end, source_id, similarity))
+    return matches
 
 
 def cut_out(text: bytes, matches: list[dict] | None) -> tuple | None:

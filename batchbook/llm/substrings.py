@@ -43,8 +43,8 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
 
     Adds or replaces ``n_removed_words`` and ``passages``: the start and end of each cut in code
     points of the original text, its ``source_ids`` and its least ``similarity``. Words compare as
-    in `split_words`. Repeats inside one document stay, and a run of one word matches only from
-    its beginning.
+    in `split_words`. Repeats inside one document stay. A short phrase that repeats for longer
+    than a passage matches only from where it begins.
 
     Every row comes back, with its other columns. Repeated rows count as one document. Null and
     short texts stay as they are, and so do rows whose id is null or holds different texts.
