@@ -117,7 +117,9 @@ def conflicting_values(cells: DataFrame, key: Sequence[str], field: str) -> Data
     Nulls conflict with nothing, but are listed along with the values that do.
     """
     values = cells.groupBy(*key, F.col(field).alias("value")).agg(F.count("*").alias("n_rows"))
-    disputed = values.groupBy(*key).agg(F.count("value").alias("n")).where(F.col("n") > 1)
+    # Asking for n_rows on both sides lets them share one pass over the cells.
+    n_filled = F.when(F.col("value").isNotNull(), F.col("n_rows"))
+    disputed = values.groupBy(*key).agg(F.count(n_filled).alias("n")).where(F.col("n") > 1)
     return lookup(values, disputed, key, "left_semi", match_nulls=True)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from batchbook.concurrency import in_parallel
 from batchbook.model import COMPLETED, FAILED
-from batchbook.operators.batches import near_batches, not_in_batches, waiting
+from batchbook.operators.batches import in_batches, near_batches, not_in_batches, waiting
 from batchbook.operators.checks import with_verdicts
 from batchbook.operators.joins import union_all
 from batchbook.sources.books import Books, Run, open_books, stamped
@@ -46,6 +46,11 @@ def from_staging(batches: DataFrame, staged: DataFrame) -> Intake:
     return Intake(batches, near_batches(staged, batches))
 
 
+def share_of(rows: DataFrame, intake: Intake, intakes: Sequence[Intake]) -> DataFrame:
+    """Of rows about the batches of all the intakes, those about the batches of one."""
+    return rows if len(intakes) == 1 else in_batches(rows, intake.batches)
+
+
 class Outcome(NamedTuple):
     """What the journal or the order import leaves for the end of a run.
 
@@ -119,13 +124,12 @@ def finish(run: Run, tables: Tables, outcomes: Sequence[Outcome]) -> None:
         {"start_date": _clock(run.started_at), "finish_date": _clock(datetime.now(UTC))}
     )
     counters = union_all(*[outcome.counters for outcome in outcomes])
-    statuses = attempts.select("batch_id", "status")
-    in_parallel(
-        run.spark,
-        lambda: advance_series(run, Masters(tables), counters),
-        lambda: run.append(RUN_LOG, stamped(run, attempts)),
-        lambda: run.upsert(BATCH_STATUS, statuses, ["batch_id"]),
-    )
+
+    def log() -> None:
+        logged = run.append(RUN_LOG, stamped(run, attempts))
+        run.upsert(BATCH_STATUS, logged.select("batch_id", "status"), ["batch_id"])
+
+    in_parallel(run.spark, log, lambda: advance_series(run, Masters(tables), counters))
 
 
 def _clock(moment: datetime) -> Column:

@@ -1,12 +1,14 @@
 """Master data as lookup tables: one row per key, named after the columns that refer to it."""
 
 from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchbook.functions.naming import store_name
 from batchbook.functions.text import non_empty
+from batchbook.sizing import fits_broadcast
 from batchbook.sources.tables import Tables
 
 PRODUCT = "Item"
@@ -27,7 +29,13 @@ class Masters:
         self._tables = tables
 
     def _setup(self, doctype: str) -> DataFrame:
-        return self._tables.setup_records.where(F.col("doctype") == doctype).distinct()
+        records = self._tables.setup_records.where(F.col("doctype") == doctype)
+        # In a single partition, few records need no shuffle to lose their repeats.
+        return (records.coalesce(1) if self._is_setup_small else records).distinct()
+
+    @cached_property
+    def _is_setup_small(self) -> bool:
+        return fits_broadcast(self._tables.setup_records)
 
     def children(self, kind: str) -> DataFrame:
         """The child rows of one of the `CHILD_KINDS`, repeats included."""
