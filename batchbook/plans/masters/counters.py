@@ -15,8 +15,8 @@ SERIAL_NAME_PATTERN = "((?:ACC-JV|SO)-.*-)([0-9]{1,18})"
 def lagging_series_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series whose next numbers are already taken by vouchers or orders.
 
-    An import trusts the counter, and starts at 1 where there is none. So it would give out
-    these ``n_taken`` names again, unless the counter is first raised to ``highest_number``.
+    The order import skips these ``n_taken`` names. The journal import trusts its counter, and
+    would give them out again unless the counter is first raised to ``highest_number``.
     """
     tables = Tables(spark, data_dir)
     vouchers = tables.ledger_entries.select(F.col("voucher_no").alias("name")).distinct()
