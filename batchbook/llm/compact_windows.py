@@ -7,16 +7,16 @@ Peng, Wang and Deng, "Near-duplicate sequence search at scale for large language
 memorization evaluation" (SIGMOD 2023).
 """
 
-import re
 from collections.abc import Iterator
 from itertools import batched
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 
-from batchbook.llm.words import hash_each, ranges, rolled, scramble, split_words
+from batchbook.llm.words import ranges, rolled, scramble, split_words
 
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
+IS_IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
 SHORT_PHRASE_WORDS = 8
 
 
@@ -49,7 +49,8 @@ class PassageRules(NamedTuple):
         Once a short phrase has repeated for a whole passage, its further tokens are numbered.
         Otherwise every repetition would be a window of its own.
         """
-        shingles = rolled(hash_each(split_words(text)), self.shingle_words)
+        words = split_words(text)
+        shingles = rolled(np.fromiter(map(crc32, words), np.uint64, len(words)), self.shingle_words)
         is_new = np.ones(len(shingles), bool)
         for period in range(1, SHORT_PHRASE_WORDS + 1):
             is_new[period:] &= shingles[period:] != shingles[:-period]
@@ -64,17 +65,18 @@ def compact_windows(hashes: np.ndarray, lengths: np.ndarray, min_width: int) ->
     ``hashes`` holds documents of the given lengths, one after the other. Their trees are built
     together, level by level from the roots. Equal minima form a chain from left to right.
     """
-    right = np.cumsum(lengths)
+    places = _possible_pivots(hashes, min_width)
+    hashes, right = hashes[places], np.cumsum(lengths)
     left, levels = right - lengths, [np.empty((3, 0), np.int64)]
     while (is_wide := right - left >= min_width).any():
-        left, right = left[is_wide], right[is_wide]
-        widths = right - left
-        offsets = np.cumsum(widths) - widths
-        places = ranges(left, widths)
-        values = hashes[places]
-        minima = np.flatnonzero(values == np.repeat(np.minimum.reduceat(values, offsets), widths))
-
-        pivots, owners = places[minima], np.searchsorted(offsets, minima, "right") - 1
+        left, right = np.sort(left[is_wide]), np.sort(right[is_wide])
+        first = np.searchsorted(places, left)
+        counts = np.searchsorted(places, right) - first
+        offsets, inside = np.cumsum(counts) - counts, ranges(first, counts)
+        values = hashes[inside]
+        minima = np.flatnonzero(values == np.repeat(np.minimum.reduceat(values, offsets), counts))
+
+        pivots, owners = places[inside[minima]], np.searchsorted(offsets, minima, "right") - 1
         is_first = np.diff(owners, prepend=-1) > 0
         starts = np.where(is_first, left[owners], np.roll(pivots, 1) + 1)
         levels.append(np.array([starts, pivots, right[owners]]))
@@ -84,16 +86,27 @@ def compact_windows(hashes: np.ndarray, lengths: np.ndarray, min_width: int) ->
     return nodes[:, nodes[2] - nodes[0] >= min_width]
 
 
+def _possible_pivots(hashes: np.ndarray, min_width: int) -> np.ndarray:
+    """The few places that may be the minimum of so wide a window.
+
+    Of blocks half as wide, such a window covers the pivot's own or one next to it.
+    """
+    size = (min_width + 1) // 2
+    lowest = np.minimum.reduceat(hashes, np.arange(0, len(hashes), size))
+    limits = np.maximum(lowest, np.maximum(np.roll(lowest, 1), np.roll(lowest, -1)))
+    return np.flatnonzero(hashes <= np.repeat(limits, size)[: len(hashes)])
+
+
 def signed_windows(texts: list[bytes], rules: PassageRules) -> Iterator[tuple[np.ndarray, ...]]:
     """Per hash function: each window's signature, text number, pivot, first and last passage.
 
     Passages are named by their first token, and all positions count within their own text.
     """
     each = [rules.tokens(text) for text in texts]
-    tokens, lengths = np.concatenate(each), np.array([len(one) for one in each])
+    tokens, lengths = scramble(np.concatenate(each)), np.array([len(one) for one in each])
     offsets = np.cumsum(lengths) - lengths
-    for function in range(rules.n_hashes):
-        hashes = scramble(tokens, function)
+    for multiplier in scramble(np.arange(rules.n_hashes, dtype=np.uint64)) | 1:
+        hashes = tokens * multiplier
         left, pivot, right = compact_windows((hashes >> 32).astype(np.uint32), lengths, rules.width)
         first = np.maximum(left, pivot - rules.width + 1)
         last = np.minimum(pivot, right - rules.width)
@@ -197,13 +210,16 @@ def cut_out(text: bytes, matches: list[dict] | None) -> tuple | None:
         merged[-1][1] = max(merged[-1][1], match["end_word"])
         merged[-1][2].append(match)
 
-    whole = text.decode(errors="replace")
-    words = [word.span() for word in WORD.finditer(whole)] + [(len(whole), len(whole))]
-    kept, passages, resume = [], [], 0
+    in_word = IS_IN_WORD.take(np.frombuffer(b" %b " % text, np.uint8))
+    edges = np.append(np.flatnonzero(in_word[1:] != in_word[:-1]), len(text))
+    kept, passages, resume, n_characters = [], [], 0, 0
     for first, end, members in merged:
+        begin, stop, next_word = edges[2 * first], edges[2 * end - 1], edges[2 * end]
+        kept.append(text[resume:begin].decode(errors="replace"))
+        start = n_characters + len(kept[-1])
+        after = start + len(text[begin:stop].decode(errors="replace"))
         sources = sorted({member["source_id"] for member in members})
-        similarity = min(member["similarity"] for member in members)
-        passages.append((words[first][0], words[end - 1][1], sources, similarity))
-        kept.append(whole[resume : words[first][0]])
-        resume = words[end][0]
-    return "".join([*kept, whole[resume:]]), sum(end - first for first, end, _ in merged), passages
+        passages.append((start, after, sources, min(member["similarity"] for member in members)))
+        resume, n_characters = next_word, after + next_word - stop
+    kept.append(text[resume:].decode(errors="replace"))
+    return "".join(kept), sum(end - first for first, end, _ in merged), passages

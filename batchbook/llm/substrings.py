@@ -23,8 +23,8 @@ from batchbook.llm.words import slices_weighing
 from batchbook.operators.joins import not_null, salted_lookup
 from batchbook.sizing import shuffle_width
 
-# So much text is handled at once, which keeps the trees' arrays in the processor's cache.
-BYTES_PER_STEP = 2**19
+# The trees of so much text are built together.
+BYTES_PER_STEP = 2**21
 
 # Signatures that recur in a sample of the documents are salted. No result depends on the sample.
 SAMPLED_SHARE, HOT_FROM, MOST_HOT_SIGNATURES = 1 / 50, 4, 100_000
@@ -127,26 +127,25 @@ def _links(texts: DataFrame, rules: PassageRules) -> DataFrame:
     """Each window but the earliest of its signature, with that one as its ``source``."""
     sampled = _windows(texts.sample(SAMPLED_SHARE, seed=0), rules).groupBy("signature").count()
     frequent = sampled.where(F.col("count") >= HOT_FROM).orderBy(F.desc("count"))
-    hot = settle(frequent.limit(MOST_HOT_SIGNATURES).select(F.col("signature").alias("hot")))
-
-    window = F.struct("doc_id", "place")
-    spread = 1 + F.pmod(F.hash(window), F.lit(shuffle_width(texts.sparkSession)))
-    in_order = Window.partitionBy("signature", "salt").orderBy("doc_id", "place")
-    earliest = F.first(window).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    hottest = frequent.limit(MOST_HOT_SIGNATURES).coalesce(1)
+    hot = settle(hottest.select("signature", F.monotonically_increasing_id().alias("hot_no")))
+
+    # One long sorts fastest. It is negative for a plain signature, and counts a hot one's salts.
+    window, n_salts = F.struct("doc_id", "place"), shuffle_width(texts.sparkSession)
+    salted = F.col("hot_no") * n_salts + F.pmod(F.hash(window), F.lit(n_salts))
+    key = F.coalesce(salted, F.col("signature").bitwiseOR(-(2**63))).alias("key")
+    hot_no = F.when(F.col("key") >= 0, F.floor(F.col("key") / n_salts)).alias("hot_no")
     shared = settle(
         _windows(texts, rules)
-        .join(F.broadcast(hot), F.col("signature") == F.col("hot"), "left")
-        .withColumn("salt", F.when(F.col("hot").isNull(), 0).otherwise(spread))
-        .drop("hot")
-        .withColumn("source", earliest)
-        .where((F.col("salt") > 0) | (F.col("source") != window))
-        .select(
-            "doc_id", "place", "source", F.when(F.col("salt") > 0, F.col("signature")).alias("hot")
-        )
+        .join(F.broadcast(hot), "signature", "left")
+        .select(key, "doc_id", "place")
+        .withColumn("source", F.min(window).over(Window.partitionBy("key")))
+        .where((F.col("key") >= 0) | (F.col("source") != window))
+        .select("doc_id", "place", "source", hot_no)
     )
-    across_salts = not_null(shared, "hot").groupBy("hot").agg(F.min("source").alias("earliest"))
+    earliest = not_null(shared, "hot_no").groupBy("hot_no").agg(F.min("source").alias("earliest"))
     return (
-        shared.join(F.broadcast(settle(across_salts)), "hot", "left")
+        shared.join(F.broadcast(settle(earliest)), "hot_no", "left")
         .select("doc_id", "place", F.coalesce("earliest", "source").alias("source"))
         .where(F.col("source") != window)
     )
