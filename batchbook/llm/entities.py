@@ -6,7 +6,7 @@ for all ways of writing it. A surrogate is drawn for the identity, and dressed l
 
 import hashlib
 import hmac
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -63,7 +63,11 @@ class Draw(NamedTuple):
         return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message), 256))), 256)
 
     def redrawn(
-        self, text: Column, filler: str, subject: Column | None = None, alphabets=ALPHABETS
+        self,
+        text: Column,
+        filler: str,
+        subject: Column | None = None,
+        alphabets: Sequence[tuple[str, str]] = ALPHABETS,
     ) -> Column:
         """The widened text, with each letter and digit drawn anew from its own alphabet."""
         characters = _characters(F.concat(F.repeat(F.lit(filler), self.widening), text))

@@ -24,8 +24,8 @@ from batchbook.sizing import shuffle_width
 BITS = 64
 HISTOGRAM_CELLS = 2**16
 
-# Beyond this many codes, three parts have so many chance matches that two wider ones cost less.
-MOST_CODES_FOR_THREE_PARTS = 2**27
+# Beyond this many codes, chance matches cost more than the probes of fewer and wider parts.
+MANY_CODES = 2**27
 
 CODES_PER_TILE = 2_048
 CODES_PER_GROUP = 20_000
@@ -72,12 +72,13 @@ def hamming_links(codes: DataFrame, max_distance: int, n_parts: int | None = Non
     """Links (a, b) that connect the same codes as all pairs within ``max_distance`` would.
 
     ``codes`` is a stored table of distinct, non-null longs named ``code``. Each task reduces the
-    pairs that it verifies to a spanning forest, so a crowd of near copies yields few links.
+    pairs that it verifies to a spanning forest, so a crowd of near copies yields few links. By
+    default there is one part per bit of distance, which leaves one threshold above 0 to place.
     """
     if max_distance < 0:
         raise ValueError("max_distance must not be negative")
     n_codes = codes.count()
-    n_parts = n_parts or max(2, max_distance - (n_codes > MOST_CODES_FOR_THREE_PARTS))
+    n_parts = n_parts or max(2, max_distance - 1 if n_codes > MANY_CODES else max_distance)
     parts = _fit_parts(codes, max(n_codes, 1), min(n_parts, max_distance + 1))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

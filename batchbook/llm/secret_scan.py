@@ -77,6 +77,7 @@ class BlobLedger:
     def read(self) -> DataFrame:
         """All rows recorded so far."""
         if not Folder(self.spark, self.folder).names():
+            # Unlike createDataFrame, this empty table starts no Python workers.
             return self.spark.range(0).select(F.inline(_none_of(f"struct<{LEDGER_SCHEMA}>")))
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.folder)
 
