@@ -17,6 +17,7 @@ from batchbook.llm.personal_names import (
     FUNCTION_WORDS,
     GENDERED_ENDINGS,
     GIVEN_NAMES,
+    INTRODUCTIONS,
     OTHER_LETTERS,
     PARTICLES,
     TITLES,
@@ -32,13 +33,42 @@ KNOWN_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names.sp
 PARTICLE = rf"\b(?i:{'|'.join(PARTICLES)}) "
 NEXT_NAME = rf"(?:{PARTICLE}){{0,2}}(?!(?:{'|'.join(FUNCTION_WORDS)}){WORD_END}){NAME_WORD}"
 
-# A title or a known given name, and the capitalized words after it, up to a function word.
+# The capitalized words after a title, a known given name or an introduction, up to a function word.
 FULL_NAME = (
     rf"(?=\p{{Lu}}){WORD_START}(?:(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}"
-    rf"|(?:{'|'.join(KNOWN_GIVEN_NAMES)})[ -](?:\p{{Lu}}\. )?)"
+    rf"|(?:{'|'.join(KNOWN_GIVEN_NAMES)})[ -](?:\p{{Lu}}\. )?"
+    rf"|(?<=\b(?iu:{'|'.join(INTRODUCTIONS)}) ))"
     rf"{NEXT_NAME}(?:[ -]{NEXT_NAME}){{0,2}}{WORD_END}"
 )
 
+# The countries whose IBANs have each length. Accounts there may hold letters in any place.
+IBAN_LENGTHS = {
+    18: "NL",
+    21: "CH LI LV",
+    22: "BG BH GB IE",
+    23: "GI",
+    24: "AD MD PK RO SA",
+    26: "TR",
+    27: "FR GR IT MC SM",
+    28: "AL AZ CY LB",
+    29: "BR QA UA",
+    30: "JO KW",
+    31: "MT",
+}
+LETTERED_IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+    for length, countries in IBAN_LENGTHS.items()
+)
+
+# What marks a street in English, German, French and Spanish. It stays in the surrogate.
+STREET_EN = r"(?:Street|St|Avenue|Ave|Road|Rd|Lane|Boulevard|Blvd)"
+STREET_DE = r"(?:straße|strasse|gasse|allee)"
+STREET_FR = rf"(?:[Rr]ue|avenue|boulevard|impasse) (?:des |{PARTICLE}){{0,2}}"
+STREET_ES = rf"(?:[Cc]alle|[Aa]venida|[Pp]aseo) (?:{PARTICLE}){{0,2}}"
+STREET_MARK = rf"\b{STREET_EN}$|{STREET_DE}(?= \d)|(?<=[\d,] ){STREET_FR}|^{STREET_ES}"
+STREET_NAME = rf"{NAME_WORD}(?:[ -]{NAME_WORD}){{0,2}}"
+HOUSE_NUMBER = r"[1-9]\d{0,4}+[A-Da-d]?"
+
 # Each time that so many draws have collided, a surrogate may depart further from its format.
 DRAWS_PER_WIDTH = 8
 
@@ -115,7 +145,9 @@ def _poured(mention: Column, surrogate: Column) -> Column:
 
     def pour(character: Column, place: Column) -> Column:
         number = F.length(_bare(F.left(mention, place + 1)))
-        return F.when(_is_alphanumeric(character), F.substr(surrogate, number, F.lit(1)))
+        drawn = F.substr(surrogate, number, F.lit(1))
+        is_capital = character != F.lower(character)
+        return F.when(is_capital, F.upper(drawn)).when(_is_alphanumeric(character), drawn)
 
     poured = F.transform(_characters(mention), lambda one, place: F.coalesce(pour(one, place), one))
     left_over = F.substr(surrogate, F.length(_bare(mention)) + 1)
@@ -181,6 +213,20 @@ def _new_ipv4(draw: Draw) -> Column:
     return F.array_join(F.zip_with(octets, _numbers(draw.seed(draw.identity), octets), octet), ".")
 
 
+def _new_address(draw: Draw) -> Column:
+    """A new street name, and a house number that doesn't begin with 0."""
+    return F.regexp_replace(draw.redrawn(draw.identity, "b"), r"(?<!\d)0", "1")
+
+
+def _without_street_mark(mention: Column) -> Column:
+    return F.regexp_replace(mention, STREET_MARK, "#")
+
+
+def _dressed_address(mention: Column, surrogate: Column) -> Column:
+    poured = _given(_without_street_mark(mention), lambda rest: _poured(rest, surrogate))
+    return F.replace(poured, F.lit("#"), F.regexp_extract(mention, STREET_MARK, 0))
+
+
 def _new_surname(draw: Draw) -> Column:
     stem = F.regexp_replace(draw.identity, ENDING, "")
     return F.concat(draw.redrawn(stem, "ba", stem), F.regexp_extract(draw.identity, ENDING, 0))
@@ -223,7 +269,17 @@ STRUCTURED_KINDS = (
         r"|\p{XDigit}{4}(?::\p{XDigit}{1,4}+){0,5}:(?::\p{XDigit}{1,4}+){1,6}",
         lambda draw: draw.redrawn(draw.identity, "0", alphabets=HEX_ALPHABETS),
     ),
-    Kind("iban", r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?", _new_iban),
+    Kind(
+        "mac_address",
+        r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}",
+        lambda draw: draw.redrawn(draw.identity, "0", alphabets=HEX_ALPHABETS),
+    ),
+    Kind(
+        "iban",
+        rf"(?=[A-Z]{{2}}\d)(?:{LETTERED_IBAN})"
+        r"|[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
+        _new_iban,
+    ),
     Kind(
         "card",
         r"(?<!\d\.)(?:\d{4}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}|\d{16}|3\d{13,14})",
@@ -234,12 +290,21 @@ STRUCTURED_KINDS = (
         "phone",
         r"(?:\+\d{1,3}[ .-]?|1[ .-])?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}"
         r"|\+(?=(?:[ ().-]{0,2}\d){8})\d{1,3}(?: ?\(\d{1,4}\))?(?:[ .-]?\d){6,13}"
-        r"|0\d(?:[ .]\d\d){4}|0\d{2,4}[ /]\d{3,4} ?\d{4}",
+        r"|0\d(?:[ .]\d\d){4}|0\d{2,4}[ /]\d{3,4} ?\d{4}"
+        r"|(?=\d)(?<!\d[ .,])(?:1 )?[2-9]\d\d [2-9]\d\d[ -]\d{4}(?![ .,]\d)",
         identity=lambda mention: _bare(_subscriber_part(mention)),
         dress=lambda mention, surrogate: F.concat(
             _dialling_prefix(mention), _poured(_subscriber_part(mention), surrogate)
         ),
     ),
+    Kind(
+        "street_address",
+        rf"{HOUSE_NUMBER}(?: {STREET_NAME} {STREET_EN}|,? {STREET_FR}{STREET_NAME})"
+        rf"|(?:\p{{Lu}}\p{{Ll}}{{2,30}}{STREET_DE}|{STREET_ES}{STREET_NAME},?) {HOUSE_NUMBER}",
+        _new_address,
+        lambda mention: _bare(_without_street_mark(mention)),
+        _dressed_address,
+    ),
 )
 NAME = Kind("name", ".*", _new_surname, F.lower, _recased)
 KINDS = (*STRUCTURED_KINDS, NAME)

@@ -20,14 +20,26 @@ GIVEN_NAMES = {
 TITLES = """
     Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Srta Señor Señora""".split()
 
+# Phrases with which people introduce themselves, in any case.
+INTRODUCTIONS = (
+    "my name is",
+    "mein name ist",
+    "ich heiße",
+    "je m['’]appelle",
+    "me llamo",
+    "mi nombre es",
+    "меня зовут",
+    "με λένε",
+)
+
 # Words that may stand before a surname. They stay as well.
 PARTICLES = "de del da di du la le van von der den el al".split()
 
 # Words that headlines capitalize, and that end a name.
 FUNCTION_WORDS = "The And Or Of In On At Is Was Are Has Have For With From That This Not".split()
 
-# Endings that show a surname's gender. They stay too, so relatives keep a common stem.
-GENDERED_ENDINGS = "ова ева ина ская ов ев ин ский ος ης ας ου ska ski ová".split()
+# Endings that show a name's gender. They stay too, so relatives keep a common stem.
+GENDERED_ENDINGS = "ова ева ина ская ов ев ин ский а я ος ης ας ου α η ska ski ová a o".split()
 
 # A character is replaced by one of its own alphabet: (its members, their replacements).
 ALPHABETS = (

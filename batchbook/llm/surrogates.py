@@ -22,9 +22,9 @@ ATTEMPTS = (range(1), range(1, 8), range(8, 32), range(32, 96), range(96, 256))
 def pseudonymize(docs: DataFrame, key: str, report: str | None = None) -> DataFrame:
     """Replace the personal data in each whole ``text``.
 
-    Finds e-mail and IP addresses, phone, card, bank account and social security numbers, and names
-    that follow a title or begin with a known given name. The words of such a name are replaced
-    throughout their document.
+    Finds e-mail, IP, hardware and street addresses, phone, card, bank account and social security
+    numbers, and names that follow a title or an introduction, or begin with a known given name.
+    The words of such a name are replaced throughout their document.
 
     Every row comes back, repeated ones too, with its other columns unchanged. Null texts, empty
     ones and those without personal data stay as they are.

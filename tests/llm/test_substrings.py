@@ -1,6 +1,7 @@
 """Substring dedup against brute force, on made-up texts with planted passages."""
 
 import random
+from itertools import product
 
 import numpy as np
 from hypothesis import given
@@ -94,5 +95,25 @@ def test_no_verbatim_repeat_is_missed_when_links_scatter(spark, as_if_large, mon
     assert found == expected and len(expected) > 1_000
 
 
+def test_recall_of_passages_that_are_barely_similar_enough(spark):
+    def passages(text: list[str]) -> list[set]:
+        shingles = [tuple(text[at : at + 5]) for at in range(len(text) - 4)]
+        return [set(shingles[at : at + 46]) for at in range(len(shingles) - 45)]
+
+    rows, expected = [], set()
+    for number in range(400):
+        original = words(number, 52 + number % 13)
+        n_deleted, inserted = [(1, ["x"]), (0, ["x"]), (1, []), (4, ["x"] * 4)][number % 4]
+        edited = [*original[:26], *inserted, *original[26 + n_deleted :]]
+        rows += [(number, joined(original)), (1_000 + number, joined(edited))]
+        pairs = product(passages(original), passages(edited))
+        if any(len(a & b) >= 0.8 * len(a | b) for a, b in pairs):
+            expected.add(1_000 + number)
+
+    found = {match["doc_id"] for match in records(repeated_passages(table(spark, rows)))}
+    assert len(expected) == 300
+    assert found <= expected and len(found) >= 0.95 * len(expected)
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(table(spark, [])).collect() == []

@@ -13,9 +13,15 @@ from tests.support import records, values
 
 TEXTS = {
     "email": "Write to jo.doe7@mail.example.com, or JO.DOE7@MAIL.EXAMPLE.COM.",
-    "phone": "+1 (415) 555-0100 or 415-555-0100 or +14155550100",
+    "phone": "+1 (415) 555-0100 or 415-555-0100 or +14155550100 or 415 555 0100",
     "card": "4111 1111 1111 1111 and 4111111111111111",
     "iban": "DE89 3704 0044 0532 0130 00",
+    "lettered_iban": "FR14 2004 1010 0505 0001 3M02 606",
+    "mac": "00:00:5E:00:53:AF or 00:00:5e:00:53:af",
+    "streets": "221B Old Mill Road; 221b Old Mill Rd; Amselgasse 12; 7, rue de la Paix;"
+    " calle Mayor, 5",
+    "introduced": "My name is Katarzyna Nowak; ask for Nowak. Меня зовут Злата.",
+    "figures": "Rows 100 415 555 0100 and 415 555 0100 7, on Wall Street; the enemy name is Red.",
     "ip": "😀 192.0.2.17, 2001:db8::7334 and 078-05-1120",
     "names": "Maria Lopez met John Lopez. Later Ms. Lopez, or MARIA, left with Dr. van O'Neil.",
     "cyrillic": "Иван Петров и Анна Петрова",
@@ -44,7 +50,7 @@ def replaced(found):
     return {row["case"]: row["text"] for row in found}
 
 
-@pytest.mark.parametrize("case", ["email", "phone", "card", "iban", "ip"])
+@pytest.mark.parametrize("case", ["email", "phone", "card", "iban", "ip", "mac", "streets"])
 def test_format_is_kept_and_no_original_is(replaced, case):
     assert shape(replaced[case]) == shape(TEXTS[case])
     originals = re.findall(r"\S*[\d@]\S{6,}", TEXTS[case])
@@ -56,13 +62,15 @@ def test_all_spellings_of_an_entity_get_one_surrogate(replaced):
     assert lower.upper() == upper and replaced["long"] == prose(1, 100_000) + " " + lower
     assert len({re.sub(r"\D", "", one)[-10:] for one in replaced["phone"].split("or")}) == 1
     assert len({re.sub(r"\D", "", one) for one in replaced["card"].split("and")}) == 1
+    assert len(set(replaced["mac"].lower().split(" or "))) == 1
 
 
 def test_check_digits_and_ranges_hold(replaced):
     digits = [int(digit) for digit in replaced["card"][-16:]]
     assert (sum(digits[1::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[::2])) % 10 == 0
-    iban = replaced["iban"].replace(" ", "")
-    assert int("".join(str(int(one, 36)) for one in iban[4:] + iban[:4])) % 97 == 1
+    for iban in (replaced[case].replace(" ", "") for case in ("iban", "lettered_iban")):
+        assert int("".join(str(int(one, 36)) for one in iban[4:] + iban[:4])) % 97 == 1
+        assert "3M02606" not in iban
     _, ipv4, ipv6, *_ = replaced["ip"].replace(",", "").split()
     assert all(int(octet) < 256 for octet in ipv4.split(".")) and re.fullmatch("[0-9a-f:]+", ipv6)
 
@@ -81,8 +89,22 @@ def test_names_keep_gender_script_and_coreference(replaced):
     assert re.fullmatch("[Ά-ώ]+ [Α-Ω][α-ω]+ου", replaced["greek"])
 
 
+def test_an_introduction_reveals_an_unknown_name(replaced):
+    story = r"My name is ([A-Z][a-z]+a) (\w+); ask for \2\. Меня зовут ([А-Я][а-я]+а)\."
+    names = re.fullmatch(story, replaced["introduced"]).groups()
+    assert not {"Katarzyna", "Nowak", "Злата"} & set(names)
+
+
+def test_addresses_keep_only_the_kind_of_street(replaced):
+    kinds = r"([1-9].+) Road; (.+) Rd; (\w+)gasse [1-9]\d; [1-9], rue de la (\w+); calle (\w+), \d"
+    in_full, shortened, *names = re.fullmatch(kinds, replaced["streets"]).groups()
+    assert in_full.lower() == shortened.lower() and "Mill" not in in_full
+    assert not {"Amsel", "Paix", "Mayor"} & set(names)
+
+
 def test_odd_rows(spark, found, replaced):
-    assert all(replaced[case] == TEXTS[case] for case in ("headline", "clean", "empty", "null"))
+    unchanged = ("headline", "figures", "clean", "empty", "null")
+    assert all(replaced[case] == TEXTS[case] for case in unchanged)
     assert len(found) == 2 * len(TEXTS)
     assert all(row["text"] == replaced[row["case"]] for row in found)
     kinds = {row["case"]: [one["kind"] for one in row["report"]] for row in found}
