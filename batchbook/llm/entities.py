@@ -69,6 +69,10 @@ STREET_MARK = rf"\b{STREET_EN}$|{STREET_DE}(?= \d)|(?<=[\d,] ){STREET_FR}|^{STRE
 STREET_NAME = rf"{NAME_WORD}(?:[ -]{NAME_WORD}){{0,2}}"
 HOUSE_NUMBER = r"[1-9]\d{0,4}+[A-Da-d]?"
 
+# Most words are bare letters before another word. Only names and Spanish streets begin like that,
+# so this one test spares such words all other patterns.
+PLAIN_WORD = rf"(?!{STREET_ES})\p{{L}}++[,.]?\s\p{{L}}"
+
 # Each time that so many draws have collided, a surrogate may depart further from its format.
 DRAWS_PER_WIDTH = 8
 
@@ -238,7 +242,7 @@ def _given(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 class Kind(NamedTuple):
-    """A kind of personal data. Its pattern is tried at the start of every word."""
+    """A kind of personal data. Its pattern is tried at the start of all but a `PLAIN_WORD`."""
 
     name: str
     pattern: str
@@ -321,8 +325,8 @@ def names_in(text: Column) -> Column:
 def mention_pattern(names: Column) -> Column:
     """What finds all mentions in a text. The words of its `names_in` count wherever they stand."""
     structured = "|".join(kind.pattern for kind in STRUCTURED_KINDS)
-    opening, closing = F.lit(f"{WORD_START}(?:{structured}"), F.lit(f"){WORD_END}")
-    return F.concat(opening, names, F.upper(names), closing)
+    opening = F.lit(f"{WORD_START}(?:(?!{PLAIN_WORD})(?:{structured})")
+    return F.concat(opening, names, F.upper(names), F.lit(f"){WORD_END}"))
 
 
 def kind_of(mention: Column) -> Column:
