@@ -44,19 +44,34 @@ class PassageRules(NamedTuple):
         return self.passage_words - self.shingle_words + 1
 
     def tokens(self, text: bytes) -> np.ndarray:
-        """The text's tokens.
-
-        Once a short phrase has repeated for a whole passage, its further tokens are numbered.
-        Otherwise every repetition would be a window of its own.
-        """
+        """The text's tokens."""
         words = split_words(text)
-        shingles = rolled(np.fromiter(map(crc32, words), np.uint64, len(words)), self.shingle_words)
-        is_new = np.ones(len(shingles), bool)
-        for period in range(1, SHORT_PHRASE_WORDS + 1):
-            is_new[period:] &= shingles[period:] != shingles[:-period]
-        places = np.arange(len(shingles))
-        repeating_since = places - np.maximum.accumulate(places * is_new)
-        return shingles + np.maximum(repeating_since - self.width, 0).view(np.uint64)
+        return rolled(np.fromiter(map(crc32, words), np.uint64, len(words)), self.shingle_words)
+
+
+def echoes(tokens: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which passages are echoes, and how many tokens after each passage its last echo starts.
+
+    In a run of one short phrase, each passage but the first of every phase echoes the one a phrase
+    before it. Echoes need no work of their own: a match of the first reaches to the last.
+    """
+    is_echo, reach = np.zeros(len(tokens), bool), np.zeros(len(tokens), np.int64)
+    for period in range(1, min(SHORT_PHRASE_WORDS, width) + 1):
+        recurs = tokens[period:] == tokens[:-period]
+        if np.count_nonzero(recurs) < width:
+            continue
+        runs = true_runs(recurs)
+        for start, stop in runs[runs[:, 1] - runs[:, 0] >= width].tolist():
+            end = stop + period - width + 1
+            is_echo[start + period : end] = True
+            to_last = np.arange(end - start)[::-1] // period * period
+            reach[start:end] = np.maximum(reach[start:end], to_last)
+    return is_echo, reach
+
+
+def true_runs(flags: np.ndarray) -> np.ndarray:
+    """A row of start and end (exclusive) for each run of set flags."""
+    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
 
 
 def compact_windows(hashes: np.ndarray, lengths: np.ndarray, min_width: int) -> np.ndarray:
@@ -101,15 +116,20 @@ def signed_windows(texts: list[bytes], rules: PassageRules) -> Iterator[tuple[np
     """Per hash function: each window's signature, text number, pivot, first and last passage.
 
     Passages are named by their first token, and all positions count within their own text.
+    Windows that hold only `echoes` are left out.
     """
     each = [rules.tokens(text) for text in texts]
     tokens, lengths = scramble(np.concatenate(each)), np.array([len(one) for one in each])
     offsets = np.cumsum(lengths) - lengths
+    is_echo = np.concatenate([echoes(one, rules.width)[0] for one in each])
+    n_fresh = np.cumulative_sum(~is_echo, include_initial=True)
     for multiplier in scramble(np.arange(rules.n_hashes, dtype=np.uint64)) | 1:
         hashes = tokens * multiplier
         left, pivot, right = compact_windows((hashes >> 32).astype(np.uint32), lengths, rules.width)
         first = np.maximum(left, pivot - rules.width + 1)
         last = np.minimum(pivot, right - rules.width)
+        is_needed = n_fresh[last + 1] > n_fresh[first]
+        pivot, first, last = pivot[is_needed], first[is_needed], last[is_needed]
         text_no = np.searchsorted(offsets, pivot, "right") - 1
         yield hashes[pivot], text_no, *(place - offsets[text_no] for place in (pivot, first, last))
 
@@ -139,9 +159,12 @@ def verify(text: bytes, leads: list[dict], rules: PassageRules) -> tuple:
     A lead with ``source_tokens`` is a candidate. Where it proves similar enough, it gives a match:
     first word, end word, source and similarity. Overlapping matches with one source are merged.
     A lead without is a suspect, and those of its passages that no candidate explained are returned
-    as their starts and a hash of their tokens.
+    as their starts, their end words and a hash of their tokens. All ends include the `echoes`.
     """
     tokens, width = rules.tokens(text), rules.width
+    is_echo, reach = echoes(tokens, width)
+    end_words = np.arange(len(tokens)) + reach + rules.passage_words
+    echo_ends = np.where(reach > 0, end_words, 0)
     is_suspect, is_explained = np.zeros((2, len(tokens)), bool)
     found = []
     for lead in leads:
@@ -154,11 +177,13 @@ def verify(text: bytes, leads: list[dict], rules: PassageRules) -> tuple:
         for passages, shared, similarity in _similar_stretches(ours, theirs, rules):
             is_explained[first:end][passages] = True
             end_word = first + shared.stop + rules.shingle_words - 1
+            end_word = max(end_word, int(echo_ends[first:end][passages].max()))
             found.append((lead["source_id"], first + shared.start, end_word, similarity))
 
-    starts = np.flatnonzero(is_suspect & ~is_explained)
+    starts = np.flatnonzero(is_suspect & ~is_explained & ~is_echo)
     sums = np.cumulative_sum(scramble(tokens), include_initial=True) if len(starts) else tokens
-    return _merged_by_source(found), starts, (sums[starts + width] - sums[starts]).view(np.int64)
+    hashes = (sums[starts + width] - sums[starts]).view(np.int64)
+    return _merged_by_source(found), starts, end_words[starts], hashes
 
 
 def _similar_stretches(

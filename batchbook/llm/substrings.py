@@ -34,7 +34,7 @@ FIELD_BITS = 16
 
 VERIFIED = """struct<
     matches array<struct<first_word long, end_word long, source_id long, similarity double>>,
-    starts array<long>, hashes array<long>>"""
+    starts array<long>, ends array<long>, hashes array<long>>"""
 PASSAGES = "array<struct<start long, end long, source_ids array<long>, similarity double>>"
 
 
@@ -43,8 +43,7 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
 
     Adds or replaces ``n_removed_words`` and ``passages``: the start and end of each cut in code
     points of the original text, its ``source_ids`` and its least ``similarity``. Words compare as
-    in `split_words`. Repeats inside one document stay. A short phrase that repeats for longer
-    than a passage matches only from where it begins.
+    in `split_words`. Repeats inside one document stay.
 
     Every row comes back, with its other columns. Repeated rows count as one document. Null and
     short texts stay as they are, and so do rows whose id is null or holds different texts.
@@ -84,7 +83,7 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
 
     verified = settle(_verified(leads, texts, rules))
     near = verified.select("doc_id", F.inline("matches"))
-    return near.unionByName(_verbatim_among_suspects(verified, rules))
+    return near.unionByName(_verbatim_among_suspects(verified))
 
 
 def _one_text_per_id(docs: DataFrame) -> DataFrame:
@@ -202,18 +201,17 @@ def _verified(leads: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFr
     return texts.join(per_doc, "doc_id").select("doc_id", outcome).select("doc_id", "outcome.*")
 
 
-def _verbatim_among_suspects(verified: DataFrame, rules: PassageRules) -> DataFrame:
-    passages = verified.select("doc_id", F.inline(F.arrays_zip("starts", "hashes"))).toDF(
-        "doc_id", "first_word", "hash"
+def _verbatim_among_suspects(verified: DataFrame) -> DataFrame:
+    passages = verified.select("doc_id", F.inline(F.arrays_zip("starts", "ends", "hashes"))).toDF(
+        "doc_id", "first_word", "end_word", "hash"
     )
     sources = (
         passages.groupBy("hash")
         .agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest_id"))
         .where(F.col("source_id") < F.col("latest_id"))
     )
-    end_word = (F.col("first_word") + rules.passage_words).alias("end_word")
     return (
         salted_lookup(passages, sources, ["hash"], "inner", ["doc_id", "first_word"])
         .where(F.col("source_id") < F.col("doc_id"))
-        .select("doc_id", "first_word", end_word, "source_id", F.lit(1.0).alias("similarity"))
+        .select("doc_id", "first_word", "end_word", "source_id", F.lit(1.0).alias("similarity"))
     )

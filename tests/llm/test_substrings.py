@@ -95,6 +95,24 @@ def test_no_verbatim_repeat_is_missed_when_links_scatter(spark, as_if_large, mon
     assert found == expected and len(expected) > 1_000
 
 
+def test_runs_of_a_short_phrase_go_whatever_their_length_and_phase(spark):
+    texts = [["of"] * 308, ["of"] * 382]
+    for period in (2, 3, 8, 11):
+        run = words(period, period) * 3_000
+        texts += [run[:3_000], [*words(20 + period, 9), *run[1:3_500], *words(40 + period, 9)]]
+    texts += [["la"] * 400 + words(60, 30), words(61, 20) + ["la"] * 30 + words(60, 30)]
+    first_holder, expected = {}, set()
+    for doc_id, text in enumerate(texts):
+        for start in range(len(text) - 49):
+            if first_holder.setdefault(tuple(text[start : start + 50]), doc_id) < doc_id:
+                expected |= {(doc_id, place) for place in range(start, start + 50)}
+
+    matches = records(repeated_passages(table(spark, enumerate(map(joined, texts)))))
+    found = {(m["doc_id"], at) for m in matches for at in range(m["first_word"], m["end_word"])}
+    assert len(found & expected) == len(expected) == len(found)
+    assert sum(match["doc_id"] < 8 for match in matches) < 50
+
+
 def test_recall_of_passages_that_are_barely_similar_enough(spark):
     def passages(text: list[str]) -> list[set]:
         shingles = [tuple(text[at : at + 5]) for at in range(len(text) - 4)]
