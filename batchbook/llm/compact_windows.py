@@ -18,6 +18,7 @@ from batchbook.llm.words import ranges, rolled, scramble, split_words
 
 IS_IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
 SHORT_PHRASE_WORDS = 8
+PASSAGES_PER_STRETCH = 1024
 
 
 class PassageRules(NamedTuple):
@@ -55,7 +56,7 @@ def echoes(tokens: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     In a run of one short phrase, each passage but the first of every phase echoes the one a phrase
     before it. Echoes need no work of their own: a match of the first reaches to the last.
     """
-    is_echo, reach = np.zeros(len(tokens), bool), np.zeros(len(tokens), np.int64)
+    is_echo, reach = np.zeros(len(tokens), bool), np.zeros(len(tokens), np.int32)
     for period in range(1, min(SHORT_PHRASE_WORDS, width) + 1):
         recurs = tokens[period:] == tokens[:-period]
         if np.count_nonzero(recurs) < width:
@@ -158,14 +159,14 @@ def verify(text: bytes, leads: list[dict], rules: PassageRules) -> tuple:
 
     A lead with ``source_tokens`` is a candidate. Where it proves similar enough, it gives a match:
     first word, end word, source and similarity. Overlapping matches with one source are merged.
-    A lead without is a suspect, and those of its passages that no candidate explained are returned
-    as their starts, their end words and a hash of their tokens. All ends include the `echoes`.
+    A lead without is a suspect. Its passages come back as stretches for `prefix_filter`, except
+    `echoes` and those found verbatim in a source: an earlier passage stands in for both.
     """
     tokens, width = rules.tokens(text), rules.width
     is_echo, reach = echoes(tokens, width)
     end_words = np.arange(len(tokens)) + reach + rules.passage_words
     echo_ends = np.where(reach > 0, end_words, 0)
-    is_suspect, is_explained = np.zeros((2, len(tokens)), bool)
+    is_suspect, is_explained, is_copy = np.zeros((3, len(tokens)), bool)
     found = []
     for lead in leads:
         first, end = lead["first"], lead["last"] + 1
@@ -174,16 +175,24 @@ def verify(text: bytes, leads: list[dict], rules: PassageRules) -> tuple:
             continue
         ours = tokens[first : end + width - 1].astype(np.uint32)
         theirs = np.frombuffer(lead["source_tokens"], np.uint32)
-        for passages, shared, similarity in _similar_stretches(ours, theirs, rules):
+        similar = list(_similar_stretches(ours, theirs, rules))
+        if similar:
+            n_unequal = np.cumulative_sum(ours != theirs, include_initial=True)
+            is_copy[first:end] |= n_unequal[width:] == n_unequal[:-width]
+        for passages, shared, similarity in similar:
             is_explained[first:end][passages] = True
             end_word = first + shared.stop + rules.shingle_words - 1
             end_word = max(end_word, int(echo_ends[first:end][passages].max()))
             found.append((lead["source_id"], first + shared.start, end_word, similarity))
 
-    starts = np.flatnonzero(is_suspect & ~is_explained & ~is_echo)
-    sums = np.cumulative_sum(scramble(tokens), include_initial=True) if len(starts) else tokens
-    hashes = (sums[starts + width] - sums[starts]).view(np.int64)
-    return _merged_by_source(found), starts, end_words[starts], hashes
+    stretches = []
+    for start, stop in true_runs(is_suspect & ~is_copy & ~is_echo).tolist():
+        for first in range(start, stop, PASSAGES_PER_STRETCH):
+            end = min(first + PASSAGES_PER_STRETCH, stop)
+            held = tokens[first : end + width - 1].view(np.int64)
+            is_open = ~is_explained[first:end]
+            stretches.append((first, held, reach[first:end].tobytes(), is_open.tobytes()))
+    return merged_by_source(found), stretches
 
 
 def _similar_stretches(
@@ -204,17 +213,17 @@ def _similar_stretches(
     for start, stop in batched(edges, 2):
         stretch = slice(start, stop + rules.width - 1)
         shared = set(mine[stretch]).intersection(other[stretch])
-        here, there = (_trimmed(tokens, stretch, shared) for tokens in (mine, other))
+        here, there = (trimmed(tokens, stretch, shared) for tokens in (mine, other))
         yield slice(start, stop), here, len(shared) / len({*mine[here], *other[there]})
 
 
-def _trimmed(tokens: list[int], stretch: slice, wanted: set[int]) -> slice:
+def trimmed(tokens: list[int], stretch: slice, wanted: set[int]) -> slice:
     places = range(stretch.start, stretch.stop)
     first, last = (next(at for at in way if tokens[at] in wanted) for way in (places, places[::-1]))
     return slice(first, last + 1)
 
 
-def _merged_by_source(found: list[tuple]) -> list[tuple]:
+def merged_by_source(found: list[tuple]) -> list[tuple]:
     matches = []
     for source_id, first, end, similarity in sorted(found):
         if matches and matches[-1][2] == source_id and first <= matches[-1][1]:

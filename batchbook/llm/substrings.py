@@ -4,28 +4,39 @@
    that a million documents share costs a million links, not all their pairs.
 2. An interval join across the hash functions finds the passages whose links agree on one place
    in one source often enough. These candidates are verified by their Jaccard similarity.
-3. Links can scatter, when parts of a passage are older than the whole. Such suspects are matched
-   with each other by a hash of all their tokens, so that no verbatim repeat is missed.
+3. Links can scatter, when parts of a passage are older than the whole. So every passage that
+   collides often enough, with whichever documents, is a suspect. Suspects are joined exactly: by a
+   hash of all their tokens for verbatim repeats, and by their rarest tokens for near repeats.
+
+No verbatim repeat is missed, nor a near repeat that collides with its source often enough.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from batchbook.llm.compact_windows import PassageRules, cut_out, signed_windows, verify
 from batchbook.llm.frames import pack, per_text, settle, unpack
+from batchbook.llm.prefix_filter import match_entries, screen
 from batchbook.llm.words import slices_weighing
-from batchbook.operators.joins import not_null, salted_lookup
+from batchbook.operators.joins import PARTNERS_PER_TILE, not_null, salted_lookup
 from batchbook.sizing import shuffle_width
 
 # The trees of so much text are built together.
 BYTES_PER_STEP = 2**21
 
+# So many rows are held as Python values at a time.
+ROWS_PER_STEP = 256
+
 # Signatures that recur in a sample of the documents are salted. No result depends on the sample.
 SAMPLED_SHARE, HOT_FROM, MOST_HOT_SIGNATURES = 1 / 50, 4, 100_000
 
@@ -34,7 +45,11 @@ FIELD_BITS = 16
 
 VERIFIED = """struct<
     matches array<struct<first_word long, end_word long, source_id long, similarity double>>,
-    starts array<long>, ends array<long>, hashes array<long>>"""
+    stretches array<struct<first long, tokens array<long>, reach binary, is_open binary>>>"""
+SCREENED = """doc_id long, first long, tokens array<long>, reach binary,
+    wholes array<struct<first_word long, end_word long, hash long>>,
+    entries array<struct<token long, size int, is_source boolean, offset int, count int>>"""
+MATCHES = "doc_id long, first_word long, end_word long, source_id long, similarity double"
 PASSAGES = "array<struct<start long, end long, source_ids array<long>, similarity double>>"
 
 
@@ -77,13 +92,17 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     links = _links(texts, rules)
 
     candidates = _covered(_aligned(links), ["source_id", "shift"], rules.min_collisions)
-    own_ranges = links.select("doc_id", *_unpacked(F.col("place"))[1:])
-    suspects = _covered(own_ranges, [], rules.n_hashes - rules.min_collisions + 1)
+    suspects = _covered(_colliding(links), [], rules.min_collisions)
     leads = settle(candidates.unionByName(suspects, allowMissingColumns=True))
 
     verified = settle(_verified(leads, texts, rules))
     near = verified.select("doc_id", F.inline("matches"))
-    return near.unionByName(_verbatim_among_suspects(verified))
+    screened = settle(_screened(verified.select("doc_id", F.inline("stretches")), rules))
+    matches = near.unionByName(_verbatim_among_suspects(screened))
+    if rules.similarity >= 1:
+        # This asks for verbatim repeats. Equal token sets may also come from rotated phrases.
+        return matches
+    return matches.unionByName(_near_among_suspects(screened, rules))
 
 
 def _one_text_per_id(docs: DataFrame) -> DataFrame:
@@ -164,6 +183,16 @@ def _aligned(links: DataFrame) -> DataFrame:
     ).where((F.col("source_id") != F.col("doc_id")) & (F.col("first") <= F.col("last")))
 
 
+def _colliding(links: DataFrame) -> DataFrame:
+    """The passages of each window whose signature occurs in another document too."""
+    crosses = F.col("source.doc_id") != F.col("doc_id")
+    across = links.where(crosses)
+    earliest = settle(across.select("source").distinct())
+    within = salted_lookup(links.where(~crosses), earliest, ["source"], "left_semi", ["place"])
+    windows = across.union(within).select("doc_id", "place").union(earliest.select("source.*"))
+    return windows.select("doc_id", *_unpacked(F.col("place"))[1:])
+
+
 def _covered(intervals: DataFrame, keys: Sequence[str], depth: int) -> DataFrame:
     """The stretches that ``depth`` or more intervals of one document and key cover, by a sweep."""
     opening = F.struct(F.col("first").alias("at"), F.lit(1).alias("step"))
@@ -201,10 +230,91 @@ def _verified(leads: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFr
     return texts.join(per_doc, "doc_id").select("doc_id", outcome).select("doc_id", "outcome.*")
 
 
-def _verbatim_among_suspects(verified: DataFrame) -> DataFrame:
-    passages = verified.select("doc_id", F.inline(F.arrays_zip("starts", "ends", "hashes"))).toDF(
-        "doc_id", "first_word", "end_word", "hash"
+def _map_rows(rows: DataFrame, function: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
+    """Stream each partition through a function of its rows, which arrive as dicts."""
+    row_type = to_arrow_type(DataType.fromDDL(schema))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = (
+            row
+            for batch in batches
+            for start in range(0, len(batch), ROWS_PER_STEP)
+            for row in batch.slice(start, ROWS_PER_STEP).to_pylist()
+        )
+        for some in batched(function(given), ROWS_PER_STEP):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
+
+    return rows.mapInArrow(apply, schema)
+
+
+def _screened(stretches: DataFrame, rules: PassageRules) -> DataFrame:
+    """Count the suspects' tokens, and `screen` the stretches that share enough of theirs."""
+    tokens = stretches.select("doc_id", "first", F.posexplode("tokens").alias("at", "token"))
+    holders = (
+        tokens.groupBy("token")
+        .agg(F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+        .where(F.col("low") < F.col("high"))
     )
+    elsewhere = [(F.col(end) != F.col("doc_id")).cast("long") for end in ("low", "high")]
+    shared = (
+        salted_lookup(tokens, holders, ["token"], "inner", ["doc_id", "at"])
+        .groupBy("doc_id", "first")
+        .agg(F.collect_list(F.array("at", "n", *elsewhere)).alias("shared"))
+    )
+    fewest_per_passage = rules.width - F.size("tokens") + F.size(F.array_distinct("tokens"))
+    promising = stretches.join(shared, ["doc_id", "first"]).where(
+        F.size("shared") + 1 > rules.similarity * fewest_per_passage
+    )
+    screened = _map_rows(promising, partial(map, partial(screen, rules=rules)), SCREENED)
+    return screened.where(F.size("wholes") + F.size("entries") > 0)
+
+
+def _near_among_suspects(screened: DataFrame, rules: PassageRules) -> DataFrame:
+    """Compare each open passage with the earlier suspects that share a token of its prefix.
+
+    The sources of a frequent token are dealt out over tiles, and those who ask visit each tile.
+    """
+    key = ["token", "size"]
+    entries = screened.select("doc_id", "first", F.inline("entries"))
+    offers, asks = entries.where("is_source"), entries.where(~F.col("is_source"))
+    n_tiles = F.ceil(F.count("*") / PARTNERS_PER_TILE).alias("n_tiles")
+    tiles = offers.groupBy(*key).agg(n_tiles, F.min("doc_id").alias("earliest_id"))
+    asks = settle(
+        salted_lookup(asks.withColumnRenamed("size", "most"), tiles, ["token"], "inner", ["doc_id"])
+        .where((F.col("size") <= F.col("most")) & (F.col("earliest_id") < F.col("doc_id")))
+        .drop("most", "earliest_id")
+    )
+    wanted = asks.groupBy(*key, "n_tiles").agg(F.max("doc_id").alias("latest_id"))
+    offers = (
+        salted_lookup(offers, wanted, key, "inner", ["doc_id"])
+        .where(F.col("doc_id") < F.col("latest_id"))
+        .drop("latest_id")
+    )
+
+    own_tile = F.array(F.pmod(F.xxhash64("doc_id"), "n_tiles"))
+    every_tile = F.sequence(F.lit(0), F.col("n_tiles") - 1)
+    offset, count = F.col("offset"), F.col("count")
+    met = (
+        asks.unionByName(offers)
+        .join(screened.select("doc_id", "first", "tokens", "reach"), ["doc_id", "first"])
+        .withColumn("first", F.col("first") + offset)
+        .withColumn("tokens", F.slice("tokens", offset + 1, count + rules.width - 1))
+        .withColumn("reach", F.substr("reach", 4 * offset + 1, 4 * count))
+        .withColumn("tile", F.explode(F.when(F.col("is_source"), own_tile).otherwise(every_tile)))
+        .drop("offset", "count", "n_tiles")
+        .repartition(*key, "tile")
+        .sortWithinPartitions(*key, "tile", "doc_id", "is_source", "first")
+    )
+
+    def match_tiles(rows: Iterator[dict]) -> Iterator[tuple]:
+        for _, tile in groupby(rows, itemgetter(*key, "tile")):
+            yield from match_entries(tile, rules)
+
+    return settle(_map_rows(met, match_tiles, MATCHES).distinct())
+
+
+def _verbatim_among_suspects(screened: DataFrame) -> DataFrame:
+    passages = screened.select("doc_id", F.inline("wholes"))
     sources = (
         passages.groupBy("hash")
         .agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest_id"))

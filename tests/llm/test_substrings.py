@@ -133,5 +133,40 @@ def test_recall_of_passages_that_are_barely_similar_enough(spark):
     assert found <= expected and len(found) >= 0.95 * len(expected)
 
 
+def test_edited_passages_of_stock_phrases_are_found(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "PARTNERS_PER_TILE", 1)
+    chance = random.Random(3)
+    phrases = [words(seed, 7) for seed in range(12)]
+    # Every phrase and every seam is older than the passages, so that their links scatter.
+    pairs = enumerate(product(phrases, repeat=2))
+    texts = [[*words(100 + no, 25), *a, *b, *words(300 + no, 25)] for no, (a, b) in pairs]
+    for number in range(100):
+        text = [word for phrase in chance.choices(phrases, k=9) for word in phrase]
+        n_deleted, inserted = [(1, ["x"]), (0, ["x"]), (1, [])][number % 3]
+        edited = [*text[:26], *inserted, *text[26 + n_deleted :]]
+        texts += [text, edited, [*edited[:36], "y", *edited[37:]]]
+
+    numbers, passages = {}, []
+    for doc_id, text in enumerate(texts):
+        shingles = zip(*(text[at:] for at in range(5)))
+        tokens = [numbers.setdefault(shingle, len(numbers)) for shingle in shingles]
+        passages += [(doc_id, at, set(tokens[at : at + 46])) for at in range(len(tokens) - 45)]
+    holds = np.zeros((len(numbers), len(passages)), np.uint8)
+    for column, (_, _, tokens) in enumerate(passages):
+        holds[list(tokens), column] = 1
+    sizes, owners = holds.sum(axis=0), np.array([doc_id for doc_id, *_ in passages])
+    similar = []
+    for doc_id, start, tokens in passages:
+        shared = holds[list(tokens)].sum(axis=0)
+        if (shared / (len(tokens) + sizes - shared) >= 0.8)[owners < doc_id].any():
+            similar.append({(doc_id, at) for at in range(start, start + 50)})
+
+    matches = records(repeated_passages(table(spark, enumerate(map(joined, texts)))))
+    found = {(m["doc_id"], at) for m in matches for at in range(m["first_word"], m["end_word"])}
+    # A match is trimmed to its outermost shared tokens, which spares nine words at most.
+    assert sum(len(passage & found) >= 41 for passage in similar) == len(similar) > 1_000
+    assert found <= set().union(*similar)
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(table(spark, [])).collect() == []
