@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchbook.llm.alignment import TokenizerPair, align_tokens, with_link_support
 from batchbook.llm.bpe import Tokenizer
+from batchbook.llm.exact_search import approximate, fixed_point, top_scores
 from batchbook.llm.frames import read_corpus
 from batchbook.llm.mixing import mix_sources
 from batchbook.llm.neighbours import build_index, search
@@ -94,3 +96,21 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed_ids, 256).alias("ids_sha256"),
         F.sha2("both.decoded", 256).alias("decoded_sha256"),
     )
+
+
+def exact_top_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth embedding, exactly, in steps of 1/64."""
+    vectors = fixed_point(spark.read.parquet(f"{data_dir}/embeddings.parquet"), scale=64)
+    return top_scores(approximate(vectors), vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, and how usual their links are."""
+    counts = ["n_a", "n_b", "n_groups", "n_links"]
+    fields = [*counts, "groups", "id_pairs"]
+    aligned = align_tokens(_texts(spark, data_dir), TokenizerPair(spark), fields)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    digests = aligned.select("doc_id", *counts, "id_pairs", digest.alias("groups_sha256"))
+    return with_link_support(digests).select(
+        "doc_id", *counts, "n_best", "count_sum", "groups_sha256"
+    )
