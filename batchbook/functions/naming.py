@@ -8,6 +8,8 @@ from batchbook.functions.text import non_empty
 VOUCHER_DIGITS = 5
 ORDER_DIGITS = 7
 
+ORDER_MARK = "SO-"
+
 SERIAL_NAME = r"(?s)\A(.*-)([0-9]{1,18})\z"
 
 
@@ -18,7 +20,7 @@ def voucher_prefix(submitted_at: Column) -> Column:
 
 def order_prefix(abbr: Column, year_week: Column) -> Column:
     """The series of an order; null if its company has no abbreviation."""
-    return F.concat(F.lit("SO-"), abbr, F.lit("-"), year_week, F.lit("-"))
+    return F.concat(F.lit(ORDER_MARK), abbr, F.lit("-"), year_week, F.lit("-"))
 
 
 def serial_name(prefix: Column, number: Column, digits: int) -> Column:

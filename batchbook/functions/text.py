@@ -42,6 +42,11 @@ def fold_letters(text: Column | str) -> Column:
     return F.lower(F.regexp_replace(decompose(text), r"\p{Mn}", ""))
 
 
+def fold_key(text: Column | str) -> Column:
+    """The text in lower case, without accents and without spaces at its end."""
+    return F.rtrim(fold_letters(text))
+
+
 def fold_name(name: Column | str) -> Column:
     """The name in lower case, without accents and without surplus spaces."""
     return F.trim(F.regexp_replace(fold_letters(name), " {2,}", " "))

@@ -53,6 +53,11 @@ class ImportOptions:
             unsupported.
         backslash_escapes: Read a backslash in a journal file as an escape, as database exports
             write it, instead of as text.
+        quoted_line_breaks: Let a quoted field of a journal file hold line breaks, instead of ending
+            a record at each one. A quoted field is then never null.
+        lenient_keys: Ignore case, accents and trailing spaces in the names and keys of orders.
+        key_collation: Compare those names and keys under this Spark collation instead, such as
+            UNICODE_CI_AI_RTRIM, to agree with the database that the orders come from.
     """
 
     ledger_currency: str = "COP"
@@ -64,6 +69,13 @@ class ImportOptions:
     reject_currency_changes: bool = False
     legacy_workbooks: bool = False
     backslash_escapes: bool = False
+    quoted_line_breaks: bool = False
+    lenient_keys: bool = False
+    key_collation: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.backslash_escapes and self.quoted_line_breaks:
+            raise ValueError("a file with backslash escapes writes its line breaks as escapes")
 
 
 DEFAULT_OPTIONS = ImportOptions()

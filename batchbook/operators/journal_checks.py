@@ -105,6 +105,7 @@ def profile_journals(lines: DataFrame, masters: Masters) -> DataFrame:
         "credit_sum",
         "difference",
         is_regular.alias("is_regular"),
+        F.col("first").alias("first_line"),
         "n_headers",
         "header.*",
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from batchbook.functions.amounts import or_zero
 from batchbook.functions.naming import serial_name, serial_parts
-from batchbook.operators.joins import lookup, not_null
+from batchbook.operators.joins import lookup, not_null, union_all
 from batchbook.operators.sequences import position, scan
 
 
@@ -29,10 +29,19 @@ def number_documents(
 
 
 def past_names(series: DataFrame, documents: DataFrame) -> DataFrame:
-    """The counters, each raised to the highest number that a document's ``name`` has taken."""
-    taken = not_null(documents.select(*serial_parts(F.col("name"))), "number")
-    numbers = series.select("prefix", "last_number").union(taken)
-    return numbers.groupBy("prefix").agg(F.max("last_number").alias("last_number"))
+    """The counters that are missing or lag, at the highest number that a ``name`` has taken."""
+    numbered = not_null(documents.select(*serial_parts(F.col("name"))), "number")
+    counted = series.withColumnRenamed("last_number", "counted")
+    taken = lookup(last_numbers(numbered), counted, ["prefix"])
+    return taken.where(F.col("last_number") > or_zero("counted")).drop("counted")
+
+
+def highest_numbers(series: DataFrame, *others: DataFrame) -> DataFrame:
+    """Each prefix's highest ``last_number`` in any of the tables of counters."""
+    if not others:
+        return series
+    counters = union_all(series, *others)
+    return counters.groupBy("prefix").agg(F.max("last_number").alias("last_number"))
 
 
 def last_numbers(numbered: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Cells are counted per batch and value before anything is looked up, so a product
 holds most of the cells costs one row per input split.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -186,20 +186,26 @@ def _tallied(violations: Sequence[DataFrame]) -> DataFrame:
     return by_value.agg(F.sum("n_rows").alias("n_rows"))
 
 
-def cell_violations(batches: DataFrame, cells: DataFrame, masters: Masters) -> DataFrame:
-    """The violations of the batches that lie in the names on their cells, or in repeated cells."""
+def cell_violations(
+    batches: DataFrame, cells: DataFrame, masters: Masters, comparable: DataFrame | None = None
+) -> DataFrame:
+    """The violations of the batches that lie in the names on their cells, or in repeated cells.
+
+    ``comparable`` are the same cells in the form in which they are compared with one another.
+    """
+    comparable = cells if comparable is None else comparable
     field_rule = (
         F.when(F.col("rule") == "required", "required")
         .when(F.col("field") == "shipping_address", "address")
         .otherwise("link")
     )
     field_and_value = F.concat_ws(": ", "field", "value")
-    addressed = not_null(cells, "shipping_address")
+    addressed = not_null(comparable, "shipping_address")
     rival_addresses = conflicting_values(addressed, BATCH_ORDER_KEY, "shipping_address")
     found = union_all(
         as_violations(rival_addresses, "address", "value"),
         as_violations(field_violations(cells, masters), field_rule, field_and_value),
-        as_violations(duplicate_products(cells), "duplicate_product", "product"),
+        as_violations(duplicate_products(comparable), "duplicate_product", "product"),
     )
     return _tallied(
         [
@@ -211,9 +217,16 @@ def cell_violations(batches: DataFrame, cells: DataFrame, masters: Masters) -> D
 
 
 def header_violations(
-    batches: DataFrame, matched: DataFrame, stored: DataFrame, options: ImportOptions
+    batches: DataFrame,
+    matched: DataFrame,
+    stored: DataFrame,
+    options: ImportOptions,
+    comparable: Callable[[DataFrame], DataFrame] = lambda orders: orders,
 ) -> DataFrame:
-    """The violations that show in the batches' orders, which are rows of `match_orders`."""
+    """The violations that show in the batches' orders, which are rows of `match_orders`.
+
+    Incoming and stored orders are made ``comparable`` before their keys meet.
+    """
     company, label = F.col("company"), F.col("year_week")
     status = period_status(label, F.to_date("submitted_at"), options.iso_weeks)
     rules = {
@@ -227,7 +240,7 @@ def header_violations(
         split = conflicting_values(matched, KEY_WITHOUT_CURRENCY, "currency").dropna(subset="value")
         found.append(as_violations(split, "split_currency", "value"))
     if options.reject_currency_changes:
-        changes = currency_changes(matched, stored)
+        changes = currency_changes(comparable(matched), comparable(stored))
         found.append(as_violations(changes, "currency_change", "order_name", "n_cells"))
     return _tallied(found)
 

@@ -40,17 +40,18 @@ def incoming_orders(cells: DataFrame, batches: DataFrame) -> DataFrame:
     return with_customer(order_headers(cells), batches)
 
 
-def match_orders(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+def match_orders(incoming: DataFrame, stored: DataFrame, *carried: str) -> DataFrame:
     """Add ``n_matches``, the number of stored orders with the same key and customer.
 
-    Where there is exactly one, also add its stored_name, stored_status, stored_origin and the
-    length of its history, stored_history.
+    Where there is exactly one, also add its stored_name, stored_status, stored_origin, the length
+    of its history, stored_history, and its ``carried`` columns.
     """
     details = F.struct(
         F.col("name").alias("stored_name"),
         F.col("sync_status").alias("stored_status"),
         F.col("origin_process").alias("stored_origin"),
         list_size("process_history").alias("stored_history"),
+        *carried,
     )
     by_key = (
         stored.groupBy(*STORED_ORDER_KEY)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchbook.functions.aggregates import first_filled, last_filled
+from batchbook.observing import observed
 from batchbook.operators.joins import lookup
 from batchbook.sizing import group_limit, is_tiny, shuffle_width
 from batchbook.sources.scratch import materialize
@@ -112,8 +113,9 @@ def _large_groups(
         return None
     sizes = group_sizes(rows, keys) if sizes is None else sizes
     large = sizes.where(F.col("n_rows") > group_limit(rows.sparkSession))
-    large = materialize(large.select(*keys, F.monotonically_increasing_id().alias("_group")))
-    return None if large.isEmpty() else large
+    large = large.select(*keys, F.monotonically_increasing_id().alias("_group"))
+    large, seen = observed(large, materialize, n_groups=F.count("*"))
+    return large if seen["n_groups"] else None
 
 
 def _accumulated(

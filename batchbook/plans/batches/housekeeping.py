@@ -12,6 +12,7 @@ from batchbook.operators.batches import batch_ids, rows_of_batches
 from batchbook.operators.joins import not_null, union_all
 from batchbook.sources.books import Run, open_books
 from batchbook.sources.scratch import materialize
+from batchbook.sources.staging import stage
 from batchbook.sources.tables import Tables
 
 # Each staging table, the column that numbers its rows, and the inputs that count before it.
@@ -25,12 +26,13 @@ def staging_purge(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Write both staging tables without the rows of deleted, completed or re-uploaded jobs.
 
     Returns each staged batch with the ``reason`` for which it went, if any. No import would have
-    read those rows, and the output folder serves as an input folder in place of the old one.
+    read those rows, and the output folder serves as an input folder in place of the old one. Its
+    tables are filed by batch, so that importing a few batches from there reads little else.
     """
     tables = Tables(spark, data_dir)
     run = open_books(spark, output_dir).begin()
-    counts = in_parallel(spark, *[partial(_purge, run, tables, name) for name in STAGING_TABLES])
     tables.feed(run)
+    counts = in_parallel(spark, *[partial(_purge, run, tables, name) for name in STAGING_TABLES])
     run.publish()
     return union_all(*counts)
 
@@ -52,7 +54,7 @@ def _purge(run: Run, tables: Tables, table: str) -> DataFrame:
         .select(F.lit(table).alias("source"), "batch_id", reason.alias("reason"), "rows_before")
     )
     kept = rows_of_batches(rows, batches.where(F.col("reason").isNull()), row_number)
-    written = run.overwrite(table, kept).groupBy("batch_id").count()
+    written = stage(run, table, kept).groupBy("batch_id").count()
     return batches.join(written, "batch_id", "left").select(
         *batches.columns, or_zero("count").alias("rows_after")
     )

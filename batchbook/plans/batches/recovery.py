@@ -15,9 +15,9 @@ from batchbook.plans.journals.importing import import_staged_journals
 from batchbook.plans.journals.store import LEDGER, posted_rows
 from batchbook.plans.orders.importing import import_order_sheets
 from batchbook.plans.orders.store import read_order_totals
-from batchbook.plans.runs import SERIES, last_attempts
+from batchbook.plans.runs import last_attempts
 from batchbook.sources.books import Books, Run, open_books
-from batchbook.sources.tables import Tables
+from batchbook.sources.tables import SERIES, Tables
 
 
 class RunStopped(Exception):
@@ -25,17 +25,16 @@ class RunStopped(Exception):
 
 
 class StoppingRun(Run):
-    """A run that stops when it comes to writing rows of its own to one particular table."""
+    """A run that stops when it comes to writing to one particular table."""
 
     def __init__(self, books: Books, stop_before: str):
         super().__init__(books)
         self._stop_before = stop_before
 
-    def _append(self, table: str, rows: DataFrame, *details) -> DataFrame:
-        is_taken_over = table == LEDGER and "run_no" not in rows.columns
-        if table == self._stop_before and not is_taken_over:
+    def own_folder(self, table: str, fresh: bool = True) -> str:
+        if table == self._stop_before:
             raise RunStopped(f"stopped before writing {table}")
-        return super()._append(table, rows, *details)
+        return super().own_folder(table, fresh)
 
 
 def run_drill(

@@ -1,26 +1,42 @@
-"""Staged journals as upload files with backslash escapes, the form that database exports have."""
+"""Staged journals as upload files, in the forms that database and spreadsheet exports have."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchbook.model import DEFAULT_OPTIONS, ImportOptions
+from batchbook.operators.batches import in_batches, journal_batches
+from batchbook.operators.joins import salted_lookup
 from batchbook.operators.sequences import group_sizes, position, scan
-from batchbook.plans.journals.importing import quarantine_lines
+from batchbook.plans.journals.importing import (
+    from_uploads,
+    parse_uploads,
+    post_journals,
+    quarantine_lines,
+)
+from batchbook.plans.runs import finish, of_last_run, take_up
 from batchbook.sizing import on_all_cores
 from batchbook.sources.attachments import Attachments
 from batchbook.sources.books import open_books
-from batchbook.sources.journal_csv import CSV_SCHEMA, SEPARATOR, escaped_line, parse_journal_lines
+from batchbook.sources.journal_csv import CSV_SCHEMA, SEPARATOR, parse_journal_lines, written_record
 from batchbook.sources.scratch import materialize
-from batchbook.sources.tables import Tables
+from batchbook.sources.tables import RUN_LOG, Tables
 
 JOURNAL_FILES = "journal_files"
 
 
-def export_journals(lines: DataFrame, lines_per_file: int = 100_000) -> DataFrame:
+def export_journals(
+    lines: DataFrame, lines_per_file: int = 100_000, backslash_escapes: bool = True
+) -> DataFrame:
     """Each batch's lines as an upload, shaped like ``import_files``.
 
-    A journal too long for one file becomes several numbered ones, each with a title line.
+    A journal too long for one file becomes several numbered ones, each with a title line. The
+    import reads all files of a batch as one journal, with the option ``backslash_escapes`` or, if
+    they were written without, with ``quoted_line_breaks``.
     """
-    texts = on_all_cores(lines).select("batch_id", "name", escaped_line().alias("text"))
+    text = written_record(backslash_escapes).alias("text")
+    texts = on_all_cores(lines).select("batch_id", "name", text)
     sizes = group_sizes(lines, ["batch_id"])
     placed = scan(texts, ["batch_id"], ["name", "text"], {"place": position()}, sizes)
     in_order = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
@@ -42,3 +58,27 @@ def journal_escaped_csv_round_trip(
     quarantine_lines(run, parsed)
     run.publish()
     return parsed.select("batch_id", F.col("text").alias("line_text"), *CSV_SCHEMA, "problem")
+
+
+def export_and_import(
+    lines: DataFrame,
+    tables: Tables,
+    output_dir: str | None = None,
+    options: ImportOptions = DEFAULT_OPTIONS,
+) -> DataFrame:
+    """Write journal lines as uploads with their texts verbatim, and import those of pending jobs.
+
+    Returns every record as it reads back from the files, with the ``voucher_no`` of its batch if
+    this run posted it.
+    """
+    options = replace(options, backslash_escapes=False, quoted_line_breaks=True)
+    run = open_books(tables.spark, output_dir).begin()
+    jobs = journal_batches(take_up(run, tables))
+    files = run.overwrite(JOURNAL_FILES, export_journals(lines, backslash_escapes=False))
+    parsed = parse_uploads(Attachments(files), options)
+    intake = from_uploads(run, materialize(in_batches(jobs, files)), parsed)
+    finish(run, tables, [post_journals(run, [intake], tables, options)])
+
+    vouchers = of_last_run(run.publish(), RUN_LOG).select("batch_id", "voucher_no")
+    records = parsed.select("batch_id", *CSV_SCHEMA, "problem")
+    return salted_lookup(records, vouchers, ["batch_id"], "left", ["name"])

@@ -26,7 +26,8 @@ def _entries(tables: Tables) -> DataFrame:
 
 def journal_entry_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered entry of each acceptable journal, with its book, fiscal year and totals."""
-    return _entries(Tables(spark, data_dir)).drop("naming_series", "prefix", "number")
+    for_posting = ("naming_series", "prefix", "number", "n_lines", "consecutive_from")
+    return _entries(Tables(spark, data_dir)).drop(*for_posting)
 
 
 def journal_ledger_rows(spark: SparkSession, data_dir: str) -> DataFrame:

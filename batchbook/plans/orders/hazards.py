@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from batchbook.concurrency import in_parallel
 from batchbook.functions.amounts import items_quantity, or_zero
-from batchbook.functions.text import fold_letters, matches, or_empty
+from batchbook.functions.text import fold_key, matches, or_empty
 from batchbook.model import BATCH_ORDER_KEY, STORED_ORDER_KEY, SUBMISSION_ORDER
 from batchbook.operators.batches import order_batches, waiting
 from batchbook.operators.joins import join_many, not_null, salted_lookup
@@ -33,7 +33,7 @@ def order_currency_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _folded_key() -> Column:
-    return F.array(*[F.rtrim(fold_letters(name)) for name in STORED_ORDER_KEY]).alias("folded")
+    return F.array(*[fold_key(name) for name in STORED_ORDER_KEY]).alias("folded")
 
 
 def order_key_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +121,7 @@ def reference_backfill(
     """
     tables = Tables(spark, data_dir)
     run = open_books(spark, output_dir).begin()
+    tables.feed(run)
     n_nulls = sum(F.col(name).isNull().cast("long") for name in BACKFILLED)
 
     def rewrite(table: str, key: str) -> DataFrame:

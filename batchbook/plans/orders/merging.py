@@ -12,7 +12,7 @@ from batchbook.operators.joins import lookup, salted_lookup
 from batchbook.operators.numbering import last_numbers
 from batchbook.operators.order_lines import apply_discounts, nest_items, sequence_lines
 from batchbook.operators.order_matching import incoming_orders, match_orders
-from batchbook.plans.orders.store import current_orders, read_order_totals, write_orders
+from batchbook.plans.orders.store import ORDERS, current_orders, merged_orders, read_order_totals
 from batchbook.plans.runs import advance_series, current_series, open_trial_books
 from batchbook.sources.masters import Masters
 from batchbook.sources.scratch import materialize
@@ -61,7 +61,7 @@ def order_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
         .withColumns({"stock_uom": F.col("uom"), "price_list_rate": F.col("price")})
         .transform(apply_discounts)
     )
-    write_orders(run, stored, changes, nest_items(lines))
+    run.overwrite(ORDERS, merged_orders(stored, changes, nest_items(lines)))
     return merge.with_actions(read_order_totals(run.publish()), changes).select(
         F.col("name").alias("stored_name"),
         *STORED_ORDER_KEY,

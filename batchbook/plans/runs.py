@@ -14,12 +14,11 @@ from batchbook.operators.checks import with_verdicts
 from batchbook.operators.joins import union_all
 from batchbook.sources.books import Books, Run, open_books, stamped
 from batchbook.sources.masters import Masters
-from batchbook.sources.tables import Tables
+from batchbook.sources.partitions import upsert
+from batchbook.sources.staging import Selection
+from batchbook.sources.tables import IMPORTED_JOBS, RUN_LOG, SERIES, Tables
 
-RUN_LOG = "run_log"
-BATCH_STATUS = "batch_status"
 REJECTIONS = "rejections"
-SERIES = "series"
 
 
 class Intake(NamedTuple):
@@ -30,20 +29,22 @@ class Intake(NamedTuple):
         rows: Their journal lines or order cells. Rows of other batches may be among them; they
             are dropped after aggregation.
         violations: What was already found wrong in reading the input.
+        is_unstaged: Whether the rows come straight from files, and have yet to be staged.
     """
 
     batches: DataFrame
     rows: DataFrame
     violations: Sequence[DataFrame] = ()
+    is_unstaged: bool = False
 
 
-def from_staging(batches: DataFrame, staged: DataFrame) -> Intake:
-    """The batches with their part of a staging table.
+def from_staging(batches: DataFrame, tables: Tables, table: str) -> Intake:
+    """The batches with their part of an input table.
 
-    Other batches' rows are dropped in the scan. Only if the batches are too many to broadcast
-    does that wait until after aggregation, which is then cheaper than shuffling the rows.
+    Other batches' rows are skipped or dropped in the scan. Only if the batches are too many to
+    broadcast does that wait until after aggregation, which is then cheaper than shuffling the rows.
     """
-    return Intake(batches, near_batches(staged, batches))
+    return Intake(batches, tables.near(table, Selection(batches)))
 
 
 def share_of(rows: DataFrame, intake: Intake, intakes: Sequence[Intake]) -> DataFrame:
@@ -63,13 +64,13 @@ class Outcome(NamedTuple):
     counters: DataFrame
 
 
-def pending(batches: DataFrame, books: Books) -> DataFrame:
-    """The batches that are neither marked as imported nor completed by a published run."""
-    batches = waiting(batches).drop("attempts")
-    if BATCH_STATUS not in books:
-        return batches
-    completed = books.read(BATCH_STATUS).where(F.col("status") == COMPLETED)
-    return not_in_batches(batches, completed)
+def take_up(run: Run, tables: Tables) -> DataFrame:
+    """Let the run go on from its input, and return the jobs that nobody has completed."""
+    tables.feed(run)
+    jobs = waiting(tables.import_batches).drop("attempts")
+    if IMPORTED_JOBS not in run:
+        return jobs
+    return not_in_batches(jobs, run.read(IMPORTED_JOBS).where(F.col("status") == COMPLETED))
 
 
 def open_trial_books(spark: SparkSession, folder: str | None) -> Books:
@@ -89,7 +90,7 @@ def advance_series(run: Run, masters: Masters, counters: DataFrame) -> None:
     """Store the counters that were used. The first run takes over the unused ones as well."""
     if SERIES not in run:
         counters = counters.unionByName(masters.series.join(counters, "prefix", "left_anti"))
-    run.upsert(SERIES, counters, ["prefix"])
+    upsert(run, SERIES, counters, ["prefix"])
 
 
 def reject(run: Run, *violations: DataFrame) -> DataFrame:
@@ -118,18 +119,28 @@ def log_attempts(batches: DataFrame, import_type: str, rejections: DataFrame) ->
 
 
 def finish(run: Run, tables: Tables, outcomes: Sequence[Outcome]) -> None:
-    """Write the counters, the run log and the new status of each batch."""
-    tables.feed(run)
+    """Write the counters and the run log, and save each job with its new status and attempt."""
     attempts = union_all(*[outcome.attempts for outcome in outcomes]).withColumns(
         {"start_date": _clock(run.started_at), "finish_date": _clock(datetime.now(UTC))}
     )
     counters = union_all(*[outcome.counters for outcome in outcomes])
+    in_parallel(
+        run.spark,
+        lambda: _save_jobs(run, tables.import_batches, run.append(RUN_LOG, stamped(run, attempts))),
+        lambda: advance_series(run, Masters(tables), counters),
+    )
 
-    def log() -> None:
-        logged = run.append(RUN_LOG, stamped(run, attempts))
-        run.upsert(BATCH_STATUS, logged.select("batch_id", "status"), ["batch_id"])
 
-    in_parallel(run.spark, log, lambda: advance_series(run, Masters(tables), counters))
+def _save_jobs(run: Run, jobs: DataFrame, logged: DataFrame) -> None:
+    attempt = F.struct("status", "start_date", "finish_date", "result_message").alias("attempt")
+    tried, earlier = jobs.join(logged.select("batch_id", attempt), "batch_id"), ["attempts"]
+    if IMPORTED_JOBS in run:
+        saved = run.read(IMPORTED_JOBS).select("batch_id", F.col("attempts").alias("saved"))
+        tried = tried.join(near_batches(saved, logged), "batch_id", "left")
+        earlier.insert(0, "saved")
+    attempts = F.concat(F.coalesce(*earlier, F.array()), F.array("attempt"))
+    tried = tried.withColumns({"status": F.col("attempt.status"), "attempts": attempts})
+    upsert(run, IMPORTED_JOBS, tried.select(*jobs.columns), ["batch_id"])
 
 
 def _clock(moment: datetime) -> Column:

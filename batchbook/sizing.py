@@ -3,11 +3,19 @@
 They only ever choose a plan. No result depends on them.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 GROUP_LIMIT_SETTING = "spark.batchbook.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 20_000
 
+RANGE_BYTES_SETTING = "spark.batchbook.rangeBytes"
+DEFAULT_RANGE_BYTES = 2**20
+
+# What Spark reports as the size of an input that it knows nothing about.
+UNKNOWN_SIZE = 2**63 - 1
+
 # Enough tasks for input that is small enough to be broadcast.
 FEW_TASKS = 16
 
@@ -17,6 +25,11 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
+def range_bytes(spark: SparkSession) -> int:
+    """The most bytes of one attachment that a single task splits into lines."""
+    return int(spark.conf.get(RANGE_BYTES_SETTING, str(DEFAULT_RANGE_BYTES)))
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -39,14 +52,18 @@ def is_tiny(rows: DataFrame) -> bool:
     spark = rows.sparkSession
     if spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") != "true":
         return False
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return size <= min(
+    return sum(_input_sizes(rows)) <= min(
         _bytes_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize"),
         _bytes_setting(spark, "spark.sql.autoBroadcastJoinThreshold"),
     )
 
 
+def input_splits(rows: DataFrame) -> int:
+    """How many splits the stored input of the rows would fill."""
+    size = sum(size for size in _input_sizes(rows) if size < UNKNOWN_SIZE)
+    return math.ceil(size / _bytes_setting(rows.sparkSession, "spark.sql.files.maxPartitionBytes"))
+
+
 def task_count(rows: DataFrame) -> int:
     """The number of tasks for work on the rows that costs much more per byte than a scan."""
     spark = rows.sparkSession
@@ -62,6 +79,11 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(task_count(rows))
 
 
+def _input_sizes(rows: DataFrame) -> list[int]:
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size())]
+
+
 def _bytes_setting(spark: SparkSession, name: str) -> int:
     """A setting such as '10MB' in bytes; -1 if it is switched off."""
     text = spark.conf.get(name)

@@ -1,98 +1,97 @@
-"""Output tables that become visible together, or not at all, on plain Parquet.
+"""Output tables that become visible together, or not at all: a commit marker over plain Parquet.
 
-A run writes each table into a fresh folder, ``<table>/layer=<name>``, and ends by renaming
-one small manifest into ``runs/``. The manifest lists the layers of every table, and readers
-look at nothing else. So a run that stops early leaves no trace for them, and its successor
-starts from the last published state. No file is ever changed or removed.
+A run writes into folders of its own, and ends by renaming one small marker into ``runs/``. The
+marker lists the folders of every table, and a table is simply all the rows in them. So a run that
+stops early leaves no trace for readers, and its successor starts from the last published state.
 """
 
-import copy
-import itertools
 import json
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import reduce
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from batchbook.operators.joins import HotKeys
 from batchbook.sources.folders import Folder
 from batchbook.sources.scratch import scratch_folder
 
-LAYER = "layer"
+# Rows lie in <table>/write_id=<id>, and those of a partitioned table in partition_no=<n> below it.
+WRITE, PARTITION = "write_id", "partition_no"
+
+
+@dataclass(frozen=True)
+class Listing:
+    """A table's columns and folders. If it is partitioned, that was done with this ``fan_out``."""
+
+    schema: StructType
+    folders: tuple[str, ...] = ()
+    fan_out: int = 0
+
+    def scan(self, spark: SparkSession) -> DataFrame:
+        """The rows in the folders, with their `PARTITION` if they have one."""
+        fields = StructType(list(self.schema))
+        if self.fan_out:
+            fields.add(WRITE, "string").add(PARTITION, "long")
+        by_base = defaultdict(list)
+        for folder in self.folders:
+            by_base[folder.rpartition(f"/{WRITE}=")[0]].append(folder)
+        scans = [
+            spark.read.load(some, "parquet", fields, **({"basePath": base} if self.fan_out else {}))
+            for base, some in by_base.items()
+        ]
+        rows = reduce(DataFrame.unionByName, scans or [spark.read.schema(fields).parquet()])
+        return rows.drop(WRITE) if self.fan_out else rows
 
-# A table is rewritten in one piece once readers have this many deletes and upserts to apply.
-MAX_CHANGES = 32
 
-# In a table that only grows, this many layers that were merged equally often are merged again.
-LAYERS_PER_MERGE = 32
+def partition_no(folder: str) -> int:
+    """The partition that a folder of a partitioned table holds."""
+    return int(folder.rpartition("=")[2])
 
 
+@dataclass
 class Books:
-    """The tables of an output folder, as one run published them."""
-
-    def __init__(self, spark: SparkSession, folder: str, manifest: dict):
-        self.spark = spark
-        self.folder = folder
-        self._manifest = manifest
-
-    @property
-    def run_no(self) -> int:
-        """The number of the run, from 1; 0 if nothing is published yet."""
-        return self._manifest["run_no"]
+    """The tables of an output folder, as one run published them.
 
-    @property
-    def epoch(self) -> int:
-        """The last micro-batch that a stream has published here; -1 if none."""
-        return self._manifest["epoch"]
+    Attributes:
+        run_no: The number of the run; 0 if nothing is published yet.
+        epoch: The last micro-batch that a stream has published here; -1 if none.
+        input_folder: Where the input tables lie that no run has published.
+    """
 
-    @property
-    def facts(self) -> dict:
-        """A few small values that are published along with the tables. A run may change them."""
-        return self._manifest.setdefault("facts", {})
+    spark: SparkSession
+    folder: str
+    tables: dict[str, Listing]
+    run_no: int = 0
+    epoch: int = -1
+    input_folder: str | None = None
 
     @property
     def table_names(self) -> list[str]:
         """The tables that can be read."""
-        return sorted(self._manifest["tables"])
+        return sorted(self.tables)
 
     def __contains__(self, table: str) -> bool:
-        return table in self._manifest["tables"]
-
-    def read(self, table: str) -> DataFrame:
-        """The rows of a table: all of its layers, less those deleted or upserted later."""
-        entry = self._manifest["tables"][table]
-        rows = self._scan(table, entry["schema"], entry["layers"])
-        if "key" not in entry:
-            return rows.drop(LAYER)
-        key = entry["key"]
-        keys = [
-            self._scan(name, entry["schema"], layers).select(*key, LAYER)
-            for name, layers in entry["superseding"].items()
-        ]
-        later = reduce(DataFrame.union, keys)
-        # Upserted keys are unique, but a deleted one, such as a batch, may hold most of the rows.
-        hot = HotKeys(rows, key, spread_by=())
-        if f"{table}.deleted" in entry["superseding"] and hot.matter_for(later):
-            (rows, later), key = hot.salt(rows, later), [*key, "_salt"]
-        same_key = [rows[name].eqNullSafe(later[name]) for name in key]
-        kept = rows.join(later, [*same_key, rows[LAYER] < later[LAYER]], "left_anti")
-        return kept.drop(LAYER, "_salt")
+        return table in self.tables
+
+    def read(self, table: str, partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows of a table, or of some of its partitions."""
+        listing = self.tables[table]
+        if partitions is not None:
+            chosen = [folder for folder in listing.folders if partition_no(folder) in partitions]
+            listing = replace(listing, folders=tuple(chosen))
+        rows = listing.scan(self.spark)
+        return rows.drop(PARTITION) if listing.fan_out else rows
 
     def begin(self) -> "Run":
         """Start the next run."""
         return Run(self)
 
-    def _scan(self, name: str, schema: dict, layers: Sequence[str]) -> DataFrame:
-        base = f"{self.folder}/{name}"
-        reader = self.spark.read.schema(StructType.fromJson(schema).add(LAYER, "string"))
-        return reader.option("basePath", base).parquet(
-            *[f"{base}/{LAYER}={layer}" for layer in layers]
-        )
-
 
 class Run(Books):
     """A run in progress. It reads its own writes; others see them after `publish`.
@@ -101,96 +100,68 @@ class Run(Books):
     """
 
     def __init__(self, books: Books):
-        manifest = copy.deepcopy(books._manifest) | {"run_no": books.run_no + 1}
-        super().__init__(books.spark, books.folder, manifest)
+        super().__init__(**vars(books) | {"tables": dict(books.tables), "run_no": books.run_no + 1})
         self.started_at = datetime.now(UTC)
-        self._token = uuid4().hex[:12]
-        self._steps = itertools.count()
-
-    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add rows to a table, and return them as written."""
-        return self._append(table, rows, partition_by, self._next_layer())
-
-    def overwrite(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        self._token, self._appending = uuid4().hex[:12], Lock()
+        # All runs that start from one state compete for one name, whatever their inputs.
+        self._marker = f"{self.run_no:09d}.json"
+
+    def own_folder(self, table: str, fresh: bool = True) -> str:
+        """A folder that no other run or try writes to; if ``fresh``, nor has this one."""
+        step = f"-{uuid4().hex[:8]}" if fresh else ""
+        return f"{self.folder}/{table}/{WRITE}={self.run_no:09d}-{self._token}{step}"
+
+    def append(self, table: str, rows: DataFrame, **options: str) -> DataFrame:
+        """Add rows to a table, and return them as written. Columns that rows lack read as null."""
+        folder = self.own_folder(table)
+        rows.write.options(**options).parquet(folder)
+        with self._appending:
+            before = self.tables.get(table, Listing(rows.schema))
+            fields = {field.name: field for field in (*before.schema, *rows.schema)}
+            self.tables[table] = Listing(StructType([*fields.values()]), (*before.folders, folder))
+        return Listing(rows.schema, (folder,)).scan(self.spark)
+
+    def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
         """Make the rows the new version of a table, and return them as written."""
-        self._manifest["tables"].pop(table, None)
-        return self.append(table, rows, partition_by)
-
-    def delete(self, table: str, keys: DataFrame) -> None:
-        """Hide the rows written so far that equal a row of ``keys`` in its columns."""
-        if table in self:
-            name, layer = f"{table}.deleted", self._next_layer()
-            keys.write.parquet(f"{self.folder}/{name}/{LAYER}={layer}")
-            self._supersede(table, keys.columns, name, layer)
-
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add rows in place of the earlier ones with their keys, and return them as written."""
-        replaces, layer = table in self, self._next_layer()
-        written = self._append(table, rows, (), layer)
-        if replaces:
-            self._supersede(table, list(key), table, layer)
-        return written
+        self.tables.pop(table, None)
+        return self.append(table, rows)
 
     def publish(self, epoch: int | None = None) -> Books:
         """Make all writes visible. Raises `FileExistsError` if another run got there first."""
-        if epoch is not None:
-            self._manifest["epoch"] = epoch
-        for table in self.table_names:
-            self._merge_layers(table)
+        state = {
+            "run_no": self.run_no,
+            "epoch": self.epoch if epoch is None else epoch,
+            "input_folder": self.input_folder,
+        }
+        tables = {
+            name: {
+                "schema": listing.schema.jsonValue(),
+                "folders": [folder.removeprefix(self.folder + "/") for folder in listing.folders],
+                "fan_out": listing.fan_out,
+            }
+            for name, listing in self.tables.items()
+        }
         runs = Folder(self.spark, f"{self.folder}/runs")
-        runs.write_text(f"{self._token}.draft", json.dumps(self._manifest))
-        runs.rename(f"{self._token}.draft", f"{self.run_no:09d}.json")
-        return Books(self.spark, self.folder, copy.deepcopy(self._manifest))
-
-    def _next_layer(self) -> str:
-        """A folder name that no other try has used, and that sorts after all earlier layers."""
-        return f"{self.run_no:09d}-{next(self._steps):04d}-{self._token}"
-
-    def _append(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str], layer: str
-    ) -> DataFrame:
-        rows.write.parquet(
-            f"{self.folder}/{table}/{LAYER}={layer}", partitionBy=list(partition_by) or None
-        )
-        entry = self._manifest["tables"].setdefault(table, {"layers": [], "superseding": {}})
-        entry.update(schema=rows.schema.jsonValue(), partition_by=list(partition_by))
-        entry["layers"].append(layer)
-        return self._scan(table, rows.schema.jsonValue(), [layer]).drop(LAYER)
-
-    def _merge_layers(self, table: str) -> None:
-        """Keep the layers logarithmically few, and rewrite each row logarithmically often."""
-        entry = self._manifest["tables"][table]
-        if "key" in entry or len(entry["layers"]) < LAYERS_PER_MERGE:
-            return
-        depths = entry.setdefault("merge_depths", {})
-        for depth in range(max(depths.values(), default=0) + 1):
-            peers = [layer for layer in entry["layers"] if depths.get(layer, 0) == depth]
-            if len(peers) >= LAYERS_PER_MERGE:
-                rows, merged = self._scan(table, entry["schema"], peers), self._next_layer()
-                self._append(table, rows.drop(LAYER), entry["partition_by"], merged)
-                depths[merged] = depth + 1
-                for layer in peers:
-                    entry["layers"].remove(layer)
-                    depths.pop(layer, None)
-
-    def _supersede(self, table: str, key: list[str], name: str, layer: str) -> None:
-        """Note that the keys in a layer of the folder ``name`` hide the table's earlier rows."""
-        entry = self._manifest["tables"][table]
-        if entry.setdefault("key", key) != key:
-            raise ValueError(f"{table} is keyed by {entry['key']}, not by {key}")
-        entry["superseding"].setdefault(name, []).append(layer)
-        if sum(map(len, entry["superseding"].values())) >= MAX_CHANGES:
-            self.overwrite(table, self.read(table), entry["partition_by"])
+        runs.write_text(f"{self._token}.draft", json.dumps({**state, "tables": tables}))
+        runs.rename(f"{self._token}.draft", self._marker)
+        return Books(self.spark, self.folder, dict(self.tables), **state)
 
 
 def open_books(spark: SparkSession, folder: str | None = None) -> Books:
     """The latest published state of an output folder; by default, of a new scratch folder."""
-    folder = folder or scratch_folder(spark, "books")
+    folder = Folder(spark, folder or scratch_folder(spark, "books")).location
     runs = Folder(spark, f"{folder}/runs")
     latest = max((name for name in runs.names() if name.endswith(".json")), default=None)
-    if latest is None:
-        return Books(spark, folder, {"run_no": 0, "epoch": -1, "tables": {}})
-    return Books(spark, folder, json.loads(runs.read_text(latest)))
+    state = json.loads(runs.read_text(latest)) if latest else {"tables": {}}
+    tables = {
+        name: Listing(
+            StructType.fromJson(entry["schema"]),
+            tuple(one if ":" in one else f"{folder}/{one}" for one in entry["folders"]),
+            entry["fan_out"],
+        )
+        for name, entry in state.pop("tables").items()
+    }
+    return Books(spark, folder, tables, **state)
 
 
 def stamped(run: Run, rows: DataFrame) -> DataFrame:

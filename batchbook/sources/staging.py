@@ -1,58 +1,89 @@
 """Staging tables, in which any set of batches can be read, replaced or cleared.
 
-Rows are filed in folders by a hash of their batch and sorted by batch within each file. So a
-few batches are read without scanning the rest, and millions don't make millions of folders.
-A reload writes only the reloaded batches.
+They are filed by batch, as `partitions` describes. So a few batches are read or reloaded without
+touching the rest, and millions of batches don't make millions of folders.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import cached_property
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchbook.operators.joins import salted_lookup
-from batchbook.sources.books import Books, Run
+from batchbook.operators.joins import narrowed, salted_lookup
+from batchbook.sources.books import PARTITION, Books, Run
+from batchbook.sources.partitions import file_by_key, partition_of, replace_keys
+from batchbook.sources.scratch import materialize
 
 JOURNAL_STAGING = "journal_staging"
 ORDER_STAGING = "order_staging"
 
-N_BUCKETS = 16
-
-
-def _bucket() -> Column:
-    return F.pmod(F.xxhash64("batch_id"), F.lit(N_BUCKETS))
+# Up to this many batch ids are written into a scan's filter.
+MOST_IDS_IN_FILTER = 1_000
 
 
 def stage(run: Run, table: str, rows: DataFrame) -> DataFrame:
-    """Add rows to a staging table, and return them as written."""
-    # Rebalancing gathers each bucket into few files, and splits that of a very large batch.
-    filed = (
-        rows.withColumn("bucket", _bucket())
-        .hint("rebalance", "bucket")
-        .sortWithinPartitions("bucket", "batch_id")
-    )
-    return run.append(table, filed, partition_by=["bucket"]).drop("bucket")
+    """Make the rows a staging table, and return them as written."""
+    return file_by_key(run, table, rows, ["batch_id"])
 
 
 def clear_batches(run: Run, table: str, batches: DataFrame) -> None:
     """Drop all staged rows of the batches."""
-    run.delete(table, batches.select("batch_id"))
+    replace_keys(run, table, batches.select("batch_id"))
 
 
 def replace_batches(run: Run, table: str, batches: DataFrame, rows: DataFrame) -> DataFrame:
-    """Make ``rows`` the only staged rows of the batches, which may leave some of them empty."""
-    clear_batches(run, table, batches)
-    return stage(run, table, rows)
+    """Make ``rows`` the only staged rows of the batches, and return them as written."""
+    if table not in run:
+        return stage(run, table, rows)
+    rows = materialize(rows)
+    replace_keys(run, table, batches.select("batch_id"), rows)
+    return rows
 
 
-def read_staged(books: Books, table: str) -> DataFrame:
-    """All rows of a staging table."""
-    return books.read(table).drop("bucket")
+class Selection:
+    """Some batches, and scans that skip as much as they can of the other batches' rows.
+
+    A few batches become a filter that reaches Parquet, which skips the row groups whose statistics,
+    dictionary or Bloom filter rule them out. More are broadcast, and prune a staging table's
+    partitions dynamically. Batches too many to broadcast narrow nothing.
+    """
+
+    def __init__(self, batches: DataFrame):
+        self._batches = batches.select(F.col("batch_id").cast("long"))
+
+    @cached_property
+    def _hashes(self) -> dict[int, int] | None:
+        """The hash of each batch id, if they are few."""
+        hashed = self._batches.dropna().withColumn("hash", F.xxhash64("batch_id"))
+        first = hashed.orderBy("batch_id").limit(MOST_IDS_IN_FILTER + 1).collect()
+        return dict(first) if len(first) <= MOST_IDS_IN_FILTER else None
+
+    def filter(self, rows: DataFrame) -> DataFrame:
+        """The rows of the batches if these are few, and else all rows."""
+        if self._hashes is None:
+            return rows
+        return rows.where(f"batch_id IN ({', '.join(map(str, self._hashes)) or 'NULL'})")
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """The rows of the batches, unless finding them would take a shuffle."""
+        return narrowed(rows, self._batches) if self._hashes is None else self.filter(rows)
+
+    def scan(self, books: Books, table: str) -> DataFrame:
+        """`narrow` a staging table, opening only the partitions of the batches."""
+        listing = books.tables[table]
+        if self._hashes is not None:
+            partitions = {value % listing.fan_out for value in self._hashes.values()}
+            return self.filter(books.read(table, partitions))
+        wanted = self._batches.withColumn(PARTITION, partition_of(["batch_id"], listing.fan_out))
+        # Spark prunes by a join only if the other side is filtered, however little.
+        wanted = wanted.where(F.col(PARTITION) < listing.fan_out)
+        return narrowed(listing.scan(books.spark), wanted).drop(PARTITION)
 
 
 def read_batches(books: Books, table: str, batches: DataFrame, row_number: str) -> DataFrame:
     """The staged rows of any number of batches, with the batches' other columns.
 
-    Only the folders of those batches are read. ``row_number`` tells apart the rows of a batch.
+    ``row_number`` tells apart the rows of a batch.
     """
-    buckets = batches.agg(F.collect_set(_bucket())).first()[0]
-    rows = books.read(table).where(F.col("bucket").isin(buckets)).drop("bucket")
+    rows = Selection(batches).scan(books, table)
     return salted_lookup(rows, batches, ["batch_id"], "inner", [row_number])

@@ -3,13 +3,21 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from batchbook.sources.books import Books, Run, open_books
+from batchbook.sources.books import Books, Listing, Run, open_books
 from batchbook.sources.folders import Folder
+from batchbook.sources.staging import Selection
 
-# The fact under which an output folder names the folder that its last run read.
-INPUT_FOLDER = "input_folder"
+# Published tables that stand for a part of an input table: the jobs that were tried, in the shape
+# of import_batches, and the counters of setup_records.
+IMPORTED_JOBS = "imported_jobs"
+SERIES = "series"
+
+# Published tables that every import or posting adds to, and that so tell a folder's history.
+RUN_LOG = "run_log"
+POSTING_TOTALS = "posting_totals"
 
 SCHEMAS = {
     "import_batches": """
@@ -73,8 +81,8 @@ class Tables:
     A table is read from ``<folder>/<name>.parquet`` when it is first used, so a job needs only
     the tables that it touches. DataFrames passed by keyword take the place of files.
 
-    The folder may also be the output folder of another job. Then the tables published there
-    count, and all others come from that job's input.
+    The folder may also be the output folder of another job. Then the tables, job statuses and
+    counters published there count, and all else comes from that job's input.
     """
 
     def __init__(self, spark: SparkSession, folder: str, **given: DataFrame):
@@ -86,40 +94,82 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(f"no input table is called {name}")
-        if books := self._publisher(name):
-            table = books.read(name).select(*StructType.fromDDL(SCHEMAS[name]).names)
+        if name in self._books:
+            table = _declared(name, self._books.read(name))
         else:
             table = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
-        setattr(self, name, table)
-        return table
+        setattr(self, name, self._brought_up_to_date(name, table))
+        return getattr(self, name)
 
     def __contains__(self, name: str) -> bool:
-        files = Folder(self.spark, self._lineage[-1].folder)
-        return name in self._given or bool(self._publisher(name)) or f"{name}.parquet" in files
+        files = Folder(self.spark, self._input_folder)
+        return name in self._given or name in self._books or f"{name}.parquet" in files
 
     def whole(self, name: str) -> DataFrame:
         """A table with its undeclared columns too, for jobs that write it anew."""
         if name in self._given:
             return self._given[name]
-        books = self._publisher(name)
-        return books.read(name) if books else self.spark.read.parquet(self._path(name))
+        if name in self._books:
+            return self._books.read(name)
+        return self._brought_up_to_date(name, self.spark.read.parquet(self._path(name)))
+
+    def near(self, name: str, selection: Selection) -> DataFrame:
+        """A table of batches' rows, without most of those that aren't selected."""
+        if name not in self._given and name in self._books and self._books.tables[name].fan_out:
+            return _declared(name, selection.scan(self._books, name))
+        return selection.narrow(getattr(self, name))
 
     def feed(self, run: Run) -> None:
-        """Let readers of the run's output folder find here the tables that it doesn't publish."""
-        locations = [Folder(self.spark, books.folder).location for books in self._lineage]
-        if Folder(self.spark, run.folder).location not in locations:
-            run.facts[INPUT_FOLDER] = locations[0]
+        """Let a run go on from what is published here, before it reads or writes anything.
+
+        Its marker will list these tables where they lie, so nothing is copied or changed. Raises
+        `ValueError` if both folders hold postings that the other lacks, since going on from either
+        would give out the other's numbers again.
+        """
+        source = self._books
+        theirs, own = _history(source), _history(run)
+        if theirs - own and own - theirs:
+            raise ValueError(f"{source.folder} and {run.folder} hold different imports")
+        run.tables = run.tables | source.tables if theirs - own else source.tables | run.tables
+        if source.folder != run.folder:
+            run.run_no = max(run.run_no, source.run_no + 1)
+        run.input_folder = self._input_folder
+
+    def lend(self, name: str, run: Run) -> None:
+        """Make an input table the start of a table that the run appends to, without a copy."""
+        if name in self._given:
+            run.append(name, self._given[name])
+        else:
+            run.tables[name] = Listing(self.whole(name).schema, (self._path(name),))
 
     @cached_property
-    def _lineage(self) -> list[Books]:
-        """This folder, the one that it was made from, and so on."""
-        lineage = [open_books(self.spark, self._folder)]
-        while source := lineage[-1].facts.get(INPUT_FOLDER):
-            lineage.append(open_books(self.spark, source))
-        return lineage
+    def _books(self) -> Books:
+        return open_books(self.spark, self._folder)
 
-    def _publisher(self, name: str) -> Books | None:
-        return next((books for books in self._lineage if name in books), None)
+    @property
+    def _input_folder(self) -> str:
+        return self._books.input_folder or self._books.folder
 
     def _path(self, name: str) -> str:
-        return f"{self._lineage[-1].folder}/{name}.parquet"
+        return f"{self._input_folder}/{name}.parquet"
+
+    def _brought_up_to_date(self, name: str, table: DataFrame) -> DataFrame:
+        if name == "import_batches" and IMPORTED_JOBS in self._books:
+            saved = self._books.read(IMPORTED_JOBS)
+            table = table.join(saved, "batch_id", "left_anti")
+        elif name == "setup_records" and SERIES in self._books:
+            saved = self._books.read(SERIES).withColumnRenamed("prefix", "name")
+            saved = saved.withColumn("doctype", F.lit("Series"))
+            table = table.where(F.col("doctype") != "Series")
+        else:
+            return table
+        return table.unionByName(saved, allowMissingColumns=True)
+
+
+def _declared(name: str, table: DataFrame) -> DataFrame:
+    return table.select(*StructType.fromDDL(SCHEMAS[name]).names)
+
+
+def _history(books: Books) -> set[str]:
+    logs = [books.tables[name] for name in (RUN_LOG, POSTING_TOTALS) if name in books]
+    return {folder.rpartition("/")[2] for log in logs for folder in log.folders}

@@ -26,7 +26,7 @@ def follow_jobs(
     """Run one import per micro-batch of jobs, on the counters and orders of the one before.
 
     Attachments and master data are read anew each time. A job's file must be in place when the
-    job arrives; otherwise the job stays waiting for a batch import.
+    job arrives; otherwise the job stays waiting. `follow_jobs_and_files` waits for late files.
     """
 
     def import_piece(run: Run, piece: DataFrame) -> None:
@@ -47,7 +47,7 @@ def import_stream(
 
     Journals are numbered without gaps, in the order in which their jobs arrive.
     """
-    jobs = Tables(spark, data_dir).import_batches.drop("attempts")
+    jobs = Tables(spark, data_dir).import_batches
     books = backfill(jobs, partial(follow_jobs, data_dir=data_dir, options=options), output_dir)
     return last_attempts(books).select(
         "batch_id", "import_type", "status", "n_lines", "n_attempts", "voucher_no"

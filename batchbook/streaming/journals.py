@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from batchbook.functions.amounts import cents, net_amount, total
+from batchbook.observing import observed
 from batchbook.operators.joins import lookup, narrowed
 from batchbook.sources.books import Run
 from batchbook.sources.masters import Masters
+from batchbook.sources.partitions import upsert
 from batchbook.sources.scratch import materialize
 from batchbook.sources.tables import Tables
 from batchbook.streaming.backfill import backfill
@@ -67,8 +69,8 @@ def stream_journal_completeness(
 def follow_ledger(ledger: DataFrame, folder: str) -> DataStreamWriter:
     """Add each posting to its account's month once, however often and late it arrives.
 
-    The stream itself has no state. The postings seen so far are a published table, of which a
-    piece reads only the months that it touches.
+    The stream itself has no state. The postings seen so far are a published table sorted by
+    month, of which a piece reads only the row groups with the months that it touches.
     """
     postings = ledger.where(~F.col("is_cancelled")).select(*POSTING)
     return publish_each(postings, folder, _add_postings)
@@ -87,12 +89,13 @@ def _unseen(run: Run, piece: DataFrame) -> DataFrame:
     """Record the postings that no earlier piece held, and return them with their ``month``."""
     postings = piece.withColumn("month", F.trunc("posting_date", "month")).distinct()
     if SEEN_POSTINGS in run:
-        postings = materialize(postings, run.spark)
-        (months,) = postings.agg(F.collect_set("month")).first()
-        seen = run.read(SEEN_POSTINGS).where(F.col("month").isin(months))
+        keep = partial(materialize, spark=run.spark)
+        postings, touched = observed(postings, keep, months=F.collect_set("month"))
+        seen = run.read(SEEN_POSTINGS).where(F.col("month").isin(touched["months"]))
         seen = narrowed(seen, postings.select("voucher_no"))
         postings = postings.join(seen, list(POSTING), "left_anti")
-    return run.append(SEEN_POSTINGS, postings.hint("rebalance", "month"), partition_by=["month"])
+    by_month = postings.hint("rebalance", "month").sortWithinPartitions("month")
+    return run.append(SEEN_POSTINGS, by_month)
 
 
 def _add_postings(run: Run, piece: DataFrame) -> None:
@@ -101,7 +104,7 @@ def _add_postings(run: Run, piece: DataFrame) -> None:
         added = materialize(balances)
         before = run.read(ACCOUNT_BALANCES).join(added, list(BALANCE_KEY), "left_semi")
         balances = _sum_balances(added.unionByName(before))
-    run.upsert(ACCOUNT_BALANCES, balances, BALANCE_KEY)
+    upsert(run, ACCOUNT_BALANCES, balances, BALANCE_KEY)
 
 
 def stream_ledger_balances(

@@ -11,6 +11,7 @@ from batchbook.model import BATCH_ORDER_KEY, STORED_ORDER_KEY, SUBMISSION_ORDER
 from batchbook.operators.joins import not_null
 from batchbook.operators.order_matching import with_customer
 from batchbook.sources.books import Run
+from batchbook.sources.partitions import upsert
 from batchbook.sources.scratch import materialize
 from batchbook.sources.tables import Tables
 from batchbook.streaming.backfill import backfill
@@ -23,7 +24,7 @@ def follow_order_cells(cells: DataFrame, folder: str, batches: DataFrame) -> Dat
     """Keep, per order, the size of the version that was submitted last.
 
     Spark's state holds the running size of each batch's version. A micro-batch passes on the
-    versions that grew, and only their orders are written again.
+    versions that grew, and only the partitions of their orders are written again.
     """
     sizes = [F.count("*").alias("n_items"), total("product_qty").alias("total_qty")]
     versions = (
@@ -38,7 +39,7 @@ def follow_order_cells(cells: DataFrame, folder: str, batches: DataFrame) -> Dat
             touched = candidates.select(*STORED_ORDER_KEY).distinct()
             current = run.read(CURRENT_ORDERS).join(touched, list(STORED_ORDER_KEY), "left_semi")
             candidates = candidates.unionByName(current)
-        run.upsert(CURRENT_ORDERS, _newest(candidates), STORED_ORDER_KEY)
+        upsert(run, CURRENT_ORDERS, _newest(candidates), STORED_ORDER_KEY)
 
     return publish_each(versions, folder, update_orders)
 

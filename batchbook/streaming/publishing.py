@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from batchbook.sources.books import Run, open_books
+from batchbook.sources.partitions import upsert
 
 
 def track_keys(stream: DataFrame, key: Sequence[str], *measures: Column) -> DataFrame:
@@ -51,5 +52,5 @@ def publish_each(
 def keep_table(
     changes: DataFrame, folder: str, table: str, key: Sequence[str]
 ) -> DataStreamWriter:
-    """Keep a published table equal to a streaming aggregate, writing only the rows that change."""
-    return publish_each(changes, folder, lambda run, piece: run.upsert(table, piece, key))
+    """Keep a published table equal to a streaming aggregate, rewriting partitions that change."""
+    return publish_each(changes, folder, lambda run, piece: upsert(run, table, piece, key))

@@ -1,6 +1,7 @@
 """Building small input folders, and comparing results with their SQL statements."""
 
 from collections import Counter
+from collections.abc import Iterator
 from decimal import Decimal
 from pathlib import Path
 
@@ -87,3 +88,32 @@ def assert_same_rows(actual: DataFrame, expected: list[dict]) -> None:
 def values(rows: DataFrame, *columns: str) -> list[tuple]:
     """The given columns, sorted by themselves."""
     return [tuple(row) for row in rows.select(*columns).orderBy(*columns).collect()]
+
+
+def plan_nodes(rows: DataFrame, name: str) -> list:
+    """Run the query, and return those steps of its final plan whose name begins like this."""
+
+    def descend(node) -> Iterator:
+        yield node
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from descend(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            yield from descend(node.plan())
+        for index in range(node.children().size()):
+            yield from descend(node.children().apply(index))
+
+    rows.collect()
+    steps = descend(rows._jdf.queryExecution().executedPlan())
+    return [step for step in steps if step.nodeName().startswith(name)]
+
+
+def scan_metric(rows: DataFrame, column: str, metric: str) -> int:
+    """Run the query, and add up a metric of the scans that read the column."""
+    scans = plan_nodes(rows.select("*"), "Scan parquet")
+    chosen = [scan for scan in scans if column in list(scan.schema().names())]
+    return sum(scan.metrics().apply(metric).value() for scan in chosen)
+
+
+def files_in(folder: Path) -> dict[Path, int]:
+    """Every file below a folder, and when it was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

@@ -1,5 +1,6 @@
 """Publishing, staging and scratch storage."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,8 +8,8 @@ import pytest
 
 from batchbook.plans.ledger.migrations import ledger_fiscal_year_restatement
 from batchbook.plans.orders.hazards import reference_backfill
-from batchbook.sources import books as books_module
 from batchbook.sources.books import open_books
+from batchbook.sources.partitions import upsert
 from batchbook.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
 from batchbook.sources.staging import read_batches, stage
 from batchbook.sources.tables import Tables
@@ -40,12 +41,11 @@ def test_of_two_runs_from_one_state_only_the_first_publishes(spark, tmp_path, pa
     assert values(open_books(spark, str(tmp_path)).read("table"), "value") == [(1,)]
 
 
-def test_upserts_survive_compaction_and_remove_no_file(spark, tmp_path, pairs, monkeypatch):
-    monkeypatch.setattr(books_module, "MAX_CHANGES", 2)
+def test_upserts_leave_earlier_versions_readable_and_remove_no_file(spark, tmp_path, pairs):
     expected, versions, seen = {}, [], set()
     for number, keys in enumerate([("a", None), ("a", "b"), (None,), ("b",)]):
         run = open_books(spark, str(tmp_path)).begin()
-        run.upsert("table", pairs(*[(key, number) for key in keys]), ["key"])
+        upsert(run, "table", pairs(*[(key, number) for key in keys]), ["key"])
         expected |= dict.fromkeys(keys, number)
         versions.append((run.publish(), sorted(expected.items(), key=lambda row: row[0] or "")))
         assert seen <= (seen := set(tmp_path.rglob("*")))
@@ -53,17 +53,17 @@ def test_upserts_survive_compaction_and_remove_no_file(spark, tmp_path, pairs, m
         assert values(books.read("table"), "key", "value") == rows
 
 
-def test_layers_of_a_growing_table_stay_few(spark, tmp_path, pairs, monkeypatch):
-    monkeypatch.setattr(books_module, "LAYERS_PER_MERGE", 2)
-    for number in range(5):
-        run = open_books(spark, str(tmp_path)).begin()
-        run.append("log", pairs(("a", number)).coalesce(1), partition_by=["key"])
-        log = run.publish().read("log")
-    assert values(log, "key", "value") == [("a", number) for number in range(5)]
-    assert len({Path(file).parent for file in log.inputFiles()}) == 2
+def test_a_copied_folder_reads_its_own_files_with_all_columns(spark, tmp_path, pairs):
+    for rows in (pairs(("a", 1)).drop("value"), pairs(("b", 2))):
+        run = open_books(spark, str(tmp_path / "books")).begin()
+        run.append("log", rows)
+        run.publish()
+    log = open_books(spark, str(shutil.copytree(tmp_path / "books", tmp_path / "twin"))).read("log")
+    assert values(log, "key", "value") == [("a", None), ("b", 2)]
+    assert all("/twin/" in file for file in log.inputFiles())
 
 
-def test_reading_one_batch_opens_only_its_bucket(spark, sample_dir, tmp_path):
+def test_reading_one_batch_opens_only_its_partition(spark, sample_dir, tmp_path):
     cells = Tables(spark, sample_dir).order_cells
     run = open_books(spark, str(tmp_path)).begin()
     stage(run, "cells", cells)
@@ -71,8 +71,7 @@ def test_reading_one_batch_opens_only_its_bucket(spark, sample_dir, tmp_path):
     chosen = spark.createDataFrame([(batch_id,)], "batch_id long")
     rows = read_batches(run.publish(), "cells", chosen, "cell_id")
     assert values(rows, "cell_id") == values(cells.where(cells.batch_id == batch_id), "cell_id")
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(bucket" in plan
+    assert len({Path(file).parent for file in rows.inputFiles()}) == 1
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

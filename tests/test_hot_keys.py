@@ -13,6 +13,7 @@ from batchbook.operators.set_similarity import similar_sets
 from batchbook.plans.batches.repair import INPUTS, repair_batches
 from batchbook.plans.ledger.account_model import suggest_accounts
 from batchbook.sources.books import open_books
+from batchbook.sources.partitions import file_by_key, replace_keys
 from batchbook.sources.scratch import materialize
 from batchbook.sources.tables import Tables
 from tests.company import MASTERS, journal, journal_job, ledger, line
@@ -104,13 +105,14 @@ def test_one_journal_is_spread_when_it_is_repaired(spark, tmp_path, heaviest_key
     assert heaviest_key_share("row_id") < 0.1
 
 
-def test_one_batch_is_spread_when_deleted_rows_are_hidden(spark, as_if_large, lopsided, settings):
-    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.files.minPartitionNum": "32"})
+def test_one_batch_is_spread_when_others_are_cleared(spark, lopsided, heaviest_key_share, settings):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k"})
     run = open_books(spark).begin()
-    run.append("staged", lopsided.repartition(32))
-    run.delete("staged", spark.range(3, 4).toDF("key"))
-    assert run.read("staged").count() == 19_999
-    assert largest_task(run.read("staged")) < 9_000
+    file_by_key(run, "staged", lopsided, ["key"])
+    run = run.publish().begin()
+    replace_keys(run, "staged", spark.range(1, 100).toDF("key"))
+    assert run.read("staged").count() == 19_960
+    assert heaviest_key_share("id") < 0.4
 
 
 def test_adaptive_execution_can_split_a_lookup_of_own_totals(as_if_large, lopsided, settings):
