@@ -15,6 +15,7 @@ from batchbook.sources.attachments import find_attachments
 from batchbook.sources.books import open_books
 from batchbook.sources.tables import SCHEMAS, Tables
 from batchbook.streaming.imports import follow_jobs
+from batchbook.streaming.pairing import follow_jobs_and_files
 
 
 def _options(args: Namespace) -> ImportOptions:
@@ -31,9 +32,16 @@ def _import(args: Namespace) -> None:
 
 
 def _watch(args: Namespace) -> None:
-    jobs = build_session().readStream.schema(SCHEMAS["import_batches"]).parquet(args.inbox)
+    spark, target = build_session(), (args.output_dir, args.data_dir, _options(args))
+    jobs = spark.readStream.schema(SCHEMAS["import_batches"]).parquet(args.inbox)
+    if args.files_inbox and args.attachments:
+        raise SystemExit("attachments come either from --files-inbox or from --attachments")
+    if args.files_inbox:
+        files = spark.readStream.schema(SCHEMAS["import_files"]).parquet(args.files_inbox)
+        writer = follow_jobs_and_files(jobs, files, *target)
+    else:
+        writer = follow_jobs(jobs, *target, args.attachments)
     trigger = {"availableNow": True} if args.once else {"processingTime": args.every}
-    writer = follow_jobs(jobs, args.output_dir, args.data_dir, _options(args), args.attachments)
     writer.trigger(**trigger).start().awaitTermination()
 
 
@@ -88,6 +96,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("inbox", help="the folder in which Parquet files of jobs arrive")
     command.add_argument("data_dir")
     command.add_argument("output_dir")
+    command.add_argument("--files-inbox", help="wait for attachments to arrive in this folder")
     command.add_argument("--every", default="1 minute", help="how often to look for new jobs")
     command.add_argument("--once", action="store_true", help="stop when the inbox is worked off")
     command.set_defaults(handle=_watch)

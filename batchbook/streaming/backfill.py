@@ -1,6 +1,6 @@
-"""Feed a stored table through a stream, as a scheduler would that starts it now and then."""
+"""Feed stored tables through a stream, as a scheduler would that starts it now and then."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,25 +22,49 @@ def backfill(
     The stream stops after each piece, and resumes from its saved progress for the next one.
     The output folder must be new, or the stream would count the same rows again.
     """
-    spark = table.sparkSession
+    return backfill_together([table], follow, output_dir, n_pieces)
+
+
+def backfill_together(
+    tables: Sequence[DataFrame],
+    follow: Callable[..., DataStreamWriter],
+    output_dir: str | None = None,
+    n_pieces: int = 3,
+) -> Books:
+    """`backfill` with a stream for each table. Their pieces are cut independently."""
+    spark = tables[0].sparkSession
     books = open_books(spark, output_dir)
     if books.epoch >= 0:
         raise FileExistsError(f"a stream has already published to {books.folder}")
 
-    post = scratch_folder(spark, "pieces")
-    piece_no = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_pieces))
-    table.withColumn("piece", piece_no).write.partitionBy("piece").parquet(f"{post}/waiting")
-    folder = Folder(spark, post)
-    folder.make("arrived")
-
-    stream = spark.readStream.schema(table.schema).parquet(f"{post}/arrived/*")
-    writer = follow(stream, books.folder).trigger(availableNow=True)
-    waiting = Folder(spark, f"{post}/waiting").names()
-    pieces = [name for name in waiting if name.startswith("piece=")]
-    if not pieces:
-        # An empty table is delivered too, so that the stream publishes its empty result.
-        table.write.parquet(f"{post}/waiting/empty")
-    for number, piece in enumerate(sorted(pieces) or ["empty"]):
-        folder.rename(f"waiting/{piece}", f"arrived/{number}")
+    inboxes = [_Inbox(table, n_pieces, seed) for seed, table in enumerate(tables)]
+    writer = follow(*[inbox.stream for inbox in inboxes], books.folder).trigger(availableNow=True)
+    while any(inbox.waiting for inbox in inboxes):
+        for inbox in inboxes:
+            inbox.deliver()
         writer.start().awaitTermination()
     return open_books(spark, books.folder)
+
+
+class _Inbox:
+    """A table in pieces, and the stream on which they arrive one by one."""
+
+    def __init__(self, table: DataFrame, n_pieces: int, seed: int):
+        spark = table.sparkSession
+        post = scratch_folder(spark, "pieces")
+        piece_no = F.pmod(F.xxhash64(F.monotonically_increasing_id(), F.lit(seed)), F.lit(n_pieces))
+        table.withColumn("piece", piece_no).write.partitionBy("piece").parquet(f"{post}/waiting")
+        names = Folder(spark, f"{post}/waiting").names()
+        self.waiting = sorted(name for name in names if name.startswith("piece="))
+        if not self.waiting:
+            # An empty table is delivered too, so that the stream publishes its empty result.
+            table.write.parquet(f"{post}/waiting/empty")
+            self.waiting = ["empty"]
+        self._folder = Folder(spark, post)
+        self._folder.make("arrived")
+        self.stream = spark.readStream.schema(table.schema).parquet(f"{post}/arrived/*")
+
+    def deliver(self) -> None:
+        """Let the next piece arrive, if one is left."""
+        if self.waiting:
+            self._folder.rename(f"waiting/{self.waiting.pop(0)}", f"arrived/{len(self.waiting)}")
