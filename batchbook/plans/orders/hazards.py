@@ -16,7 +16,9 @@ from batchbook.operators.order_matching import (
     match_orders,
     with_customer,
 )
+from batchbook.operators.order_spelling import name_corrections, with_known_names
 from batchbook.sources.books import open_books
+from batchbook.sources.masters import Masters
 from batchbook.sources.tables import Tables
 
 BACKFILLED = ("reference_2", "reference_3")
@@ -50,6 +52,17 @@ def order_key_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select(*BATCH_ORDER_KEY, "order_name", "customer", "n_cells")
 
 
+def order_name_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unknown names in staged cells that a lenient import would recognize, and as what.
+
+    It shows what switching ``lenient_keys`` on would do, before any order is written.
+    """
+    tables = Tables(spark, data_dir)
+    masters, jobs = Masters(tables), tables.import_batches.select("batch_id", "company")
+    batches = with_known_names(jobs, name_corrections(jobs, jobs, masters, fold_key))
+    return name_corrections(tables.order_cells, batches, masters, fold_key)
+
+
 def duplicate_stored_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored orders that share an import key, and so block every later update.
 

@@ -133,14 +133,15 @@ def finish(run: Run, tables: Tables, outcomes: Sequence[Outcome]) -> None:
 
 def _save_jobs(run: Run, jobs: DataFrame, logged: DataFrame) -> None:
     attempt = F.struct("status", "start_date", "finish_date", "result_message").alias("attempt")
-    tried, earlier = jobs.join(logged.select("batch_id", attempt), "batch_id"), ["attempts"]
+    tried = jobs.join(logged.select("batch_id", attempt), "batch_id")
+    earlier = ["attempts"] if "attempts" in jobs.columns else []
     if IMPORTED_JOBS in run:
         saved = run.read(IMPORTED_JOBS).select("batch_id", F.col("attempts").alias("saved"))
         tried = tried.join(near_batches(saved, logged), "batch_id", "left")
         earlier.insert(0, "saved")
     attempts = F.concat(F.coalesce(*earlier, F.array()), F.array("attempt"))
     tried = tried.withColumns({"status": F.col("attempt.status"), "attempts": attempts})
-    upsert(run, IMPORTED_JOBS, tried.select(*jobs.columns), ["batch_id"])
+    upsert(run, IMPORTED_JOBS, tried.drop("attempt", "saved"), ["batch_id"])
 
 
 def _clock(moment: datetime) -> Column:
