@@ -1,11 +1,20 @@
 """The label model on simulated votes, and the classifier on labels that it has never seen."""
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from batchbook.llm.quality import classify_quality, drop_low_quality, fit_quality_model
-from batchbook.llm.weak_labels import maximise_likelihood, measure
+from batchbook.llm.quality import (
+    LABEL_DOUBT,
+    N_FEATURES,
+    classify_quality,
+    drop_low_quality,
+    fit_quality_model,
+    hashed_features,
+)
+from batchbook.llm.weak_labels import PRIOR_RIGHT, PRIOR_WRONG, maximise_likelihood, measure, votes
 from tests.llm.corpus import keeps_clashing_columns, prose, table, with_clashing_columns
 from tests.support import records, values
 
@@ -33,6 +42,46 @@ def test_expectation_maximisation_recovers_the_accuracies():
     assert fitted.accuracy_on_junk == pytest.approx(on_junk, abs=0.02)
 
 
+def test_the_whole_fit_agrees_with_a_plain_one_document_by_document(spark):
+    junk = ["BUY!! NOW!! ", "la la la ", "| 12 | 7 ", "{x} <y> "]
+    texts = [prose(no, 40 + no) + junk[no % 4] * (no % 3) * no for no in range(90)]
+    docs = table(spark, enumerate(texts))
+    model = fit_quality_model(docs)
+    cast = [one for _, one in values(docs.withColumn("votes", votes("text")), "doc_id", "votes")]
+
+    def accuracy(weights: list[float], truth: int, labeller: int) -> float:
+        right = sum(weight for weight, one in zip(weights, cast) if one[labeller] == truth)
+        wrong = sum(weight for weight, one in zip(weights, cast) if one[labeller] == -truth)
+        return (right + PRIOR_RIGHT) / (right + wrong + PRIOR_RIGHT + PRIOR_WRONG)
+
+    def likelihoods(weights: list[float], truth: int) -> list[float]:
+        accuracies = [accuracy(weights, truth, labeller) for labeller in range(len(cast[0]))]
+        chances = [{truth: right, 0: 1, -truth: 1 - right} for right in accuracies]
+        return [(sum(weights) + 1) * math.prod(map(dict.get, chances, one)) for one in cast]
+
+    labels = [0.5 ** one.count(-1) ** 2 for one in cast]
+    for _ in range(200):
+        both = zip(likelihoods(labels, 1), likelihoods([1 - label for label in labels], -1))
+        labels = [good / (good + bad) for good, bad in both]
+    assert model.label_model.good_share == pytest.approx((sum(labels) + 1) / 92)
+
+    # Newton's method on the same loss, in the span of the documents' features.
+    features = np.array([np.bincount(*hashed_features(one.encode()), N_FEATURES) for one in texts])
+    left, singular, _ = np.linalg.svd(features, full_matrices=False)
+    design, weights = np.column_stack([left * singular, np.ones(90)]), np.zeros(91)
+    penalty = np.diag([1e-4] * 90 + [0])
+    targets = LABEL_DOUBT + (1 - 2 * LABEL_DOUBT) * np.array(labels)
+    for _ in range(30):
+        scores = 1 / (1 + np.exp(-design @ weights))
+        curvature = design.T * scores * (1 - scores) @ design / 90 + penalty
+        slope = design.T @ (scores - targets) / 90 + penalty @ weights
+        weights -= np.linalg.solve(curvature, slope)
+    found = values(classify_quality(docs, model), "doc_id", "quality_score")
+    # The library stops its optimizer after 40 steps, a little short of the exact optimum.
+    assert np.abs(np.array(found)[:, 1] - scores).max() < 0.05
+    assert min(scores) < 0.3 and max(scores) > 0.7
+
+
 def test_signals():
     signals = measure(b"BUY!! " * 20)
     assert (signals.capital_share, signals.doubled_marks_per_word) == (1, 1)
