@@ -135,6 +135,22 @@ def signed_windows(texts: list[bytes], rules: PassageRules) -> Iterator[tuple[np
         yield hashes[pivot], text_no, *(place - offsets[text_no] for place in (pivot, first, last))
 
 
+def covered(
+    keys: list[np.ndarray], first: np.ndarray, last: np.ndarray, depth: int
+) -> list[np.ndarray]:
+    """Keys, first and last place of the stretches that ``depth`` intervals with equal keys cover."""
+    order = np.lexsort(keys)
+    table = np.array(keys)[:, order]
+    is_head = np.append(True, (table[:, 1:] != table[:, :-1]).any(axis=0))[: len(order)]
+    groups = np.cumsum(is_head) - 1 << 32
+    # Intervals open before others close at the same place, so that touching stretches are one.
+    events = np.sort(np.append((groups | first[order]) * 2, (groups | last[order] + 1) * 2 + 1))
+    closes = events & 1
+    opening, closing = (events[np.cumsum(1 - 2 * closes) == depth - closes] >> 1).reshape(-1, 2).T
+    opening, closing = opening[opening < closing], closing[opening < closing]
+    return [*table[:, is_head][:, opening >> 32], opening % 2**32, closing % 2**32 - 1]
+
+
 def sliding_jaccard(ours: np.ndarray, theirs: np.ndarray, width: int) -> np.ndarray:
     """The Jaccard similarity of the token sets of each two passages with the same start."""
     n_passages = len(ours) - width + 1
@@ -189,10 +205,10 @@ def verify(text: bytes, leads: list[dict], rules: PassageRules) -> tuple:
     for start, stop in true_runs(is_suspect & ~is_copy & ~is_echo).tolist():
         for first in range(start, stop, PASSAGES_PER_STRETCH):
             end = min(first + PASSAGES_PER_STRETCH, stop)
-            held = tokens[first : end + width - 1].view(np.int64)
+            held = tokens[first : end + width - 1].tobytes()
             is_open = ~is_explained[first:end]
             stretches.append((first, held, reach[first:end].tobytes(), is_open.tobytes()))
-    return merged_by_source(found), stretches
+    return _merged_by_source(found), stretches
 
 
 def _similar_stretches(
@@ -213,17 +229,17 @@ def _similar_stretches(
     for start, stop in batched(edges, 2):
         stretch = slice(start, stop + rules.width - 1)
         shared = set(mine[stretch]).intersection(other[stretch])
-        here, there = (trimmed(tokens, stretch, shared) for tokens in (mine, other))
+        here, there = (_trimmed(tokens, stretch, shared) for tokens in (mine, other))
         yield slice(start, stop), here, len(shared) / len({*mine[here], *other[there]})
 
 
-def trimmed(tokens: list[int], stretch: slice, wanted: set[int]) -> slice:
+def _trimmed(tokens: list[int], stretch: slice, wanted: set[int]) -> slice:
     places = range(stretch.start, stretch.stop)
     first, last = (next(at for at in way if tokens[at] in wanted) for way in (places, places[::-1]))
     return slice(first, last + 1)
 
 
-def merged_by_source(found: list[tuple]) -> list[tuple]:
+def _merged_by_source(found: list[tuple]) -> list[tuple]:
     matches = []
     for source_id, first, end, similarity in sorted(found):
         if matches and matches[-1][2] == source_id and first <= matches[-1][1]:
@@ -252,7 +268,7 @@ def cut_out(text: bytes, matches: list[dict] | None) -> tuple | None:
         kept.append(text[resume:begin].decode(errors="replace"))
         start = n_characters + len(kept[-1])
         after = start + len(text[begin:stop].decode(errors="replace"))
-        sources = sorted({member["source_id"] for member in members})
+        sources = sorted({member["source_id"] for member in members} - {None})
         passages.append((start, after, sources, min(member["similarity"] for member in members)))
         resume, n_characters = next_word, after + next_word - stop
     kept.append(text[resume:].decode(errors="replace"))

@@ -6,125 +6,313 @@ together next to none. See Xiao, Wang, Lin and Yu, "Efficient similarity joins f
 detection" (WWW 2008).
 
 A stretch holds passages in a row, from its ``first`` on: their ``tokens``, and for each passage the
-``reach`` of its echoes and whether it ``is_open``, that is, still without a match.
+``reach`` of its echoes and whether it ``is_open``, that is, still without a match. Every step takes
+many stretches at once, as one array of tokens.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from batchbook.llm.compact_windows import PassageRules, merged_by_source, trimmed
-from batchbook.llm.words import rolled, scramble
+from batchbook.llm.compact_windows import PassageRules
+from batchbook.llm.words import ranges, rolled, scramble, slices_weighing
 
-PASSAGES_PER_ENTRY = 64
+# The passages of an entry are the bits of one long.
+PASSAGES_PER_ENTRY = 60
+TOKENS_PER_STEP = 2**19
 
+# How often a token occurs, in which documents first and last, a lower bound on the distinct tokens
+# of the passages that hold it, and the part of the stretches that wants to know.
+TALLY = np.dtype(
+    [("token", "i8"), ("n", "i8"), ("low", "i8"), ("high", "i8"), ("fewest", "u2"), ("part", "i4")]
+)
+TALLY_MERGES = {"n": np.add, "low": np.minimum, "high": np.maximum, "fewest": np.minimum}
 
-def screen(stretch: dict, rules: PassageRules) -> dict:
-    """The keys under which the passages of a stretch can meet those of other documents.
 
-    ``shared`` lists the tokens that other documents hold too. Passages made of these alone come
-    back as ``wholes``: first word, end word and a hash. Each of the ``entries`` is a prefix token,
-    a size, whether it offers a source or asks for one, and an offset and count of passages. The
-    size is a source's number of distinct tokens, or the most that a source asked for can have.
+def flattened(column: pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The values of a binary column as one array, and how many each row has."""
+    lengths = pc.binary_length(column).to_numpy().astype(np.int64) // np.dtype(dtype).itemsize
+    return np.frombuffer(b"".join(column.to_pylist()), dtype), lengths
+
+
+def _starts(lengths: np.ndarray) -> np.ndarray:
+    return np.cumsum(lengths) - lengths
+
+
+def _heads(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
+
+
+def _sliding_counts(entering: np.ndarray, leaving: np.ndarray, width: int) -> np.ndarray:
+    entered, left = (np.cumulative_sum(one, include_initial=True) for one in (entering, leaving))
+    return entered[width:] - left[:-width]
+
+
+class _Passages:
+    """Rows of 32-bit tokens laid end to end. A passage is named by the place of its first token."""
+
+    def __init__(self, tokens: np.ndarray, lengths: np.ndarray, width: int):
+        self.tokens, self.lengths, self.width = tokens, lengths, width
+        self.starts, self.counts = _starts(lengths), lengths - width + 1
+        self.row_of = np.repeat(np.arange(len(lengths)), lengths)
+        codes = self.row_of << 32 | tokens
+        self.order = np.argsort(codes, kind="stable")
+        self.sorted_codes = codes[self.order]
+        # A token that recurs within a passage enters the sliding set once, and leaves it once.
+        recurs = (np.diff(self.sorted_codes) == 0) & (np.diff(self.order) < width)
+        self.enters, self.leaves = np.ones((2, len(tokens)), bool)
+        self.enters[self.order[1:][recurs]] = self.leaves[self.order[:-1][recurs]] = False
+        self.sizes = self.n_distinct(True)
+
+    def n_distinct(self, counted: np.ndarray | bool) -> np.ndarray:
+        """For each passage, its distinct tokens among those that are ``counted``."""
+        return _sliding_counts(self.enters & counted, self.leaves & counted, self.width)
+
+
+class _Stretches(_Passages):
+    """Stretches whose tokens are numbered by their place in the ``vocabulary``."""
+
+    def __init__(self, rows: pa.Table, width: int):
+        hashes, lengths = flattened(rows["tokens"], np.int64)
+        self.vocabulary, numbers = np.unique(hashes, return_inverse=True)
+        super().__init__(numbers, lengths, width)
+        self.doc_of = rows["doc_id"].to_numpy()[self.row_of]
+        self.passages = ranges(self.starts, self.counts)
+
+
+def tally(rows: pa.Table, rules: PassageRules) -> np.ndarray:
+    """The `TALLY` of each distinct token in the stretches of one ``part``."""
+    stretches = _Stretches(rows, rules.width)
+    fewest = np.minimum.reduceat(stretches.sizes[stretches.passages], _starts(stretches.counts))
+    order = np.argsort(stretches.tokens)
+    docs, heads = stretches.doc_of[order], _heads(stretches.tokens[order])
+    figures = (np.ones_like(docs), docs, docs, fewest[stretches.row_of[order]])
+    tallies = np.empty(len(heads), TALLY)
+    tallies["token"], tallies["part"] = stretches.vocabulary, rows["part"][0].as_py()
+    for (name, merge), values in zip(TALLY_MERGES.items(), figures):
+        tallies[name] = merge.reduceat(values, heads)
+    return tallies
+
+
+def totalled(tallies: np.ndarray) -> np.ndarray:
+    """Each part's tallies with the totals of all parts, for tokens that several documents hold."""
+    tallies = tallies.take(np.argsort(tallies["token"]))
+    heads = _heads(tallies["token"])
+    n_parts = np.diff(heads, append=len(tallies))
+    for name, merge in TALLY_MERGES.items():
+        tallies[name] = np.repeat(merge.reduceat(tallies[name], heads), n_parts)
+    return tallies.compress(tallies["low"] < tallies["high"])
+
+
+def screen(rows: pa.Table, totals: np.ndarray, rules: PassageRules) -> pa.Table:
+    """The keys under which the passages of each stretch can meet those of other documents.
+
+    Passages whose tokens all have ``totals`` come back as ``wholes``: first word, end word and a
+    hash. Each of the ``entries`` is a prefix token, a size, whether it offers a source or asks for
+    one, and an offset, count and hash of passages. The size is a source's number of distinct
+    tokens, or the most that a source asked for can have. The ``tokens`` are cut to 32 bits.
     """
-    tokens, width = np.array(stretch["tokens"], np.int64), rules.width
-    n_holders, in_earlier, in_later = np.zeros((3, len(tokens)), np.int64)
-    places, *figures = np.array(stretch["shared"], np.int64).T
-    n_holders[places], in_earlier[places], in_later[places] = figures
-
-    starts = np.flatnonzero(sliding_window_view(n_holders, width).all(axis=1))
-    first_words, reach = stretch["first"] + starts, np.frombuffer(stretch["reach"], np.int32)
-    end_words = first_words + reach[starts] + rules.passage_words
-    hashes = rolled(scramble(tokens.view(np.uint64)), width)[starts].view(np.int64)
-    wholes = list(zip(first_words.tolist(), end_words.tolist(), hashes.tolist()))
-
-    _, places, numbers = np.unique(tokens, return_index=True, return_inverse=True)
-    order = np.argsort(n_holders[places], kind="stable")
-    places = places[order]
-    ranks = np.sort(sliding_window_view(np.argsort(order)[numbers], width))
-    is_distinct = np.diff(ranks, prepend=-1) > 0
-    sizes = is_distinct.sum(axis=1, keepdims=True)
-    # If a token is the rarest that two passages share, they share at most those from it on.
-    overlap = sizes + 1 - is_distinct.cumsum(axis=1)
-    passage, column = np.nonzero(is_distinct & (overlap / sizes >= rules.similarity))
-    place, size = places[ranks[passage, column]], sizes[passage, 0]
-    overlap = overlap[passage, column]
-    widest_union = (overlap / max(rules.similarity, 0.5 / width) + 1e-9).astype(np.int64)
-    largest = np.minimum(widest_union + overlap - size, width)
-
-    offers = in_later[place] > 0
-    asks = (in_earlier[place] > 0) & np.frombuffer(stretch["is_open"], bool)[passage]
-    entries = [
-        *_entries(tokens[place[offers]], size[offers], passage[offers], is_source=True),
-        *_entries(tokens[place[asks]], largest[asks], passage[asks], is_source=False),
-    ]
-    return stretch | {"wholes": wholes, "entries": entries}
+    stretches = _Stretches(rows, rules.width)
+    passages, tokens = stretches.passages, stretches.vocabulary[stretches.tokens]
+    known = np.zeros(len(stretches.vocabulary), TALLY)
+    known[np.searchsorted(stretches.vocabulary, totals["token"])] = totals
+    hashes = scramble(rolled(scramble(tokens.view(np.uint64)), rules.width)).view(np.int64)
+    offsets = np.arange(len(tokens)) - stretches.starts[stretches.row_of]
+    bounds = np.append(stretches.starts, len(tokens))
+
+    def by_stretch(places: np.ndarray, **fields: np.ndarray) -> pa.ListArray:
+        order = np.argsort(places)
+        values = pa.StructArray.from_arrays([one[order] for one in fields.values()], list(fields))
+        return pa.ListArray.from_arrays(np.searchsorted(places[order], bounds), values)
+
+    is_whole = stretches.n_distinct(known["n"][stretches.tokens] == 0)[passages] == 0
+    at, reach = passages[is_whole], flattened(rows["reach"], np.int32)[0][is_whole]
+    first_words = rows["first"].to_numpy()[stretches.row_of[at]] + offsets[at]
+    end_words = first_words + reach + rules.passage_words
+    wholes = by_stretch(at, first_word=first_words, end_word=end_words, hash=hashes[at])
+
+    asking = passages[flattened(rows["is_open"], bool)[0]]
+    offers = _entries(stretches, known, passages, True, rules)
+    asks = _entries(stretches, known, asking, False, rules)
+    token, size, at, count = np.hstack([offers, asks])
+    summed = np.cumulative_sum(hashes, include_initial=True)
+    entries = by_stretch(
+        at,
+        token=token,
+        size=size,
+        is_source=np.arange(len(at)) < offers.shape[1],
+        offset=offsets[at],
+        count=count,
+        hash=summed[at + count] - summed[at],
+    )
+    short = [one.tobytes() for one in np.split(tokens.astype(np.uint32), bounds[1:-1])]
+    kept = {name: rows[name] for name in ("doc_id", "first", "reach")}
+    return pa.table(kept | {"tokens": short, "wholes": wholes, "entries": entries})
 
 
 def _entries(
-    tokens: np.ndarray, sizes: np.ndarray, passages: np.ndarray, is_source: bool
-) -> Iterable[tuple]:
-    """One entry for passages in a row that have the same token and size."""
-    if not len(tokens):
-        return ()
-    order = np.lexsort((passages, sizes, tokens))
-    tokens, sizes, passages = tokens[order], sizes[order], passages[order]
-    begins = passages % PASSAGES_PER_ENTRY == 0
-    begins[0] = True
-    begins[1:] |= (tokens[1:] != tokens[:-1]) | (np.diff(sizes) != 0) | (np.diff(passages) != 1)
-    at = np.flatnonzero(begins)
-    rows = np.column_stack([tokens[at], sizes[at], passages[at], np.diff(at, append=len(tokens))])
-    return ((token, size, is_source, offset, count) for token, size, offset, count in rows.tolist())
-
-
-def match_entries(entries: Iterable[dict], rules: PassageRules) -> Iterator[tuple]:
-    """Document, first word, end word, source and similarity of the matches under one key.
-
-    The entries come by document, its sources last. A passage is compared with all sources before
-    it, until one matches.
+    stretches: _Stretches,
+    known: np.ndarray,
+    passages: np.ndarray,
+    is_source: bool,
+    rules: PassageRules,
+) -> np.ndarray:
+    """Token, size, first passage and count, for passages in a row that agree in the first two."""
+
+    def has_partner(tokens: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        is_beyond = known["high"][tokens] > docs if is_source else known["low"][tokens] < docs
+        return is_beyond & (known["n"][tokens] > 0)
+
+    width, by_rarity = rules.width, np.argsort(known["n"], kind="stable")
+    ranks = sliding_window_view(np.argsort(by_rarity).astype(np.int32)[stretches.tokens], width)
+    needed = np.ceil(rules.similarity * stretches.sizes - 1e-9).astype(np.int64)
+    with_partner = stretches.n_distinct(has_partner(stretches.tokens, stretches.doc_of))
+    passages = passages[with_partner[passages] >= needed[passages]]
+
+    shape = (len(known), width + 1, len(stretches.tokens))
+    keys = [np.empty(0, np.int64)]
+    for some in slices_weighing(np.full(len(passages), width), TOKENS_PER_STEP):
+        at = passages[some]
+        in_order, spare = np.sort(ranks[at]), stretches.sizes[at] - needed[at]
+        is_distinct = np.diff(in_order, prepend=np.int32(-1)) > 0
+        n_rarer = is_distinct.cumsum(axis=1, dtype=np.int32) - 1
+        row, column = np.nonzero(is_distinct & (n_rarer <= spare[:, None]))
+        at, rank = at[row], in_order[row, column]
+        # If a token is the rarest that two passages share, they share at most those from it on.
+        size = stretches.sizes[at]
+        overlap = size - n_rarer[row, column]
+        widest_union = (overlap / max(rules.similarity, 0.5 / width) + 1e-9).astype(np.int64)
+        largest = np.minimum(widest_union + overlap - size, width)
+        can_meet = has_partner(by_rarity[rank], stretches.doc_of[at])
+        can_meet &= known["fewest"][by_rarity[rank]] <= largest
+        fields = (rank, size if is_source else largest, at)
+        keys.append(np.ravel_multi_index([one[can_meet] for one in fields], shape))
+
+    keys = np.sort(np.concatenate(keys))
+    rank, size, at = np.unravel_index(keys, shape)
+    runs = _heads(keys + stretches.row_of[at] - np.arange(len(keys)))
+    in_run = ranges(np.zeros_like(runs), np.diff(runs, append=len(keys)))
+    begins = in_run % PASSAGES_PER_ENTRY == 0
+    begins[1:] |= np.diff(keys) != 1
+    heads = np.flatnonzero(begins)
+    token = stretches.vocabulary[by_rarity[rank[heads]]]
+    return np.array([token, size[heads], at[heads], np.diff(heads, append=len(keys))])
+
+
+def match_entries(rows: pa.Table, rules: PassageRules) -> Iterator[list[np.ndarray]]:
+    """Document, first word, end word, source and similarity of the matches in whole tiles.
+
+    The entries come by ``tile`` and document, its sources last. A passage is compared with the
+    sources before it until one matches: with one, then with two more, with four, and so on.
     """
-    sources = {}
-    for entry in entries:
-        tokens, size = entry["tokens"], entry["size"]
-        if entry["is_source"]:
-            sources.setdefault(tuple(tokens), entry["doc_id"])
-            continue
-        if not sources:
-            continue
-        distinct, vocabulary = set(tokens), np.unique(tokens)
-        ours = _holdings(tokens, vocabulary, rules.width)
-        sizes, waiting, found = ours.sum(axis=1, dtype=np.int64), np.arange(len(ours)), []
-        fewest = int(sizes.min())
-        for source, source_id in sources.items():
-            at_most = min(len(distinct.intersection(source)), size)
-            if at_most / (fewest + size - at_most) < rules.similarity:
+    entries = _Entries(rows, rules)
+    tiles, docs, firsts, is_source = (
+        rows[name].to_numpy() for name in ("tile", "doc_id", "first", "is_source")
+    )
+    reach = np.zeros(len(entries.tokens), np.int64)
+    reach[ranges(entries.starts, entries.counts)] = flattened(rows["reach"], np.int32)[0]
+    sources, stops = np.flatnonzero(is_source), np.cumsum(is_source) - is_source
+    cursors, stride = stops[np.searchsorted(tiles, tiles)], 1
+    is_waiting = np.zeros(len(entries.tokens), bool)
+    is_waiting[ranges(entries.starts[~is_source], entries.counts[~is_source])] = True
+
+    while True:
+        n_waiting = np.add.reduceat(is_waiting, entries.starts)
+        live = np.flatnonzero((n_waiting > 0) & (cursors < stops))
+        if not len(live):
+            return
+        n_tried = np.minimum(stops[live] - cursors[live], stride)
+        for some in slices_weighing(n_tried * n_waiting[live] * rules.width, TOKENS_PER_STEP):
+            asks = np.repeat(live[some], n_tried[some])
+            tried = sources[ranges(cursors[live[some]], n_tried[some])]
+            ours, theirs = entries.first_similar(asks, tried, is_waiting)
+            if not len(ours):
                 continue
-            theirs = _holdings(source, vocabulary, rules.width)
-            shared = (ours[waiting] @ theirs.T).astype(np.int64)
-            most = shared.max(axis=1)
-            is_similar = most / (sizes[waiting] + size - most) >= rules.similarity
-            pairs = np.column_stack([waiting, shared.argmax(axis=1)])[is_similar]
-            found += [(source_id, *_match(entry, source, *pair, rules)) for pair in pairs.tolist()]
-            waiting = waiting[~is_similar]
-            if not len(waiting):
-                break
-        yield from ((entry["doc_id"], *match) for match in merged_by_source(found))
-
-
-def _holdings(tokens: list[int], vocabulary: np.ndarray, width: int) -> np.ndarray:
-    """For each passage and each token of the vocabulary, 1 if the passage holds it."""
-    is_token = np.array(tokens)[:, None] == vocabulary
-    counts = np.cumulative_sum(is_token, axis=0, dtype=np.int32, include_initial=True)
-    return (counts[width:] > counts[:-width]).astype(np.float32)
-
-
-def _match(entry: dict, source: tuple, start: int, source_start: int, rules: PassageRules) -> tuple:
-    """First word, end word and similarity of a passage, up to its outermost shared tokens."""
-    tokens = entry["tokens"]
-    here, there = (slice(at, at + rules.width) for at in (start, source_start))
-    shared = set(tokens[here]).intersection(source[there])
-    here, there = trimmed(tokens, here, shared), trimmed(source, there, shared)
-    reach = int(np.frombuffer(entry["reach"], np.int32)[start])
-    end_word = entry["first"] + here.stop + reach + rules.shingle_words - 1
-    return entry["first"] + here.start, end_word, len(shared) / len({*tokens[here], *source[there]})
+            is_waiting[ours] = False
+            ask, source = entries.row_of[ours], entries.row_of[theirs]
+            start, stop, similarity = entries.trimmed(ours, theirs)
+            word = firsts[ask] + ours - entries.starts[ask]
+            first_words = word + start
+            end_words = word + stop + reach[ours] + rules.shingle_words - 1
+            is_apart = (np.diff(ask) != 0) | (np.diff(source) != 0)
+            heads = np.flatnonzero(np.append(True, is_apart | (first_words[1:] > end_words[:-1])))
+            yield [
+                docs[ask[heads]],
+                np.minimum.reduceat(first_words, heads),
+                np.maximum.reduceat(end_words, heads),
+                docs[source[heads]],
+                np.minimum.reduceat(similarity, heads),
+            ]
+        cursors[live] += n_tried
+        stride *= 2
+
+
+class _Entries(_Passages):
+    """Entries that can tell, as the bits of a long, which of their passages hold a token."""
+
+    def __init__(self, rows: pa.Table, rules: PassageRules):
+        super().__init__(*flattened(rows["tokens"], np.uint32), rules.width)
+        self._similarity = rules.similarity
+        offsets = np.arange(len(self.tokens)) - self.starts[self.row_of]
+        last = np.minimum(offsets, self.counts[self.row_of] - 1)
+        bits = (2 << last) - (1 << np.maximum(offsets - self.width + 1, 0))
+        heads = _heads(self.sorted_codes)
+        self._codes = self.sorted_codes[heads]
+        self._bits = np.bitwise_or.reduceat(bits[self.order], heads)
+
+    def _holders(self, entries: np.ndarray, places: np.ndarray) -> np.ndarray:
+        codes = entries << 32 | self.tokens[places]
+        found = np.searchsorted(self._codes[:-1], codes)
+        return np.where(self._codes[found] == codes, self._bits[found], 0)
+
+    def _is_enough(self, shared: np.ndarray, ours: np.ndarray, sources: np.ndarray) -> np.ndarray:
+        own, other = self.sizes[ours], self.sizes[self.starts[sources]]
+        shared = np.minimum(shared, np.minimum(own, other))
+        return shared / (own + other - shared) >= self._similarity
+
+    def first_similar(
+        self, asks: np.ndarray, sources: np.ndarray, is_waiting: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The waiting passages that match in these pairs, and the best of their first source."""
+        lengths = self.lengths[sources]
+        places, pair_starts = ranges(self.starts[sources], lengths), _starts(lengths)
+        holders = self._holders(np.repeat(asks, lengths), places)
+        at_most = np.add.reduceat(holders != 0, pair_starts)
+
+        pair = np.repeat(np.arange(len(asks)), self.counts[asks])
+        ours = ranges(self.starts[asks], self.counts[asks])
+        is_hopeful = is_waiting[ours] & self._is_enough(at_most[pair], ours, sources[pair])
+        pair, ours = pair[is_hopeful], ours[is_hopeful]
+        if not len(ours):
+            return ours, ours
+
+        sources, lengths = sources[pair], lengths[pair]
+        flat, counts = ranges(pair_starts[pair], lengths), self.counts[sources]
+        is_held = holders[flat] & np.repeat(1 << ours - self.starts[asks[pair]], lengths) != 0
+        entering, leaving = (is_held & one[places][flat] for one in (self.enters, self.leaves))
+        shared = _sliding_counts(entering, leaving, self.width)[ranges(_starts(lengths), counts)]
+        ranked = ranges(np.zeros_like(counts), counts) - shared * PASSAGES_PER_ENTRY
+        negated_most, best = np.divmod(
+            np.minimum.reduceat(ranked, _starts(counts)), PASSAGES_PER_ENTRY
+        )
+        is_similar = self._is_enough(-negated_most, ours, sources)
+        ours, earliest = np.unique(ours[is_similar], return_index=True)
+        return ours, (self.starts[sources] + best)[is_similar][earliest]
+
+    def trimmed(self, ours: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Start and end of our passages up to the outermost shared tokens, and that similarity."""
+        steps, kept = np.arange(self.width), []
+        for own, other in ((theirs, ours), (ours, theirs)):
+            places, entry = own[:, None] + steps, self.row_of[other, None]
+            is_shared = self._holders(entry, places) >> other[:, None] - self.starts[entry] & 1
+            start, stop = is_shared.argmax(axis=1), self.width - is_shared[:, ::-1].argmax(axis=1)
+            kept.append(self.tokens[own[:, None] + steps.clip(start[:, None], stop[:, None] - 1)])
+        other, own, either = (
+            np.count_nonzero(np.diff(np.sort(tokens)), axis=1) + 1
+            for tokens in (*kept, np.hstack(kept))
+        )
+        return start, stop, (own + other - either) / either

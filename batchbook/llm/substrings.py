@@ -1,41 +1,40 @@
 """Remove the passages that an earlier document already holds, verbatim or nearly.
 
-1. Every compact window is linked to the corpus's earliest window with its signature. A passage
+1. Documents with equal texts collapse to the earliest. The others repeat it as a whole.
+2. Every compact window is linked to the corpus's earliest window with its signature. A passage
    that a million documents share costs a million links, not all their pairs.
-2. An interval join across the hash functions finds the passages whose links agree on one place
+3. An interval join across the hash functions finds the passages whose links agree on one place
    in one source often enough. These candidates are verified by their Jaccard similarity.
-3. Links can scatter, when parts of a passage are older than the whole. So every passage that
+4. Links can scatter, when parts of a passage are older than the whole. So every passage that
    collides often enough, with whichever documents, is a suspect. Suspects are joined exactly: by a
    hash of all their tokens for verbatim repeats, and by their rarest tokens for near repeats.
 
 No verbatim repeat is missed, nor a near repeat that collides with its source often enough.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import batched, groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-from batchbook.llm.compact_windows import PassageRules, cut_out, signed_windows, verify
+from batchbook.llm.compact_windows import PassageRules, covered, cut_out, signed_windows, verify
 from batchbook.llm.frames import pack, per_text, settle, unpack
-from batchbook.llm.prefix_filter import match_entries, screen
+from batchbook.llm.prefix_filter import TALLY, flattened, match_entries, screen, tally, totalled
 from batchbook.llm.words import slices_weighing
-from batchbook.operators.joins import PARTNERS_PER_TILE, not_null, salted_lookup
+from batchbook.operators.joins import PARTNERS_PER_TILE, lookup, not_null, salted_lookup, union_all
 from batchbook.sizing import shuffle_width
 
 # The trees of so much text are built together.
 BYTES_PER_STEP = 2**21
 
-# So many rows are held as Python values at a time.
-ROWS_PER_STEP = 256
+# The suspects are screened in parts of about so many tokens.
+TOKENS_PER_PART = 2**18
 
 # Signatures that recur in a sample of the documents are salted. No result depends on the sample.
 SAMPLED_SHARE, HOT_FROM, MOST_HOT_SIGNATURES = 1 / 50, 4, 100_000
@@ -43,34 +42,41 @@ SAMPLED_SHARE, HOT_FROM, MOST_HOT_SIGNATURES = 1 / 50, 4, 100_000
 # A window's pivot, and how far before it its first and last passage start, travel as one long.
 FIELD_BITS = 16
 
+WORD = r"[^\x20\x09-\x0D]+"
+
+LEADS = "doc_id long, source_id long, shift long, first long, last long"
 VERIFIED = """struct<
     matches array<struct<first_word long, end_word long, source_id long, similarity double>>,
-    stretches array<struct<first long, tokens array<long>, reach binary, is_open binary>>>"""
-SCREENED = """doc_id long, first long, tokens array<long>, reach binary,
+    stretches array<struct<first long, tokens binary, reach binary, is_open binary>>>"""
+BLOCKS = "part long, tallies binary"
+SCREENED = """doc_id long, first long, reach binary, tokens binary,
     wholes array<struct<first_word long, end_word long, hash long>>,
-    entries array<struct<token long, size int, is_source boolean, offset int, count int>>"""
+    entries array<struct<
+        token long, size long, is_source boolean, offset long, count long, hash long>>"""
 MATCHES = "doc_id long, first_word long, end_word long, source_id long, similarity double"
+MATCH_FIELDS = ("first_word", "end_word", "source_id", "similarity")
 PASSAGES = "array<struct<start long, end long, source_ids array<long>, similarity double>>"
 
 
 def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
-    """Cut from each ``text`` what a document with a smaller integer ``doc_id`` holds too.
+    """Cut from each ``text`` what an earlier document holds too.
 
     Adds or replaces ``n_removed_words`` and ``passages``: the start and end of each cut in code
     points of the original text, its ``source_ids`` and its least ``similarity``. Words compare as
     in `split_words`. Repeats inside one document stay.
 
-    Every row comes back, with its other columns. Repeated rows count as one document. Null and
-    short texts stay as they are, and so do rows whose id is null or holds different texts.
+    Documents are in the order of their integer ``doc_id``, nulls last; different texts under one
+    id are documents of their own, in the order of their hashes. Every row comes back, with its
+    other columns. Repeated rows count as one document. Null and short texts stay as they are, and
+    an empty table stays empty.
     """
-    matches = repeated_passages(docs, rules)
-    in_order = F.sort_array(F.collect_list(F.struct(*matches.drop("doc_id").columns)))
-    per_doc = matches.groupBy("doc_id").agg(in_order.alias("matches"))
+    in_order = F.sort_array(F.collect_list(F.struct(*MATCH_FIELDS)))
+    per_doc = _matches(docs, rules).groupBy("document").agg(in_order.alias("matches"))
 
     text = F.col("row")["text"]
-    keyed = pack(docs, doc_id=F.when(F.col("text").isNotNull(), F.col("doc_id").cast("long")))
+    keyed = pack(docs, document=_document(_digest()), serial=F.col("doc_id"))
     cut = per_text(cut_out, f"struct<text string, n_words long, passages {PASSAGES}>")
-    edited = salted_lookup(keyed, per_doc, ["doc_id"], "left", ["doc_id"]).withColumn(
+    edited = salted_lookup(keyed, per_doc, ["document"], "left", ["serial"]).withColumn(
         "cut", cut(F.when(F.col("matches").isNotNull(), text), "matches")
     )
     return unpack(
@@ -86,36 +92,93 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
 
     Words count from 0, the end is exclusive, and matches may overlap.
     """
+    return _matches(docs, rules).select("doc_id", *MATCH_FIELDS)
+
+
+def _digest() -> Column:
+    """The first 128 bits of the text's SHA-256."""
+    return F.unhex(F.left(F.sha2(F.col("text").cast("binary"), 256), F.lit(32))).alias("digest")
+
+
+def _document(digest: Column) -> Column:
+    return F.concat_ws(":", F.col("doc_id").cast("long"), F.base64(digest)).alias("document")
+
+
+def _matches(docs: DataFrame, rules: PassageRules) -> DataFrame:
+    """The matches of each ``document``. While they are sought, ids are the documents' ranks."""
     if not (0 < rules.width < 2**FIELD_BITS and 0 < rules.min_collisions <= rules.n_hashes):
         raise ValueError(f"no passages can be found under {rules}")
-    texts = _one_text_per_id(docs)
-    links = _links(texts, rules)
+    rows = not_null(docs, "text").select(F.col("doc_id").cast("long"), _digest(), "text")
+    documents = settle(
+        settle(rows.select("doc_id", "digest").distinct())
+        .orderBy(F.asc_nulls_last("doc_id"), "digest")
+        .withColumn("rank", F.monotonically_increasing_id())
+    )
+    holders = documents.groupBy("digest").agg(
+        F.min("rank").alias("doc_id"), (F.count("*") > 1).alias("has_copies")
+    )
+    texts = settle(rows.drop("doc_id").dropDuplicates(["digest"]).join(holders, "digest"))
+    found = _among_distinct_texts(texts.select("doc_id", "text"), rules)
+    found = settle(found.unionByName(_whole_copies(documents, texts, rules)))
 
-    candidates = _covered(_aligned(links), ["source_id", "shift"], rules.min_collisions)
-    suspects = _covered(_colliding(links), [], rules.min_collisions)
-    leads = settle(candidates.unionByName(suspects, allowMissingColumns=True))
+    ranked = found.withColumnsRenamed({"doc_id": "rank", "source_id": "source_rank"})
+    sources = documents.selectExpr("rank AS source_rank", "doc_id AS source_id")
+    owners = documents.select("rank", "doc_id", _document(F.col("digest")))
+    return salted_lookup(ranked, sources, ["source_rank"], "inner", ["rank"]).join(owners, "rank")
 
+
+def _whole_copies(documents: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
+    n_words = F.regexp_count("text", F.lit(WORD)).cast("long").alias("end_word")
+    originals = settle(
+        texts.where("has_copies").select("digest", F.col("doc_id").alias("source_id"), n_words)
+    ).where(F.col("end_word") >= rules.passage_words)
+    return (
+        salted_lookup(documents, originals, ["digest"], "inner", ["rank"])
+        .where(F.col("source_id") < F.col("rank"))
+        .withColumns({"doc_id": F.col("rank"), "first_word": F.lit(0), "similarity": F.lit(1.0)})
+        .select("doc_id", *MATCH_FIELDS)
+    )
+
+
+def _among_distinct_texts(texts: DataFrame, rules: PassageRules) -> DataFrame:
+    leads = settle(_map_groups(_links(texts, rules), "doc_id", partial(_leads, rules=rules), LEADS))
     verified = settle(_verified(leads, texts, rules))
-    near = verified.select("doc_id", F.inline("matches"))
     screened = settle(_screened(verified.select("doc_id", F.inline("stretches")), rules))
-    matches = near.unionByName(_verbatim_among_suspects(screened))
-    if rules.similarity >= 1:
-        # This asks for verbatim repeats. Equal token sets may also come from rotated phrases.
-        return matches
-    return matches.unionByName(_near_among_suspects(screened, rules))
-
-
-def _one_text_per_id(docs: DataFrame) -> DataFrame:
-    texts = not_null(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id")
-    repeated = settle(texts.groupBy("doc_id").count().where(F.col("count") > 1).drop("count"))
-    if not repeated.isEmpty():
-        agreed = (
-            salted_lookup(texts, repeated, ["doc_id"], "left_semi", ["text"])
-            .groupBy("doc_id")
-            .agg(F.when(F.min("text") == F.max("text"), F.min("text")).alias("text"))
-        )
-        texts = salted_lookup(texts, repeated, ["doc_id"], "left_anti", ["text"]).union(agreed)
-    return not_null(texts, "text")
+    matches = [verified.select("doc_id", F.inline("matches")), _verbatim_among_suspects(screened)]
+    # A similarity of 1 asks for verbatim repeats. Equal sets may also come from rotated phrases.
+    if rules.similarity < 1:
+        matches.append(_near_among_suspects(screened, rules))
+    return union_all(*matches)
+
+
+def _map_groups(
+    rows: DataFrame,
+    key: str,
+    function: Callable[[pa.Table], Iterable[list]],
+    schema: str,
+    order: Iterable[str] = (),
+) -> DataFrame:
+    """Apply a function to the small groups of a long key, a batch of whole groups at a time."""
+    arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
+
+    def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+        held, held_key = [], None
+        for batch in filter(len, batches):
+            keys = batch[key].to_numpy()
+            last_group = int(np.searchsorted(keys, keys[-1]))
+            if last_group or (held and held_key != keys[-1]):
+                yield [*held, batch.slice(0, last_group)]
+                held = []
+            held, held_key = [*held, batch.slice(last_group)], keys[-1]
+        if held:
+            yield held
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in whole_groups(batches):
+            for columns in function(pa.Table.from_batches(some)):
+                yield pa.record_batch(columns, schema=arrow_schema)
+
+    return rows.repartition(key).sortWithinPartitions(key, *order).mapInArrow(apply, schema)
 
 
 def _windows(texts: DataFrame, rules: PassageRules) -> DataFrame:
@@ -134,15 +197,8 @@ def _windows(texts: DataFrame, rules: PassageRules) -> DataFrame:
     return contents.mapInArrow(generate, "signature long, doc_id long, place long")
 
 
-def _unpacked(place: Column) -> tuple[Column, Column, Column]:
-    """A window's pivot, and its ``first`` and ``last`` passage."""
-    pivot = F.shiftright(place, 2 * FIELD_BITS)
-    first = pivot - F.shiftright(place, FIELD_BITS) % 2**FIELD_BITS
-    return pivot, first.alias("first"), (pivot - place % 2**FIELD_BITS).alias("last")
-
-
 def _links(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """Each window but the earliest of its signature, with that one as its ``source``."""
+    """Each window whose signature another document has too, with the earliest as its source."""
     sampled = _windows(texts.sample(SAMPLED_SHARE, seed=0), rules).groupBy("signature").count()
     frequent = sampled.where(F.col("count") >= HOT_FROM).orderBy(F.desc("count"))
     hottest = frequent.limit(MOST_HOT_SIGNATURES).coalesce(1)
@@ -153,61 +209,54 @@ def _links(texts: DataFrame, rules: PassageRules) -> DataFrame:
     salted = F.col("hot_no") * n_salts + F.pmod(F.hash(window), F.lit(n_salts))
     key = F.coalesce(salted, F.col("signature").bitwiseOR(-(2**63))).alias("key")
     hot_no = F.when(F.col("key") >= 0, F.floor(F.col("key") / n_salts)).alias("hot_no")
+    same_key = Window.partitionBy("key")
+    source, latest = F.min(window).over(same_key), F.max("doc_id").over(same_key)
     shared = settle(
         _windows(texts, rules)
         .join(F.broadcast(hot), "signature", "left")
         .select(key, "doc_id", "place")
-        .withColumn("source", F.min(window).over(Window.partitionBy("key")))
-        .where((F.col("key") >= 0) | (F.col("source") != window))
+        .withColumns({"source": source, "latest": latest})
+        .where((F.col("key") >= 0) | (F.col("source.doc_id") < F.col("latest")))
         .select("doc_id", "place", "source", hot_no)
     )
-    earliest = not_null(shared, "hot_no").groupBy("hot_no").agg(F.min("source").alias("earliest"))
+    earliest = (
+        not_null(shared, "hot_no")
+        .groupBy("hot_no")
+        .agg(F.min("source").alias("earliest"), F.max("doc_id").alias("latest"))
+        .where(F.col("earliest.doc_id") < F.col("latest"))
+    )
+    source = F.coalesce("earliest", "source")
     return (
         shared.join(F.broadcast(settle(earliest)), "hot_no", "left")
-        .select("doc_id", "place", F.coalesce("earliest", "source").alias("source"))
-        .where(F.col("source") != window)
+        .where(F.col("hot_no").isNull() | F.col("earliest").isNotNull())
+        .withColumns({"source_id": source["doc_id"], "source_place": source["place"]})
+        .select("doc_id", "place", "source_id", "source_place")
     )
 
 
-def _aligned(links: DataFrame) -> DataFrame:
-    """The passages of each link that collide with those ``shift`` tokens on in another document."""
-    pivot, first, last = _unpacked(F.col("place"))
-    source_pivot, source_first, source_last = _unpacked(F.col("source.place"))
+def _unpacked(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each window's pivot, and its first and last passage."""
+    pivot = place >> 2 * FIELD_BITS
+    return pivot, pivot - (place >> FIELD_BITS) % 2**FIELD_BITS, pivot - place % 2**FIELD_BITS
+
+
+def _leads(links: pa.Table, rules: PassageRules) -> Iterator[list]:
+    """Join the intervals of some documents' links: first the candidates, then the suspects.
+
+    A candidate's passages collide with those ``shift`` tokens on in its source.
+    """
+    doc_id, place, source_id, source_place = (column.to_numpy() for column in links.columns)
+    pivot, first, last = _unpacked(place)
+    source_pivot, source_first, source_last = _unpacked(source_place)
     shift = source_pivot - pivot
-    return links.select(
-        "doc_id",
-        F.col("source.doc_id").alias("source_id"),
-        shift.alias("shift"),
-        F.greatest(first, source_first - shift).alias("first"),
-        F.least(last, source_last - shift).alias("last"),
-    ).where((F.col("source_id") != F.col("doc_id")) & (F.col("first") <= F.col("last")))
-
-
-def _colliding(links: DataFrame) -> DataFrame:
-    """The passages of each window whose signature occurs in another document too."""
-    crosses = F.col("source.doc_id") != F.col("doc_id")
-    across = links.where(crosses)
-    earliest = settle(across.select("source").distinct())
-    within = salted_lookup(links.where(~crosses), earliest, ["source"], "left_semi", ["place"])
-    windows = across.union(within).select("doc_id", "place").union(earliest.select("source.*"))
-    return windows.select("doc_id", *_unpacked(F.col("place"))[1:])
-
-
-def _covered(intervals: DataFrame, keys: Sequence[str], depth: int) -> DataFrame:
-    """The stretches that ``depth`` or more intervals of one document and key cover, by a sweep."""
-    opening = F.struct(F.col("first").alias("at"), F.lit(1).alias("step"))
-    closing = F.struct((F.col("last") + 1).alias("at"), F.lit(-1).alias("step"))
-    sweep = Window.partitionBy("doc_id", *keys).orderBy("at", F.desc("step"))
-    level = F.sum("step").over(sweep.rowsBetween(Window.unboundedPreceding, 0))
-    return (
-        intervals.repartition("doc_id")
-        .select("doc_id", *keys, F.inline(F.array(opening, closing)))
-        .withColumn("level", level)
-        .where(F.col("level") == F.when(F.col("step") > 0, depth).otherwise(depth - 1))
-        .withColumn("last", F.lead("at").over(sweep) - 1)
-        .where((F.col("step") > 0) & (F.col("at") <= F.col("last")))
-        .select("doc_id", *keys, F.col("at").alias("first"), "last")
-    )
+    start, end = np.maximum(first, source_first - shift), np.minimum(last, source_last - shift)
+    collides = (source_id != doc_id) & (start <= end)
+    keys = [key[collides] for key in (doc_id, source_id, shift)]
+    yield covered(keys, start[collides], end[collides], rules.min_collisions)
+
+    suspects, first, last = covered([doc_id], first, last, rules.min_collisions)
+    no_source = pa.nulls(len(suspects), pa.int64())
+    yield [suspects, no_source, no_source, first, last]
 
 
 def _verified(leads: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
@@ -230,87 +279,92 @@ def _verified(leads: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFr
     return texts.join(per_doc, "doc_id").select("doc_id", outcome).select("doc_id", "outcome.*")
 
 
-def _map_rows(rows: DataFrame, function: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
-    """Stream each partition through a function of its rows, which arrive as dicts."""
-    row_type = to_arrow_type(DataType.fromDDL(schema))
+def _blocks(tallies: np.ndarray, parts: np.ndarray) -> pa.Table:
+    """One row for each part, with the tallies that go to it."""
+    order = np.argsort(parts, kind="stable")
+    numbers, starts = np.unique(parts[order], return_index=True)
+    blocks = [some.tobytes() for some in np.split(tallies.take(order), starts)[1:]]
+    return pa.table({"part": numbers.astype(np.int64), "tallies": pa.array(blocks, pa.binary())})
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        given = (
-            row
-            for batch in batches
-            for start in range(0, len(batch), ROWS_PER_STEP)
-            for row in batch.slice(start, ROWS_PER_STEP).to_pylist()
-        )
-        for some in batched(function(given), ROWS_PER_STEP):
-            yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
 
-    return rows.mapInArrow(apply, schema)
+def _screened(stretches: DataFrame, rules: PassageRules) -> DataFrame:
+    """Count the suspects' tokens, and `screen` the stretches by those counts.
 
+    Each part tallies its own tokens first, so a token costs one tally a part however hot it is.
+    """
+    n_tokens = stretches.agg(F.sum(F.length("is_open") + rules.width - 1)).first()[0] or 0
+    n_parts = n_tokens // TOKENS_PER_PART + 1
+    dealt = stretches.withColumn("part", F.pmod(F.xxhash64("doc_id", "first"), F.lit(n_parts)))
 
-def _screened(stretches: DataFrame, rules: PassageRules) -> DataFrame:
-    """Count the suspects' tokens, and `screen` the stretches that share enough of theirs."""
-    tokens = stretches.select("doc_id", "first", F.posexplode("tokens").alias("at", "token"))
-    holders = (
-        tokens.groupBy("token")
-        .agg(F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-        .where(F.col("low") < F.col("high"))
-    )
-    elsewhere = [(F.col(end) != F.col("doc_id")).cast("long") for end in ("low", "high")]
-    shared = (
-        salted_lookup(tokens, holders, ["token"], "inner", ["doc_id", "at"])
-        .groupBy("doc_id", "first")
-        .agg(F.collect_list(F.array("at", "n", *elsewhere)).alias("shared"))
-    )
-    fewest_per_passage = rules.width - F.size("tokens") + F.size(F.array_distinct("tokens"))
-    promising = stretches.join(shared, ["doc_id", "first"]).where(
-        F.size("shared") + 1 > rules.similarity * fewest_per_passage
+    def count(part: pa.Table) -> pa.Table:
+        tallies = tally(part, rules)
+        return _blocks(tallies, (tallies["token"] >> 16) % n_parts)
+
+    def add_up(blocks: pa.Table) -> pa.Table:
+        totals = totalled(flattened(blocks["tallies"], TALLY)[0])
+        return _blocks(totals, totals["part"])
+
+    def screen_part(rows: pa.Table) -> pa.Table:
+        totals = flattened(rows["tallies"].drop_null(), TALLY)[0]
+        return screen(rows.filter(rows["tallies"].is_null()), totals, rules)
+
+    tallies = dealt.groupBy("part").applyInArrow(count, BLOCKS)
+    totals = tallies.groupBy("part").applyInArrow(add_up, BLOCKS)
+    return (
+        dealt.unionByName(totals, allowMissingColumns=True)
+        .groupBy("part")
+        .applyInArrow(screen_part, SCREENED)
+        .where(F.size("wholes") + F.size("entries") > 0)
     )
-    screened = _map_rows(promising, partial(map, partial(screen, rules=rules)), SCREENED)
-    return screened.where(F.size("wholes") + F.size("entries") > 0)
 
 
 def _near_among_suspects(screened: DataFrame, rules: PassageRules) -> DataFrame:
     """Compare each open passage with the earlier suspects that share a token of its prefix.
 
-    The sources of a frequent token are dealt out over tiles, and those who ask visit each tile.
+    Of equal sources only the earliest takes part. Both the sources of a frequent token and those
+    who ask for it are dealt out over tiles, and each two tiles meet in a group of their own.
     """
-    key = ["token", "size"]
+    key, n_tiles = ["token", "size"], F.ceil(F.count("*") / PARTNERS_PER_TILE)
     entries = screened.select("doc_id", "first", F.inline("entries"))
-    offers, asks = entries.where("is_source"), entries.where(~F.col("is_source"))
-    n_tiles = F.ceil(F.count("*") / PARTNERS_PER_TILE).alias("n_tiles")
-    tiles = offers.groupBy(*key).agg(n_tiles, F.min("doc_id").alias("earliest_id"))
+    asks = entries.where(~F.col("is_source")).drop("hash").withColumnRenamed("size", "most")
+    asked = asks.select("token").distinct()
+    offers = settle(
+        salted_lookup(entries.where("is_source"), asked, ["token"], "left_semi", ["doc_id"])
+        .groupBy(*key, "is_source", "hash")
+        .agg(F.min(F.struct("doc_id", "first", "offset", "count")).alias("earliest"))
+        .select(*key, "is_source", "earliest.*")
+    )
+    on_offer = offers.groupBy(*key).agg(n_tiles.alias("n_down"), F.min("doc_id").alias("low"))
     asks = settle(
-        salted_lookup(asks.withColumnRenamed("size", "most"), tiles, ["token"], "inner", ["doc_id"])
-        .where((F.col("size") <= F.col("most")) & (F.col("earliest_id") < F.col("doc_id")))
-        .drop("most", "earliest_id")
+        salted_lookup(asks, on_offer, ["token"], "inner", ["doc_id"])
+        .where((F.col("size") <= F.col("most")) & (F.col("low") < F.col("doc_id")))
+        .drop("most", "low")
     )
-    wanted = asks.groupBy(*key, "n_tiles").agg(F.max("doc_id").alias("latest_id"))
-    offers = (
-        salted_lookup(offers, wanted, key, "inner", ["doc_id"])
-        .where(F.col("doc_id") < F.col("latest_id"))
-        .drop("latest_id")
+    wanted = asks.groupBy(*key, "n_down").agg(
+        n_tiles.alias("n_across"), F.max("doc_id").alias("high")
     )
+    sides = salted_lookup(asks.drop("n_down").unionByName(offers), wanted, key, "inner", ["doc_id"])
+
+    def tiles(n_tiles: str, is_dealt: Column) -> Column:
+        own = F.array(F.pmod(F.xxhash64("doc_id", "first"), n_tiles))
+        return F.explode(F.when(is_dealt, own).otherwise(F.sequence(F.lit(0), F.col(n_tiles) - 1)))
 
-    own_tile = F.array(F.pmod(F.xxhash64("doc_id"), "n_tiles"))
-    every_tile = F.sequence(F.lit(0), F.col("n_tiles") - 1)
-    offset, count = F.col("offset"), F.col("count")
+    offset, count, is_source = F.col("offset"), F.col("count"), F.col("is_source")
+    needed = sides.where(~is_source | (F.col("doc_id") < F.col("high")))
+    contents = screened.select("doc_id", "first", "tokens", "reach")
     met = (
-        asks.unionByName(offers)
-        .join(screened.select("doc_id", "first", "tokens", "reach"), ["doc_id", "first"])
+        lookup(needed, contents, ["doc_id", "first"], "inner")
         .withColumn("first", F.col("first") + offset)
-        .withColumn("tokens", F.slice("tokens", offset + 1, count + rules.width - 1))
+        .withColumn("tokens", F.substr("tokens", 4 * offset + 1, 4 * (count + rules.width - 1)))
         .withColumn("reach", F.substr("reach", 4 * offset + 1, 4 * count))
-        .withColumn("tile", F.explode(F.when(F.col("is_source"), own_tile).otherwise(every_tile)))
-        .drop("offset", "count", "n_tiles")
-        .repartition(*key, "tile")
-        .sortWithinPartitions(*key, "tile", "doc_id", "is_source", "first")
+        .withColumn("down", tiles("n_down", is_source))
+        .withColumn("across", tiles("n_across", ~is_source))
+        .withColumn("tile", F.xxhash64(*key, "down", "across"))
+        .select("tile", "doc_id", "is_source", "first", "tokens", "reach")
     )
-
-    def match_tiles(rows: Iterator[dict]) -> Iterator[tuple]:
-        for _, tile in groupby(rows, itemgetter(*key, "tile")):
-            yield from match_entries(tile, rules)
-
-    return settle(_map_rows(met, match_tiles, MATCHES).distinct())
+    order = ["doc_id", "is_source", "first"]
+    matches = _map_groups(met, "tile", partial(match_entries, rules=rules), MATCHES, order)
+    return settle(matches.distinct())
 
 
 def _verbatim_among_suspects(screened: DataFrame) -> DataFrame:

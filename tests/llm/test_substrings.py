@@ -1,14 +1,16 @@
 """Substring dedup against brute force, on made-up texts with planted passages."""
 
 import random
+from collections import Counter
 from itertools import product
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from batchbook.llm import substrings
-from batchbook.llm.compact_windows import PassageRules, compact_windows, sliding_jaccard
+from batchbook.llm.compact_windows import PassageRules, compact_windows, covered, sliding_jaccard
 from batchbook.llm.substrings import remove_repeated_passages, repeated_passages
 from tests.llm.corpus import keeps_clashing_columns, table, with_clashing_columns, words
 from tests.support import records
@@ -47,6 +49,15 @@ def test_sliding_jaccard(pairs):
     assert sliding_jaccard(ours, theirs, 4).tolist() == [len(a & b) / len(a | b) for a, b in sets]
 
 
+@given(st.lists(st.tuples(*[st.integers(-1, 1)] * 2, *[st.integers(0, 9)] * 2)), st.integers(1, 3))
+def test_the_interval_join_finds_what_enough_intervals_cover(intervals, depth):
+    a, b, first, length = np.array(intervals, np.int64).reshape(-1, 4).T
+    found = zip(*[column.tolist() for column in covered([a, b], first, first + length, depth)])
+    places = [(a, b, at) for a, b, first, last in found for at in range(first, last + 1)]
+    levels = Counter((a, b, first + at) for a, b, first, n in intervals for at in range(n + 1))
+    assert sorted(places) == sorted(place for place, level in levels.items() if level >= depth)
+
+
 def test_verbatim_and_edited_passages_go_and_odd_rows_are_defined(spark):
     passage, long = words(0, 200), words(9, 120_000)
     edited = [*passage[:60], "changed", *passage[61:130], "inserted", *passage[130:]]
@@ -63,11 +74,13 @@ def test_verbatim_and_edited_passages_go_and_odd_rows_are_defined(spark):
         (None, joined(passage)),
         (10, joined(passage)),
         (10, "another text under the same id"),
+        (None, joined(words(8, 3), passage[:60])),
     ]
     kept = {2: joined(["😀"], words(2, 40)), 3: joined(words(3, 70), words(4, 70)), 5: ""}
     kept[6] = joined(long) + " "
     found = records(remove_repeated_passages(with_clashing_columns(table(spark, rows))))
-    expected = [(doc_id, kept.get(doc_id, text)) for doc_id, text in rows]
+    expected = [(doc_id, kept.get(doc_id, text)) for doc_id, text in rows[:-4]]
+    expected += [(None, ""), (10, ""), rows[-2], (None, joined(words(8, 3)) + " ")]
     assert sorted(((row["doc_id"], row["text"]) for row in found), key=str) == sorted(
         expected, key=str
     )
@@ -133,8 +146,10 @@ def test_recall_of_passages_that_are_barely_similar_enough(spark):
     assert found <= expected and len(found) >= 0.95 * len(expected)
 
 
-def test_edited_passages_of_stock_phrases_are_found(spark, monkeypatch):
-    monkeypatch.setattr(substrings, "PARTNERS_PER_TILE", 1)
+@pytest.mark.parametrize("per_tile", [1, 512])
+def test_edited_passages_of_stock_phrases_are_found(spark, monkeypatch, per_tile):
+    monkeypatch.setattr(substrings, "PARTNERS_PER_TILE", per_tile)
+    monkeypatch.setattr(substrings, "TOKENS_PER_PART", 1_000)
     chance = random.Random(3)
     phrases = [words(seed, 7) for seed in range(12)]
     # Every phrase and every seam is older than the passages, so that their links scatter.
