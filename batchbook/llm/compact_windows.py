@@ -57,11 +57,12 @@ def echoes(tokens: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     before it. Echoes need no work of their own: a match of the first reaches to the last.
     """
     is_echo, reach = np.zeros(len(tokens), bool), np.zeros(len(tokens), np.int32)
-    for period in range(1, min(SHORT_PHRASE_WORDS, width) + 1):
-        recurs = tokens[period:] == tokens[:-period]
-        if np.count_nonzero(recurs) < width:
-            continue
-        runs = true_runs(recurs)
+    # A run that holds an echo covers one of these probes.
+    probes = np.arange(0, len(tokens) - 1, width)[:, None]
+    periods = np.arange(1, min(SHORT_PHRASE_WORDS, width) + 1)
+    is_seen = (tokens.take(probes + periods, mode="clip") == tokens[probes]).any(axis=0)
+    for period in periods[is_seen].tolist():
+        runs = true_runs(tokens[period:] == tokens[:-period])
         for start, stop in runs[runs[:, 1] - runs[:, 0] >= width].tolist():
             end = stop + period - width + 1
             is_echo[start + period : end] = True
@@ -72,7 +73,9 @@ def echoes(tokens: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 def true_runs(flags: np.ndarray) -> np.ndarray:
     """A row of start and end (exclusive) for each run of set flags."""
-    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
+    padded = np.zeros(len(flags) + 2, bool)
+    padded[1:-1] = flags
+    return (padded[1:] != padded[:-1]).nonzero()[0].reshape(-1, 2)
 
 
 def compact_windows(hashes: np.ndarray, lengths: np.ndarray, min_width: int) -> np.ndarray:
@@ -138,7 +141,7 @@ def signed_windows(texts: list[bytes], rules: PassageRules) -> Iterator[tuple[np
 def covered(
     keys: list[np.ndarray], first: np.ndarray, last: np.ndarray, depth: int
 ) -> list[np.ndarray]:
-    """Keys, first and last place of the stretches that ``depth`` intervals with equal keys cover."""
+    """Keys, first and last place of each stretch that ``depth`` intervals of equal keys cover."""
     order = np.lexsort(keys)
     table = np.array(keys)[:, order]
     is_head = np.append(True, (table[:, 1:] != table[:, :-1]).any(axis=0))[: len(order)]
@@ -152,21 +155,21 @@ def covered(
 
 
 def sliding_jaccard(ours: np.ndarray, theirs: np.ndarray, width: int) -> np.ndarray:
-    """The Jaccard similarity of the token sets of each two passages with the same start."""
+    """The Jaccard similarity of each two passages of 32-bit tokens with the same start."""
     n_passages = len(ours) - width + 1
 
-    def n_distinct(*sequences: np.ndarray) -> np.ndarray:
-        # A token counts in the passages that hold it but not its previous occurrence.
-        tokens = np.column_stack(sequences).ravel()
-        order = np.argsort(tokens, kind="stable")
-        places = order // len(sequences)
-        counts_after = places - width
-        recurs = np.flatnonzero(np.diff(tokens[order]) == 0)
-        counts_after[recurs + 1] = np.maximum(counts_after[recurs + 1], places[recurs])
-        entering = np.bincount((counts_after + 1).clip(min=0), minlength=len(ours) + 1)
-        return np.cumsum(entering - np.bincount(places + 1))[:n_passages]
-
-    n_either = n_distinct(ours, theirs)
+    def n_distinct(*sequences: np.ndarray) -> np.ndarray | int:
+        # A token is a surplus in the passages that hold its previous occurrence too.
+        codes = np.sort((np.array(sequences, np.int64) << 31 | np.arange(len(ours))).ravel())
+        recurs = (codes[1:] - codes[:-1] < width).nonzero()[0]
+        if not len(recurs):
+            return width * len(sequences)
+        earlier, later = codes[recurs] % 2**31, codes[recurs + 1] % 2**31
+        steps = np.bincount(np.maximum(later - width + 1, 0), minlength=len(ours) + 1)
+        steps -= np.bincount(earlier + 1, minlength=len(ours) + 1)
+        return width * len(sequences) - steps[:n_passages].cumsum()
+
+    n_either = np.broadcast_to(n_distinct(ours, theirs), n_passages)
     return (n_distinct(ours) + n_distinct(theirs) - n_either) / n_either
 
 

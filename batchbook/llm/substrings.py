@@ -26,15 +26,16 @@ from pyspark.sql.types import DataType
 from batchbook.llm.compact_windows import PassageRules, covered, cut_out, signed_windows, verify
 from batchbook.llm.frames import pack, per_text, settle, unpack
 from batchbook.llm.prefix_filter import TALLY, flattened, match_entries, screen, tally, totalled
-from batchbook.llm.words import slices_weighing
+from batchbook.llm.words import scramble, slices_weighing
 from batchbook.operators.joins import PARTNERS_PER_TILE, lookup, not_null, salted_lookup, union_all
 from batchbook.sizing import shuffle_width
 
 # The trees of so much text are built together.
 BYTES_PER_STEP = 2**21
 
-# The suspects are screened in parts of about so many tokens.
-TOKENS_PER_PART = 2**18
+# Windows and suspects' tokens are shuffled in blocks, to parts of about so many.
+RECORDS_PER_PART = 2**18
+USUAL_WORD_BYTES = 6
 
 # Signatures that recur in a sample of the documents are salted. No result depends on the sample.
 SAMPLED_SHARE, HOT_FROM, MOST_HOT_SIGNATURES = 1 / 50, 4, 100_000
@@ -44,11 +45,13 @@ FIELD_BITS = 16
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+WINDOW = np.dtype([("signature", "i8"), ("doc_id", "i8"), ("place", "i8")])
+BLOCKS = "part long, block binary"
+LINK_FIELDS = ("doc_id", "place", "source_id", "source_place")
 LEADS = "doc_id long, source_id long, shift long, first long, last long"
 VERIFIED = """struct<
     matches array<struct<first_word long, end_word long, source_id long, similarity double>>,
     stretches array<struct<first long, tokens binary, reach binary, is_open binary>>>"""
-BLOCKS = "part long, tallies binary"
 SCREENED = """doc_id long, first long, reach binary, tokens binary,
     wholes array<struct<first_word long, end_word long, hash long>>,
     entries array<struct<
@@ -117,8 +120,9 @@ def _matches(docs: DataFrame, rules: PassageRules) -> DataFrame:
     holders = documents.groupBy("digest").agg(
         F.min("rank").alias("doc_id"), (F.count("*") > 1).alias("has_copies")
     )
-    texts = settle(rows.drop("doc_id").dropDuplicates(["digest"]).join(holders, "digest"))
-    found = _among_distinct_texts(texts.select("doc_id", "text"), rules)
+    texts = rows.drop("doc_id").dropDuplicates(["digest"]).join(holders, "digest")
+    texts = settle(texts.withColumn("n_bytes", F.octet_length("text")))
+    found = _among_distinct_texts(texts.select("doc_id", "text", "n_bytes"), rules)
     found = settle(found.unionByName(_whole_copies(documents, texts, rules)))
 
     ranked = found.withColumnsRenamed({"doc_id": "rank", "source_id": "source_rank"})
@@ -181,56 +185,88 @@ def _map_groups(
     return rows.repartition(key).sortWithinPartitions(key, *order).mapInArrow(apply, schema)
 
 
-def _windows(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """``signature``, ``doc_id`` and ``place`` of every compact window that holds a passage."""
+def _blocks(records: np.ndarray, parts: np.ndarray) -> pa.Table:
+    """One row for each part, with the records that go to it."""
+    order = np.argsort(parts)
+    numbers, starts = np.unique(parts[order], return_index=True)
+    offsets = (np.append(starts, len(parts)) * records.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.take(order).view(np.uint8))]
+    blocks = pa.Array.from_buffers(pa.binary(), len(numbers), buffers)
+    return pa.table({"part": numbers.astype(np.int64), "block": blocks})
 
-    def generate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for some in slices_weighing(pc.binary_length(batch[1]).to_numpy(), BYTES_PER_STEP):
-                ids, contents = batch[0][some].to_numpy(), batch[1][some].to_pylist()
-                for signature, text_no, pivot, first, last in signed_windows(contents, rules):
-                    place = (pivot << FIELD_BITS | pivot - first) << FIELD_BITS | pivot - last
-                    columns = [signature.view(np.int64), ids[text_no], place]
-                    yield pa.record_batch(columns, ["signature", "doc_id", "place"])
 
-    contents = texts.select("doc_id", F.col("text").cast("binary"))
-    return contents.mapInArrow(generate, "signature long, doc_id long, place long")
+def _windows(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[np.ndarray]:
+    """Every compact window that holds a passage, from batches of ids and texts."""
+    for batch in batches:
+        for some in slices_weighing(pc.binary_length(batch[1]).to_numpy(), BYTES_PER_STEP):
+            ids, contents = batch[0][some].to_numpy(), batch[1][some].to_pylist()
+            by_field = zip(*signed_windows(contents, rules))
+            signature, text_no, pivot, first, last = map(np.concatenate, by_field)
+            place = (pivot << FIELD_BITS | pivot - first) << FIELD_BITS | pivot - last
+            yield np.rec.fromarrays([signature.view(np.int64), ids[text_no], place], WINDOW)
+
+
+def _hot_signatures(contents: DataFrame, rules: PassageRules) -> np.ndarray:
+    """At most `MOST_HOT_SIGNATURES` that recur in a sample of the texts, in rising order."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for windows in _windows(batches, rules):
+            yield pa.record_batch({"signature": windows["signature"].copy()})
+
+    sampled = contents.sample(SAMPLED_SHARE, seed=0).mapInArrow(sign, "signature long")
+    frequent = sampled.groupBy("signature").count().where(F.col("count") >= HOT_FROM)
+    hottest = frequent.orderBy(F.desc("count")).limit(MOST_HOT_SIGNATURES)
+    return np.sort(hottest.toArrow()["signature"].to_numpy())
 
 
 def _links(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """Each window whose signature another document has too, with the earliest as its source."""
-    sampled = _windows(texts.sample(SAMPLED_SHARE, seed=0), rules).groupBy("signature").count()
-    frequent = sampled.where(F.col("count") >= HOT_FROM).orderBy(F.desc("count"))
-    hottest = frequent.limit(MOST_HOT_SIGNATURES).coalesce(1)
-    hot = settle(hottest.select("signature", F.monotonically_increasing_id().alias("hot_no")))
-
-    # One long sorts fastest. It is negative for a plain signature, and counts a hot one's salts.
-    window, n_salts = F.struct("doc_id", "place"), shuffle_width(texts.sparkSession)
-    salted = F.col("hot_no") * n_salts + F.pmod(F.hash(window), F.lit(n_salts))
-    key = F.coalesce(salted, F.col("signature").bitwiseOR(-(2**63))).alias("key")
-    hot_no = F.when(F.col("key") >= 0, F.floor(F.col("key") / n_salts)).alias("hot_no")
-    same_key = Window.partitionBy("key")
-    source, latest = F.min(window).over(same_key), F.max("doc_id").over(same_key)
-    shared = settle(
-        _windows(texts, rules)
-        .join(F.broadcast(hot), "signature", "left")
-        .select(key, "doc_id", "place")
-        .withColumns({"source": source, "latest": latest})
-        .where((F.col("key") >= 0) | (F.col("source.doc_id") < F.col("latest")))
-        .select("doc_id", "place", "source", hot_no)
-    )
+    """Each window whose signature another document has too, with the earliest as its source.
+
+    Windows are dealt to parts by their signature. Those of a hot one go to all parts, whose
+    earliest windows are compared afterwards.
+    """
+    contents = texts.select("doc_id", F.col("text").cast("binary"))
+    hot = texts.sparkSession.sparkContext.broadcast(_hot_signatures(contents, rules))
+    n_words = (texts.agg(F.sum("n_bytes")).first()[0] or 0) // USUAL_WORD_BYTES
+    n_parts = 2 * n_words * rules.n_hashes // (rules.width + 1) // RECORDS_PER_PART + 1
+
+    def is_hot(signatures: np.ndarray) -> np.ndarray:
+        return np.append(hot.value, 0)[np.searchsorted(hot.value, signatures)] == signatures
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for windows in _windows(batches, rules):
+            salt = is_hot(windows["signature"]) * (windows["doc_id"] + windows["place"])
+            parts = scramble((windows["signature"] + salt).view(np.uint64)) % n_parts
+            yield from _blocks(windows, parts).to_batches()
+
+    def link(blocks: pa.Table) -> pa.Table:
+        windows = flattened(blocks["block"], WINDOW)[0]
+        windows = windows.take(np.argsort(windows["signature"]))
+        signature, doc_id, place = (windows[name].copy() for name in WINDOW.names)
+        heads = np.flatnonzero(np.append(True, signature[1:] != signature[:-1]))
+        sizes = np.diff(heads, append=len(windows))
+        source_id = np.minimum.reduceat(doc_id, heads).repeat(sizes)
+        in_source = np.where(doc_id == source_id, place, place.max())
+        source_place = np.minimum.reduceat(in_source, heads).repeat(sizes)
+        is_shared = np.maximum.reduceat(doc_id, heads).repeat(sizes) > source_id
+        is_split = is_hot(signature)
+        columns = [doc_id, place, source_id, source_place, pa.array(signature, mask=~is_split)]
+        return pa.table(columns, [*LINK_FIELDS, "hot"]).filter(is_shared | is_split)
+
+    schema = ", ".join(f"{name} long" for name in (*LINK_FIELDS, "hot"))
+    shared = settle(contents.mapInArrow(deal, BLOCKS).groupBy("part").applyInArrow(link, schema))
+    source = F.struct("source_id", "source_place")
     earliest = (
-        not_null(shared, "hot_no")
-        .groupBy("hot_no")
-        .agg(F.min("source").alias("earliest"), F.max("doc_id").alias("latest"))
-        .where(F.col("earliest.doc_id") < F.col("latest"))
+        not_null(shared, "hot")
+        .groupBy("hot")
+        .agg(F.min(source).alias("earliest"), F.max("doc_id").alias("latest_id"))
+        .where(F.col("earliest.source_id") < F.col("latest_id"))
     )
-    source = F.coalesce("earliest", "source")
     return (
-        shared.join(F.broadcast(settle(earliest)), "hot_no", "left")
-        .where(F.col("hot_no").isNull() | F.col("earliest").isNotNull())
-        .withColumns({"source_id": source["doc_id"], "source_place": source["place"]})
-        .select("doc_id", "place", "source_id", "source_place")
+        shared.join(F.broadcast(settle(earliest)), "hot", "left")
+        .where(F.col("hot").isNull() | F.col("earliest").isNotNull())
+        .select("doc_id", "place", F.coalesce("earliest", source).alias("source"))
+        .select("doc_id", "place", "source.*")
     )
 
 
@@ -279,21 +315,13 @@ def _verified(leads: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFr
     return texts.join(per_doc, "doc_id").select("doc_id", outcome).select("doc_id", "outcome.*")
 
 
-def _blocks(tallies: np.ndarray, parts: np.ndarray) -> pa.Table:
-    """One row for each part, with the tallies that go to it."""
-    order = np.argsort(parts, kind="stable")
-    numbers, starts = np.unique(parts[order], return_index=True)
-    blocks = [some.tobytes() for some in np.split(tallies.take(order), starts)[1:]]
-    return pa.table({"part": numbers.astype(np.int64), "tallies": pa.array(blocks, pa.binary())})
-
-
 def _screened(stretches: DataFrame, rules: PassageRules) -> DataFrame:
     """Count the suspects' tokens, and `screen` the stretches by those counts.
 
     Each part tallies its own tokens first, so a token costs one tally a part however hot it is.
     """
     n_tokens = stretches.agg(F.sum(F.length("is_open") + rules.width - 1)).first()[0] or 0
-    n_parts = n_tokens // TOKENS_PER_PART + 1
+    n_parts = n_tokens // RECORDS_PER_PART + 1
     dealt = stretches.withColumn("part", F.pmod(F.xxhash64("doc_id", "first"), F.lit(n_parts)))
 
     def count(part: pa.Table) -> pa.Table:
@@ -301,12 +329,12 @@ def _screened(stretches: DataFrame, rules: PassageRules) -> DataFrame:
         return _blocks(tallies, (tallies["token"] >> 16) % n_parts)
 
     def add_up(blocks: pa.Table) -> pa.Table:
-        totals = totalled(flattened(blocks["tallies"], TALLY)[0])
+        totals = totalled(flattened(blocks["block"], TALLY)[0])
         return _blocks(totals, totals["part"])
 
     def screen_part(rows: pa.Table) -> pa.Table:
-        totals = flattened(rows["tallies"].drop_null(), TALLY)[0]
-        return screen(rows.filter(rows["tallies"].is_null()), totals, rules)
+        totals = flattened(rows["block"].drop_null(), TALLY)[0]
+        return screen(rows.filter(rows["block"].is_null()), totals, rules)
 
     tallies = dealt.groupBy("part").applyInArrow(count, BLOCKS)
     totals = tallies.groupBy("part").applyInArrow(add_up, BLOCKS)

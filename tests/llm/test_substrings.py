@@ -93,6 +93,7 @@ def test_verbatim_and_edited_passages_go_and_odd_rows_are_defined(spark):
 
 def test_no_verbatim_repeat_is_missed_when_links_scatter(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(substrings, "SAMPLED_SHARE", 0.3)
+    monkeypatch.setattr(substrings, "RECORDS_PER_PART", 1_000)
     chance = random.Random(2)
     phrases = [words(seed, chance.randint(4, 12)) for seed in range(25)]
     texts = [[word for one in chance.choices(phrases, k=10) for word in one] for _ in range(150)]
@@ -149,7 +150,7 @@ def test_recall_of_passages_that_are_barely_similar_enough(spark):
 @pytest.mark.parametrize("per_tile", [1, 512])
 def test_edited_passages_of_stock_phrases_are_found(spark, monkeypatch, per_tile):
     monkeypatch.setattr(substrings, "PARTNERS_PER_TILE", per_tile)
-    monkeypatch.setattr(substrings, "TOKENS_PER_PART", 1_000)
+    monkeypatch.setattr(substrings, "RECORDS_PER_PART", 1_000)
     chance = random.Random(3)
     phrases = [words(seed, 7) for seed in range(12)]
     # Every phrase and every seam is older than the passages, so that their links scatter.
