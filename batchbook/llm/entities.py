@@ -14,16 +14,26 @@ from pyspark.sql import functions as F
 
 from batchbook.llm.personal_names import (
     ALPHABETS,
-    FUNCTION_WORDS,
+    DIGITS,
     GENDERED_ENDINGS,
+    GIVEN_NAME_ENDINGS,
     GIVEN_NAMES,
-    INTRODUCTIONS,
-    OTHER_LETTERS,
+    LATIN_LETTERS,
     PARTICLES,
-    TITLES,
 )
 
-WORD_START, WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+# The scripts that put no space before a number or a foreign word: Thai to Myanmar, Khmer, and
+# those of China, Japan and Korea. Their letters are no part of the word beside them.
+UNSPACED = r"\u0E00-\u109F\u1780-\u17FF\u2E80-\uD7FF\uF900-\uFAFF\uFF66-\uFFDC"
+UNSPACED_LETTER = rf"[{UNSPACED}&&\p{{L}}]"
+LETTER, ALPHANUMERIC = rf"[\p{{L}}&&[^{UNSPACED}]]", rf"[\p{{L}}\p{{N}}&&[^{UNSPACED}]]"
+WORD_START, WORD_END = f"(?<![a-z])(?<!{ALPHANUMERIC})", f"(?!{ALPHANUMERIC})"
+CAPITALIZED = rf"\p{{Lu}}(?:['’]\p{{Lu}})?[\p{{M}}{LETTER}]++"
+EMAIL = (
+    rf"(?:[_{ALPHANUMERIC}][._%+\-{ALPHANUMERIC}]{{0,127}}+|{UNSPACED_LETTER}{{1,8}}+)@"
+    rf"(?:(?:[\-{ALPHANUMERIC}]{{1,63}}+|{UNSPACED_LETTER}{{1,63}}+)\.){{1,8}}"
+    rf"(?:{LETTER}{{2,24}}|(?<={UNSPACED_LETTER}\.){UNSPACED_LETTER}{{2}})"
+)
 OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}\p{L}{0,30}+"
 HEX_ALPHABETS = [(digits, digits) for digits in ("0123456789", "abcdef")]
@@ -31,15 +41,6 @@ ENDING = f"(?<=...)(?:{'|'.join(GENDERED_ENDINGS)})$"
 KNOWN_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names.split()]
 
 PARTICLE = rf"\b(?i:{'|'.join(PARTICLES)}) "
-NEXT_NAME = rf"(?:{PARTICLE}){{0,2}}(?!(?:{'|'.join(FUNCTION_WORDS)}){WORD_END}){NAME_WORD}"
-
-# The capitalized words after a title, a known given name or an introduction, up to a function word.
-FULL_NAME = (
-    rf"(?=\p{{Lu}}){WORD_START}(?:(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}"
-    rf"|(?:{'|'.join(KNOWN_GIVEN_NAMES)})[ -](?:\p{{Lu}}\. )?"
-    rf"|(?<=\b(?iu:{'|'.join(INTRODUCTIONS)}) ))"
-    rf"{NEXT_NAME}(?:[ -]{NEXT_NAME}){{0,2}}{WORD_END}"
-)
 
 # The countries whose IBANs have each length. Accounts there may hold letters in any place.
 IBAN_LENGTHS = {
@@ -71,9 +72,9 @@ HOUSE_NUMBER = r"[1-9]\d{0,4}+[A-Da-d]?"
 
 # Most words are bare letters before another word. Only names and Spanish streets begin like that,
 # so this one test spares such words all other patterns.
-PLAIN_WORD = rf"(?!{STREET_ES})\p{{L}}++[,.]?\s\p{{L}}"
+PLAIN_WORD = rf"(?!{STREET_ES})\p{{LC}}++[,.]?\s\p{{L}}"
 
-# Each time that so many draws have collided, a surrogate may depart further from its format.
+# Each time that so many draws have collided, a surrogate made of words grows. Numbers never do.
 DRAWS_PER_WIDTH = 8
 
 
@@ -83,6 +84,7 @@ class Draw(NamedTuple):
     key: bytes
     identity: Column
     attempt: Column
+    gender: Column
 
     @property
     def widening(self) -> Column:
@@ -99,20 +101,23 @@ class Draw(NamedTuple):
     def redrawn(
         self,
         text: Column,
-        filler: str,
+        filler: Column | str = "",
         subject: Column | None = None,
         alphabets: Sequence[tuple[str, str]] = ALPHABETS,
     ) -> Column:
-        """The widened text, with each letter and digit drawn anew from its own alphabet."""
+        """The text, widened by the filler, with each letter and digit drawn anew from its alphabet.
+
+        Letters of a script without an alphabet here are drawn from those of the identity.
+        """
         characters = _characters(F.concat(F.repeat(F.lit(filler), self.widening), text))
         seed = self.seed(self.identity if subject is None else subject)
 
         def replaced(character: Column, number: Column) -> Column:
-            alphabet = F.lit(OTHER_LETTERS)
-            for members, replacements in alphabets:
-                is_member = F.contains(F.lit(members), character)
-                alphabet = F.when(is_member, replacements).otherwise(alphabet)
-            drawn = F.substr(alphabet, F.pmod(number, F.length(alphabet)) + 1, F.lit(1))
+            own = [F.when(character.rlike(f"[{members}]"), new) for members, new in alphabets]
+            drawn = _given(
+                F.coalesce(*own, _bare(self.identity)),
+                lambda letters: F.substr(letters, F.pmod(number, F.length(letters)) + 1, F.lit(1)),
+            )
             return F.when(_is_alphanumeric(character), drawn).otherwise(character)
 
         return F.array_join(F.zip_with(characters, _numbers(seed, characters), replaced), "")
@@ -173,21 +178,31 @@ def _subscriber_part(mention: Column) -> Column:
     return F.substr(mention, F.length(_dialling_prefix(mention)) + 1)
 
 
+def _new_digits(draw: Draw) -> Column:
+    return draw.redrawn(draw.identity, alphabets=[DIGITS])
+
+
+def _with_luhn_digit(digits: Column) -> Column:
+    doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
+    terms = F.transform(
+        _characters(F.reverse(digits)).cast("array<int>"),
+        lambda digit, place: F.when(place % 2 == 0, doubled[digit]).otherwise(digit),
+    )
+    total = F.aggregate(terms, F.lit(0), lambda so_far, term: so_far + term)
+    return F.concat(digits, F.pmod(-total, F.lit(10)).cast("string"))
+
+
+def _is_card(mention: Column) -> Column:
+    """Grouped digits are a card even when mistyped. Bare ones need the right check digit."""
+    is_checked = _with_luhn_digit(F.left(mention, F.length(mention) - 1)) == mention
+    return F.when(mention.rlike(r"\D"), True).otherwise(is_checked)
+
+
 def _new_card(draw: Draw) -> Column:
     """The same network's digit, new ones after it, and the Luhn check digit."""
     middle = F.substr(draw.identity, F.lit(2), F.length(draw.identity) - 2)
-    payload = F.concat(F.left(draw.identity, F.lit(1)), draw.redrawn(middle, "0"))
-
-    def with_check_digit(digits: Column) -> Column:
-        doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
-        terms = F.transform(
-            _characters(F.reverse(digits)).cast("array<int>"),
-            lambda digit, place: F.when(place % 2 == 0, doubled[digit]).otherwise(digit),
-        )
-        total = F.aggregate(terms, F.lit(0), lambda so_far, term: so_far + term)
-        return F.concat(digits, F.pmod(-total, F.lit(10)).cast("string"))
-
-    return _given(payload, with_check_digit)
+    payload = F.concat(F.left(draw.identity, F.lit(1)), draw.redrawn(middle, alphabets=[DIGITS]))
+    return _given(payload, _with_luhn_digit)
 
 
 def _new_iban(draw: Draw) -> Column:
@@ -202,15 +217,16 @@ def _new_iban(draw: Draw) -> Column:
         remainder = F.aggregate(rotated, F.lit(0), carry)
         return F.format_string("%s%02d%s", country, 98 - remainder, account)
 
-    return _given(draw.redrawn(F.substr(draw.identity, F.lit(5)), "0"), with_check_digits)
+    account = draw.redrawn(F.substr(draw.identity, F.lit(5)), alphabets=[DIGITS, *LATIN_LETTERS])
+    return _given(account, with_check_digits)
 
 
 def _new_ipv4(draw: Draw) -> Column:
-    """Octets with as many digits as before; once widened, any octets."""
+    """Octets with as many digits as before."""
 
     def octet(old: Column, number: Column) -> Column:
-        width = F.when(draw.widening == 0, F.length(old)).otherwise(0)
-        lowest, count = F.lit([1, 1, 10, 100])[width], F.lit([254, 9, 90, 155])[width]
+        width = F.length(old) - 1
+        lowest, count = F.lit([1, 10, 100])[width], F.lit([9, 90, 155])[width]
         return (lowest + F.pmod(number, count)).cast("string")
 
     octets = F.split(draw.identity, r"\.")
@@ -231,9 +247,24 @@ def _dressed_address(mention: Column, surrogate: Column) -> Column:
     return F.replace(poured, F.lit("#"), F.regexp_extract(mention, STREET_MARK, 0))
 
 
-def _new_surname(draw: Draw) -> Column:
+def _new_name(draw: Draw) -> Column:
+    """A new stem with the old ending. A given name of known gender first tries listed ones."""
     stem = F.regexp_replace(draw.identity, ENDING, "")
-    return F.concat(draw.redrawn(stem, "ba", stem), F.regexp_extract(draw.identity, ENDING, 0))
+    listed, endings = [], []
+    for (script, gender), names in GIVEN_NAMES.items():
+        fits = (draw.gender == gender) & draw.identity.rlike(rf"^\p{{Is{script}}}")
+        listed.append(F.when(fits & (draw.widening == 0), F.lit(" ".join(names.lower().split()))))
+        endings.append(F.when(fits, GIVEN_NAME_ENDINGS[script, gender]))
+    number = F.xxhash64(draw.seed(draw.identity))
+    chosen = _given(
+        F.split(F.coalesce(*listed), " "), lambda names: names[F.pmod(number, F.size(names))]
+    )
+    ending = F.coalesce(*endings, F.regexp_extract(draw.identity, ENDING, 0))
+    return F.coalesce(chosen, F.concat(draw.redrawn(stem, _syllable_like(stem), stem), ending))
+
+
+def _syllable_like(word: Column) -> Column:
+    return F.when(word.rlike(r"^\p{IsLatin}"), "ba").otherwise(F.left(word, F.lit(2)))
 
 
 def _given(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -246,16 +277,17 @@ class Kind(NamedTuple):
 
     name: str
     pattern: str
-    surrogate: Callable[[Draw], Column] = lambda draw: draw.redrawn(draw.identity, "0")
+    surrogate: Callable[[Draw], Column] = _new_digits
     identity: Callable[[Column], Column] = _bare
     dress: Callable[[Column, Column], Column] = _poured
+    is_valid: Callable[[Column], Column] = lambda mention: F.lit(True)
 
 
 # The first kind that fits a mention counts.
 STRUCTURED_KINDS = (
     Kind(
         "email",
-        r"[\p{L}\p{N}_][\p{L}\p{N}._%+-]{0,127}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
+        EMAIL,
         _new_email,
         F.lower,
         _recased,
@@ -271,12 +303,12 @@ STRUCTURED_KINDS = (
         "ipv6",
         r"(?:\p{XDigit}{1,4}+:){7}\p{XDigit}{1,4}"
         r"|\p{XDigit}{4}(?::\p{XDigit}{1,4}+){0,5}:(?::\p{XDigit}{1,4}+){1,6}",
-        lambda draw: draw.redrawn(draw.identity, "0", alphabets=HEX_ALPHABETS),
+        lambda draw: draw.redrawn(draw.identity, alphabets=HEX_ALPHABETS),
     ),
     Kind(
         "mac_address",
         r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}",
-        lambda draw: draw.redrawn(draw.identity, "0", alphabets=HEX_ALPHABETS),
+        lambda draw: draw.redrawn(draw.identity, alphabets=HEX_ALPHABETS),
     ),
     Kind(
         "iban",
@@ -288,6 +320,7 @@ STRUCTURED_KINDS = (
         "card",
         r"(?<!\d\.)(?:\d{4}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}|\d{16}|3\d{13,14})",
         _new_card,
+        is_valid=_is_card,
     ),
     Kind("social_security", r"\d{3}-\d\d-\d{4}"),
     Kind(
@@ -310,28 +343,22 @@ STRUCTURED_KINDS = (
         _dressed_address,
     ),
 )
-NAME = Kind("name", ".*", _new_surname, F.lower, _recased)
-KINDS = (*STRUCTURED_KINDS, NAME)
-
-
-def names_in(text: Column) -> Column:
-    """The words of the full names in a text, as the alternatives of a pattern; '' for none."""
-    full_names = F.array_join(F.regexp_extract_all(text, F.lit(FULL_NAME), 0), ",")
-    words = F.regexp_extract_all(F.regexp_replace(full_names, PARTICLE, ""), F.lit(NAME_WORD), 0)
-    words = F.array_except(words, F.lit(TITLES))
-    return F.array_join(F.transform(words, lambda word: F.concat(F.lit("|"), word)), "")
+NAME = Kind("name", CAPITALIZED, _new_name, F.lower, _recased)
+KINDS = (NAME, *STRUCTURED_KINDS)
 
+_ANY_STRUCTURED = f"(?!{PLAIN_WORD})(?:{'|'.join(kind.pattern for kind in STRUCTURED_KINDS)})"
+STRUCTURED = f"{WORD_START}{_ANY_STRUCTURED}{WORD_END}"
 
-def mention_pattern(names: Column) -> Column:
-    """What finds all mentions in a text. The words of its `names_in` count wherever they stand."""
-    structured = "|".join(kind.pattern for kind in STRUCTURED_KINDS)
-    opening = F.lit(f"{WORD_START}(?:(?!{PLAIN_WORD})(?:{structured})")
-    return F.concat(opening, names, F.upper(names), F.lit(f"){WORD_END}"))
+# Whatever may be a mention. Which capitalized words are names is not for a pattern to say.
+PIECE = f"{WORD_START}(?:{_ANY_STRUCTURED}|{CAPITALIZED}){WORD_END}"
 
 
-def kind_of(mention: Column) -> Column:
-    """The name of a mention's kind."""
-    fitting = [F.when(mention.rlike(f"^(?:{kind.pattern})$"), kind.name) for kind in KINDS]
+def kind_of(piece: Column) -> Column:
+    """The name of the kind that a `PIECE` may be of; null if it fails that kind's check."""
+    fitting = [
+        F.when(piece.rlike(f"^(?:{kind.pattern})$"), F.when(kind.is_valid(piece), kind.name))
+        for kind in KINDS
+    ]
     return F.coalesce(*fitting)
 
 

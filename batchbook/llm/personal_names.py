@@ -16,9 +16,12 @@ GIVEN_NAMES = {
     ("Greek", "male"): "Βασίλειος Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης",
 }
 
-# Forms of address that announce a name. They stay in the text.
-TITLES = """
-    Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Srta Señor Señora""".split()
+# Forms of address that announce a name, by the gender that they show. They stay in the text.
+TITLES = {
+    "female": "Mrs Ms Miss Frau Mme Mlle Madame Sra Srta Señora".split(),
+    "male": "Mr Sir Herr Monsieur Sr Señor".split(),
+    None: "Dr Prof".split(),
+}
 
 # Phrases with which people introduce themselves, in any case.
 INTRODUCTIONS = (
@@ -35,19 +38,63 @@ INTRODUCTIONS = (
 # Words that may stand before a surname. They stay as well.
 PARTICLES = "de del da di du la le van von der den el al".split()
 
-# Words that headlines capitalize, and that end a name.
-FUNCTION_WORDS = "The And Or Of In On At Is Was Are Has Have For With From That This Not".split()
+# Words that headlines and letters capitalize, and that are never part of a name.
+FUNCTION_WORDS = """
+    The And Or Of In On At Is Was Are Has Have For With From That This Not
+    Dear Hello Thanks""".split()
+
+# The words around a run of capitals that speak for a person, and those that speak against one.
+BEFORE_PEOPLE = "by with dear hello hi thanks said asked told met mit avec par con por".split()
+AFTER_PEOPLE = "said says wrote writes asked told met who sagte schrieb dit écrit dijo".split()
+BEFORE_THINGS = "the a an in at near der die das dem im le les au à el los las en".split()
+
+# Words that make a run of capitals a place, an organization or a product.
+THING_WORDS = """
+    san santa saint st new north south east west united city county state states republic river lake
+    mount street road rd avenue airport station zoo museum university college school institute
+    hospital bank company corporation group foundation association department ministry council
+    inc ltd llc gmbh license licence version edition server""".split()
 
 # Endings that show a name's gender. They stay too, so relatives keep a common stem.
 GENDERED_ENDINGS = "ова ева ина ская ов ев ин ский а я ος ης ας ου α η ska ski ová a o".split()
 
-# A character is replaced by one of its own alphabet: (its members, their replacements).
-ALPHABETS = (
-    ("0123456789", "0123456789"),
+# What makes an invented stem a given name of each script and gender.
+GIVEN_NAME_ENDINGS = {
+    ("Latin", "female"): "ina",
+    ("Latin", "male"): "bert",
+    ("Cyrillic", "female"): "ина",
+    ("Cyrillic", "male"): "слав",
+    ("Greek", "female"): "ίνα",
+    ("Greek", "male"): "ος",
+}
+
+
+def _letters(first: str, last: str) -> str:
+    return "".join(map(chr, range(ord(first), ord(last) + 1)))
+
+
+# A character is replaced by one of the first alphabet that has it: (a class, its replacements).
+DIGITS = (r"\p{N}", "0123456789")
+LATIN_LETTERS = (
     ("aeiouàáâãäåæèéêëìíîïòóôõöøùúûüœ", "aeiou"),
+    (r"\p{IsLatin}", "bcdfghklmnprstvz"),
+)
+ALPHABETS = (
+    DIGITS,
+    *LATIN_LETTERS,
     ("аеёиоуыэюяіїє", "аеиоуя"),
-    ("бвгджзйклмнпрстфхцчшщъьґ", "бвгдзклмнпрст"),
+    (r"\p{IsCyrillic}", "бвгдзклмнпрст"),
     ("αεηιουωάέήίόύώϊϋ", "αεηιοω"),
-    ("βγδζθκλμνξπρσςτφχψ", "βγδκλμνπρτ"),
+    (r"\p{IsGreek}", "βγδκλμνπρτ"),
+    ("աեէըիոօ", "աեիո"),
+    (r"\p{IsArmenian}", "բգդզլկմնպսվտր"),
+    (r"\p{IsGeorgian}", _letters("ა", "ჰ")),
+    (r"\p{IsHebrew}", _letters("\u05d0", "\u05ea")),
+    (r"\p{IsArabic}", _letters("\u0627", "\u063a")),
+    (r"\p{IsDevanagari}", _letters("क", "ह")),
+    (r"\p{IsThai}", _letters("ก", "ฮ")),
+    (r"\p{IsHiragana}", _letters("あ", "ん")),
+    (r"\p{IsKatakana}", _letters("ア", "ン")),
+    (r"\p{IsHangul}", "김이박최정민서준지현수영"),
+    (r"\p{IsHan}", "王李张刘陈杨明华文平安林"),
 )
-OTHER_LETTERS = "bcdfghklmnprstvz"

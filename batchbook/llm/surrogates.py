@@ -2,32 +2,39 @@
 
 Surrogates keep a text readable for training, where masks would not. One entity gets one surrogate
 wherever and however it is written, different entities get different ones, and none is an entity
-of the corpus itself. Known given names are the exception to the last rule: they swap among
-themselves, within their gender and script.
+of the corpus itself. The last rule has two exceptions, which swap among themselves in a keyed
+order: known given names, within their gender and script, and numbers whose format is used up.
+
+Numbers always keep their width. Names, e-mail and street addresses grow by a syllable or a letter
+each time that eight of their draws have collided.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchbook.llm import entities
-from batchbook.llm.entities import KNOWN_GIVEN_NAMES, Draw, by_kind
+from batchbook.llm.entities import KNOWN_GIVEN_NAMES, NAME, PIECE, STRUCTURED, Draw, by_kind
 from batchbook.llm.frames import or_empty, pack, settle, unpack
-from batchbook.operators.joins import salted_lookup, union_all
+from batchbook.llm.people import capitalized_runs, find_people
+from batchbook.operators.joins import lookup, salted_lookup, union_all
 from batchbook.sources.scratch import materialize
 
 # The draws that each pass tries for the identities that are still without a surrogate.
-ATTEMPTS = (range(1), range(1, 8), range(8, 32), range(32, 96), range(96, 256))
+ATTEMPTS = (range(1), range(1, 8), range(8, 32), range(32, 96))
+
+# The numbers of a used-up format swap in rings of about so many.
+RING_SIZE = 4_096
 
 
 def pseudonymize(docs: DataFrame, key: str, report: str | None = None) -> DataFrame:
     """Replace the personal data in each whole ``text``.
 
     Finds e-mail, IP, hardware and street addresses, phone, card, bank account and social security
-    numbers, and names that follow a title or an introduction, or begin with a known given name.
-    The words of such a name are replaced throughout their document.
+    numbers, and the names that `find_people` accepts. The words of such a name are replaced
+    wherever its document capitalizes them.
 
     Every row comes back, repeated ones too, with its other columns unchanged. Null texts, empty
-    ones and those without personal data stay as they are.
+    ones and those without personal data stay as they are, and an empty table stays empty.
 
     Args:
         docs: ``text`` and any other columns.
@@ -36,69 +43,96 @@ def pseudonymize(docs: DataFrame, key: str, report: str | None = None) -> DataFr
             of each replacement in order.
     """
     # Finding costs far more than storing, so the corpus is searched once and stored with its finds.
-    searched = materialize(_with_mentions(docs))
-    is_clean = F.col("n_mentions") == 0
-    mentions = materialize(_identified(searched.where(~is_clean)))
-    surrogates = assign_surrogates(mentions, key)
+    searched = materialize(_searched(docs))
+    suspects = searched.where("is_suspect")
+    people = find_people(searched.select("row_id", "row.text", "runs"))
+    pieces = materialize(_identified(suspects))
+    names = people.names.withColumnRenamed("word", "identity")
+    is_word = F.col("kind") == NAME.name
+    named = pieces.where(is_word).join(names, ["row_id", "identity"], "left_semi")
+    mentions = settle(pieces.where(~is_word).unionByName(named))
+    surrogates = assign_surrogates(mentions, people.genders, key)
 
     dressed = by_kind(F.col("kind"), lambda kind: kind.dress(F.col("mention"), F.col("surrogate")))
-    replacement = F.struct("kind", dressed.alias("surrogate")).alias("replacement")
-    in_order = F.sort_array(F.collect_list(F.struct("ordinal", "replacement")))["replacement"]
     edits = (
         salted_lookup(mentions, surrogates, ["kind", "identity"], "inner", ["row_id"])
-        .select("row_id", "ordinal", replacement)
+        .select("row_id", F.struct("ordinal", "kind", dressed.alias("surrogate")).alias("edit"))
         .groupBy("row_id")
-        .agg(in_order.alias("replacements"))
+        .agg(F.sort_array(F.collect_list("edit")).alias("edits"))
     )
-
-    gaps = F.split("row.text", entities.mention_pattern(F.col("names")))
-    woven = F.zip_with(gaps, "replacements.surrogate", lambda gap, new: F.concat_ws("", gap, new))
-    rewritten = F.col("row").withField("text", F.array_join(woven, "")).alias("row")
-    edited = searched.where(~is_clean).join(edits, "row_id").select(rewritten, "replacements")
-    result = edited.union(searched.where(is_clean).select("row", F.array()))
-    return unpack(result, **({report: F.col("replacements")} if report else {}))
+    edited = (
+        suspects.join(edits, "row_id", "left")
+        .withColumn("pieces", F.when(F.col("edits").isNotNull(), _pieces()))
+        .withColumn("row", F.col("row").withField("text", _woven()))
+        .select("row", F.coalesce("edits", F.array()).alias("edits"))
+    )
+    result = edited.union(searched.where(~F.col("is_suspect")).select("row", F.array()))
+    replacements = F.transform("edits", lambda edit: edit.dropFields("ordinal"))
+    return unpack(result, **({report: replacements} if report else {}))
 
 
-def _with_mentions(docs: DataFrame) -> DataFrame:
-    """Each packed row with a ``row_id``, and the ``names`` and ``mentions`` in its text."""
+def _searched(docs: DataFrame) -> DataFrame:
+    """Each packed row with a ``row_id``, its capitalized ``runs``, and whether it has any find."""
     text = or_empty("text")
-    named = pack(docs, text=text, names=entities.names_in(text))
-    found = F.regexp_extract_all("text", entities.mention_pattern(F.col("names")), 0)
     return (
-        named.select("row", "names", found.alias("mentions"))
-        .withColumn("n_mentions", F.size("mentions"))
+        pack(docs, runs=capitalized_runs(text), is_suspect=text.rlike(STRUCTURED))
+        .withColumn("is_suspect", F.col("is_suspect") | (F.size("runs") > 0))
         .withColumn("row_id", F.monotonically_increasing_id())
     )
 
 
+def _pieces() -> Column:
+    return F.regexp_extract_all("row.text", F.lit(PIECE), 0)
+
+
 def _identified(searched: DataFrame) -> DataFrame:
-    """One row per ``mention``, with its ``ordinal`` in its row, its ``kind`` and ``identity``."""
+    """Each possible ``mention``: its ``ordinal`` among its row's pieces, ``kind``, ``identity``."""
     identity = by_kind(F.col("kind"), lambda kind: kind.identity(F.col("mention")))
     return (
-        searched.select("row_id", F.posexplode("mentions").alias("ordinal", "mention"))
-        .withColumn("kind", entities.kind_of(F.col("mention")))
+        searched.select("row_id", F.posexplode(_pieces()).alias("ordinal", "mention"))
+        .withColumn("kind", F.explode(F.array_compact(F.array(entities.kind_of(F.col("mention"))))))
         .withColumn("identity", identity)
     )
 
 
-def assign_surrogates(mentions: DataFrame, key: str) -> DataFrame:
+def _woven() -> Column:
+    """The row's text with its ``edits`` in the place of some of its ``pieces``."""
+    pieces, edits = F.col("pieces"), F.col("edits")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), edits["ordinal"])
+    texts = F.concat(F.transform(kept, lambda ordinal: pieces[ordinal]), edits["surrogate"])
+    numbered = F.zip_with(
+        F.concat(kept, edits["ordinal"]), texts, lambda at, text: F.struct(at, text.alias("text"))
+    )
+    gaps, fillings = F.split("row.text", PIECE), F.sort_array(numbered)["text"]
+    woven = F.zip_with(gaps, fillings, lambda gap, filling: F.concat_ws("", gap, filling))
+    return F.when(edits.isNull(), F.col("row.text")).otherwise(F.array_join(woven, ""))
+
+
+def assign_surrogates(mentions: DataFrame, genders: DataFrame, key: str) -> DataFrame:
     """The ``surrogate`` of each ``kind`` and ``identity``; no two are equal.
 
     In each pass the open identities draw candidates. Those that are taken or occur in the corpus
     are struck out, one that several drew goes to the earliest draw, and each identity keeps the
-    first that it has left.
+    first that it has left. Whoever has none after the last pass swaps with another of its format.
     """
-    identities = settle(mentions.select("kind", "identity").distinct())
+    gendered = genders.select(F.col("word").alias("identity"), "gender")
+    identities = settle(
+        mentions.select("kind", "identity").distinct().join(gendered, "identity", "left")
+    )
     swap = F.try_element_at(entities.given_name_swaps(key.encode()), "identity")
-    assigned = [identities.where(swap.isNotNull()).withColumn("surrogate", swap)]
+    assigned = [identities.where(swap.isNotNull()).withColumn("surrogate", swap).drop("gender")]
     waiting = identities.where(swap.isNull())
     originals = identities.select(F.col("identity").alias("surrogate"))
+    is_given_name = F.col("surrogate").isin([name.lower() for name in KNOWN_GIVEN_NAMES])
+    draw = Draw(key.encode(), F.col("identity"), F.col("attempt"), F.col("gender"))
+    candidate = by_kind(F.col("kind"), lambda kind: kind.surrogate(draw))
 
     for attempts in ATTEMPTS:
         taken = union_all(originals, *[done.select("surrogate") for done in assigned])
+        drawing = waiting.withColumn("attempt", _each_of(attempts))
         winners = (
-            materialize(_candidates(waiting, attempts, key.encode()))
-            .where(~F.col("surrogate").isin([name.lower() for name in KNOWN_GIVEN_NAMES]))
+            materialize(drawing.withColumn("surrogate", candidate))
+            .where(F.col("gender").isNotNull() | ~is_given_name)
             .groupBy("surrogate")
             .agg(F.min(F.struct("attempt", "kind", "identity")).alias("draw"))
             .join(taken, "surrogate", "left_anti")
@@ -109,13 +143,24 @@ def assign_surrogates(mentions: DataFrame, key: str) -> DataFrame:
         waiting = settle(waiting.join(assigned[-1], ["kind", "identity"], "left_anti"))
         if waiting.isEmpty():
             return union_all(*assigned)
-    raise RuntimeError(f"no distinct surrogates are left of the kind {waiting.first()['kind']}")
-
-
-def _candidates(identities: DataFrame, attempts: range, key: bytes) -> DataFrame:
-    draw = Draw(key, F.col("identity"), F.col("attempt"))
-    return identities.withColumn("attempt", _each_of(attempts)).withColumn(
-        "surrogate", by_kind(F.col("kind"), lambda kind: kind.surrogate(draw))
+    return union_all(*assigned, settle(_swapped(waiting, identities, key.encode())))
+
+
+def _swapped(waiting: DataFrame, identities: DataFrame, key: bytes) -> DataFrame:
+    """Give each waiting identity its successor in a keyed permutation of those of its format."""
+    form = F.concat_ws(":", "kind", F.regexp_replace("identity", r"\d", "0")).alias("form")
+    peers = lookup(identities.select("*", form), waiting.select(form).distinct(), ["form"], "inner")
+    rings = peers.groupBy("form").agg(F.ceil(F.count("*") / RING_SIZE).alias("n_rings"))
+    place = Draw(key, F.col("identity"), F.lit(-1), F.col("gender")).seed(F.col("identity"))
+    ring = Window.partitionBy("form", F.pmod(F.xxhash64(place), "n_rings")).orderBy(place)
+    successor = F.coalesce(F.lead("identity").over(ring), F.first("identity").over(ring))
+    is_alone = F.col("surrogate") == F.col("identity")
+    refusal = F.raise_error(F.concat(F.lit("no surrogate is left of the kind "), "kind"))
+    return (
+        lookup(peers, rings, ["form"], "inner")
+        .select("kind", "identity", successor.alias("surrogate"))
+        .join(waiting, ["kind", "identity"], "left_semi")
+        .withColumn("surrogate", F.when(is_alone, refusal).otherwise(F.col("surrogate")))
     )
 
 

@@ -1,14 +1,24 @@
 """Surrogates for personal data. All people, addresses and numbers are made up."""
 
+import hashlib
+import hmac
 import re
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from batchbook.llm.personal_names import GIVEN_NAMES
 from batchbook.llm.surrogates import pseudonymize
-from tests.llm.corpus import keeps_clashing_columns, plan_of, prose, table, with_clashing_columns
+from tests.llm.corpus import (
+    keeps_clashing_columns,
+    plan_of,
+    prose,
+    table,
+    with_clashing_columns,
+    words,
+)
 from tests.support import records, values
 
 TEXTS = {
@@ -26,6 +36,12 @@ TEXTS = {
     "names": "Maria Lopez met John Lopez. Later Ms. Lopez, or MARIA, left with Dr. van O'Neil.",
     "cyrillic": "Иван Петров и Анна Петрова",
     "greek": "Ελένη Παπαδοπούλου",
+    "unlisted": "Kevin Johnson wrote to Nancy Miller; JOHN SMITH; Smith, John; ask Johnson.",
+    "titled": "Mrs. Nancy Miller and Mr. Chidi Okafor saw Dr. Ana Beatriz Ruiz Ortega",
+    "armenian": "Dr. Արամ Պետրոսյան",
+    "unspaced": "卡号4111111111111111已过期，电话415-555-0100谢谢，请发邮件到jo@example.com谢谢大家",
+    "things": "San Diego Zoo opened. The Zoo is big, like one in Kuala Lumpur. An HTTP API.",
+    "order": "order 1234567890123456",
     "headline": "Ask The Dr. The Answer Is No",
     "clean": "Apache License, Version 2.0, of 2004-01-31 at 12:30:45; v1.2.3.4.5 costs 1 000 000.",
     "long": prose(1, 100_000) + " jo.doe7@mail.example.com",
@@ -95,6 +111,78 @@ def test_an_introduction_reveals_an_unknown_name(replaced):
     assert not {"Katarzyna", "Nowak", "Злата"} & set(names)
 
 
+def test_names_that_no_list_holds_are_found_in_every_form(replaced):
+    story = r"(\w+) (\w+) wrote to (\w+) (\w+); ([A-Z]+) ([A-Z]+); (\w+), (\w+); ask \2\."
+    names = re.fullmatch(story, replaced["unlisted"]).groups()
+    assert not set(names) & set(re.findall(r"\w+", TEXTS["unlisted"]))
+    assert names[4:6] == (names[7].upper(), names[6].upper())
+
+
+def test_a_title_gives_the_gender_and_a_name_keeps_its_script_and_length(replaced):
+    story = r"Mrs\. ((\w+) \w+) and Mr\. (\w+) \w+ saw Dr\. (\w+) (\w+) (\w+) (\w+)"
+    in_full, woman, man, *doctor = re.fullmatch(story, replaced["titled"]).groups()
+    assert woman in GIVEN_NAMES["Latin", "female"].split() and in_full in replaced["unlisted"]
+    assert man in GIVEN_NAMES["Latin", "male"].split()
+    assert not set(doctor) & set(TEXTS["titled"].split())
+    assert re.fullmatch(r"Dr\. (?!Արամ)[Ա-Ֆ][ա-ֆ]{3} (?!Պետ)[Ա-Ֆ][ա-ֆ]{8}", replaced["armenian"])
+
+
+def test_scripts_without_spaces_neither_hide_data_nor_lose_prose(replaced):
+    assert shape(replaced["unspaced"]) == shape(TEXTS["unspaced"])
+    card, phone, email = re.findall(r"[!-~]+", replaced["unspaced"])
+    assert card in replaced["card"] and phone in replaced["phone"] and email != "jo@example.com"
+
+
+def test_numbers_are_drawn_as_plain_python_draws_them(replaced):
+    def drawn(identity: str, n_digits: int) -> str:
+        seed = hmac.digest(hashlib.sha256(b"key").digest(), f"0:{identity}".encode(), "sha256")
+        start = xxh64_intdigest(seed.hex().encode(), 42)
+        hashes = [xxh64_intdigest(at.to_bytes(4, "little"), start) for at in range(n_digits)]
+        return "".join(str(((one + 2**63) % 2**64 - 2**63) % 10) for one in hashes)
+
+    assert replaced["ip"][-11:].replace("-", "") == drawn("078051120", 9)
+    assert replaced["phone"][-12:].replace(" ", "") == drawn("4155550100", 10)
+    assert replaced["card"][-16:-1] == "4" + drawn("4111111111111111", 14)
+
+
+def test_recall_and_false_finds_among_invented_names(spark, as_if_large):
+    with_name = [
+        "{} said so.",
+        "It was written by {}.",
+        "Yesterday {} left, and yesterday it rained.",
+        "Then came {} and others.",
+        "{} is away.",
+        "Send it to {}, please.",
+    ]
+    without = [
+        "They live in {}.",
+        "We installed the {} today.",
+        "{} University opened.",
+        "Big Green Trees, a book on big green trees.",
+        "The {} is sold out.",
+    ]
+    rows = []
+    for number, form in enumerate((with_name + without) * 50):
+        name = " ".join(f"{word}x".capitalize() for word in words(number, 2 + number % 3))
+        text = f"{prose(number, 30)} {form.format(name)} {prose(-number, 30)}"
+        rows.append((form in with_name, name, text, text))
+    docs = table(spark, rows, "is_person boolean, name string, before string, text string")
+    found = records(pseudonymize(docs, "key"))
+    people, others = ([row for row in found if row["is_person"] == one] for one in (True, False))
+    hidden = [not {*row["name"].split()} & {*re.findall(r"\w+", row["text"])} for row in people]
+    assert sum(hidden) == len(people) == 300
+    assert all(row["text"].count("Yesterday") == row["before"].count("Yesterday") for row in people)
+    assert sum(row["text"] == row["before"] for row in others) == len(others) == 250
+
+
+def test_numbers_keep_their_width_when_their_format_is_used_up(spark):
+    addresses = [".".join(octets) for octets in product("12345", *["123456789"] * 3)]
+    result = pseudonymize(table(spark, enumerate(addresses)), "key")
+    surrogates = [text for _, text in values(result, "doc_id", "text")]
+    assert len(set(surrogates)) == len(addresses) and set(map(shape, surrogates)) == {"9.9.9.9"}
+    assert all(old != new for old, new in zip(addresses, surrogates))
+
+
 def test_addresses_keep_only_the_kind_of_street(replaced):
     kinds = r"([1-9].+) Road; (.+) Rd; (\w+)gasse [1-9]\d; [1-9], rue de la (\w+); calle (\w+), \d"
     in_full, shortened, *names = re.fullmatch(kinds, replaced["streets"]).groups()
@@ -103,7 +191,7 @@ def test_addresses_keep_only_the_kind_of_street(replaced):
 
 
 def test_odd_rows(spark, found, replaced):
-    unchanged = ("headline", "figures", "clean", "empty", "null")
+    unchanged = ("things", "order", "headline", "figures", "clean", "empty", "null")
     assert all(replaced[case] == TEXTS[case] for case in unchanged)
     assert len(found) == 2 * len(TEXTS)
     assert all(row["text"] == replaced[row["case"]] for row in found)
