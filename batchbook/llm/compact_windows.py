@@ -179,7 +179,8 @@ def verify(text: bytes, leads: list[dict], rules: PassageRules) -> tuple:
     A lead with ``source_tokens`` is a candidate. Where it proves similar enough, it gives a match:
     first word, end word, source and similarity. Overlapping matches with one source are merged.
     A lead without is a suspect. Its passages come back as stretches for `prefix_filter`, except
-    `echoes` and those found verbatim in a source: an earlier passage stands in for both.
+    `echoes` and those found verbatim in a source: an earlier passage stands in for both. A passage
+    is open unless it has a match, or other matches cut all of its words anyway.
     """
     tokens, width = rules.tokens(text), rules.width
     is_echo, reach = echoes(tokens, width)
@@ -204,6 +205,13 @@ def verify(text: bytes, leads: list[dict], rules: PassageRules) -> tuple:
             end_word = max(end_word, int(echo_ends[first:end][passages].max()))
             found.append((lead["source_id"], first + shared.start, end_word, similarity))
 
+    matches = _merged_by_source(found)
+    stays = np.ones(len(tokens) + rules.shingle_words - 1, bool)
+    for first_word, end_word, *_ in matches:
+        stays[first_word:end_word] = False
+    n_staying = np.cumulative_sum(stays, include_initial=True)
+    is_explained |= n_staying.take(end_words, mode="clip") == n_staying[: len(tokens)]
+
     stretches = []
     for start, stop in true_runs(is_suspect & ~is_copy & ~is_echo).tolist():
         for first in range(start, stop, PASSAGES_PER_STRETCH):
@@ -211,7 +219,7 @@ def verify(text: bytes, leads: list[dict], rules: PassageRules) -> tuple:
             held = tokens[first : end + width - 1].tobytes()
             is_open = ~is_explained[first:end]
             stretches.append((first, held, reach[first:end].tobytes(), is_open.tobytes()))
-    return _merged_by_source(found), stretches
+    return matches, stretches
 
 
 def _similar_stretches(

@@ -6,8 +6,8 @@ together next to none. See Xiao, Wang, Lin and Yu, "Efficient similarity joins f
 detection" (WWW 2008).
 
 A stretch holds passages in a row, from its ``first`` on: their ``tokens``, and for each passage the
-``reach`` of its echoes and whether it ``is_open``, that is, still without a match. Every step takes
-many stretches at once, as one array of tokens.
+``reach`` of its echoes and whether it ``is_open``, that is, still in need of a match. Every step
+takes many stretches at once, as one array of tokens.
 """
 
 from collections.abc import Iterator
@@ -24,12 +24,18 @@ from batchbook.llm.words import ranges, rolled, scramble, slices_weighing
 PASSAGES_PER_ENTRY = 60
 TOKENS_PER_STEP = 2**19
 
-# How often a token occurs, in which documents first and last, a lower bound on the distinct tokens
-# of the passages that hold it, and the part of the stretches that wants to know.
-TALLY = np.dtype(
-    [("token", "i8"), ("n", "i8"), ("low", "i8"), ("high", "i8"), ("fewest", "u2"), ("part", "i4")]
-)
-TALLY_MERGES = {"n": np.add, "low": np.minimum, "high": np.maximum, "fewest": np.minimum}
+# A token's tally, and how those of several parts of the stretches merge.
+TALLY_MERGES = {
+    # How often it occurs, and in which documents first and last.
+    "n": np.add,
+    "low": np.minimum,
+    "high": np.maximum,
+    # The last document that has it in an open passage, or 0.
+    "last_open": np.maximum,
+    # A lower bound on the distinct tokens of the passages that hold it.
+    "fewest": np.minimum,
+}
+TALLY = np.dtype([(name, "i8") for name in ("token", *TALLY_MERGES, "part")])
 
 
 def flattened(column: pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
@@ -82,6 +88,7 @@ class _Stretches(_Passages):
         super().__init__(numbers, lengths, width)
         self.doc_of = rows["doc_id"].to_numpy()[self.row_of]
         self.passages = ranges(self.starts, self.counts)
+        self.open_passages = self.passages[flattened(rows["is_open"], bool)[0]]
 
 
 def tally(rows: pa.Table, rules: PassageRules) -> np.ndarray:
@@ -90,7 +97,10 @@ def tally(rows: pa.Table, rules: PassageRules) -> np.ndarray:
     fewest = np.minimum.reduceat(stretches.sizes[stretches.passages], _starts(stretches.counts))
     order = np.argsort(stretches.tokens)
     docs, heads = stretches.doc_of[order], _heads(stretches.tokens[order])
-    figures = (np.ones_like(docs), docs, docs, fewest[stretches.row_of[order]])
+    n_open = np.bincount(stretches.open_passages + rules.width, minlength=len(docs) + rules.width)
+    n_open = n_open.cumsum()
+    in_open = (n_open[rules.width :] > n_open[: -rules.width])[order]
+    figures = (np.ones_like(docs), docs, docs, docs * in_open, fewest[stretches.row_of[order]])
     tallies = np.empty(len(heads), TALLY)
     tallies["token"], tallies["part"] = stretches.vocabulary, rows["part"][0].as_py()
     for (name, merge), values in zip(TALLY_MERGES.items(), figures):
@@ -135,9 +145,8 @@ def screen(rows: pa.Table, totals: np.ndarray, rules: PassageRules) -> pa.Table:
     end_words = first_words + reach + rules.passage_words
     wholes = by_stretch(at, first_word=first_words, end_word=end_words, hash=hashes[at])
 
-    asking = passages[flattened(rows["is_open"], bool)[0]]
     offers = _entries(stretches, known, passages, True, rules)
-    asks = _entries(stretches, known, asking, False, rules)
+    asks = _entries(stretches, known, stretches.open_passages, False, rules)
     token, size, at, count = np.hstack([offers, asks])
     summed = np.cumulative_sum(hashes, include_initial=True)
     entries = by_stretch(
@@ -164,8 +173,9 @@ def _entries(
     """Token, size, first passage and count, for passages in a row that agree in the first two."""
 
     def has_partner(tokens: np.ndarray, docs: np.ndarray) -> np.ndarray:
-        is_beyond = known["high"][tokens] > docs if is_source else known["low"][tokens] < docs
-        return is_beyond & (known["n"][tokens] > 0)
+        if is_source:
+            return known["last_open"][tokens] > docs
+        return (known["low"][tokens] < docs) & (known["n"][tokens] > 0)
 
     width, by_rarity = rules.width, np.argsort(known["n"], kind="stable")
     ranks = sliding_window_view(np.argsort(by_rarity).astype(np.int32)[stretches.tokens], width)

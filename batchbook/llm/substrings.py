@@ -337,7 +337,7 @@ def _screened(stretches: DataFrame, rules: PassageRules) -> DataFrame:
         return screen(rows.filter(rows["block"].is_null()), totals, rules)
 
     tallies = dealt.groupBy("part").applyInArrow(count, BLOCKS)
-    totals = tallies.groupBy("part").applyInArrow(add_up, BLOCKS)
+    totals = settle(tallies.groupBy("part").applyInArrow(add_up, BLOCKS))
     return (
         dealt.unionByName(totals, allowMissingColumns=True)
         .groupBy("part")
@@ -353,7 +353,7 @@ def _near_among_suspects(screened: DataFrame, rules: PassageRules) -> DataFrame:
     who ask for it are dealt out over tiles, and each two tiles meet in a group of their own.
     """
     key, n_tiles = ["token", "size"], F.ceil(F.count("*") / PARTNERS_PER_TILE)
-    entries = screened.select("doc_id", "first", F.inline("entries"))
+    entries = settle(screened.select("doc_id", "first", F.inline("entries")))
     asks = entries.where(~F.col("is_source")).drop("hash").withColumnRenamed("size", "most")
     asked = asks.select("token").distinct()
     offers = settle(
