@@ -23,7 +23,8 @@ def _one_of(words: Iterable[str]) -> str:
 
 TITLES = [title for titles in lexicon.TITLES.values() for title in titles]
 TITLE = rf"(?=\p{{Lu}})(?!MS ){_one_of(TITLES)}\.? "
-INTRODUCTION = f"{_one_of(lexicon.INTRODUCTIONS)} "
+INITIALS = "".join(sorted({phrase[0] for phrase in lexicon.INTRODUCTIONS}))
+INTRODUCTION = f"(?=[{INITIALS}{INITIALS.upper()}]){_one_of(lexicon.INTRODUCTIONS)} "
 NO_NAME = _one_of([*TITLES, *lexicon.FUNCTION_WORDS])
 NAME_PART = rf"(?:\p{{Lu}}\. )*+(?:{PARTICLE}){{0,2}}(?!{NO_NAME}){CAPITALIZED}{WORD_END}"
 SURNAME_FIRST = f"{NAME_PART}, (?=\\p{{Lu}}){_one_of(KNOWN_GIVEN_NAMES)}"
