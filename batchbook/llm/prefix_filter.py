@@ -124,13 +124,18 @@ def screen(rows: pa.Table, totals: np.ndarray, rules: PassageRules) -> pa.Table:
     Passages whose tokens all have ``totals`` come back as ``wholes``: first word, end word and a
     hash. Each of the ``entries`` is a prefix token, a size, whether it offers a source or asks for
     one, and an offset, count and hash of passages. The size is a source's number of distinct
-    tokens, or the most that a source asked for can have. The ``tokens`` are cut to 32 bits.
+    tokens, or the most that a source asked for can have. The hash ignores tokens that no other
+    document holds, so entries that agree in it match alike. The ``tokens`` are cut to 32 bits.
     """
     stretches = _Stretches(rows, rules.width)
     passages, tokens = stretches.passages, stretches.vocabulary[stretches.tokens]
     known = np.zeros(len(stretches.vocabulary), TALLY)
     known[np.searchsorted(stretches.vocabulary, totals["token"])] = totals
-    hashes = scramble(rolled(scramble(tokens.view(np.uint64)), rules.width)).view(np.int64)
+    is_private = known["n"][stretches.tokens] == 0
+    hashes = rolled(scramble(np.where(is_private, 0, tokens).view(np.uint64)), rules.width)
+    hashes = scramble(hashes + stretches.sizes.view(np.uint64)).view(np.int64)
+    reach = np.zeros_like(hashes)
+    reach[passages] = flattened(rows["reach"], np.int32)[0]
     offsets = np.arange(len(tokens)) - stretches.starts[stretches.row_of]
     bounds = np.append(stretches.starts, len(tokens))
 
@@ -139,16 +144,16 @@ def screen(rows: pa.Table, totals: np.ndarray, rules: PassageRules) -> pa.Table:
         values = pa.StructArray.from_arrays([one[order] for one in fields.values()], list(fields))
         return pa.ListArray.from_arrays(np.searchsorted(places[order], bounds), values)
 
-    is_whole = stretches.n_distinct(known["n"][stretches.tokens] == 0)[passages] == 0
-    at, reach = passages[is_whole], flattened(rows["reach"], np.int32)[0][is_whole]
+    at = passages[stretches.n_distinct(is_private)[passages] == 0]
     first_words = rows["first"].to_numpy()[stretches.row_of[at]] + offsets[at]
-    end_words = first_words + reach + rules.passage_words
+    end_words = first_words + reach[at] + rules.passage_words
     wholes = by_stretch(at, first_word=first_words, end_word=end_words, hash=hashes[at])
 
     offers = _entries(stretches, known, passages, True, rules)
     asks = _entries(stretches, known, stretches.open_passages, False, rules)
     token, size, at, count = np.hstack([offers, asks])
-    summed = np.cumulative_sum(hashes, include_initial=True)
+    with_reach = scramble((hashes + reach).view(np.uint64)).view(np.int64)
+    summed = np.cumulative_sum(with_reach, include_initial=True)
     entries = by_stretch(
         at,
         token=token,
@@ -156,7 +161,7 @@ def screen(rows: pa.Table, totals: np.ndarray, rules: PassageRules) -> pa.Table:
         is_source=np.arange(len(at)) < offers.shape[1],
         offset=offsets[at],
         count=count,
-        hash=summed[at + count] - summed[at],
+        hash=summed[at + count] - summed[at] + hashes[at],
     )
     short = [one.tobytes() for one in np.split(tokens.astype(np.uint32), bounds[1:-1])]
     kept = {name: rows[name] for name in ("doc_id", "first", "reach")}
@@ -214,14 +219,14 @@ def _entries(
 
 
 def match_entries(rows: pa.Table, rules: PassageRules) -> Iterator[list[np.ndarray]]:
-    """Document, first word, end word, source and similarity of the matches in whole tiles.
+    """The matches in whole tiles: entry hash, first and end word in it, source and similarity.
 
     The entries come by ``tile`` and document, its sources last. A passage is compared with the
     sources before it until one matches: with one, then with two more, with four, and so on.
     """
     entries = _Entries(rows, rules)
-    tiles, docs, firsts, is_source = (
-        rows[name].to_numpy() for name in ("tile", "doc_id", "first", "is_source")
+    tiles, docs, hashes, is_source = (
+        rows[name].to_numpy() for name in ("tile", "doc_id", "hash", "is_source")
     )
     reach = np.zeros(len(entries.tokens), np.int64)
     reach[ranges(entries.starts, entries.counts)] = flattened(rows["reach"], np.int32)[0]
@@ -245,13 +250,13 @@ def match_entries(rows: pa.Table, rules: PassageRules) -> Iterator[list[np.ndarr
             is_waiting[ours] = False
             ask, source = entries.row_of[ours], entries.row_of[theirs]
             start, stop, similarity = entries.trimmed(ours, theirs)
-            word = firsts[ask] + ours - entries.starts[ask]
+            word = ours - entries.starts[ask]
             first_words = word + start
             end_words = word + stop + reach[ours] + rules.shingle_words - 1
             is_apart = (np.diff(ask) != 0) | (np.diff(source) != 0)
             heads = np.flatnonzero(np.append(True, is_apart | (first_words[1:] > end_words[:-1])))
             yield [
-                docs[ask[heads]],
+                hashes[ask[heads]],
                 np.minimum.reduceat(first_words, heads),
                 np.maximum.reduceat(end_words, heads),
                 docs[source[heads]],

@@ -56,7 +56,7 @@ SCREENED = """doc_id long, first long, reach binary, tokens binary,
     wholes array<struct<first_word long, end_word long, hash long>>,
     entries array<struct<
         token long, size long, is_source boolean, offset long, count long, hash long>>"""
-MATCHES = "doc_id long, first_word long, end_word long, source_id long, similarity double"
+MATCHES = "hash long, first_word long, end_word long, source_id long, similarity double"
 MATCH_FIELDS = ("first_word", "end_word", "source_id", "similarity")
 PASSAGES = "array<struct<start long, end long, source_ids array<long>, similarity double>>"
 
@@ -349,19 +349,20 @@ def _screened(stretches: DataFrame, rules: PassageRules) -> DataFrame:
 def _near_among_suspects(screened: DataFrame, rules: PassageRules) -> DataFrame:
     """Compare each open passage with the earlier suspects that share a token of its prefix.
 
-    Of equal sources only the earliest takes part. Both the sources of a frequent token and those
-    who ask for it are dealt out over tiles, and each two tiles meet in a group of their own.
+    Equal entries collapse: the earliest source stands for the others, and the latest asks for all.
+    Both sides of a frequent token are dealt out over tiles, and each two tiles meet in one group.
     """
     key, n_tiles = ["token", "size"], F.ceil(F.count("*") / PARTNERS_PER_TILE)
+    offset, count, is_source = F.col("offset"), F.col("count"), F.col("is_source")
     entries = settle(screened.select("doc_id", "first", F.inline("entries")))
-    asks = entries.where(~F.col("is_source")).drop("hash").withColumnRenamed("size", "most")
-    asked = asks.select("token").distinct()
-    offers = settle(
-        salted_lookup(entries.where("is_source"), asked, ["token"], "left_semi", ["doc_id"])
-        .groupBy(*key, "is_source", "hash")
-        .agg(F.min(F.struct("doc_id", "first", "offset", "count")).alias("earliest"))
-        .select(*key, "is_source", "earliest.*")
+    place = F.struct("doc_id", "first", "offset", "count")
+    distinct = settle(
+        entries.groupBy(*key, "is_source", "hash")
+        .agg(F.when(is_source, F.min(place)).otherwise(F.max(place)).alias("place"))
+        .select(*key, "is_source", "hash", "place.*")
     )
+    offers, asks = distinct.where(is_source), distinct.where(~is_source)
+    asks = asks.withColumnRenamed("size", "most")
     on_offer = offers.groupBy(*key).agg(n_tiles.alias("n_down"), F.min("doc_id").alias("low"))
     asks = settle(
         salted_lookup(asks, on_offer, ["token"], "inner", ["doc_id"])
@@ -377,22 +378,32 @@ def _near_among_suspects(screened: DataFrame, rules: PassageRules) -> DataFrame:
         own = F.array(F.pmod(F.xxhash64("doc_id", "first"), n_tiles))
         return F.explode(F.when(is_dealt, own).otherwise(F.sequence(F.lit(0), F.col(n_tiles) - 1)))
 
-    offset, count, is_source = F.col("offset"), F.col("count"), F.col("is_source")
     needed = sides.where(~is_source | (F.col("doc_id") < F.col("high")))
     contents = screened.select("doc_id", "first", "tokens", "reach")
     met = (
         lookup(needed, contents, ["doc_id", "first"], "inner")
-        .withColumn("first", F.col("first") + offset)
         .withColumn("tokens", F.substr("tokens", 4 * offset + 1, 4 * (count + rules.width - 1)))
         .withColumn("reach", F.substr("reach", 4 * offset + 1, 4 * count))
         .withColumn("down", tiles("n_down", is_source))
         .withColumn("across", tiles("n_across", ~is_source))
         .withColumn("tile", F.xxhash64(*key, "down", "across"))
-        .select("tile", "doc_id", "is_source", "first", "tokens", "reach")
+        .select("tile", "doc_id", "is_source", "hash", "tokens", "reach")
+    )
+    order = ["doc_id", "is_source", "hash"]
+    matches = settle(
+        _map_groups(met, "tile", partial(match_entries, rules=rules), MATCHES, order)
+        .groupBy("hash", "first_word", "end_word")
+        .agg(F.min(F.struct("source_id", "similarity")).alias("earliest"))
+        .select("hash", "first_word", "end_word", "earliest.*")
+    )
+    words = {name: F.col("first") + offset + F.col(name) for name in ("first_word", "end_word")}
+    return (
+        salted_lookup(entries.where(~is_source), matches, ["hash"], "inner", ["doc_id"])
+        .where(F.col("source_id") < F.col("doc_id"))
+        .withColumns(words)
+        .select("doc_id", *MATCH_FIELDS)
+        .distinct()
     )
-    order = ["doc_id", "is_source", "first"]
-    matches = _map_groups(met, "tile", partial(match_entries, rules=rules), MATCHES, order)
-    return settle(matches.distinct())
 
 
 def _verbatim_among_suspects(screened: DataFrame) -> DataFrame:
