@@ -1,6 +1,7 @@
 """From raw documents to a tokenized training mix, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the input folder.
+All stages take whole texts of any length, pass other columns on, and leave an empty table empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,17 +17,23 @@ from batchbook.llm.surrogates import pseudonymize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on their own weak labels, rejects."""
+    """Drop the documents that a classifier, trained on their own weak labels, rejects.
+
+    Null and empty texts go. Repeated rows stay or go together.
+    """
     return drop_low_quality(for_text_work(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each SimHash group."""
+    """Keep the first document of each SimHash group, and one row of it if it is repeated."""
     return drop_near_duplicates(for_text_work(docs), shingle_words=3, max_distance=3)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in the place of personal data, and keep ``n_chars`` true to the text."""
+    """Put surrogates in the place of personal data, and keep ``n_chars`` true to the text.
+
+    Every row stays, repeated ones too. Null and empty texts don't change.
+    """
     replaced = pseudonymize(for_text_work(docs), surrogate_key(spark))
     if "n_chars" not in docs.columns:
         return replaced
@@ -35,12 +42,18 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share of the words."""
+    """Repeat or leave out documents until each source has its share of the words.
+
+    Null is a source of its own, and a null text has no words.
+    """
     return mixed_corpus(for_text_work(docs), SOURCE_WEIGHTS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, and say whether they decode back to it."""
+    """Replace each text by its ``token_ids``, and say whether they decode back to it.
+
+    Every row stays. Null and empty texts have no tokens.
+    """
     return encode_documents(for_text_work(docs), Tokenizer(spark), verify=True).drop("text")
 
 
