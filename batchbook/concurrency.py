@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run the steps at once and return their results; an error surfaces after all have ended."""
-    inherit_job_properties = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(inherit_job_properties(step)) for step in steps]
+        # Each step needs its own copy of the job properties: they carry the session's settings to
+        # the tasks, and an action clears them when it ends.
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
