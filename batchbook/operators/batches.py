@@ -1,5 +1,7 @@
 """Choosing among submitted jobs, and refusing those that can't be started."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from batchbook.model import (
 )
 from batchbook.operators.checks import broken_rules
 from batchbook.operators.joins import lookup, narrowed, salted_lookup
+from batchbook.sizing import fits_broadcast
 
 
 def waiting(batches: DataFrame) -> DataFrame:
@@ -50,6 +53,18 @@ def near_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
     return narrowed(rows, batches.select("batch_id"))
 
 
+def aggregate_batches(
+    rows: DataFrame, batches: DataFrame, aggregate: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """What an ``aggregate`` within each batch gives for the given batches, in a single join.
+
+    Other batches are dropped before it where that takes no shuffle, and else from its results.
+    """
+    if fits_broadcast(batches.select("batch_id")):
+        return aggregate(near_batches(rows, batches))
+    return in_batches(aggregate(rows), batches)
+
+
 def batch_ids(rows: DataFrame) -> DataFrame:
     """The distinct batches that the rows belong to."""
     return rows.select("batch_id").distinct()

@@ -13,7 +13,7 @@ from batchbook.concurrency import in_parallel
 from batchbook.functions.amounts import cents, net_amount, or_zero, total
 from batchbook.functions.text import non_empty
 from batchbook.model import JOURNAL_SERIES
-from batchbook.operators.batches import in_batches, near_batches
+from batchbook.operators.batches import aggregate_batches, near_batches
 from batchbook.operators.checks import VIOLATION, as_violations, broken_rules
 from batchbook.operators.joins import lookup, not_null, union_all
 from batchbook.sources.masters import Masters
@@ -239,25 +239,24 @@ def summary_violations(journals: DataFrame) -> DataFrame:
 
 def name_violations(batches: DataFrame, lines: DataFrame, masters: Masters) -> DataFrame:
     """The violations of the batches that lie in their parties and accounts."""
-    return in_batches(as_violations(faulty_names(lines, masters), F.col("rule"), "value"), batches)
+    faulty = aggregate_batches(lines, batches, lambda some: faulty_names(some, masters))
+    return as_violations(faulty, F.col("rule"), "value")
 
 
 def line_violations(journals: DataFrame, lines: DataFrame) -> DataFrame:
     """The violations in single lines. Only the irregular among the summarized journals have any."""
     irregular = journals.where(~F.col("is_regular"))
     rule = F.when(F.col("rule") == "equal_sides", "equal_sides").otherwise("line_name")
-    found = as_violations(faulty_lines(near_batches(lines, irregular)), rule, "name")
-    return in_batches(found, irregular)
+    return as_violations(aggregate_batches(lines, irregular, faulty_lines), rule, "name")
 
 
 def check_journals(
     batches: DataFrame, lines: DataFrame, masters: Masters
 ) -> tuple[DataFrame, DataFrame]:
     """Run all checks: the rows of `summarize_journals`, and every violation of the batches."""
-    lines = near_batches(lines, batches)
     journals, in_names = in_parallel(
         lines.sparkSession,
-        lambda: materialize(summarize_journals(batches, lines, masters)),
+        lambda: materialize(summarize_journals(batches, near_batches(lines, batches), masters)),
         lambda: materialize(name_violations(batches, lines, masters)),
     )
     in_lines = line_violations(journals, lines)

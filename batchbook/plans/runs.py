@@ -12,6 +12,7 @@ from batchbook.model import COMPLETED, FAILED
 from batchbook.operators.batches import in_batches, near_batches, not_in_batches, waiting
 from batchbook.operators.checks import with_verdicts
 from batchbook.operators.joins import union_all
+from batchbook.operators.numbering import highest_numbers
 from batchbook.sources.books import Books, Run, open_books, stamped
 from batchbook.sources.masters import Masters
 from batchbook.sources.partitions import upsert
@@ -89,7 +90,7 @@ def current_series(books: Books, masters: Masters) -> DataFrame:
 def advance_series(run: Run, masters: Masters, counters: DataFrame) -> None:
     """Store the counters that were used. The first run takes over the unused ones as well."""
     if SERIES not in run:
-        counters = counters.unionByName(masters.series.join(counters, "prefix", "left_anti"))
+        counters = highest_numbers(counters, masters.series)
     upsert(run, SERIES, counters, ["prefix"])
 
 
