@@ -349,10 +349,23 @@ KINDS = (NAME, *STRUCTURED_KINDS)
 _ANY_STRUCTURED = f"(?!{PLAIN_WORD})(?:{'|'.join(kind.pattern for kind in STRUCTURED_KINDS)})"
 STRUCTURED = f"{WORD_START}{_ANY_STRUCTURED}{WORD_END}"
 
+# Every structured mention holds one of these characters, and lies within one line.
+STRUCTURED_HINT = r"[\d@:]"
+
 # Whatever may be a mention. Which capitalized words are names is not for a pattern to say.
 PIECE = f"{WORD_START}(?:{_ANY_STRUCTURED}|{CAPITALIZED}){WORD_END}"
 
 
+def lines_with(text: Column, hint: str) -> Column:
+    """The lines of a text in which a cheap pattern occurs, to spare the others a costly one."""
+    return F.array_join(F.filter(F.split(text, "\n"), lambda line: line.rlike(hint)), "\n")
+
+
+def has_structured(text: Column) -> Column:
+    """Whether the text holds anything that looks like one of the `STRUCTURED_KINDS`."""
+    return lines_with(text, STRUCTURED_HINT).rlike(STRUCTURED)
+
+
 def kind_of(piece: Column) -> Column:
     """The name of the kind that a `PIECE` may be of; null if it fails that kind's check."""
     fitting = [

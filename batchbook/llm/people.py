@@ -12,7 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchbook.llm import personal_names as lexicon
-from batchbook.llm.entities import CAPITALIZED, KNOWN_GIVEN_NAMES, PARTICLE, WORD_END, WORD_START
+from batchbook.llm.entities import (
+    CAPITALIZED,
+    KNOWN_GIVEN_NAMES,
+    PARTICLE,
+    WORD_END,
+    WORD_START,
+    lines_with,
+)
 from batchbook.llm.frames import settle
 from batchbook.operators.joins import narrowed, salted_lookup
 
@@ -39,6 +46,9 @@ RUN = (
     rf"(?:[ -]{NAME_PART})*+(?: {_one_of(lexicon.AFTER_PEOPLE)})?"
 )
 
+# Every run holds a title or a capital in mid-sentence, and lies within one line.
+RUN_HINT = rf"(?=\p{{Lu}})(?:(?<=[^.!?\s][ -])|{TITLE})"
+
 # A word in lower case that is no part of an address or a handle.
 LOWER_CASE_WORD = r"(?<!\S)\p{Ll}++(?![\p{L}\p{N}@_]|\.\S)"
 
@@ -60,7 +70,7 @@ class People(NamedTuple):
 
 def capitalized_runs(text: Column) -> Column:
     """The stretches of a text that may be names, of any length, each with its context."""
-    return F.regexp_extract_all(text, F.lit(RUN), 0)
+    return F.regexp_extract_all(lines_with(text, RUN_HINT), F.lit(RUN), 0)
 
 
 def find_people(texts: DataFrame) -> People:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchbook.llm import entities
-from batchbook.llm.entities import KNOWN_GIVEN_NAMES, NAME, PIECE, STRUCTURED, Draw, by_kind
+from batchbook.llm.entities import KNOWN_GIVEN_NAMES, NAME, PIECE, Draw, by_kind
 from batchbook.llm.frames import or_empty, pack, settle, unpack
 from batchbook.llm.people import capitalized_runs, find_people
 from batchbook.operators.joins import lookup, salted_lookup, union_all
@@ -75,7 +75,7 @@ def _searched(docs: DataFrame) -> DataFrame:
     """Each packed row with a ``row_id``, its capitalized ``runs``, and whether it has any find."""
     text = or_empty("text")
     return (
-        pack(docs, runs=capitalized_runs(text), is_suspect=text.rlike(STRUCTURED))
+        pack(docs, runs=capitalized_runs(text), is_suspect=entities.has_structured(text))
         .withColumn("is_suspect", F.col("is_suspect") | (F.size("runs") > 0))
         .withColumn("row_id", F.monotonically_increasing_id())
     )
