@@ -1,6 +1,6 @@
 """What every import run does: pick the batches still to do, log the attempts and publish."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -13,8 +13,9 @@ from batchbook.operators.batches import in_batches, near_batches, not_in_batches
 from batchbook.operators.checks import with_verdicts
 from batchbook.operators.joins import union_all
 from batchbook.operators.numbering import highest_numbers
+from batchbook.sizing import fits_broadcast
 from batchbook.sources.books import Books, Run, open_books, stamped
-from batchbook.sources.masters import Masters
+from batchbook.sources.masters import SUBJECTS, Masters
 from batchbook.sources.partitions import upsert
 from batchbook.sources.staging import Selection
 from batchbook.sources.tables import IMPORTED_JOBS, RUN_LOG, SERIES, Tables
@@ -48,6 +49,26 @@ def from_staging(batches: DataFrame, tables: Tables, table: str) -> Intake:
     return Intake(batches, tables.near(table, Selection(batches)))
 
 
+def masters_for(
+    intakes: Sequence[Intake],
+    tables: Tables,
+    row_fields: Sequence[str],
+    batch_fields: Sequence[str] = (),
+    needed: Collection[str] = SUBJECTS,
+) -> Masters:
+    """The `Masters.excerpt` for the names in some fields of the intakes' rows and batches.
+
+    Batches that are too many to broadcast name much of the masters, so their names aren't gathered.
+    """
+    masters = Masters(tables)
+    if not all(fits_broadcast(intake.batches.select("batch_id")) for intake in intakes):
+        return masters
+    named = [(one.rows, row_fields) for one in intakes]
+    named += [(one.batches, batch_fields) for one in intakes if batch_fields]
+    names = [rows.select(F.explode(F.array(*fields)).alias("name")) for rows, fields in named]
+    return masters.excerpt(union_all(*names), needed)
+
+
 def share_of(rows: DataFrame, intake: Intake, intakes: Sequence[Intake]) -> DataFrame:
     """Of rows about the batches of all the intakes, those about the batches of one."""
     return rows if len(intakes) == 1 else in_batches(rows, intake.batches)

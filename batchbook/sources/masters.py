@@ -1,14 +1,18 @@
 """Master data as lookup tables: one row per key, named after the columns that refer to it."""
 
-from collections.abc import Mapping
-from functools import cached_property
+from collections.abc import Collection, Mapping
+from functools import cached_property, partial
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchbook.concurrency import in_parallel
 from batchbook.functions.naming import store_name
 from batchbook.functions.text import non_empty
+from batchbook.operators.joins import narrowed, not_null
 from batchbook.sizing import fits_broadcast
+from batchbook.sources.scratch import materialize
 from batchbook.sources.tables import Tables
 
 PRODUCT = "Item"
@@ -21,6 +25,14 @@ CHILD_KINDS = {
     "party_account": ("Customer", "accounts"),
 }
 
+# The master tables that grow with the business, and the column that names what a row is about.
+SUBJECTS = {
+    "products": "name",
+    "product_prices": "item_code",
+    "child_rows": "parent",
+    "party_records": "name",
+}
+
 
 class Masters:
     """Views over the master tables. Repeated master rows never multiply imported rows."""
@@ -28,6 +40,26 @@ class Masters:
     def __init__(self, tables: Tables):
         self._tables = tables
 
+    def excerpt(self, names: DataFrame, tables: Collection[str] = SUBJECTS) -> Self:
+        """Masters that say the same about each product or party whose ``name`` is given.
+
+        Those of the ``tables`` that are too large to broadcast are scanned once, without a shuffle,
+        and every later lookup reads only the rows that were found. They stay whole if the names
+        are too many to broadcast.
+        """
+        large = [table for table in tables if not fits_broadcast(getattr(self._tables, table))]
+        if not large:
+            return self
+        names = materialize(not_null(names, "name").select("name").distinct())
+        if not fits_broadcast(names):
+            return self
+
+        def rows_about_names(table: str) -> DataFrame:
+            return materialize(narrowed(getattr(self._tables, table), names.toDF(SUBJECTS[table])))
+
+        found = in_parallel(names.sparkSession, *[partial(rows_about_names, one) for one in large])
+        return type(self)(self._tables.replacing(**dict(zip(large, found))))
+
     def _setup(self, doctype: str) -> DataFrame:
         records = self._tables.setup_records.where(F.col("doctype") == doctype)
         # In a single partition, few records need no shuffle to lose their repeats.

@@ -1,6 +1,8 @@
 """The input tables and their declared schemas."""
 
+from copy import copy
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,6 +107,12 @@ class Tables:
         files = Folder(self.spark, self._input_folder)
         return name in self._given or name in self._books or f"{name}.parquet" in files
 
+    def replacing(self, **given: DataFrame) -> Self:
+        """The same input, with other rows in the place of some tables."""
+        tables = copy(self)
+        vars(tables).update(given, _given=self._given | given)
+        return tables
+
     def whole(self, name: str) -> DataFrame:
         """A table with its undeclared columns too, for jobs that write it anew."""
         if name in self._given:
