@@ -12,6 +12,7 @@ from batchbook.operators import joins, sequences
 from batchbook.operators.set_similarity import similar_sets
 from batchbook.plans.batches.repair import INPUTS, repair_batches
 from batchbook.plans.ledger.account_model import suggest_accounts
+from batchbook.sizing import GROUP_LIMIT_SETTING
 from batchbook.sources.books import open_books
 from batchbook.sources.partitions import file_by_key, replace_keys
 from batchbook.sources.scratch import materialize
@@ -166,3 +167,12 @@ def test_scan_in_blocks_equals_a_window(spark, as_if_large):
     scanned = sequences.scan(rows, ["key"], ["letter", "number"], running)
     assert "_block" in scanned._jdf.queryExecution().optimizedPlan().toString()
     assert_same_rows(scanned, records(expected))
+
+
+def test_a_large_group_gets_as_many_blocks_as_its_rows_fill(spark, as_if_large, settings):
+    settings({"spark.sql.shuffle.partitions": "64", GROUP_LIMIT_SETTING: "100"})
+    rows = spark.range(250).withColumn("key", F.lit("hot"))
+    scanned = sequences.scan(rows, ["key"], ["id"], {"position": sequences.position()})
+    found = records(scanned.withColumn("task", F.spark_partition_id()))
+    assert sorted((row["id"], row["position"]) for row in found) == list(enumerate(range(1, 251)))
+    assert len({row["task"] for row in found}) == 3
