@@ -7,7 +7,7 @@ import pytest
 from batchbook.jobs import all_jobs
 from batchbook.sources.masters import SUBJECTS, Masters
 from batchbook.sources.tables import SCHEMAS, Tables
-from tests.company import MASTERS
+from tests.company import MASTERS, journal, journal_job
 from tests.support import assert_same_rows, connect, read_table, stated, values, write_tables
 
 N_STRANGERS = 10_000
@@ -83,3 +83,14 @@ def test_imports_give_the_same_from_excerpts(spark, padded_samples, monkeypatch,
     assert_same_rows(all_jobs()[job](spark, padded_samples), stated(connect(padded_samples), job))
     assert set(excerpts) == needed
     assert all(0 < rows.count() < N_STRANGERS / 2 for rows in excerpts.values())
+
+
+def test_many_journals_are_checked_without_gathering_their_parties(spark, tmp_path, monkeypatch):
+    # Made-up file names that don't compress, so that the jobs take as much room as real ones.
+    files = [f"{sha256(str(no).encode()).hexdigest()}.csv" for no in range(10_000)]
+    jobs = [journal_job(no, import_file=name) for no, name in enumerate(files)]
+    lines = [*journal(1), *journal(2, {0: {"party": "C9"}})]
+    given = with_strangers(MASTERS) | {"import_batches": jobs, "journal_lines": lines}
+    monkeypatch.delattr(Masters, "excerpt")
+    posted = all_jobs()["journal_import"](spark, write_tables(tmp_path, **given))
+    assert values(posted, "batch_id", "party") == [(1, "C1"), (1, "C2"), (1, "S1")]
