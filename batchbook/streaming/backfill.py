@@ -2,10 +2,11 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from batchbook.sizing import shuffle_width, state_width
 from batchbook.sources.books import Books, open_books
 from batchbook.sources.folders import Folder
 from batchbook.sources.scratch import scratch_folder
@@ -42,10 +43,24 @@ def backfill_together(
     while any(inbox.waiting for inbox in inboxes):
         for inbox in inboxes:
             inbox.deliver()
-        writer.start().awaitTermination()
+        _start(spark, writer, state_width(*tables)).awaitTermination()
     return open_books(spark, books.folder)
 
 
+def _start(spark: SparkSession, writer: DataStreamWriter, n_partitions: int) -> StreamingQuery:
+    """Start a stream whose state has so many partitions, and leave the session as it was.
+
+    Each partition saves several files in every micro-batch, however few rows it has. A stream
+    takes their number from the copy of the session's settings that it makes as it starts.
+    """
+    usual = shuffle_width(spark)
+    spark.conf.set("spark.sql.shuffle.partitions", n_partitions)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 class _Inbox:
     """A table in pieces, and the stream on which they arrive one by one."""
 

@@ -1,7 +1,7 @@
 """Import jobs whose attachments arrive on a stream of their own, earlier or later than the job.
 
-A stream-stream join says when a pair is complete. Only a file's batch id enters that join: its
-content is published as it arrives and read back when its job is due, so the state stays small.
+A stream-stream join says when a pair is complete. Only batch ids and each job's fingerprint enter
+it: jobs and files are published as they arrive and read back when due, so the state stays small.
 Neither side has a watermark, because no job or file may be given up for being late.
 """
 
@@ -43,7 +43,9 @@ def follow_jobs_and_files(
     A job or file that is sent again makes a failed job be tried again, on the files that came last.
     A completed job never is. Master data is read anew each time.
     """
-    streams = {"job": jobs, "file": files, "pair": jobs.join(files.select("batch_id"), "batch_id")}
+    version = F.xxhash64(F.to_json(F.struct(*jobs.columns))).alias("version")
+    paired = jobs.select("batch_id", version).join(files.select("batch_id"), "batch_id")
+    streams = {"job": jobs, "file": files, "pair": paired}
     events = reduce(
         partial(DataFrame.unionByName, allowMissingColumns=True),
         [stream.select(F.struct("*").alias(kind)) for kind, stream in streams.items()],
@@ -54,14 +56,17 @@ def follow_jobs_and_files(
         new_jobs, new_files, pairs = (
             not_null(piece.select(f"{kind}.*"), "batch_id") for kind in streams
         )
-        due = materialize(_latest(pairs, "submitted_at"))
-        tables = Tables(run.spark, data_dir, import_batches=due)
+        tables = Tables(run.spark, data_dir)
         tables.feed(run)
         in_parallel(
             run.spark,
-            lambda: run.append(RECEIVED_JOBS, stamped(run, new_jobs)),
+            lambda: run.append(RECEIVED_JOBS, stamped(run, new_jobs), **BATCH_BLOOM_FILTER),
             lambda: run.append(RECEIVED_FILES, stamped(run, new_files), **BATCH_BLOOM_FILTER),
         )
+        received = Selection(pairs).narrow(run.read(RECEIVED_JOBS)).select(*jobs.columns, version)
+        versions = lookup(received, pairs, pairs.columns, "left_semi").drop("version")
+        due = materialize(_latest(versions, "submitted_at"))
+        tables = tables.replacing(import_batches=due)
         Dispatcher(tables, _last_files(run, due), options, uploads_only=True).import_jobs(run)
 
     return publish_each(events, folder, import_piece).outputMode("append")

@@ -8,11 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from batchbook.sources.books import Run, open_books
-from batchbook.sources.tables import SCHEMAS
+from batchbook.sources.tables import SCHEMAS, Tables
+from batchbook.streaming.backfill import backfill
 from batchbook.streaming.journals import ACCOUNT_BALANCES, follow_ledger
+from batchbook.streaming.publishing import keep_table
 from batchbook.streaming.uploads import UPLOAD_SLOTS, follow_uploads, upload_sessions
-from tests.company import order_job
-from tests.support import arrow_table, values
+from tests.company import ledger, order_job
+from tests.support import arrow_table, values, write_tables
 
 
 class Inbox:
@@ -68,3 +70,19 @@ def test_late_upload_joins_two_sessions(spark, tmp_path):
         (datetime(2024, 3, 10, 1, 50), 4, 2),
         (datetime(2024, 3, 10, 3, 20, 0, 1), 1, 3),
     ]
+
+
+def test_a_backfill_sizes_its_state_by_its_input_and_restores_settings(spark, tmp_path, settings):
+    n_cores = spark.sparkContext.defaultParallelism
+    settings({"spark.sql.shuffle.partitions": str(3 * n_cores)})
+    posted = ledger(posting(1, "2024-05-01", 1), posting(2, "2024-05-02", 10))
+    tables = Tables(spark, write_tables(tmp_path, ledger_entries=posted))
+
+    def follow(rows, folder):
+        return keep_table(rows.groupBy("account").count(), folder, "counts", ["account"])
+
+    books = backfill(tables.ledger_entries, follow, str(tmp_path / "books"), n_pieces=1)
+    assert values(books.read("counts"), "account", "count") == [("Bank", 2)]
+    stores = tmp_path.glob("books/progress/state/*/[0-9]*")
+    assert {int(store.name) for store in stores} == set(range(n_cores))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == str(3 * n_cores)
