@@ -3,12 +3,17 @@
 import random
 from datetime import date
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 
+import pytest
+from pyspark.sql import functions as F
+
 from batchbook.model import ImportOptions
 from batchbook.plans.journals.exporting import export_journals, journal_escaped_csv_round_trip
 from batchbook.plans.journals.importing import journal_csv_read, journal_staging_reload
 from batchbook.plans.ledger.migrations import opening_entry_carry_forward
+from batchbook.sources import journal_csv
 from batchbook.sources.attachments import AttachmentFolder, Attachments
 from batchbook.sources.books import open_books
 from batchbook.sources.tables import SCHEMAS, Tables
@@ -38,6 +43,26 @@ def test_any_text_survives_quoting(spark, tmp_path):
     assert values(rows, "name", "id", "account") == [(n, t, t) for n, t in enumerate(texts)]
 
 
+@pytest.mark.parametrize("quoted_line_breaks", [False, True])
+def test_plain_lines_need_no_search_for_fields(spark, monkeypatch, quoted_line_breaks):
+    def parsed(texts: list[str]):
+        rows = [(1, "a.csv", number, text) for number, text in enumerate(texts, 2)]
+        lines = spark.createDataFrame(rows, ["batch_id", "file_name", "line_no", "text"])
+        return journal_csv.parse_journal_lines(lines, quoted_line_breaks=quoted_line_breaks)
+
+    fields = {"".join(some) for some in product(["", '"', ";", r"\N", "é", "\n"], repeat=4)}
+    frames = ["{}" + text_line(), text_line(party="{}"), text_line() + "{}", "{}" + ";" * 13]
+    texts = [frame.format(field) for frame in frames for field in fields]
+    with monkeypatch.context() as patch:
+        patch.setattr(journal_csv, "FIELD_PATTERN", "(no)(match)")
+        plain = parsed([text_line(party='"a\r\nb"'), text_line(name='"3"', party=r"\N")])
+        assert values(plain, "name", "party") == [(2, "a\r\nb"), (3, None)]
+    with monkeypatch.context() as patch:
+        patch.setattr(journal_csv, "_is_plain", lambda line: F.lit(False))
+        field_by_field = records(parsed(texts))
+    assert_same_rows(parsed(texts), field_by_field)
+
+
 def test_values_are_typed_and_never_coerced(spark, tmp_path):
     sound = [
         text_line("2024-02-29", "2", r"\N", "-1.0000005"),
